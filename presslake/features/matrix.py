@@ -1,0 +1,109 @@
+"""The model input: sentence embedding, reduced TF-IDF and style features in one array."""
+
+from collections.abc import Sequence
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from presslake.errors import InvalidInputError
+from presslake.features.embeddings import EMBEDDING_WIDTH, TokenEmbedder
+from presslake.features.neural import OnnxEmbedder
+from presslake.features.sparse import multiplier, sorted_locally, to_lists, to_matrix
+from presslake.features.style import STYLE_FEATURES, with_style_features
+from presslake.features.svd import leading_directions
+from presslake.features.tfidf import TfIdf, fit_vocabulary
+from presslake.session import run_together
+from presslake.settings import LearningSettings
+from presslake.sources.store import StoredDocument, StoredTable, read_document
+
+Embedder = TokenEmbedder | OnnxEmbedder
+
+
+def save_vocabulary(documents: DataFrame, folder: str, max_terms: int) -> DataFrame:
+    """Fit the TF-IDF vocabulary on `documents`, store it in `folder` and return the stored table."""
+    table = StoredTable(documents.sparkSession, f"{folder}/vocabulary")
+    return table.read_batch(table.replace(fit_vocabulary(documents, max_terms)))
+
+
+class TermReducer:
+    """TF-IDF weights projected on their leading singular directions."""
+
+    def __init__(self, tfidf: TfIdf, directions: np.ndarray):
+        self.tfidf, self.directions = tfidf, directions
+        self._project = multiplier(tfidf.vocabulary.sparkSession, directions)
+
+    @classmethod
+    def fit(cls, documents: DataFrame, folder: str, settings: LearningSettings) -> Self:
+        """Learn vocabulary and directions from `documents` and store both in `folder`."""
+        spark = documents.sparkSession
+        tfidf = TfIdf(save_vocabulary(documents, folder, settings.max_terms))
+        weighted = tfidf.with_vectors(documents)
+        directions = leading_directions(weighted, "term_weights", tfidf.size, settings.components, settings.seed)
+        loadings = pa.table({"term_index": np.arange(tfidf.size), "loadings": to_lists(directions)})
+        StoredTable(spark, f"{folder}/directions").replace(spark.createDataFrame(loadings))
+        return cls(tfidf, directions)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, components: int) -> Self:
+        """The reducer that `fit` stored in `folder`."""
+        loadings = sorted_locally(StoredTable(spark, f"{folder}/directions").read(), "term_index")["loadings"]
+        return cls(TfIdf(StoredTable(spark, f"{folder}/vocabulary").read()), to_matrix(loadings, components))
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Add the array `reduced`, which is all 0 for a text without vocabulary terms."""
+        return self.tfidf.with_vectors(rows).select(*rows.columns, self._project("term_weights").alias("reduced"))
+
+
+class Featurizer:
+    """The fitted transformers, saved together in `folder` so that a model can name its own."""
+
+    def __init__(self, embedder: Embedder, reducer: TermReducer, folder: str):
+        self.embedder, self.reducer, self.folder = embedder, reducer, folder
+
+    @classmethod
+    def fit(cls, train: DataFrame, embedder: Embedder, home: StoredDocument, settings: LearningSettings) -> Self:
+        """Fit on the `train` samples alone and save the result as a new version of `home`."""
+        folder = home.next_folder()
+        reducer, saved_embedder = run_together(
+            home.spark, [lambda: TermReducer.fit(train, folder, settings), lambda: embedder.save(folder)]
+        )
+        featurizer = cls(embedder, reducer, folder)
+        home.replace({"embedder": saved_embedder, "widths": featurizer.widths}, folder)
+        return featurizer
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The transformers saved in `folder`; raises if any of them is missing."""
+        saved = read_document(spark, folder)
+        embedder, reducer = run_together(
+            spark,
+            [
+                lambda: load_embedder(spark, saved["embedder"]),
+                lambda: TermReducer.load(spark, folder, saved["widths"]["reduced"]),
+            ],
+        )
+        return cls(embedder, reducer, folder)
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """The width of each block of `features`, in order."""
+        return {"embedding": EMBEDDING_WIDTH, "reduced": self.reducer.directions.shape[1], "style": len(STYLE_FEATURES)}
+
+    def transform(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace `content`, which must not be null, by its unscaled `features`."""
+        blocks = with_style_features(self.reducer.reduce(self.embedder.embed(rows, key)))
+        features = F.concat("embedding", "reduced", F.array(*STYLE_FEATURES))
+        return blocks.select(*rows.drop("content").columns, features.alias("features"))
+
+
+def load_embedder(spark: SparkSession, saved: dict) -> Embedder:
+    """The embedder whose `save` returned `saved`."""
+    if "token_vectors" in saved:
+        return TokenEmbedder(StoredTable(spark, saved["token_vectors"]).read())
+    embedder = OnnxEmbedder(spark, saved["onnx_folder"], saved["window"])
+    if embedder.state() != saved["state"]:
+        raise InvalidInputError(f"The encoder in {embedder.folder} has changed since the models were trained.")
+    return embedder

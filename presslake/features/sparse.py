@@ -1,0 +1,66 @@
+"""Sparse rows of term counts, and their product with a small dense matrix.
+
+Counting happens in the JVM. Only indices and values cross to Python, in Arrow batches.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def term_counter(terms: Sequence[str], input_column: str, output_column: str) -> CountVectorizerModel:
+    """A transformer from an array of strings to the sparse vector of its counts of `terms`."""
+    # Spark refuses an empty vocabulary, and no token equals the empty string.
+    return CountVectorizerModel.from_vocabulary(list(terms) or [""], input_column, output_column)
+
+
+def entries(vector: str) -> tuple[Column, Column]:
+    """The arrays of indices and of values of a sparse vector column."""
+    parts = F.unwrap_udt(vector)
+    return parts["indices"].alias("indices"), parts["values"].alias("values")
+
+
+def multiplier(spark: SparkSession, matrix: np.ndarray) -> Callable[[str], Column]:
+    """A function from a sparse vector column to its product with `matrix`, which is broadcast."""
+    shared = spark.sparkContext.broadcast(np.ascontiguousarray(matrix))
+
+    @F.arrow_udf("array<double>")
+    def times_matrix(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return to_lists(sparse_product(*compressed_rows(indices, values), shared.value))
+
+    return lambda vector: times_matrix(*entries(vector))
+
+
+def compressed_rows(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row bounds, column numbers and values from two Arrow list arrays, without copying them."""
+    bounds = indices.offsets.to_numpy()
+    return bounds - bounds[0], indices.flatten().to_numpy(), values.flatten().to_numpy()
+
+
+def sparse_product(bounds: np.ndarray, columns: np.ndarray, values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Compressed sparse rows times `matrix`. A row's result does not depend on its neighbours."""
+    product = np.empty((len(bounds) - 1, matrix.shape[1]))
+    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
+        product[row] = values[start:end] @ matrix[columns[start:end]]
+    return product
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow list array."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    """Arrow lists of `width` numbers as the rows of a matrix of doubles."""
+    return lists.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, width)
+
+
+def sorted_locally(rows: DataFrame, key: str) -> pa.Table:
+    """A table of bounded size, such as a fitted transformer, in order of `key`."""
+    return rows.toArrow().sort_by(key)
