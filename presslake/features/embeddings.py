@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Normalizer
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.features.sparse import entries, multiplier, sorted_locally, term_counter, to_matrix
+from presslake.features.sparse import sorted_locally, to_lists, to_matrix
+from presslake.features.tokens import chunks, text_bytes, tokenise
 from presslake.functions.text import tokens
 from presslake.sources.store import StoredTable, content_state
 
@@ -28,17 +30,15 @@ class TokenEmbedder:
 
     def __init__(self, token_vectors: DataFrame, max_broadcast_tokens: int = MAX_BROADCAST_TOKENS):
         self.vectors = usable_vectors(token_vectors)
-        self._is_broadcast = self.vectors.count() <= max_broadcast_tokens
-        if self._is_broadcast:
+        self._shared = None
+        if self.vectors.count() <= max_broadcast_tokens:
             table = sorted_locally(self.vectors, "token")
-            self._counter = term_counter(table["token"].to_pylist(), "tokens", "token_counts")
-            self._weighted_sum = multiplier(token_vectors.sparkSession, to_matrix(table["vector"], EMBEDDING_WIDTH))
+            lookup = table["token"].combine_chunks(), to_matrix(table["vector"], EMBEDDING_WIDTH)
+            self._shared = token_vectors.sparkSession.sparkContext.broadcast(lookup)
 
     def embed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `known_tokens` and `embedding`, which is all 0 without any; `key` identifies a row."""
-        tokenised = rows.withColumn("tokens", tokens(F.coalesce("content", F.lit(""))))
-        embedded = self._in_place(tokenised) if self._is_broadcast else self._by_join(tokenised, key)
-        return embedded.select(*rows.columns, "known_tokens", "embedding")
+        return self._by_join(rows, key) if self._shared is None else self._in_place(rows)
 
     def save(self, folder: str) -> dict:
         """Store the vectors in `folder` and return what `load_embedder` needs."""
@@ -50,25 +50,30 @@ class TokenEmbedder:
         """A name for these vectors, so that features made with other ones are not reused."""
         return content_state(self.vectors)
 
-    def _in_place(self, tokenised: DataFrame) -> DataFrame:
-        shares = Normalizer(p=1.0, inputCol="token_counts", outputCol="token_shares")
-        _, counts = entries("token_counts")
-        return (
-            shares.transform(self._counter.transform(tokenised))
-            .withColumn("known_tokens", F.aggregate(counts, F.lit(0.0), lambda so_far, n: so_far + n).cast("int"))
-            .withColumn("embedding", self._weighted_sum("token_shares"))
-        )
+    def _in_place(self, rows: DataFrame) -> DataFrame:
+        shared = self._shared
+
+        @F.arrow_udf("known_tokens int, embedding array<double>")
+        def mean_vector(texts: pa.Array) -> pa.Array:
+            known, vectors = shared.value
+            counts = [tokenise(chunk).counts(known) for chunk in chunks(texts)]
+            uses = np.concatenate([cells.row_sums(cells.values) for cells in counts]).astype(np.int32)
+            means = np.vstack([cells @ vectors for cells in counts]) / np.maximum(uses, 1)[:, None]
+            return pa.StructArray.from_arrays([uses, to_lists(means)], ["known_tokens", "embedding"])
 
-    def _by_join(self, tokenised: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.withColumn("embedded", mean_vector(text_bytes("content"))).select(*rows.columns, "embedded.*")
+
+    def _by_join(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         # After counting, even the commonest token has only one row per text in the join.
-        uses = tokenised.select(*key, F.explode_outer("tokens").alias("token")).groupBy(*key, "token").count()
+        uses = rows.select(*key, F.explode(tokens("content")).alias("token")).groupBy(*key, "token").count()
         mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("count").cast("double")))
         means = (
             uses.join(self.vectors, "token")
             .groupBy(*key)
             .agg(F.sum("count").cast("int").alias("known_tokens"), mean.alias("embedding"))
         )
-        return tokenised.join(means, list(key), "left").withColumns({
-            "known_tokens": F.coalesce("known_tokens", F.lit(0)),
-            "embedding": F.coalesce("embedding", F.array_repeat(F.lit(0.0), EMBEDDING_WIDTH)),
-        })
+        return rows.join(means, list(key), "left").select(
+            *rows.columns,
+            F.coalesce("known_tokens", F.lit(0)).alias("known_tokens"),
+            F.coalesce("embedding", F.array_repeat(F.lit(0.0), EMBEDDING_WIDTH)).alias("embedding"),
+        )

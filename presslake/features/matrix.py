@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from presslake.errors import InvalidInputError
 from presslake.features.embeddings import EMBEDDING_WIDTH, TokenEmbedder
 from presslake.features.neural import OnnxEmbedder
-from presslake.features.sparse import multiplier, sorted_locally, to_lists, to_matrix
+from presslake.features.sparse import sorted_locally, to_lists, to_matrix
 from presslake.features.style import STYLE_FEATURES, with_style_features
 from presslake.features.svd import leading_directions
 from presslake.features.tfidf import TfIdf, fit_vocabulary
+from presslake.features.tokens import chunks, text_bytes
 from presslake.session import run_together
 from presslake.settings import LearningSettings
 from presslake.sources.store import StoredDocument, StoredTable, read_document
@@ -31,30 +32,36 @@ def save_vocabulary(documents: DataFrame, folder: str, max_terms: int) -> DataFr
 class TermReducer:
     """TF-IDF weights projected on their leading singular directions."""
 
-    def __init__(self, tfidf: TfIdf, directions: np.ndarray):
+    def __init__(self, spark: SparkSession, tfidf: TfIdf, directions: np.ndarray):
         self.tfidf, self.directions = tfidf, directions
-        self._project = multiplier(tfidf.vocabulary.sparkSession, directions)
+        self._shared = spark.sparkContext.broadcast(directions)
 
     @classmethod
     def fit(cls, documents: DataFrame, folder: str, settings: LearningSettings) -> Self:
         """Learn vocabulary and directions from `documents` and store both in `folder`."""
         spark = documents.sparkSession
-        tfidf = TfIdf(save_vocabulary(documents, folder, settings.max_terms))
-        weighted = tfidf.with_vectors(documents)
-        directions = leading_directions(weighted, "term_weights", tfidf.size, settings.components, settings.seed)
-        loadings = pa.table({"term_index": np.arange(tfidf.size), "loadings": to_lists(directions)})
+        tfidf = TfIdf.of(save_vocabulary(documents, folder, settings.max_terms))
+        directions = leading_directions(documents, tfidf, settings.components, settings.seed)
+        loadings = pa.table({"term_index": np.arange(len(directions)), "loadings": to_lists(directions)})
         StoredTable(spark, f"{folder}/directions").replace(spark.createDataFrame(loadings))
-        return cls(tfidf, directions)
+        return cls(spark, tfidf, directions)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, components: int) -> Self:
         """The reducer that `fit` stored in `folder`."""
         loadings = sorted_locally(StoredTable(spark, f"{folder}/directions").read(), "term_index")["loadings"]
-        return cls(TfIdf(StoredTable(spark, f"{folder}/vocabulary").read()), to_matrix(loadings, components))
+        tfidf = TfIdf.of(StoredTable(spark, f"{folder}/vocabulary").read())
+        return cls(spark, tfidf, to_matrix(loadings, components))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """Add the array `reduced`, which is all 0 for a text without vocabulary terms."""
-        return self.tfidf.with_vectors(rows).select(*rows.columns, self._project("term_weights").alias("reduced"))
+        tfidf, directions = self.tfidf, self._shared
+
+        @F.arrow_udf("array<double>")
+        def project(texts: pa.Array) -> pa.Array:
+            return to_lists(np.vstack([tfidf.weigh(chunk) @ directions.value for chunk in chunks(texts)]))
+
+        return rows.withColumn("reduced", project(text_bytes("content")))
 
 
 class Featurizer:

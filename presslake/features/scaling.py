@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per feature with its mean and population standard deviation, exactly 0 if constant."""
-    value = F.col("value")
-    deviation = F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
-    return (
-        rows.unpivot([], list(features), "feature", "value")
-        .groupBy("feature")
-        .agg(F.avg(value).alias("mean"), deviation.alias("deviation"))
+    """One row per feature with its mean and population standard deviation."""
+    statistics = (
+        F.struct(F.lit(name).alias("feature"), F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
+        for name in features
     )
+    return rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
 
 
 def standardised(rows: DataFrame, scaler: DataFrame) -> DataFrame:

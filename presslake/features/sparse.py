@@ -1,53 +1,44 @@
-"""Sparse rows of term counts, and their product with a small dense matrix.
+"""A batch of sparse rows inside a task, and dense matrices on their way to and from Arrow."""
 
-Counting happens in the JVM. Only indices and values cross to Python, in Arrow batches.
-"""
-
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def term_counter(terms: Sequence[str], input_column: str, output_column: str) -> CountVectorizerModel:
-    """A transformer from an array of strings to the sparse vector of its counts of `terms`."""
-    # Spark refuses an empty vocabulary, and no token equals the empty string.
-    return CountVectorizerModel.from_vocabulary(list(terms) or [""], input_column, output_column)
-
-
-def entries(vector: str) -> tuple[Column, Column]:
-    """The arrays of indices and of values of a sparse vector column."""
-    parts = F.unwrap_udt(vector)
-    return parts["indices"].alias("indices"), parts["values"].alias("values")
-
-
-def multiplier(spark: SparkSession, matrix: np.ndarray) -> Callable[[str], Column]:
-    """A function from a sparse vector column to its product with `matrix`, which is broadcast."""
-    shared = spark.sparkContext.broadcast(np.ascontiguousarray(matrix))
-
-    @F.arrow_udf("array<double>")
-    def times_matrix(indices: pa.Array, values: pa.Array) -> pa.Array:
-        return to_lists(sparse_product(*compressed_rows(indices, values), shared.value))
-
-    return lambda vector: times_matrix(*entries(vector))
-
-
-def compressed_rows(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row bounds, column numbers and values from two Arrow list arrays, without copying them."""
-    bounds = indices.offsets.to_numpy()
-    return bounds - bounds[0], indices.flatten().to_numpy(), values.flatten().to_numpy()
-
-
-def sparse_product(bounds: np.ndarray, columns: np.ndarray, values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Compressed sparse rows times `matrix`. A row's result does not depend on its neighbours."""
-    product = np.empty((len(bounds) - 1, matrix.shape[1]))
-    for row, (start, end) in enumerate(pairwise(bounds.tolist())):
-        product[row] = values[start:end] @ matrix[columns[start:end]]
-    return product
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The non-zero cells of `height` rows, in row order."""
+
+    height: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def row_sums(self, values: np.ndarray) -> np.ndarray:
+        """For one value per cell, the sum of each row."""
+        return np.bincount(self.rows, values, self.height)
+
+    def normalised(self, column_weights: np.ndarray) -> Self:
+        """Each cell times its column's weight, with every row then scaled to Euclidean length 1."""
+        weighted = self.values * column_weights[self.columns]
+        return replace(self, values=weighted / np.sqrt(self.row_sums(weighted**2))[self.rows])
+
+    def transposed(self, width: int) -> Self:
+        """The same cells with rows and columns swapped."""
+        order = np.argsort(self.columns, kind="stable")
+        return SparseRows(width, self.columns[order], self.rows[order], self.values[order])
+
+    def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
+        # Row by row, so that equal rows give equal results whatever else is in their batches.
+        bounds = np.searchsorted(self.rows, np.arange(self.height + 1)).tolist()
+        product = np.empty((self.height, matrix.shape[1]))
+        for row, (start, end) in enumerate(pairwise(bounds)):
+            product[row] = self.values[start:end] @ matrix[self.columns[start:end]]
+        return product
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:

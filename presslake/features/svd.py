@@ -1,4 +1,4 @@
-"""Truncated singular value decomposition of a tall sparse matrix, which is not centred.
+"""Truncated singular value decomposition of the documents' TF-IDF weights, which are not centred.
 
 The method is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). It takes three
 passes over the rows, where the Lanczos solver behind Spark's `computeSVD` takes one pass for each
@@ -9,13 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from presslake.errors import InvalidInputError
-from presslake.features.sparse import compressed_rows, entries, sorted_locally, sparse_product, to_lists, to_matrix
-from presslake.operators.sizing import cached
+from presslake.features.sparse import SparseRows, sorted_locally
+from presslake.features.tfidf import TfIdf
+from presslake.features.tokens import chunks, text_bytes
+from presslake.functions.numbers import total
+from presslake.session import checkpointed
 
 PASSES = 3
 # Directions carried beyond those asked for. Text has a flat spectrum, which needs many.
@@ -23,61 +24,88 @@ SPARE_DIRECTIONS = 200
 # A direction with less than this share of the strongest one's energy is rounding noise.
 RANK_TOLERANCE = 1e-11
 # Every task returns a whole matrix of partial sums, so it should have many rows to show for it.
-LEAST_ROWS_PER_TASK = 4000
-MAX_BASIS_BYTES = 1024**3
+LEAST_ROWS_PER_TASK = 2000
+# The partial sums are added up in blocks of so many terms, each block by a task of its own.
+TERMS_PER_BLOCK = 100
+MAX_BASIS_BYTES = 512 * 1024**2
 
+# How a chunk of weights is packed into one row, which the JVM then passes along as plain bytes.
+_PACKED_TYPES = {"rows": np.uint16, "columns": np.int32, "values": np.float64}
 
-def leading_directions(rows: DataFrame, vector: str, size: int, components: int, seed: int) -> np.ndarray:
-    """The leading right singular vectors of the sparse column `vector`, strongest first.
 
-    The result has `size` rows and `components` columns; those beyond the matrix's rank are 0.
+def leading_directions(documents: DataFrame, tfidf: TfIdf, components: int, seed: int) -> np.ndarray:
+    """The leading right singular vectors of the documents' weights, strongest first.
+
+    The result has a row per term and `components` columns; those beyond the matrix's rank are 0.
     """
+    size = len(tfidf.terms)
     width = min(size, components + SPARE_DIRECTIONS)
     if size * max(width, components) * 8 > MAX_BASIS_BYTES:
         raise InvalidInputError(f"{size} terms by {components} components are too many to send to every task.")
-    basis = np.random.default_rng(seed).standard_normal((size, width)) if width < size else np.eye(size)
-
-    with cached(rows.select(*entries(vector))) as matrix:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        matrix = matrix.coalesce(min(1 + matrix.count() // LEAST_ROWS_PER_TASK, 2 * cores))
-        for _ in range(PASSES):
-            if basis.size:
-                basis = _improved(basis, _gram_product(matrix, basis))
-
     directions = np.zeros((size, components))
-    for position, direction in enumerate(basis.T[:components]):
-        directions[:, position] = direction * np.sign(direction[np.abs(direction).argmax()])
+    if not size:
+        return directions
+
+    weights = _packed_weights(documents, tfidf)
+    basis = np.random.default_rng(seed).standard_normal((size, width)) if width < size else np.eye(size)
+    for _ in range(PASSES):
+        basis = _improved(basis, _gram_product(weights, basis))
+        if basis.shape[1] < width or width == size:
+            break  # The basis spans every document, so it is exact already.
+
+    leading = np.linalg.qr(basis[:, :components]).Q
+    largest = np.take_along_axis(leading, np.abs(leading).argmax(axis=0, keepdims=True), axis=0)
+    directions[:, : leading.shape[1]] = leading * np.sign(largest)
     return directions
 
 
-def _improved(basis: np.ndarray, image: np.ndarray) -> np.ndarray:
-    """The eigenvectors of the Nyström approximation of the Gram matrix, given its `image` of `basis`."""
-    energies, rotation = np.linalg.eigh(basis.T @ image)
-    kept = energies > RANK_TOLERANCE * energies.max()
-    return np.linalg.svd(image @ (rotation[:, kept] / np.sqrt(energies[kept])), full_matrices=False).U
+def _packed_weights(documents: DataFrame, tfidf: TfIdf) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (texts for batch in batches for texts in chunks(batch["text_bytes"])):
+            cells = tfidf.weigh(texts)
+            packed = {name: [getattr(cells, name).astype(kind).tobytes()] for name, kind in _PACKED_TYPES.items()}
+            yield pa.record_batch({"height": [cells.height], **packed})
+
+    schema = "height bigint, rows binary, columns binary, values binary"
+    weights = checkpointed(documents.select(text_bytes("content")).mapInArrow(pack, schema))
+    height, cores = weights.agg(total("height")).first()[0], documents.sparkSession.sparkContext.defaultParallelism
+    return weights.coalesce(min(1 + height // LEAST_ROWS_PER_TASK, 2 * cores))
 
 
-def _gram_product(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """AᵀA·basis for the rows A: summed within each task, then across tasks by term."""
-    shared = matrix.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
+def _gram_product(weights: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """AᵀA·basis for the weights A: summed within each task, then across tasks block by block."""
+    shared = weights.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(shared.value)
-        for batch in batches:
-            bounds, terms, values = compressed_rows(batch["indices"], batch["values"])
-            projected = sparse_product(bounds, terms, values, shared.value)
-            by_term = np.argsort(terms, kind="stable")
-            term_bounds = np.searchsorted(terms[by_term], np.arange(len(sums) + 1))
-            documents = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
-            sums += sparse_product(term_bounds, documents[by_term], values[by_term], projected)
-        yield pa.record_batch({"term_index": np.arange(len(sums)), "sums": to_lists(sums)})
-
-    summed = (
-        matrix.mapInArrow(partial_sums, "term_index bigint, sums array<double>")
-        .groupBy("term_index")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    )
+        for packed in (packed for batch in batches for packed in batch.to_pylist()):
+            arrays = (np.frombuffer(packed[name], kind) for name, kind in _PACKED_TYPES.items())
+            cells = SparseRows(packed["height"], *arrays)
+            sums += cells.transposed(len(sums)) @ (cells @ shared.value)
+        starts = range(0, len(sums), TERMS_PER_BLOCK)
+        yield pa.record_batch({"block": starts, "sums": [sums[at : at + TERMS_PER_BLOCK].tobytes() for at in starts]})
+
+    schema = "block bigint, sums binary"
     try:
-        return to_matrix(sorted_locally(summed, "term_index")["sums"], basis.shape[1])
+        blocks = weights.mapInArrow(partial_sums, schema).groupBy("block").applyInArrow(_add_up, schema)
+        return np.frombuffer(b"".join(sorted_locally(blocks, "block")["sums"].to_pylist())).reshape(basis.shape)
     finally:
-        shared.unpersist()
+        shared.destroy()
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = sum(np.frombuffer(part) for batch in batches for part in batch["sums"].to_pylist())
+    yield pa.record_batch({"block": [key[0].as_py()], "sums": [sums.tobytes()]})
+
+
+def _improved(basis: np.ndarray, image: np.ndarray) -> np.ndarray:
+    """The eigenvectors of the Nyström approximation of the Gram matrix, given its `image` of `basis`."""
+    factor = image @ _inverse_root(basis.T @ image)
+    return factor @ _inverse_root(factor.T @ factor)
+
+
+def _inverse_root(gram: np.ndarray) -> np.ndarray:
+    """The eigenvectors over the roots of their eigenvalues, strongest first and without noise."""
+    energies, axes = np.linalg.eigh(gram)
+    kept = np.flatnonzero(energies > RANK_TOLERANCE * energies.max(initial=0))[::-1]
+    return axes[:, kept] / np.sqrt(energies[kept])

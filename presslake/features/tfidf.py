@@ -1,37 +1,31 @@
 """TF-IDF over words and word pairs: smoothed inverse document frequencies, unit-length rows."""
 
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslake.features.sparse import entries, sorted_locally, term_counter
-from presslake.functions.text import successive_pairs, tokens
+from presslake.features.sparse import SparseRows, sorted_locally
+from presslake.features.tokens import Uses, chunks, text_bytes, tokenise
 
 SHORTEST_TOKEN = 2
 
 
-def with_terms(rows: DataFrame) -> DataFrame:
-    """Add `terms`: the tokens of the content, then each pair of successive tokens."""
-    singles = F.col("terms")
-    tokenised = rows.withColumn("terms", tokens(F.coalesce("content", F.lit("")), SHORTEST_TOKEN))
-    return tokenised.withColumn("terms", F.concat(singles, successive_pairs(singles)))
-
-
 def fit_vocabulary(documents: DataFrame, max_terms: int) -> DataFrame:
     """The `max_terms` most frequent terms, ties by code point, with their counts and idf.
 
     Spark's own vectorizer breaks ties arbitrarily and leaves the +1 out of the idf.
     """
-    # Listing each document's distinct terms after all its terms gives both counts in one pass.
-    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term")
-    is_use = F.col("position") < F.col("uses")
     leaders = (
-        with_terms(documents)
-        .select("terms", F.size("terms").alias("uses"))
-        .select("uses", listed)
+        documents.select(text_bytes("content"))
+        .mapInArrow(_count_terms, "term string, occurrences bigint, doc_freq bigint")
         .groupBy("term")
-        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("doc_freq"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("doc_freq").alias("doc_freq"))
         .orderBy(F.desc("occurrences"), "term")
         .limit(max_terms)
     )
@@ -45,36 +39,48 @@ def fit_vocabulary(documents: DataFrame, max_terms: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class TfIdf:
-    """Weighs texts by a fitted vocabulary, each on its own and without a shuffle."""
+    """A fitted vocabulary, small enough to go with every task. Texts are weighed without a shuffle."""
 
-    def __init__(self, vocabulary: DataFrame):
+    terms: pa.Array
+    idf: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> Self:
+        """The weigher for a table that `fit_vocabulary` made."""
         fitted = sorted_locally(vocabulary.select("term", "term_index", "idf"), "term_index")
-        self.vocabulary = vocabulary
-        self.size = fitted.num_rows
-        idf = Vectors.dense(fitted["idf"].to_pylist() or [0.0])
-        self._steps = (
-            term_counter(fitted["term"].to_pylist(), "terms", "term_counts"),
-            ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="raw_weights"),
-            Normalizer(p=2.0, inputCol="raw_weights", outputCol="term_weights"),
-        )
-
-    def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vectors `term_counts` and `term_weights`."""
-        rows = with_terms(rows)
-        for step in self._steps:
-            rows = step.transform(rows)
-        return rows.drop("terms", "raw_weights")
+        return cls(fitted["term"].combine_chunks().cast(pa.string()), fitted["idf"].to_numpy())
 
     def weights(self, rows: DataFrame, *key: str) -> DataFrame:
         """One row per text and vocabulary term in it, with the term's count `tf` and its `weight`."""
-        (indices, counts), (_, weights) = entries("term_counts"), entries("term_weights")
-        cells = F.arrays_zip(indices, counts, weights)
-        # The vocabulary is bounded by its `max_terms`, whatever the size of the corpus.
-        names = F.broadcast(self.vocabulary.select("term_index", "term"))
-        return (
-            self.with_vectors(rows)
-            .select(*key, F.inline(cells).alias("term_index", "tf", "weight"))
-            .join(names, "term_index")
-            .select(*key, "term", F.col("tf").cast("int"), "weight")
-        )
+
+        def list_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+                counts = _terms_in(chunk["text_bytes"]).counts(self.terms)
+                yield pa.record_batch({
+                    **{name: chunk[name].take(counts.rows) for name in key},
+                    "term": self.terms.take(counts.columns),
+                    "tf": counts.values.astype(np.int32),
+                    "weight": counts.normalised(self.idf).values,
+                })
+
+        schema = f"{rows.select(*key).schema.toDDL()}, term string, tf int, weight double"
+        return rows.select(*key, text_bytes("content")).mapInArrow(list_weights, schema)
+
+    def weigh(self, texts: pa.Array) -> SparseRows:
+        """The weights of a chunk of texts, for use inside a task."""
+        return _terms_in(texts).counts(self.terms).normalised(self.idf)
+
+
+def _terms_in(texts: pa.Array) -> Uses:
+    tokens = tokenise(texts)
+    return tokens.only(pc.greater_equal(pc.utf8_length(tokens.names), SHORTEST_TOKEN)).with_pairs()
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (texts for batch in batches for texts in chunks(batch["text_bytes"])):
+        uses = _terms_in(texts)
+        doc_freq = np.bincount(uses.counts().columns, minlength=len(uses.names))
+        counted = pa.record_batch({"term": uses.names, "occurrences": uses.totals(), "doc_freq": doc_freq})
+        yield counted.filter(doc_freq > 0)

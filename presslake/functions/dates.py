@@ -5,6 +5,8 @@ throws on some near misses, so each spelling is matched here and only the calend
 to a cast.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,13 +17,21 @@ MONTH_NAMES = (
 
 # Accepted spellings in order of precedence, each with its rewrite to year-month-day.
 DATE_FORMS = (
-    (r"([a-z]+) (\d\d?), (\d{4})", "$3-$1-$2"),  # Mar 5, 2017 and March 5, 2017
-    (r"(\d{4})-(\d\d?)-(\d\d?)", "$1-$2-$3"),  # 2017-03-05
-    (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1"),  # 05/03/2017, day first
-    (r"(\d\d?)-(\d\d?)-(\d{4})", "$3-$1-$2"),  # 03-05-2017, month first
-    (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2"),  # 3/25/2017, month first
-    (r"(\d\d?)-([a-z]{3})-(\d\d)", "20$3-$2-$1"),  # 5-Mar-17
+    ("{name} {day}, {year}", "$3-$1-$2"),  # Mar 5, 2017 and March 5, 2017
+    ("{year}-{month}-{day}", "$1-$2-$3"),  # 2017-03-05
+    ("{day}/{month}/{year}", "$3-$2-$1"),  # 05/03/2017
+    ("{month}-{day}-{year}", "$3-$1-$2"),  # 03-05-2017
+    ("{month}/{day}/{year}", "$3-$1-$2"),  # 3/25/2017
+    ("{day}-{short_name}-{short_year}", "20$3-$2-$1"),  # 5-Mar-17
 )
+DATE_PARTS = {
+    "day": r"(\d\d?)",
+    "month": r"(0?\d|1[0-2])",
+    "name": "([A-Za-z]+)",
+    "short_name": "([A-Za-z]{3})",
+    "year": r"((?!0000)\d{4})",
+    "short_year": r"(\d\d)",
+}
 
 SECONDS_PER_DAY = 86_400
 _MONTH_NUMBERS = ", ".join(
@@ -31,20 +41,22 @@ _MONTH_NUMBERS = ", ".join(
 )
 
 
-def parse_date(written: Column) -> Column:
-    """The day named by the first form that fits the whole string and the calendar, else null."""
-    spelled = F.translate(F.trim(written), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.coalesce(*(_read_form(spelled, pattern, rewrite) for pattern, rewrite in DATE_FORMS))
+def parse_date(column: str) -> Column:
+    """The day named by the first form that fits the whole string and the calendar, else null.
+
+    Outer spaces are ignored, and month names are English in any case.
+    """
+    return F.coalesce(*(F.expr(_read_form(f"`{column}`", form, rewrite)) for form, rewrite in DATE_FORMS))
 
 
-def _read_form(spelled: Column, pattern: str, rewrite: str) -> Column:
-    # The calendar has no year 0000, although Spark's cast accepts it.
-    whole = r"\A" + pattern.replace(r"\d{4}", r"(?!0000)\d{4}") + r"\z"
-    numeric = F.regexp_replace(spelled, whole, rewrite)
-    if "[a-z]" in pattern:
-        month = F.regexp_extract(spelled, "[a-z]+", 0)
-        numeric = F.replace(numeric, month, F.try_element_at(F.expr(f"map({_MONTH_NUMBERS})"), month))
-    return F.when(spelled.rlike(whole), numeric.try_cast("date"))
+def _read_form(written: str, form: str, rewrite: str) -> str:
+    pattern = rf"r'\A *{form.format(**DATE_PARTS)} *\z'"
+    numeric = f"regexp_replace({written}, {pattern}, '{rewrite}')"
+    if "name" in form:
+        month = f"regexp_extract({written}, '[A-Za-z]+', 0)"
+        number = f"map({_MONTH_NUMBERS})[translate({month}, '{ascii_uppercase}', '{ascii_lowercase}')]"
+        numeric = f"replace({numeric}, {month}, {number})"
+    return f"CASE WHEN {written} RLIKE {pattern} THEN try_cast({numeric} AS date) END"
 
 
 def midnight_utc(day: Column) -> Column:

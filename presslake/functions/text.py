@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token is a run of these: Unicode letters, Unicode numbers and the underscore.
-TOKEN_CHARACTER = r"[\p{L}\p{N}_]"
+# A token is a run of Unicode letters, Unicode numbers and underscores.
+TOKEN = r"[\p{L}\p{N}_]+"
 # A word is a run between Unicode white space, which includes the no-break spaces.
 WORD = r"\P{IsWhite_Space}+"
 
@@ -29,22 +29,9 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
 
 
-def tokens(text: Column | str, min_length: int = 1) -> Column:
-    """The lower-cased tokens of `text` that have at least `min_length` code points, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"{TOKEN_CHARACTER}{{{min_length},}}"), 0)
-
-
-def plain_tokens(text: Column | str) -> Column:
-    """The lower-cased tokens that consist of three or more of the letters a-z and nothing else."""
-    # The second alternative swallows every other token whole, and leaves the group empty.
-    pattern = f"([a-z]{{3,}}+)(?!{TOKEN_CHARACTER})|{TOKEN_CHARACTER}++"
-    return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1), "")
-
-
-def successive_pairs(items: Column) -> Column:
-    """Each string of an array joined to the next one by a space."""
-    followers = F.slice(items, 2, F.size(items))
-    return F.transform(followers, lambda item, position: F.concat(F.get(items, position), F.lit(" "), item))
+def tokens(text: Column | str) -> Column:
+    """The lower-cased tokens of `text`, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
 def digest(value: Column | str) -> Column:
@@ -57,6 +44,6 @@ def fingerprint(*columns: str) -> Column:
 
     The byte lengths go first, which tells null from empty and ('ab', 'c') from ('a', 'bc').
     """
-    values = [F.col(name).cast("string") for name in columns]
-    lengths = [F.coalesce(F.octet_length(value).cast("string"), F.lit("null")) for value in values]
-    return digest(F.concat_ws("|", *lengths, *values))
+    values = [f"string(`{name}`)" for name in columns]
+    lengths = [f"coalesce(string(octet_length({value})), 'null')" for value in values]
+    return digest(F.expr(f"concat_ws('|', {', '.join([*lengths, *values])})"))

@@ -14,7 +14,7 @@ from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.models.scorers import Classifier, score_all
+from presslake.models.scorers import Classifier, fitted, score_all
 from presslake.models.training_set import VECTOR, TrainingSet
 from presslake.operators.evaluation import metric_table
 from presslake.session import checkpointed, run_together

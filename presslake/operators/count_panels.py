@@ -6,7 +6,7 @@ compare exactly and null is a subject of its own, while panels over time leave o
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.functions.numbers import WIDE_INTEGER, percentage, rounded_ratio, sample_deviation, total
@@ -143,9 +143,7 @@ def subject_lengths(cells: DataFrame) -> DataFrame:
 
 def trending_subjects(cells: DataFrame, count: int = 10) -> DataFrame:
     """The busiest subjects of the latest year that any article has."""
-    subjects = _by_period(cells, "year", "subject").agg(
-        _articles().alias("article_count"), _fake().alias("fake_count")
-    )
+    subjects = _dated(cells, ["year", "subject"], _articles().alias("article_count"), _fake().alias("fake_count"))
     # Sorting the latest year first finds it in the same pass; any rows of earlier years follow it.
     leaders = top_rows(subjects, [F.desc("year"), F.desc("article_count"), F.asc_nulls_last("subject")], count)
     latest = F.max("year").over(Window.partitionBy())
@@ -154,21 +152,17 @@ def trending_subjects(cells: DataFrame, count: int = 10) -> DataFrame:
 
 def subject_year_matrix(cells: DataFrame) -> DataFrame:
     """Heat-map data: articles per subject and year, by class."""
-    return (
-        _by_period(cells, "year", "subject")
-        .agg(_articles().alias("article_count"), *_class_counts())
-        .select("subject", "year", "article_count", "fake_count", "real_count")
-        .orderBy("subject", "year")
-    )
+    matrix = _dated(cells, ["subject", "year"], _articles().alias("article_count"), *_class_counts())
+    return matrix.orderBy("subject", "year")
 
 
 def yearly_trend(cells: DataFrame) -> DataFrame:
     """Articles per year by class, with growth against the nearest earlier year present."""
     previous = F.col("prev_year_count")
     growth = F.col("total_articles") - previous
+    figures = (_articles().alias("total_articles"), *_class_counts(), _fake_rate().alias("fake_percentage"))
     return (
-        _by_period(cells, "year")
-        .agg(_articles().alias("total_articles"), *_class_counts(), _fake_rate().alias("fake_percentage"))
+        _dated(cells, ["year"], *figures)
         .withColumn("prev_year_count", F.lag("total_articles").over(Window.orderBy("year")))
         .withColumns({"growth": growth, "growth_percentage": percentage(growth, previous)})
         .orderBy("year")
@@ -177,39 +171,30 @@ def yearly_trend(cells: DataFrame) -> DataFrame:
 
 def yearly_lengths(cells: DataFrame) -> DataFrame:
     """Record count and the range of text lengths per year."""
-    return (
-        _by_period(cells, "year")
-        .agg(
-            _articles().alias("record_count"),
-            F.min("text_min").alias("min_length"),
-            F.max("text_max").alias("max_length"),
-            _mean_text(0).alias("avg_length"),
-        )
-        .orderBy(F.desc("year"))
+    figures = (
+        _articles().alias("record_count"),
+        F.min("text_min").alias("min_length"),
+        F.max("text_max").alias("max_length"),
+        _mean_text(0).alias("avg_length"),
     )
+    return _dated(cells, ["year"], *figures).orderBy(F.desc("year"))
 
 
 def month_seasonality(cells: DataFrame) -> DataFrame:
     """Articles and mean text length per calendar month, all years together."""
-    return (
-        _by_period(cells, "month")
-        .agg(_articles().alias("total_articles"), *_class_counts(), _mean_text(0).alias("avg_text_length"))
-        .orderBy("month")
-    )
+    figures = (_articles().alias("total_articles"), *_class_counts(), _mean_text(0).alias("avg_text_length"))
+    return _dated(cells, ["month"], *figures).orderBy("month")
 
 
 def monthly_series(cells: DataFrame) -> DataFrame:
     """Articles and fake rate for every month that has articles."""
-    return (
-        _by_period(cells, "year_month")
-        .agg(_articles().alias("total_articles"), *_class_counts(), _fake_rate().alias("fake_rate"))
-        .orderBy("year_month")
-    )
+    figures = (_articles().alias("total_articles"), *_class_counts(), _fake_rate().alias("fake_rate"))
+    return _dated(cells, ["year_month"], *figures).orderBy("year_month")
 
 
 def latest_months(cells: DataFrame, count: int = 12) -> DataFrame:
     """Articles by class for the most recent months that have any."""
-    months = _by_period(cells, "year_month").agg(_articles().alias("articles"), *_class_counts())
+    months = _dated(cells, ["year_month"], _articles().alias("articles"), *_class_counts())
     return months.orderBy(F.desc("year_month")).limit(count)
 
 
@@ -217,9 +202,9 @@ def period_risk(cells: DataFrame) -> DataFrame:
     """The fake rate and its risk level for every month with at least ten articles."""
     rate = F.col("fake_rate")
     level = F.when(rate > HIGH_SHARE, "High Risk").when(rate > LOW_SHARE, "Medium Risk").otherwise("Low Risk")
+    figures = (_articles().alias("total"), _fake().alias("fake_count"), _fake_rate().alias("fake_rate"))
     return (
-        _by_period(cells, "year_month")
-        .agg(_articles().alias("total"), _fake().alias("fake_count"), _fake_rate().alias("fake_rate"))
+        _dated(cells, ["year_month"], *figures)
         .where(F.col("total") >= LEAST_ARTICLES_FOR_RATE)
         .withColumn("risk_level", level)
         .orderBy(rate.desc(), "year_month")
@@ -250,8 +235,11 @@ def fake_share_by_length(cells: DataFrame) -> DataFrame:
     )
 
 
-def _by_period(cells: DataFrame, period: str, *keys: str) -> GroupedData:
-    return cells.where(F.col(period).isNotNull()).groupBy(period, *keys)
+def _dated(cells: DataFrame, keys: list[str], *figures: Column) -> DataFrame:
+    # Undated groups are dropped by an aggregate. A filter on rows would be pushed beneath the
+    # parsing of raw dates and repeat it.
+    groups = cells.groupBy(*keys).agg(*figures, F.count("year").alias("dated"))
+    return groups.where("dated > 0").drop("dated")
 
 
 def _articles() -> Column:

@@ -32,13 +32,15 @@ def standard_subject_map(spark: SparkSession) -> DataFrame:
     return local_table(spark, STANDARD_SUBJECTS.items(), TABLE_SCHEMAS["subject_map"])
 
 
-def drop_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def drop_copies(rows: DataFrame, columns: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
     """One row per distinct value of `columns`, under the least `article_id` if rows have one.
 
-    This is an aggregation, so a story with very many copies shrinks before the shuffle.
+    This is an aggregation, so a story with very many copies shrinks before the shuffle. `measures`
+    are numbers that copies share; Spark computes only those that a query goes on to use.
     """
     article_id = F.col("article_id") if "article_id" in rows.columns else F.lit(None).cast("bigint")
-    return rows.groupBy(*columns).agg(F.min(article_id).alias("article_id"))
+    shared = (F.min(name).alias(name) for name in measures)
+    return rows.groupBy(*columns).agg(F.min(article_id).alias("article_id"), *shared)
 
 
 def with_fingerprint(raw: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def with_lengths(rows: DataFrame) -> DataFrame:
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Replace the written `date` by its midnight in UTC and add month, year and year_month."""
     day = F.col("date")
-    return rows.withColumn("date", dates.parse_date(day)).withColumns({
+    return rows.withColumn("date", dates.parse_date("date")).withColumns({
         "date": dates.midnight_utc(day),
         "month": dates.month_of(day),
         "year": dates.year_of(day),
@@ -87,6 +89,6 @@ def curate_facts(raw: DataFrame, subject_map: DataFrame | None = None, *, titles
     Texts are measured and fingerprinted in the scan, so the shuffle moves about a hundred bytes
     per article.
     """
-    kept = ["fingerprint", "label", "subject", "date", "text_length", "title_length"]
-    articles = drop_copies(with_lengths(with_fingerprint(raw)), [*kept, "title"] if titles else kept)
+    kept = ["fingerprint", "label", "subject", "date", *(["title"] if titles else [])]
+    articles = drop_copies(with_lengths(with_fingerprint(raw)), kept, ["text_length", "title_length"])
     return with_mapped_subjects(with_calendar(articles), subject_map)

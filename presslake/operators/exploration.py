@@ -18,7 +18,7 @@ from presslake.sources.tables import local_table
 def with_derived_columns(raw: DataFrame) -> DataFrame:
     """Every row with its parsed date, calendar parts and length measures, as explored."""
     day = F.col("date")
-    return raw.withColumn("date", dates.parse_date(day)).select(
+    return raw.withColumn("date", dates.parse_date("date")).select(
         "label",
         "article_id",
         *RAW_FIELDS,
@@ -59,7 +59,7 @@ def value_crosstabs(raw: DataFrame) -> DataFrame:
     """Rows by subject, by year and by calendar month, crossed with the class and ranked."""
     day = F.col("day")
     categories = (
-        raw.withColumn("day", dates.parse_date(F.col("date")))
+        raw.withColumn("day", dates.parse_date("date"))
         .select("label", "subject", dates.year_of(day).alias("year"), dates.month_name_of(day).alias("month"))
         .unpivot("label", ["subject", "year", "month"], "dimension", "category")
         .where(F.col("category").isNotNull())
@@ -91,7 +91,7 @@ def monthly_running_totals(raw: DataFrame) -> DataFrame:
     spellings = raw.groupBy("date").agg(*_class_counts())
     so_far = Window.orderBy("year_month")
     return (
-        spellings.groupBy(dates.year_month_of(dates.parse_date(F.col("date"))).alias("year_month"))
+        spellings.groupBy(dates.year_month_of(dates.parse_date("date")).alias("year_month"))
         .agg(F.sum("fake_count").alias("fake_count"), F.sum("real_count").alias("real_count"))
         .withColumns({
             f"{kind}_running": F.sum(F.when(F.col("year_month").isNotNull(), F.col(f"{kind}_count"))).over(so_far)
@@ -108,7 +108,7 @@ def corpus_summary(raw: DataFrame) -> DataFrame:
         fingerprint("title", "text"),
         "label",
         "subject",
-        dates.parse_date(F.col("date")).alias("day"),
+        dates.parse_date("date").alias("day"),
         F.length("text").alias("text_length"),
         F.length("title").alias("title_length"),
     ).count()

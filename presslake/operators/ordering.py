@@ -30,25 +30,25 @@ def with_running_sums(
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of about
     equal size; each range is summed alone and then raised by the totals of the ranges before it.
-    The checkpoint fixes the sampled range bounds for both uses. `order` must leave no ties.
+    The checkpoint fixes the sampled range bounds for both uses. `groups` must not be null, and
+    `order` must leave no ties.
     """
-    ranges = rows.repartitionByRange(*groups, *order)
-    ranges = checkpointed(ranges.withColumn("span", F.struct(*groups, F.spark_partition_id().alias("number"))))
+    ranges = checkpointed(rows.repartitionByRange(*groups, *order).withColumn("range", F.spark_partition_id()))
+    span = ["range", *groups]
 
-    group = Window.partitionBy(*(F.col("span")[name] for name in groups))
-    earlier = group.orderBy("span.number").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranges.groupBy("span")
+        ranges.groupBy(*span)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
-            "span",
+            *span,
             *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in amounts),
             *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
         )
     )
-    so_far = Window.partitionBy("span").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*span).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
+        f"running_{name}": F.col(f"running_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
     }
-    return ranges.join(offsets, "span").withColumns(running).drop("span")
+    return ranges.join(offsets, span).withColumns(running).drop("range")

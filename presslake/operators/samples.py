@@ -32,7 +32,7 @@ def sample_keys(raw: DataFrame, subject_map: DataFrame, **from_content: Column)
 
     `from_content` adds columns that are computed from `content` before it is dropped.
     """
-    cleaned = with_mapped_subjects(raw, subject_map).withColumn("date", parse_date(F.col("date")))
+    cleaned = with_mapped_subjects(raw, subject_map).withColumn("date", parse_date("date"))
     described = with_fingerprint(cleaned).withColumn("content", joined("title", "text", "subject"))
     distinct = drop_copies(described.withColumns(from_content), ["label", "fingerprint", *from_content])
     return distinct.select(*ARTICLE_KEY, *from_content)

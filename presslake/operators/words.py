@@ -1,55 +1,79 @@
-"""The most common words of each class, counted exactly or estimated in bounded memory."""
+"""The most common words of each class, counted exactly or estimated in bounded memory.
 
+A word is a token of three or more of the letters a-z and nothing else that is not a stop word.
+"""
+
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslake.functions.text import plain_tokens
+from presslake.features.tokens import chunks, text_bytes, tokenise
 from presslake.operators.ordering import top_rows_per_group
 from presslake.operators.sizing import broadcast_if_small
-from presslake.sources.tables import local_table
 
-# The sketch then has 2^16 slots and errs by at most 3.5 / 2^16 of all words, under 0.01%.
-TRACKED_WORDS = 40_000
+PLAIN_WORD = "^[a-z]{3,}$"
+WORD_COUNT_SCHEMA = "label int, word string, occurrences bigint"
+# With so many counters per task and label, an estimate falls short by under 0.01% of the label's words.
+TRACKED_WORDS = 10_000
 
 
 def top_words(raw: DataFrame, stop_words: DataFrame, count: int = 200) -> DataFrame:
     """Each label's most used words, with a word-cloud weight relative to the most used one."""
-    counts = _word_counts(raw, stop_words)
+    counts = _partial_counts(raw, stop_words).groupBy("label", "word").agg(F.sum("occurrences").alias("occurrences"))
     leaders = top_rows_per_group(counts, "label", [F.desc("occurrences"), F.asc("word")], count)
     weight = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy("label"))
     return leaders.select("label", "place", "word", "occurrences", weight.alias("weight"))
 
 
 def estimated_top_words(raw: DataFrame, stop_words: DataFrame, count: int = 20) -> DataFrame:
-    """Each label's most used words from a frequent-items sketch; the vocabulary is not shuffled."""
-    sketches = (
-        _word_uses(raw, stop_words)
-        .groupBy("label")
-        .agg(F.call_function("approx_top_k", F.col("word"), F.lit(count), F.lit(TRACKED_WORDS)), F.count("*"))
-        .collect()
+    """Each label's most used words, without holding or shuffling the long tail of the vocabulary."""
+    # The null word stands for all words of its label, and so comes first.
+    estimates = (
+        _partial_counts(raw, stop_words)
+        .mapInPandas(_frequent_words, WORD_COUNT_SCHEMA)
+        .groupBy("label", "word")
+        .agg(F.sum("occurrences").alias("estimate"))
     )
-    # The sketch names only words that stand out from its error. Where too few do, all are counted.
-    flat = {
-        label: words
-        for label, leaders, words in sketches
-        if len(leaders) < count and sum(estimate for _, estimate in leaders) < words
-    }
-    estimates = local_table(
-        raw.sparkSession,
-        [(label, *leader, words) for label, leaders, words in sketches if label not in flat for leader in leaders],
-        "label int, word string, estimate bigint, total_words bigint",
+    return (
+        top_rows_per_group(estimates, "label", [F.desc("estimate"), F.asc_nulls_first("word")], count + 1)
+        .withColumn("total_words", F.max("estimate").over(Window.partitionBy("label")))
+        .where(F.col("word").isNotNull())
+        .select("label", (F.col("place") - 1).alias("place"), "word", "estimate", "total_words")
     )
-    for label, words in flat.items():
-        counted = _word_counts(raw.where(F.col("label") == label), stop_words)
-        estimates = estimates.union(counted.select("*", F.lit(words)))
-    leaders = top_rows_per_group(estimates, "label", [F.desc("estimate"), F.asc("word")], count)
-    return leaders.select("label", "place", "word", "estimate", "total_words")
 
 
-def _word_uses(raw: DataFrame, stop_words: DataFrame) -> DataFrame:
-    uses = raw.select("label", F.explode(plain_tokens("text")).alias("word"))
-    return uses.join(broadcast_if_small(stop_words), "word", "left_anti")
+def _partial_counts(raw: DataFrame, stop_words: DataFrame) -> DataFrame:
+    counts = raw.select("label", text_bytes("text")).mapInArrow(_count_words, WORD_COUNT_SCHEMA)
+    return counts.join(broadcast_if_small(stop_words), "word", "left_anti").select(*counts.columns)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (texts for batch in batches for part in _by_label(batch) for texts in chunks(part)):
+        uses = tokenise(texts["text_bytes"])
+        label = pa.repeat(texts["label"][0], len(uses.names))
+        counted = pa.record_batch({"label": label, "word": uses.names, "occurrences": uses.totals()})
+        yield counted.filter(pc.match_substring_regex(uses.names, PLAIN_WORD))
+
+
+def _frequent_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's Misra-Gries summary per label, and the label's exact total under a null word."""
+    summaries, totals = {}, Counter()
+    for label, counted in (group for batch in batches for group in batch.groupby("label")):
+        totals[label] += counted["occurrences"].sum()
+        arrived = counted.assign(credit=counted["occurrences"])
+        merged = pd.concat([summaries.get(label), arrived]).groupby(["label", "word"], as_index=False, sort=False).sum()
+        ranked = merged.sort_values("credit", ascending=False)
+        evicted = ranked["credit"].iloc[TRACKED_WORDS] if len(ranked) > TRACKED_WORDS else 0
+        summaries[label] = ranked.assign(credit=ranked["credit"] - evicted).head(TRACKED_WORDS)
+    for label, summary in summaries.items():
+        yield summary.drop(columns="credit")
+        yield pd.DataFrame({"label": [label], "word": [None], "occurrences": [totals[label]]})
 
 
-def _word_counts(raw: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return _word_uses(raw, stop_words).groupBy("label", "word").agg(F.count("*").alias("occurrences"))
+def _by_label(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(pc.equal(batch["label"], label)) for label in batch["label"].unique())

@@ -104,9 +104,10 @@ CORRELATIONS = f"WITH {EXPLORED} " + " UNION ALL ".join(
     for b in _VARIABLES
 )
 
-LABEL_CORRELATIONS = f"""WITH {_MEASURES}
+LABEL_CORRELATIONS = f"""
 SELECT row_number() OVER (ORDER BY correlation DESC NULLS LAST, measure)::INT AS place, *
-FROM (SELECT measure, nullif(corr(label, value), 'nan') AS correlation FROM measures GROUP BY measure)"""
+FROM (SELECT variable_b AS measure, correlation FROM ({CORRELATIONS})
+    WHERE variable_a = 'label' AND variable_b <> 'label')"""
 
 TOP_WORDS = f"""
 SELECT label, row_number() OVER (PARTITION BY label ORDER BY occurrences DESC, word)::INT AS place, word,
@@ -116,9 +117,10 @@ FROM ({WORD_COUNTS}) QUALIFY place <= 200"""
 COLUMN_TOP_VALUES = f"WITH {_VALUES} SELECT * FROM ranked WHERE place <= 10"
 
 COLUMN_PROFILE = f"""WITH {_VALUES}
-SELECT column_name, count(*) AS row_count, count(*) - count(value) AS missing_count,
+SELECT column_name, count(cells.column_name) AS row_count, row_count - count(value) AS missing_count,
     count(DISTINCT value) AS distinct_count, count(*) FILTER (occurrences = 1) AS single_count,
     min(length(value))::INT AS min_length, avg(length(value)) AS mean_length, median(length(value)) AS median_length,
     max(length(value))::INT AS max_length, min(value) FILTER (place = 1) AS top_value,
     coalesce(max(occurrences), 0) AS top_count
-FROM cells LEFT JOIN ranked USING (column_name, value) GROUP BY column_name"""
+FROM (SELECT unnest(['title', 'text', 'subject', 'date', 'label']) AS column_name)
+LEFT JOIN cells USING (column_name) LEFT JOIN ranked USING (column_name, value) GROUP BY ALL"""

@@ -37,7 +37,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str, settings: LearningSetti
 
 def tfidf_weights(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every document's unit-length TF-IDF weights, one row per vocabulary term in it."""
-    return TfIdf(tfidf_vocabulary(spark, data_dir, settings)).weights(_documents(spark, data_dir), *ARTICLE_KEY)
+    return TfIdf.of(tfidf_vocabulary(spark, data_dir, settings)).weights(_documents(spark, data_dir), *ARTICLE_KEY)
 
 
 def tfidf_request_weights(
@@ -45,7 +45,7 @@ def tfidf_request_weights(
 ) -> DataFrame:
     """The weights of the readers' requests under the vocabulary saved from the articles."""
     requests = read_table(spark, data_dir, "check_requests").select("request_id", F.col("text").alias("content"))
-    tfidf = TfIdf(tfidf_vocabulary(spark, data_dir, settings))
+    tfidf = TfIdf.of(tfidf_vocabulary(spark, data_dir, settings))
     return tfidf.weights(requests.distinct(), "request_id").drop("tf")
 
 

@@ -1,11 +1,12 @@
 """Queries that train models from the class tables, and score new texts with them.
 
 The production models learn from the distinct curated articles, subject included. The research
-models learn from the title and text of every raw row. Each query is a whole run under a new root,
-where it leaves its transformers, models and reports.
+models learn from the title and text of every raw row. Each training query is a whole run under a
+new root, where it leaves its transformers, models and reports. The scoring queries load the models
+that this application last published from the same tables and settings, and train them if it has not.
 """
 
-from collections.abc import Mapping
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
 from presslake.operators.samples import raw_documents
 from presslake.operators.sizing import spread
 from presslake.plans.lake import build_silver
-from presslake.schemas import ARTICLE_KEY, BOOSTED, ENSEMBLE, LOGISTIC, MODELS, SVM
-from presslake.session import new_work_folder, run_together
+from presslake.schemas import ARTICLE_KEY, BOOSTED, CLASS_TABLES, ENSEMBLE, LOGISTIC, MODELS, SVM
+from presslake.session import new_work_folder, run_together, shared_folder
 from presslake.settings import DEFAULT_SETTINGS as DEFAULTS
 from presslake.settings import LearningSettings
-from presslake.sources.tables import local_table, read_articles, read_table, stream_table
+from presslake.sources.store import StoredDocument, read_document
+from presslake.sources.tables import local_table, read_articles, read_table, stream_table, table_state
 from presslake.streaming.scoring import score_arriving_requests, verdicts_table
 
 BASE_COLUMNS = {LOGISTIC: "p_logistic", SVM: "p_svm", BOOSTED: "p_boosted"}
+TRAINING_TABLES = (*CLASS_TABLES.values(), "subject_map", "token_vectors")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
@@ -49,17 +52,13 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, settings: LearningSe
 
 def train_stacking_ensemble(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Train and publish the ensemble; returns its score and its bases' for every sample."""
-    learning = _curated_features(spark, data_dir, settings)
-    scores = _trained_scores(learning, ENSEMBLE, BASE_COLUMNS)
-    learning.publish(MODELS, best=ENSEMBLE)
-    return scores
+    return _scores(_publishing_run(spark, data_dir, settings), ENSEMBLE).withColumnsRenamed(BASE_COLUMNS)
 
 
 def train_and_publish(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Run the whole learning job and return the four models' metrics on each split."""
-    learning = _learning_on_silver(spark, data_dir, settings)
-    learning.run()
-    return learning.report("models").select("model", "split", "samples", "accuracy", "auc", "is_best")
+    models = _publishing_run(spark, data_dir, settings).report("models")
+    return models.select("model", "split", "samples", "accuracy", "auc", "is_best")
 
 
 def train_deep_boosting(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
@@ -89,20 +88,21 @@ def tune_logistic_grid(spark: SparkSession, data_dir: str, settings: LearningSet
 
 def score_probe_cases(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Every probe text's verdict from each of the four saved models."""
-    return probe_models(read_table(spark, data_dir, "probe_cases"), _published_root(spark, data_dir, settings))
+    return probe_models(read_table(spark, data_dir, "probe_cases"), published_root(spark, data_dir, settings))
 
 
 def score_requests(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Every submitted text's probability and confidence band under the published model."""
     requests = spread(read_table(spark, data_dir, "check_requests").distinct())
-    return request_verdicts(requests, TextScorer(spark, _published_root(spark, data_dir, settings)))
+    return request_verdicts(requests, TextScorer(spark, published_root(spark, data_dir, settings)))
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Drain the stream of submitted texts through the published model and return the verdicts."""
     requests = stream_table(spark, data_dir, "check_requests")
-    root = _published_root(spark, data_dir, settings)
-    score_arriving_requests(requests, TextScorer(spark, root), root).awaitTermination()
+    scorer = TextScorer(spark, published_root(spark, data_dir, settings))
+    root = new_work_folder(spark, "requests")
+    score_arriving_requests(requests, scorer, root).awaitTermination()
     return verdicts_table(spark, root).read()
 
 
@@ -132,18 +132,32 @@ def _raw_features(spark: SparkSession, data_dir: str, settings: LearningSettings
     return learning
 
 
-def _trained_scores(learning: Learning, model: str, also: Mapping[str, str] | None = None) -> DataFrame:
-    """Train and evaluate `model`; `also` maps further models to the columns of their scores."""
-    others = also or {}
-    learning.train([*others, model])
-    learning.evaluate([*others, model])
-    scores = learning.scores.read().withColumnsRenamed({**others, model: "probability_real"})
+def _trained_scores(learning: Learning, model: str) -> DataFrame:
+    learning.train([model])
+    learning.evaluate([model])
+    return _scores(learning, model)
+
+
+def _scores(learning: Learning, model: str) -> DataFrame:
+    scores = learning.scores.read().withColumnRenamed(model, "probability_real")
     return scores.withColumn("predicted_label", predicted_label(F.col("probability_real")))
 
 
-def _published_root(spark: SparkSession, data_dir: str, settings: LearningSettings) -> str:
-    """The root of a run that has saved the four models and published the ensemble."""
-    learning = _curated_features(spark, data_dir, settings)
-    learning.train(MODELS)
-    learning.registry.publish(ENSEMBLE)
-    return learning.root
+def _publishing_run(spark: SparkSession, data_dir: str, settings: LearningSettings) -> Learning:
+    latest_run = _latest_run(spark, data_dir, settings)
+    learning = _learning_on_silver(spark, data_dir, settings)
+    learning.run()
+    latest_run.replace({"root": learning.root})
+    return learning
+
+
+def published_root(spark: SparkSession, data_dir: str, settings: LearningSettings) -> str:
+    noted = _latest_run(spark, data_dir, settings).current_folder()
+    return read_document(spark, noted)["root"] if noted else _publishing_run(spark, data_dir, settings).root
+
+
+def _latest_run(spark: SparkSession, data_dir: str, settings: LearningSettings) -> StoredDocument:
+    """The note of where this application last published models from these tables and settings."""
+    inputs = repr([settings, *(table_state(spark, data_dir, name) for name in TRAINING_TABLES)])
+    name = f"{spark.sparkContext.applicationId}-{hashlib.sha256(inputs.encode()).hexdigest()}"
+    return StoredDocument(spark, f"{shared_folder(spark)}/presslake/published/{name}")

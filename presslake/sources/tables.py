@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from presslake.errors import InvalidInputError, MissingInputError
 from presslake.schemas import CLASS_TABLES, TABLE_SCHEMAS
+from presslake.session import run_together
 from presslake.sources import folders
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
@@ -27,6 +28,12 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the present files of the table `name`, which changes when they do."""
+    path = folders.qualified(spark, table_path(spark, data_dir, name))
+    return f"{path}, {folders.size_in_bytes(spark, path)} bytes, changed at {folders.modified_at(spark, path)}"
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Raise unless `rows` has all `columns`; `what` names the input in the message."""
     lacking = [name for name in columns if name not in rows.columns]
@@ -36,10 +43,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise unless the tables hold their declared columns, which a read would fill with nulls."""
-    for name in names:
+
+    def check(name: str) -> None:
         stored = spark.read.parquet(table_path(spark, data_dir, name))
         require_columns(stored, StructType.fromDDL(TABLE_SCHEMAS[name]).names, f"The input table {name}")
 
+    run_together(spark, (partial(check, name) for name in names))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema."""

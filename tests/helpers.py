@@ -4,6 +4,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 
 from presslake.schemas import TABLE_SCHEMAS
 
@@ -52,6 +53,14 @@ def assert_matches_sql(frame, data_dir, statement):
     assert_same_rows(frame, expected)
 
 
+def exact_auc(labels, scores):
+    """The share of (real, fake) pairs in which the real row scores higher, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    fakes, reals = np.sort(scores[labels == 0]), scores[labels == 1]
+    outranked = np.searchsorted(fakes, reals, "left") + np.searchsorted(fakes, reals, "right")
+    return outranked.sum() / 2 / len(fakes) / len(reals)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
