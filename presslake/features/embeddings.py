@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.features.sparse import sorted_locally, to_lists, to_matrix
+from presslake.features.matrices import sorted_locally, to_lists, to_matrix
 from presslake.features.tokens import chunks, text_bytes, tokenise
 from presslake.functions.text import tokens
 from presslake.sources.store import StoredTable, content_state

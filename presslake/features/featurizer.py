@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from presslake.errors import InvalidInputError
 from presslake.features.embeddings import EMBEDDING_WIDTH, TokenEmbedder
 from presslake.features.neural import OnnxEmbedder
-from presslake.features.sparse import sorted_locally, to_lists, to_matrix
+from presslake.features.matrices import sorted_locally, to_lists, to_matrix
 from presslake.features.style import STYLE_FEATURES, with_style_features
 from presslake.features.svd import leading_directions
 from presslake.features.tfidf import TfIdf, fit_vocabulary

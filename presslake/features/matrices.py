@@ -1,5 +1,6 @@
-"""A batch of sparse rows inside a task, and dense matrices on their way to and from Arrow."""
+"""Small matrices: a task's batch of sparse rows, sums across tasks, and conversions to Arrow."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
@@ -8,6 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# The tasks' matrices are added up in blocks of so many cells, each block by a task of its own.
+CELLS_PER_BLOCK = 50_000
+# A direction with less than this share of the strongest one's energy is rounding noise.
+RANK_TOLERANCE = 1e-11
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -41,6 +47,35 @@ class SparseRows:
         return product
 
 
+def summed_over_tasks(
+    rows: DataFrame, terms_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of the matrices that `terms_of` gives for all batches of `rows`.
+
+    Only the finished sum is collected, so the cost of that does not grow with the number of tasks.
+    """
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = sum((term for batch in batches for term in terms_of(batch)), np.zeros(shape)).ravel()
+        starts = range(0, cells.size, CELLS_PER_BLOCK)
+        yield pa.record_batch({"block": starts, "sums": [cells[at : at + CELLS_PER_BLOCK].tobytes() for at in starts]})
+
+    def across_tasks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(np.frombuffer(part) for batch in batches for part in batch["sums"].to_pylist())
+        yield pa.record_batch({"block": [key[0].as_py()], "sums": [sums.tobytes()]})
+
+    schema = "block bigint, sums binary"
+    blocks = rows.mapInArrow(within_task, schema).groupBy("block").applyInArrow(across_tasks, schema)
+    return np.frombuffer(b"".join(sorted_locally(blocks, "block")["sums"].to_pylist())).reshape(shape)
+
+
+def strong_axes(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Eigenvalues and eigenvectors, strongest first and without those that are rounding noise."""
+    energies, axes = np.linalg.eigh(gram)
+    kept = np.flatnonzero(energies > RANK_TOLERANCE * energies.max(initial=0))[::-1]
+    return energies[kept], axes[:, kept]
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list array."""
     rows, width = matrix.shape

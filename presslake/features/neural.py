@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError, MissingInputError
 from presslake.features.embeddings import EMBEDDING_WIDTH
-from presslake.features.sparse import to_lists
+from presslake.features.matrices import to_lists
 from presslake.sources import folders
 
 BATCH_SIZE = 32

@@ -1,32 +1,28 @@
 """Truncated singular value decomposition of the documents' TF-IDF weights, which are not centred.
 
-The method is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). It takes three
+The method is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). It takes four
 passes over the rows, where the Lanczos solver behind Spark's `computeSVD` takes one pass for each
 of its many hundred steps. Outside the tasks only matrices of terms by directions exist.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from presslake.errors import InvalidInputError
-from presslake.features.sparse import SparseRows, sorted_locally
+from presslake.features.matrices import SparseRows, strong_axes, summed_over_tasks
 from presslake.features.tfidf import TfIdf
 from presslake.features.tokens import chunks, text_bytes
 from presslake.functions.numbers import total
 from presslake.session import checkpointed
 
-PASSES = 3
+REFINING_PASSES = 3
 # Directions carried beyond those asked for. Text has a flat spectrum, which needs many.
 SPARE_DIRECTIONS = 200
-# A direction with less than this share of the strongest one's energy is rounding noise.
-RANK_TOLERANCE = 1e-11
 # Every task returns a whole matrix of partial sums, so it should have many rows to show for it.
 LEAST_ROWS_PER_TASK = 2000
-# The partial sums are added up in blocks of so many terms, each block by a task of its own.
-TERMS_PER_BLOCK = 100
 MAX_BASIS_BYTES = 512 * 1024**2
 
 # How a chunk of weights is packed into one row, which the JVM then passes along as plain bytes.
@@ -48,12 +44,16 @@ def leading_directions(documents: DataFrame, tfidf: TfIdf, components: int, seed
 
     weights = _packed_weights(documents, tfidf)
     basis = np.random.default_rng(seed).standard_normal((size, width)) if width < size else np.eye(size)
-    for _ in range(PASSES):
-        basis = _improved(basis, _gram_product(weights, basis))
-        if basis.shape[1] < width or width == size:
-            break  # The basis spans every document, so it is exact already.
-
-    leading = np.linalg.qr(basis[:, :components]).Q
+    # A basis that covers every term, or that loses directions, spans all documents and is exact.
+    for _ in range(REFINING_PASSES if width < size else 0):
+        basis = _improved(basis, _summed(weights, basis, _gram_times_basis, basis.shape))
+        if basis.shape[1] < width:
+            break
+
+    # The last pass turns the basis so that its directions are uncorrelated and in order of energy.
+    basis = basis @ _inverse_root(basis.T @ basis)
+    _, axes = strong_axes(_summed(weights, basis, _gram_within_basis, (basis.shape[1],) * 2))
+    leading = basis @ axes[:, :components]
     largest = np.take_along_axis(leading, np.abs(leading).argmax(axis=0, keepdims=True), axis=0)
     directions[:, : leading.shape[1]] = leading * np.sign(largest)
     return directions
@@ -72,30 +72,30 @@ def _packed_weights(documents: DataFrame, tfidf: TfIdf) -> DataFrame:
     return weights.coalesce(min(1 + height // LEAST_ROWS_PER_TASK, 2 * cores))
 
 
-def _gram_product(weights: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """AᵀA·basis for the weights A: summed within each task, then across tasks block by block."""
+def _summed(
+    weights: DataFrame, basis: np.ndarray, product: Callable[[SparseRows, np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """One pass: the sum of `product` over all chunks of weights."""
     shared = weights.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros_like(shared.value)
-        for packed in (packed for batch in batches for packed in batch.to_pylist()):
+    def products(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for packed in batch.to_pylist():
             arrays = (np.frombuffer(packed[name], kind) for name, kind in _PACKED_TYPES.items())
-            cells = SparseRows(packed["height"], *arrays)
-            sums += cells.transposed(len(sums)) @ (cells @ shared.value)
-        starts = range(0, len(sums), TERMS_PER_BLOCK)
-        yield pa.record_batch({"block": starts, "sums": [sums[at : at + TERMS_PER_BLOCK].tobytes() for at in starts]})
+            yield product(SparseRows(packed["height"], *arrays), shared.value)
 
-    schema = "block bigint, sums binary"
     try:
-        blocks = weights.mapInArrow(partial_sums, schema).groupBy("block").applyInArrow(_add_up, schema)
-        return np.frombuffer(b"".join(sorted_locally(blocks, "block")["sums"].to_pylist())).reshape(basis.shape)
+        return summed_over_tasks(weights, products, shape)
     finally:
         shared.destroy()
 
 
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = sum(np.frombuffer(part) for batch in batches for part in batch["sums"].to_pylist())
-    yield pa.record_batch({"block": [key[0].as_py()], "sums": [sums.tobytes()]})
+def _gram_times_basis(cells: SparseRows, basis: np.ndarray) -> np.ndarray:
+    return cells.transposed(len(basis)) @ (cells @ basis)
+
+
+def _gram_within_basis(cells: SparseRows, basis: np.ndarray) -> np.ndarray:
+    projected = cells @ basis
+    return projected.T @ projected
 
 
 def _improved(basis: np.ndarray, image: np.ndarray) -> np.ndarray:
@@ -105,7 +105,5 @@ def _improved(basis: np.ndarray, image: np.ndarray) -> np.ndarray:
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
-    """The eigenvectors over the roots of their eigenvalues, strongest first and without noise."""
-    energies, axes = np.linalg.eigh(gram)
-    kept = np.flatnonzero(energies > RANK_TOLERANCE * energies.max(initial=0))[::-1]
-    return axes[:, kept] / np.sqrt(energies[kept])
+    energies, axes = strong_axes(gram)
+    return axes / np.sqrt(energies)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslake.features.sparse import SparseRows, sorted_locally
+from presslake.features.matrices import SparseRows, sorted_locally
 from presslake.features.tokens import Uses, chunks, text_bytes, tokenise
 
 SHORTEST_TOKEN = 2

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from presslake.features.sparse import SparseRows
+from presslake.features.matrices import SparseRows
 
 # Bounds a task's working memory, whatever the session's Arrow batch size.
 TEXTS_PER_CHUNK = 2000

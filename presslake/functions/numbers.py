@@ -1,5 +1,7 @@
 """Shares, means and deviations of counts, rounded without floating-point surprises."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,20 @@ def sample_deviation(count: Column, value_sum: Column, square_sum: Column) -> Co
     return F.sqrt(F.try_divide((n * second - first * first).cast("double"), (n * (n - 1)).cast("double")))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def array_literal(values: Sequence) -> Column:
+    """A long constant array of doubles, or of such arrays, passed to Spark in one piece."""
+
+    def written(value: Sequence | float) -> str:
+        return f"array({', '.join(map(written, value))})" if isinstance(value, Sequence) else f"{float(value)!r}D"
+
+    return F.expr(written(values))
+
+
 def sigmoid(log_odds: Column) -> Column:
     """The probability with the given log-odds."""
     return 1.0 / (1.0 + F.exp(-log_odds))

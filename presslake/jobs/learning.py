@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError, MissingInputError
-from presslake.features.matrix import Embedder, Featurizer
+from presslake.features.featurizer import Embedder, Featurizer
 from presslake.jobs.samples import Samples, counts_per_split
 from presslake.jobs.silver import Silver
 from presslake.jobs.stages import chosen_stages, require_current, write_tables

@@ -7,7 +7,7 @@ so a stack shares them with its bases and publishing under another name copies n
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     LinearSVCModel,
@@ -17,7 +17,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import SparkSession
 
 from presslake.errors import MissingInputError
-from presslake.models.scorers import CalibratedSvm, Classifier, LogisticLink, Scorer, Stack
+from presslake.models.scorers import CalibratedSvm, Classifier, LinearModel, LogisticLink, Scorer, Stack
 from presslake.session import run_together
 from presslake.sources import folders
 from presslake.sources.store import StoredDocument, read_document
@@ -26,13 +26,7 @@ BEST_MODEL = "best_model"
 
 PART_TYPES = {
     kind.__name__: kind
-    for kind in (
-        GBTClassificationModel,
-        LinearSVCModel,
-        LogisticRegressionModel,
-        PipelineModel,
-        RandomForestClassificationModel,
-    )
+    for kind in (GBTClassificationModel, LinearSVCModel, LogisticRegressionModel, RandomForestClassificationModel)
 }
 
 
@@ -84,6 +78,8 @@ class ModelRegistry:
                 return {"members": [[self._save_part(machine), asdict(link)] for machine, link in members]}
             case Classifier(model):
                 return {"model": self._save_part(model)}
+            case LinearModel():
+                return asdict(scorer)
 
     def _restore(self, described: dict) -> Scorer:
         match described:
@@ -94,6 +90,8 @@ class ModelRegistry:
                 return CalibratedSvm([(self._load_part(part), LogisticLink(**link)) for part, link in members])
             case {"model": part}:
                 return Classifier(self._load_part(part))
+            case {"coefficients": coefficients, "intercept": intercept}:
+                return LinearModel(coefficients, intercept)
 
     def _save_part(self, model: Model) -> str:
         part = f"{type(model).__name__}/{model.uid}"

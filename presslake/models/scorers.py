@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.numbers import sigmoid
+from presslake.functions.numbers import array_literal, array_sum, sigmoid
+from presslake.models.training_set import VECTOR
 from presslake.schemas import REAL
 
 
@@ -36,6 +37,20 @@ class Classifier:
         return self.model.transform(rows).select(*rows.columns, vector_to_array("probability")[REAL].alias(output))
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """A logistic regression on the whole vector, with any scaling and rotation folded into it."""
+
+    coefficients: Sequence[float]
+    intercept: float
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the probability as `output`."""
+        coefficients = array_literal(self.coefficients)
+        products = F.zip_with(vector_to_array(VECTOR), coefficients, lambda value, weight: value * weight)
+        return rows.withColumn(output, sigmoid(array_sum(products) + self.intercept))
+
+
 @dataclass(frozen=True)
 class CalibratedSvm:
     """Support vector machines, each with the link that turns its `margin` into a probability."""
@@ -62,7 +77,7 @@ class Stack:
         return score_all(rows, self.bases).withColumn(output, self.meta.probability())
 
 
-Scorer = Classifier | CalibratedSvm | Stack
+Scorer = Classifier | LinearModel | CalibratedSvm | Stack
 
 
 def fitted(learner: Estimator, rows: DataFrame) -> Model:

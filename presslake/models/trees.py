@@ -1,6 +1,5 @@
 """Gradient-boosted trees and the random forest."""
 
-import json
 import re
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
@@ -8,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presslake.functions.numbers import sigmoid
+from presslake.functions.numbers import array_literal, array_sum, sigmoid
 from presslake.models.scorers import Classifier, fitted
 from presslake.models.training_set import VECTOR, TrainingSet
 from presslake.operators.evaluation import metric_table
@@ -48,9 +47,9 @@ def fit_random_forest(train: TrainingSet, settings: LearningSettings) -> Classif
 def validation_curve(model: GBTClassificationModel, validation: DataFrame) -> DataFrame:
     """The AUC on labelled `validation` vectors as `trees` are added, from one pass over the model."""
     stops = [*range(CURVE_STEP, model.getNumTrees, CURVE_STEP), model.getNumTrees]
-    leaf_values = F.from_json(F.lit(json.dumps(_weighted_leaves(model))), "array<array<double>>")
+    leaf_values = array_literal(_weighted_leaves(model))
     steps = F.zip_with(vector_to_array("leaves"), leaf_values, lambda leaf, values: values[leaf.cast("int")])
-    margin = F.aggregate(F.slice("steps", 1, "trees"), F.lit(0.0), lambda so_far, step: so_far + step)
+    margin = array_sum(F.slice("steps", 1, "trees"))
     staged = (
         model.transform(validation, {model.leafCol: "leaves"})
         .select("label", steps.alias("steps"))

@@ -4,17 +4,23 @@ Spark's `CrossValidator` would refit scaler and principal components for every s
 are fitted once per fold, all settings share them, and one pass scores all fitted models.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
+from statistics import fmean
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, StandardScaler, VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.models.scorers import Classifier, fitted, score_all
+from presslake.features.matrices import strong_axes, to_lists
+from presslake.functions.numbers import sigmoid
+from presslake.models.scorers import LinearModel
 from presslake.models.training_set import VECTOR, TrainingSet
 from presslake.operators.evaluation import metric_table
 from presslake.session import checkpointed, run_together
@@ -23,8 +29,6 @@ from presslake.settings import LearningSettings
 # The share of L1 in Spark's elastic net for each penalty.
 L1_SHARE = {"l1": 1.0, "l2": 0.0}
 TOLERANCE = 1e-4
-# A component with less of the variance than this is rounding noise and does not exist.
-LEAST_VARIANCE_SHARE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class GridResult:
 
     mean_auc: dict[GridPoint, float]
     best: GridPoint
-    model: Classifier
+    model: LinearModel
 
 
 def search_logistic_grid(
@@ -53,51 +57,63 @@ def search_logistic_grid(
 ) -> GridResult:
     """Cross-validate every point of `grid` on the same stratified folds of `train`."""
     spark = train.rows.sparkSession
-    points = {f"point_{number}": point for number, point in enumerate(grid)}
 
     def score_fold(number: int, rest: TrainingSet, held_out: TrainingSet) -> DataFrame:
         space = _ComponentSpace(rest)
-        heads = run_together(spark, (partial(space.fit_head, point, settings) for point in grid))
-        scorers = {name: Classifier(head) for name, head in zip(points, heads, strict=True)}
-        scored = score_all(space.projected(held_out), scorers)
-        return scored.unpivot("label", list(points), "point", "probability_real").withColumn("fold", F.lit(number))
+        models = run_together(spark, (partial(space.fit, point, settings) for point in grid))
+        log_odds = _affine(np.array([model.coefficients for model in models]).T, [model.intercept for model in models])
+        scored = held_out.rows.select("label", F.posexplode(log_odds).alias("point", "log_odds"))
+        return scored.withColumns({"fold": F.lit(number), "probability_real": sigmoid(F.col("log_odds"))})
 
     folds = train.folds(settings.folds, settings.seed)
     whole, *scored = run_together(
         spark, [partial(_ComponentSpace, train), *(partial(score_fold, n, *fold) for n, fold in enumerate(folds))]
     )
     metrics = metric_table(reduce(DataFrame.union, scored), ["point", "fold"])
-    averaged = dict(metrics.groupBy("point").agg(F.avg("auc")).collect())
-    mean_auc = {point: averaged[name] for name, point in points.items()}
+    fold_aucs = metrics.groupBy("point").agg(F.collect_list("auc")).collect()
+    mean_auc = {grid[point]: fmean(aucs) for point, aucs in sorted(fold_aucs)}
     best = max(grid, key=mean_auc.get)
-    return GridResult(mean_auc, best, Classifier(PipelineModel([whole.rotation, whole.fit_head(best, settings)])))
+    return GridResult(mean_auc, best, whole.fit(best, settings))
 
 
 class _ComponentSpace:
-    """All principal components of the standardised features of `train`, and its rows in them."""
+    """The principal components of the standardised features of `train`, and its rows in them.
+
+    They are the eigenvectors of Spark's correlation matrix. Its `PCA` finds the same, but can hang
+    when several folds reach its pure-Java LAPACK at once.
+    """
 
     def __init__(self, train: TrainingSet):
-        scaler = StandardScaler(withMean=True, inputCol=VECTOR, outputCol="standardised")
-        width = len(train.rows.first()[VECTOR])
-        self.rotation = Pipeline(stages=[scaler, PCA(k=width, inputCol="standardised", outputCol="rotated")]).fit(
-            train.rows
-        )
-        shares = self.rotation.stages[-1].explainedVariance.toArray()
-        self.rank = max(1, int((shares > LEAST_VARIANCE_SHARE).sum()))
-        self.rows, self.size = self.projected(train), train.size
-
-    def projected(self, rows: TrainingSet) -> DataFrame:
-        return checkpointed(self.rotation.transform(rows.rows).select("label", "rotated"))
-
-    def fit_head(self, point: GridPoint, settings: LearningSettings) -> PipelineModel:
-        kept = min(point.components or self.rank, self.rank)
-        leading = VectorSlicer(inputCol="rotated", outputCol="leading", indices=list(range(kept)))
-        learner = LogisticRegression(
-            featuresCol="leading",
+        moments = train.rows.agg(Summarizer.metrics("mean", "std").summary(F.col(VECTOR))).first()[0]
+        deviation = moments.std.toArray() * np.sqrt((train.size - 1) / train.size)
+        varies = deviation > 0
+        correlation = Correlation.corr(train.rows, VECTOR).first()[0].toArray()
+        _, axes = strong_axes(correlation[np.ix_(varies, varies)])
+
+        self.rotation = np.zeros((len(varies), max(1, axes.shape[1])))
+        self.rotation[varies, : axes.shape[1]] = axes / deviation[varies, None]
+        self.shift, self.size = -moments.mean.toArray() @ self.rotation, train.size
+        self.rows = checkpointed(train.rows.select("label", _affine(self.rotation, self.shift).alias("components")))
+
+    def fit(self, point: GridPoint, settings: LearningSettings) -> LinearModel:
+        """The regression at `point`, expressed on the original features."""
+        kept = len(self.shift[: point.components])
+        model = LogisticRegression(
             regParam=1 / (point.c * self.size),
             elasticNetParam=L1_SHARE[point.penalty],
             standardization=False,
             maxIter=settings.max_iterations,
             tol=TOLERANCE,
-        )
-        return PipelineModel([leading, fitted(learner, leading.transform(self.rows))])
+        ).fit(self.rows.select("label", array_to_vector(F.slice("components", 1, kept)).alias("features")))
+        weights = model.coefficients.toArray()
+        return LinearModel((self.rotation[:, :kept] @ weights).tolist(), model.intercept + float(self.shift[:kept] @ weights))
+
+
+def _affine(matrix: np.ndarray, shift: Sequence[float]) -> Column:
+    """Each row's vector times `matrix`, plus `shift`, as an array."""
+
+    @F.arrow_udf("array<double>")
+    def apply(vectors: pa.Array) -> pa.Array:
+        return to_lists(vectors.flatten().to_numpy().reshape(len(vectors), len(matrix)) @ matrix + shift)
+
+    return apply(vector_to_array(VECTOR))

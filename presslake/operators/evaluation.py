@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslake.functions.numbers import ratio_or_zero, total
+from presslake.functions.numbers import array_literal, ratio_or_zero, total
 from presslake.functions.verdicts import is_fake, is_probability, is_real, predicted_label
 from presslake.operators.ordering import with_running_sums
 from presslake.schemas import FAKE, LABELS, REAL
@@ -138,7 +138,7 @@ def threshold_sweep(scores: DataFrame, by: Sequence[str] = ("model",)) -> DataFr
 
 def estimated_auc(scores: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
     """The AUC within 0.002 from quantile sketches, however the scores tie or crowd."""
-    midpoints = F.array(*(F.lit((step + 0.5) / AUC_QUANTILES) for step in range(AUC_QUANTILES)))
+    midpoints = array_literal([(step + 0.5) / AUC_QUANTILES for step in range(AUC_QUANTILES)])
     classes = scores.groupBy(*by, "label").agg(
         F.count("*").alias("rows"),
         F.percentile_approx("probability_real", midpoints, AUC_SKETCH_ACCURACY).alias("quantiles"),

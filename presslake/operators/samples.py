@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import parse_date
-from presslake.functions.text import joined
+from presslake.functions.text import fingerprint, joined
 from presslake.operators.curation import IDENTITY, drop_copies, with_fingerprint, with_mapped_subjects
 from presslake.schemas import ARTICLE_KEY
 
@@ -16,14 +16,16 @@ def learning_samples(articles: DataFrame, *, with_subject: bool = True, distinct
     `with_subject=False` and `distinct_content=True` close those two leaks.
     """
     content = joined("title", "text", "subject") if with_subject else joined("title", "text")
+    # As a number, the date gives the same fingerprint in every session time zone.
+    rows = articles.withColumn("date", F.unix_seconds("date"))
     if distinct_content:
-        identity, rows = ("label", "content"), articles.withColumn("content", content)
-        distinct = drop_copies(rows, identity)
+        identity = ("label", "content")
+        distinct = drop_copies(rows.withColumn("content", content), identity)
     else:
         identity = IDENTITY
-        distinct = drop_copies(articles, identity).withColumn("content", content)
+        distinct = drop_copies(rows, identity).withColumn("content", content)
     # Articles from landed files have no id; a negative hash cannot clash with a given one.
-    derived_id = F.xxhash64(*identity).bitwiseOR(F.lit(-(2**63)))
+    derived_id = F.xxhash64(fingerprint(*identity)).bitwiseOR(F.lit(-(2**63)))
     return distinct.select("label", F.coalesce("article_id", derived_id).alias("article_id"), "content")
 
 

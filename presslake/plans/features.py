@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.features.embeddings import TokenEmbedder
-from presslake.features.matrix import TermReducer, save_vocabulary
+from presslake.features.featurizer import TermReducer, save_vocabulary
 from presslake.features.neural import OnnxEmbedder
 from presslake.features.scaling import fit_scaler, standardised
 from presslake.features.style import STYLE_FEATURES, with_style_features

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from presslake.features.embeddings import TokenEmbedder
-from presslake.features.matrix import Featurizer
+from presslake.features.featurizer import Featurizer
 from presslake.features.neural import encoded
 from presslake.features.scaling import fit_scaler, standardised
 from presslake.features.style import with_style_features

@@ -74,7 +74,7 @@ def test_random_spellings_parse_as_the_standard_library_does(spark):
     choose = random.Random(1).choice
     parts = ["0", "1", "02", "9", "12", "13", "29", "30", "31", "32", "2016", "2017", "feb", "MAY", "June", "Sept"]
     forms = ["{} {}, {}", "{}-{}-{}", "{}/{}/{}", " {}/{}/{} "]
-    spellings = [choose(forms).format(choose(parts), choose(parts), choose(parts)) for _ in range(5000)]
+    spellings = [choose(forms).format(choose(parts), choose(parts), choose(parts)) for _ in range(20_000)]
     expected = [parse_slowly(spelling) for spelling in spellings]
     assert sum(day is not None for day in expected) > 150
     assert parsed(spark, spellings) == expected

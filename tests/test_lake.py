@@ -120,7 +120,8 @@ def test_a_stopped_refresh_resumes_without_doubling(spark, odd_dir, tmp_path, mo
 
     receipts = lake.refresh(landed)
     assert receipts["records"] == records
-    assert records.metrics == {"fake_records": 5, "real_records": 1, "malformed_records": 2, "rejected_files": 5}
+    assert records.metrics == {"fake_records": 5, "real_records": 1, "malformed_records": 2, "rejected_files": 4}
+    assert rows_of(lake.bronze.unreadable()) == [("lost/True.csv", at(9))]
     assert lake.refresh(landed) == receipts
     assert_same_rows(lake.gold.articles().select(*CURATED_COLUMNS), sql_rows(odd_dir, lake_sql.LAKE_REFRESH))
     assert_same_rows(lake.records.malformed_records(), [("a b/é/True.csv", "1,2"), ("again/Fake.csv", "1,2,3,4,5")])
