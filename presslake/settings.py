@@ -18,7 +18,7 @@ class LearningSettings:
     folds: int = 3
     max_iterations: int = 5000
     boosted_trees: int = 300
-    boosted_depth: int = 3
+    boosted_depth: int = 2
     learning_rate: float = 0.05
     forest_trees: int = 200
     forest_depth: int = 15
