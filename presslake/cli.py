@@ -12,21 +12,28 @@ from presslake.errors import PresslakeError
 from presslake.features.embeddings import TokenEmbedder
 from presslake.features.neural import OnnxEmbedder
 from presslake.jobs.dashboard import Dashboard
+from presslake.jobs.exploration import write_exploration
 from presslake.jobs.gold import Gold
 from presslake.jobs.lake import LAKE_STAGES, Lake
 from presslake.jobs.learning import LEARNERS, LEARNING_STAGES, STACKS, Learning
 from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
 from presslake.operators.comparison import agreement_matrix, inference_summary
+from presslake.operators.exploration import with_derived_columns
 from presslake.plans.lake import build_silver
 from presslake.schemas import MODELS
 from presslake.session import build_session, object_store_settings
 from presslake.settings import LearningSettings
+from presslake.sources.csv_export import export_csv
 from presslake.sources.landing import read_landing_folder, stream_landing_folder
-from presslake.sources.tables import local_table, read_table, stream_table
+from presslake.sources.tables import local_table, read_articles, read_table, stream_table
 from presslake.streaming.landing import watch_landing_zone
+from presslake.streaming.monthly_counts import keep_monthly_counts
 from presslake.streaming.scoring import score_arriving_requests
+from presslake.streaming.silver import keep_silver_current
 
 TABLES_HELP = "folder of the input tables"
+LANDING_HELP = "folder of uploaded files"
+FOLLOW_HELP = "keep polling every 15 seconds instead of stopping when the input is drained"
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -49,6 +56,28 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_landing_zone(uploads, args.root, continuous=args.follow).awaitTermination()
 
 
+def curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the files that the class tables gain into silver and the live monthly counts."""
+    subject_map = read_table(spark, args.tables, "subject_map")
+    arriving = read_articles(spark, args.tables, stream_table)
+    streams = [
+        keep_current(arriving, subject_map, args.root, continuous=args.follow)
+        for keep_current in (keep_silver_current, keep_monthly_counts)
+    ]
+    if args.follow:
+        spark.streams.awaitAnyTermination()
+    for stream in streams:
+        stream.awaitTermination()
+
+
+def explore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the exploration reports on the raw class tables."""
+    raw = read_articles(spark, args.tables)
+    write_exploration(raw, read_table(spark, args.tables, "stop_words"), args.root)
+    if args.export:
+        export_csv(with_derived_columns(raw), f"{args.root}/exploration/articles_csv")
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every dashboard panel from the gold table."""
     Dashboard(spark, args.root).refresh(Gold(spark, args.root), args.report_date)
@@ -98,15 +127,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(refresh)
     source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help="folder of uploaded files")
+    source.add_argument("--landing", help=LANDING_HELP)
     source.add_argument("--tables", help=TABLES_HELP)
     options.add_argument("--stage", choices=LAKE_STAGES, help="run this stage only")
 
     command(load).add_argument("--tables", required=True, help=TABLES_HELP)
 
     options = command(watch)
-    options.add_argument("--landing", required=True, help="folder of uploaded files")
-    options.add_argument("--follow", action="store_true", help="keep polling every 15 seconds")
+    options.add_argument("--landing", required=True, help=LANDING_HELP)
+    options.add_argument("--follow", action="store_true", help=FOLLOW_HELP)
+
+    options = command(curate)
+    options.add_argument("--tables", required=True, help=TABLES_HELP)
+    options.add_argument("--follow", action="store_true", help=FOLLOW_HELP)
+
+    options = command(explore)
+    options.add_argument("--tables", required=True, help=TABLES_HELP)
+    options.add_argument("--export", action="store_true", help="also export the explored rows as CSV")
 
     command(dashboard).add_argument("--report-date", type=datetime.date.fromisoformat, help="default: today")
 
@@ -123,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(score)
     options.add_argument("--tables", required=True, help=TABLES_HELP)
-    options.add_argument("--follow", action="store_true", help="keep polling every 15 seconds")
+    options.add_argument("--follow", action="store_true", help=FOLLOW_HELP)
 
     command(check).add_argument("texts", nargs="+")
     return parser

@@ -8,7 +8,7 @@ every use. Numbering the distinct tokens of a batch and counting integers is sev
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from presslake.features.matrices import SparseRows
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 # Bounds a task's working memory, whatever the session's Arrow batch size.
 TEXTS_PER_CHUNK = 2000
 
@@ -30,7 +32,7 @@ def text_bytes(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary").alias("text_bytes")
 
 
-def chunks[Batch: (pa.Array, pa.RecordBatch)](batch: Batch) -> Iterator[Batch]:
+def chunks(batch: Batch) -> Iterator[Batch]:
     """`batch` in slices of bounded length, without copying."""
     return (batch.slice(start, TEXTS_PER_CHUNK) for start in range(0, len(batch), TEXTS_PER_CHUNK))
 

@@ -69,7 +69,7 @@ class BronzeFiles:
 
     def _current(self) -> DataFrame:
         copies = self.copies.read()
-        if len(self.copies.receipts()) == 1:
+        if self.copies.is_first_write():
             return copies
         keys = copies.select(*COPY_KEY)
         newest = keys.groupBy("file_name").agg(F.max(F.struct("last_modified", "readable")).alias("copy"))

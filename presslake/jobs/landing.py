@@ -1,6 +1,6 @@
 """The landing zone's cursor: which names have been handled, and the request issued for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import iso_utc
@@ -46,7 +46,7 @@ class LandingCursor:
 
     def record(self, requests: DataFrame) -> Receipt:
         """Add `requests` to the cursor, with their latest upload time in the receipt."""
-        return self.table.append(requests, latest_upload=iso_utc(F.max("last_modified")))
+        return self.table.append(requests, latest_upload=_latest_upload())
 
     def handled_names(self) -> DataFrame:
         """Every name that will not be requested again."""
@@ -58,4 +58,8 @@ class LandingCursor:
 
     def latest_upload(self) -> str | None:
         """The time of the latest handled upload in ISO form, if any is known."""
-        return max(filter(None, (batch.metrics["latest_upload"] for batch in self.table.receipts())), default=None)
+        return self.table.read().agg(_latest_upload()).first()[0]
+
+
+def _latest_upload() -> Column:
+    return iso_utc(F.max("last_modified"))

@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 FROM_TABLES = "tables"
 FROM_LANDING = "landing"
 
+# Keeps a small merge from writing one tiny file per shuffle partition.
+ARTICLES_PER_MERGE_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -51,7 +54,7 @@ class Silver:
     def merge(self, raw: DataFrame, subject_map: DataFrame, origin: str = FROM_TABLES) -> MergeReport:
         """Add the articles of `raw` that silver does not hold. Repeating a merge adds nothing."""
         arrivals = _stored_rows(raw, subject_map, origin)
-        if self.table.exists():
+        if self.table.has_rows():
             report = self._add_unseen(arrivals)
         else:
             report = MergeReport(self.table.append(arrivals).records, 0)
@@ -71,7 +74,7 @@ class Silver:
             held = self.table.read().where(year.isin(*filter(None, per_year)) | year.isNull())
             arrived = sum(per_year.values())
             new = unseen(arrivals, held, ["fingerprint"], arrived).select(*arrivals.columns)
-            inserted = self.table.append(new).records
+            inserted = self.table.append(new.coalesce(1 + arrived // ARTICLES_PER_MERGE_TASK)).records
         return MergeReport(inserted, arrived - inserted)
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.verdicts import is_real
-from presslake.models.scorers import CalibratedSvm, Classifier, LogisticLink, fitted, with_margin
+from presslake.models.scorers import CalibratedSvm, Classifier, LogisticLink, with_margin
 from presslake.models.training_set import VECTOR, TrainingSet
-from presslake.operators.splits import class_weight
 from presslake.schemas import FAKE, REAL
 from presslake.session import run_together
 from presslake.settings import LearningSettings
@@ -34,7 +33,7 @@ def fit_logistic(train: TrainingSet, settings: LearningSettings) -> Classifier:
     learner = LogisticRegression(
         featuresCol=VECTOR, regParam=strength, standardization=True, maxIter=settings.max_iterations
     )
-    return Classifier(fitted(learner, train.rows))
+    return Classifier(train.fit(learner))
 
 
 def fit_calibrated_svm(train: TrainingSet, settings: LearningSettings) -> CalibratedSvm:
@@ -49,7 +48,7 @@ def fit_link(rows: DataFrame, inputs: Sequence[str], strength: float = 0.0) -> L
     learner = LogisticRegression(regParam=strength, standardization=False, tol=LINK_TOLERANCE, maxIter=LINK_ITERATIONS)
     if "weight" in rows.columns:
         learner.setWeightCol("weight")
-    model = fitted(learner, rows.withColumn("features", array_to_vector(F.array(*inputs))))
+    model = learner.fit(rows.withColumn("features", array_to_vector(F.array(*inputs))))
     return LogisticLink(dict(zip(inputs, model.coefficients.toArray().tolist(), strict=True)), model.intercept)
 
 
@@ -64,7 +63,7 @@ def _fit_member(
         maxIter=settings.max_iterations,
         tol=SVM_TOLERANCE,
     )
-    machine = fitted(learner, rest.rows.withColumn("weight", class_weight(rest.class_sizes)))
+    machine = rest.fit(learner)
 
     # Platt's softened targets keep the sigmoid finite when the margins separate the fold perfectly.
     # Each row enters under both labels, weighted by its target.

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LinearSVCModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -80,18 +79,6 @@ class Stack:
 Scorer = Classifier | LinearModel | CalibratedSvm | Stack
 
 
-def fitted(learner: Estimator, rows: DataFrame) -> Model:
-    """Fit a Spark ML learner and drop the model's training summary.
-
-    The summary holds the whole session, which would otherwise be serialised into every task that
-    scores with the model, and cannot be once the session has observed a write.
-    """
-    model = learner.fit(rows)
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-    return model
-
-
 def with_margin(machine: LinearSVCModel, rows: DataFrame) -> DataFrame:
     """Add the signed `margin`, which is positive on the side of real articles."""
     return machine.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[REAL].alias("margin"))

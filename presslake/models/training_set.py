@@ -1,15 +1,17 @@
 """Labelled feature vectors laid out for iterative learners, and their stratified folds."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
+from threading import Semaphore
 from typing import Self
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from presslake.errors import InvalidInputError
-from presslake.operators.splits import deal_folds
+from presslake.operators.splits import class_weight, deal_folds
 from presslake.schemas import ARTICLE_KEY, LABELS
 from presslake.session import checkpointed
 
@@ -20,6 +22,7 @@ VECTOR = "vector"
 LEAST_ROWS_PER_TASK = 2_500
 # About 140 MB of dense features.
 MOST_ROWS_PER_TASK = 25_000
+MOST_CACHED_ROWS_PER_CORE = 4 * MOST_ROWS_PER_TASK
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -29,10 +32,15 @@ def with_vector(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of label, article_id and vector, with the number of rows of each label present."""
+    """Rows of label, article_id and vector, with the number of rows of each label present.
+
+    Every running learner caches a copy of its rows. A set and its folds therefore share `slots`,
+    which let many learners run at once on small data and only two once each fills the cluster.
+    """
 
     rows: DataFrame
     class_sizes: Mapping[int, int]
+    slots: Semaphore
 
     @classmethod
     def of(cls, features: DataFrame) -> Self:
@@ -46,13 +54,24 @@ class TrainingSet:
         size, cores = sum(class_sizes.values()), features.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, ceil(size / LEAST_ROWS_PER_TASK)), ceil(size / MOST_ROWS_PER_TASK))
         rows = features.select(*ARTICLE_KEY, "features").repartition(tasks, *ARTICLE_KEY)
-        return cls(checkpointed(with_vector(rows.sortWithinPartitions(*ARTICLE_KEY))), class_sizes)
+        laid_out = checkpointed(with_vector(rows.sortWithinPartitions(*ARTICLE_KEY)))
+        return cls(laid_out, class_sizes, Semaphore(max(2, cores * MOST_CACHED_ROWS_PER_CORE // size)))
 
     @property
     def size(self) -> int:
         """The number of rows."""
         return sum(self.class_sizes.values())
 
+    def fit(self, learner: Estimator) -> Model:
+        """Fit a Spark ML learner, which may use the class-balancing column `weight`."""
+        with self.slots:
+            model = learner.fit(self.rows.withColumn("weight", class_weight(self.class_sizes)))
+        # A training summary holds the whole session. It would be serialised into every task that
+        # scores with the model, and cannot be once the session has observed a write.
+        if getattr(model, "hasSummary", False):
+            model._java_obj.setSummary(self.rows.sparkSession._jvm.scala.Option.empty())
+        return model
+
     def folds(self, count: int, seed: int) -> list[tuple[Self, Self]]:
         """For each stratified fold that has rows: the rows outside it, and the fold itself."""
         if min(self.class_sizes.get(label, 0) for label in LABELS) < 2:
@@ -62,7 +81,7 @@ class TrainingSet:
         def within(folds: set[int]) -> Self:
             sizes = {label: sum(parts[fold] for fold in folds) for label, parts in dealt.sizes.items()}
             present = {label: size for label, size in sizes.items() if size}
-            return type(self)(self.rows.where(dealt.part.isin(*folds)), present)
+            return replace(self, rows=self.rows.where(dealt.part.isin(*folds)), class_sizes=present)
 
         pairs = ((within(set(range(count)) - {fold}), within({fold})) for fold in range(count))
         return [(rest, held_out) for rest, held_out in pairs if held_out.size]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.numbers import array_literal, array_sum, sigmoid
-from presslake.models.scorers import Classifier, fitted
+from presslake.models.scorers import Classifier
 from presslake.models.training_set import VECTOR, TrainingSet
 from presslake.operators.evaluation import metric_table
 from presslake.settings import LearningSettings
@@ -41,7 +41,7 @@ def fit_random_forest(train: TrainingSet, settings: LearningSettings) -> Classif
         # Rows remember their nodes, so the growing trees are not sent along with every task.
         cacheNodeIds=True,
     )
-    return Classifier(fitted(learner, train.rows))
+    return Classifier(train.fit(learner))
 
 
 def validation_curve(model: GBTClassificationModel, validation: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _boost(train: TrainingSet, settings: LearningSettings, depth: int, share: fl
         featureSubsetStrategy=str(share),
         seed=settings.seed,
     )
-    return Classifier(fitted(learner, train.rows))
+    return Classifier(train.fit(learner))
 
 
 def _weighted_leaves(model: GBTClassificationModel) -> list[list[float]]:

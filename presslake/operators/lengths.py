@@ -1,5 +1,6 @@
-"""Distributions of text length, title length and word count over labelled raw rows.
+"""Distributions of text length, title length and word count of labelled raw rows.
 
+`measured` reads the texts; every other function takes its narrow result, which several can share.
 Exact quantiles come from counts per distinct value. A measure has no more of those than the
 longest text has characters, so what one task holds does not grow with the number of rows.
 """
@@ -30,12 +31,12 @@ def measured(raw: DataFrame) -> DataFrame:
     )
 
 
-def length_statistics(raw: DataFrame) -> DataFrame:
+def length_statistics(measures: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each measure, overall and by class."""
     value, rows = F.col("value"), F.col("count")
     n, value_sum = F.sum(rows), F.sum(rows * value)
     return (
-        _frequencies(raw)
+        _frequencies(measures)
         .withColumn("scope", F.explode(F.array(F.lit("all"), label_name("fake", "real"))))
         .groupBy("measure", "scope")
         .agg(
@@ -49,12 +50,12 @@ def length_statistics(raw: DataFrame) -> DataFrame:
     )
 
 
-def box_plots(raw: DataFrame) -> DataFrame:
+def box_plots(measures: DataFrame) -> DataFrame:
     """Quartiles, whiskers and the number of outliers of each measure, by class."""
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     low_fence, high_fence = q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
     return (
-        _frequencies(raw)
+        _frequencies(measures)
         .withColumn("quartiles", _quartiles().over(Window.partitionBy("measure", "label")))
         .select("*", *_named_quartiles(F.col("quartiles")))
         .groupBy("measure", "label", *QUARTILES)
@@ -66,13 +67,13 @@ def box_plots(raw: DataFrame) -> DataFrame:
     )
 
 
-def length_histogram(raw: DataFrame, bins: int = 50) -> DataFrame:
+def length_histogram(measures: DataFrame, bins: int = 50) -> DataFrame:
     """Text lengths by class in equal bins between the shortest and the longest text of both."""
     length, low, high, everything = F.col("length"), F.col("low"), F.col("high"), Window.partitionBy()
     lengths = (
-        raw.groupBy(length_or_zero("text").cast("bigint").alias("length"))
+        measures.groupBy(F.col("text_length").cast("bigint").alias("length"))
         .agg(F.count_if(is_fake()).alias("fake_count"), F.count_if(is_real()).alias("real_count"))
-        .unionByName(raw.sparkSession.range(0, bins, 1, 1).toDF("empty_bin"), allowMissingColumns=True)
+        .unionByName(measures.sparkSession.range(0, bins, 1, 1).toDF("empty_bin"), allowMissingColumns=True)
         .withColumns({"low": F.min(length).over(everything), "high": F.max(length).over(everything)})
     )
     # When all texts are equally long, the range is widened by half a character to each side.
@@ -97,12 +98,12 @@ def length_histogram(raw: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def estimated_quantiles(raw: DataFrame) -> DataFrame:
+def estimated_quantiles(measures: DataFrame) -> DataFrame:
     """Five percentiles of each measure by class, from mergeable sketches of bounded size."""
     estimates = F.percentile_approx("value", [rank / 100 for rank in PERCENTILE_RANKS], SKETCH_ACCURACY)
     by_rank = F.map_from_arrays(F.lit(list(PERCENTILE_RANKS)), "estimates")
     return (
-        _values(raw)
+        _values(measures)
         .groupBy("measure", "label")
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
         .select("measure", "label", "n", F.explode(by_rank).alias("percentile_rank", "estimate"))
@@ -110,12 +111,12 @@ def estimated_quantiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def _values(raw: DataFrame) -> DataFrame:
-    return measured(raw).unpivot("label", list(MEASURES), "measure", "value")
+def _values(measures: DataFrame) -> DataFrame:
+    return measures.unpivot("label", list(MEASURES), "measure", "value")
 
 
-def _frequencies(raw: DataFrame) -> DataFrame:
-    return _values(raw).groupBy("measure", "label", "value").count()
+def _frequencies(measures: DataFrame) -> DataFrame:
+    return _values(measures).groupBy("measure", "label", "value").count()
 
 
 def _quartiles() -> Column:

@@ -1,4 +1,7 @@
-"""How strongly lengths and subjects go together with the class, over labelled raw rows."""
+"""How strongly lengths and subjects go together with the class.
+
+The functions on lengths take the rows that `lengths.measured` gives.
+"""
 
 from itertools import combinations_with_replacement, product
 
@@ -8,17 +11,17 @@ from pyspark.sql import functions as F
 from presslake.functions.distributions import SIGNIFICANCE_LEVEL, chi_square_upper_tail, student_two_sided
 from presslake.functions.numbers import total
 from presslake.functions.verdicts import is_fake, is_real
-from presslake.operators.lengths import MEASURES, measured
+from presslake.operators.lengths import MEASURES
 from presslake.operators.ordering import top_rows
 
 VARIABLES = ("label", *MEASURES)
 TESTED_MEASURES = ("text_length", "title_length")
 
 
-def correlations(raw: DataFrame) -> DataFrame:
+def correlations(measures: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of label and measures; null for a constant."""
     pairs = combinations_with_replacement(sorted(VARIABLES), 2)
-    covariances = measured(raw).agg(*(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs))
+    covariances = measures.agg(*(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs))
 
     def covariance(*pair: str) -> Column:
         return F.col("_with_".join(sorted(pair)))
@@ -34,16 +37,16 @@ def correlations(raw: DataFrame) -> DataFrame:
     return covariances.select(F.inline(F.array(*entries)))
 
 
-def label_correlations(raw: DataFrame) -> DataFrame:
+def label_correlations(measures: DataFrame) -> DataFrame:
     """The measures ranked by their correlation with being real, highest first."""
-    with_label = correlations(raw).where("variable_a = 'label' AND variable_b <> 'label'")
+    with_label = correlations(measures).where("variable_a = 'label' AND variable_b <> 'label'")
     measures = with_label.select(F.col("variable_b").alias("measure"), "correlation")
     return top_rows(measures, [F.desc_nulls_last("correlation"), F.asc("measure")], len(MEASURES))
 
 
-def t_tests(raw: DataFrame) -> DataFrame:
+def t_tests(measures: DataFrame) -> DataFrame:
     """Student's pooled t-test of fake against real, for text length and title length."""
-    tests = measured(raw).agg(F.array(*map(_t_test, TESTED_MEASURES)).alias("tests")).select(F.inline("tests"))
+    tests = measures.agg(F.array(*map(_t_test, TESTED_MEASURES)).alias("tests")).select(F.inline("tests"))
     return _with_verdict(tests, student_two_sided(F.col("t_statistic"), F.col("dof")))
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.session import checkpointed
+from presslake.sources import folders
 
 MAX_BROADCAST_BYTES = 8 * 1024**2
 MAX_BROADCAST_KEYS = 500_000
-SPREAD_BELOW_BYTES_PER_CORE = 32 * 1024**2
+SPREAD_BELOW_BYTES_PER_CORE = 128 * 1024**2
 LEAST_BYTES_PER_TASK = 128 * 1024
+MOST_FOOTERS_READ = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,14 +36,17 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that has too few file splits to occupy the cores with heavy text work.
+    """Share out a Parquet scan that has too few row groups to occupy the cores with heavy text work.
 
-    Larger inputs are returned as they are: their scan is parallel enough without a shuffle.
+    Any large input is returned as it is: its scan is parallel enough without a shuffle.
     """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
     if size > cores * SPREAD_BELOW_BYTES_PER_CORE:
         return rows
-    return rows.repartition(min(cores, 1 + size // LEAST_BYTES_PER_TASK))
+    files, tasks = rows.inputFiles(), min(cores, 1 + size // LEAST_BYTES_PER_TASK)
+    parts = len(files) if len(files) > MOST_FOOTERS_READ else sum(folders.row_groups(spark, file) for file in files)
+    return rows.repartition(tasks) if tasks >= 2 * max(parts, 1) else rows
 
 
 def matching_history(history: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from presslake.jobs.exploration import profile_columns
 from presslake.operators import exploration, lengths, profiling, significance, words
 from presslake.operators.sizing import spread
 from presslake.session import new_work_folder
-from presslake.sources.store import StoredTable
 from presslake.sources.tables import read_articles, read_table
 
 
@@ -36,37 +36,37 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text length, title length and word count described overall and by class."""
-    return lengths.length_statistics(read_articles(spark, data_dir))
+    return lengths.length_statistics(_measures(spark, data_dir))
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lengths in fifty bins that both classes share."""
-    return lengths.length_histogram(read_articles(spark, data_dir))
+    return lengths.length_histogram(_measures(spark, data_dir))
 
 
 def box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the three length measures by class."""
-    return lengths.box_plots(read_articles(spark, data_dir))
+    return lengths.box_plots(_measures(spark, data_dir))
 
 
 def estimated_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the three length measures by class."""
-    return lengths.estimated_quantiles(read_articles(spark, data_dir))
+    return lengths.estimated_quantiles(_measures(spark, data_dir))
 
 
 def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the label and the three length measures."""
-    return significance.correlations(read_articles(spark, data_dir))
+    return significance.correlations(_measures(spark, data_dir))
 
 
 def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length measures ranked by their correlation with the label."""
-    return significance.label_correlations(read_articles(spark, data_dir))
+    return significance.label_correlations(_measures(spark, data_dir))
 
 
 def t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classes differ in mean text length and mean title length."""
-    return significance.t_tests(read_articles(spark, data_dir))
+    return significance.t_tests(_measures(spark, data_dir))
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +87,7 @@ def estimated_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of every raw column; its ten most frequent values are written beside it."""
-    profiler = profiling.ColumnProfiler(read_articles(spark, data_dir))
-    top_values = StoredTable(spark, f"{new_work_folder(spark, 'profile')}/top_values")
-    return profiler.profile(top_values.read_batch(top_values.replace(profiler.top_values())))
+    return profile_columns(read_articles(spark, data_dir), new_work_folder(spark, "profile"))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +98,7 @@ def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of every raw column, with estimated distinct counts and medians."""
     return profiling.estimated_profile(read_articles(spark, data_dir))
+
+
+def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lengths.measured(read_articles(spark, data_dir))

@@ -16,7 +16,6 @@ from presslake.functions.verdicts import predicted_label
 from presslake.jobs.learning import DEEP_BOOSTING, FOREST, FOREST_STACK, Learning
 from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
 from presslake.operators.samples import raw_documents
-from presslake.operators.sizing import spread
 from presslake.plans.lake import build_silver
 from presslake.schemas import ARTICLE_KEY, BOOSTED, CLASS_TABLES, ENSEMBLE, LOGISTIC, MODELS, SVM
 from presslake.session import new_work_folder, run_together, shared_folder
@@ -93,7 +92,7 @@ def score_probe_cases(spark: SparkSession, data_dir: str, settings: LearningSett
 
 def score_requests(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Every submitted text's probability and confidence band under the published model."""
-    requests = spread(read_table(spark, data_dir, "check_requests").distinct())
+    requests = read_table(spark, data_dir, "check_requests").distinct()
     return request_verdicts(requests, TextScorer(spark, published_root(spark, data_dir, settings)))
 
 

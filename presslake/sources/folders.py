@@ -1,15 +1,11 @@
 """Small file operations through Hadoop's file systems, so that any path Spark reads will do."""
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
@@ -34,18 +30,33 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
-def numbered_children(spark: SparkSession, path: str, key: str) -> list[int]:
-    """The ascending numbers n of the folders `key=n` in `path`; none if it does not exist."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName().partition("=") for status in system.listStatus(location))
-    return sorted(int(number) for name, _, number in names if name == key and number.isdecimal())
+def row_groups(spark: SparkSession, parquet_uri: str) -> int:
+    """Into how many parts the reading of a Parquet file can be split."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(parquet_uri))
+    footer = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(_configuration(spark), location)
+    return footer.getBlocks().size()
+
+
+def escaped(path: str) -> str:
+    """`path` as a file pattern that matches only itself."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def numbered_children(spark: SparkSession, path: str, key: str, holding: str | None = None) -> list[str]:
+    """The folders `path/key=n` in order of n; only those with a file named `holding`, if given."""
+    suffix = f"/{holding}" if holding else ""
+    system, pattern = _locate(spark, f"{escaped(path)}/{key}=*{suffix}")
+    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(pattern))
+    # One call for all names, since a table that a stream extends can have thousands of folders.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(found)
+    numbers = re.findall(rf"/{key}=(\d+){re.escape(suffix)}[,}}]", listing)
+    return [f"{path}/{key}={number}" for number in sorted(map(int, numbers))]
 
 
 def next_child(spark: SparkSession, path: str, key: str) -> str:
     """The path of the first folder `key=n` beyond all that `path` holds."""
-    return f"{path}/{key}={max(numbered_children(spark, path, key), default=-1) + 1}"
+    numbers = [int(child.rpartition("=")[2]) for child in numbered_children(spark, path, key)]
+    return f"{path}/{key}={max(numbers, default=-1) + 1}"
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -73,3 +84,16 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not system.rename(pending, _locate(spark, path)[1]):
         raise OSError(f"Could not create {path}.")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_configuration(spark)), location
+
+
+def _configuration(spark: SparkSession):
+    return spark._jsc.hadoopConfiguration()
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -63,6 +63,10 @@ class StoredTable:
         receipt = self._write(rows, folders.next_child(self.spark, version, "batch"), None, metrics)
         return self._commit(receipt) if receipt.records else receipt
 
+    def compact(self) -> Receipt:
+        """Rewrite the many small batches that a stream leaves as one, while no job writes here."""
+        return self.replace(self.read(), self._receipt_at(self._batches()[0]).built_from)
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
         batches = self._batches()
@@ -76,6 +80,14 @@ class StoredTable:
         """Whether any write has finished."""
         return self._current_version() is not None
 
+    def has_rows(self) -> bool:
+        """Whether the table exists and holds at least one row."""
+        return self.exists() and any(self._receipt_at(batch).records for batch in self._batches())
+
+    def is_first_write(self) -> bool:
+        """Whether the table still is exactly what its first write stored."""
+        return self._batches() == [f"{self.path}/version=0/batch=0"]
+
     def receipts(self) -> list[Receipt]:
         """The receipts of the writes that make up the table, oldest first."""
         return [self._receipt_at(batch) for batch in self._batches()]
@@ -103,22 +115,17 @@ class StoredTable:
         return versions[: versions.index(current)] if current else []
 
     def _versions(self) -> list[str]:
-        numbers = folders.numbered_children(self.spark, self.path, "version")
-        return [f"{self.path}/version={number}" for number in numbers]
+        return folders.numbered_children(self.spark, self.path, "version")
 
     def _current_version(self) -> str | None:
-        finished = (path for path in reversed(self._versions()) if self._is_finished(f"{path}/batch=0"))
-        return next(finished, None)
+        newest_first = reversed(self._versions())
+        return next((path for path in newest_first if folders.exists(self.spark, f"{path}/batch=0/{RECEIPT_FILE}")), None)
 
     def _batches(self) -> list[str]:
         version = self._current_version()
         if version is None:
             raise MissingInputError(f"There is no finished table at {self.path}; build it first.")
-        numbers = folders.numbered_children(self.spark, version, "batch")
-        return list(filter(self._is_finished, (f"{version}/batch={number}" for number in numbers)))
-
-    def _is_finished(self, batch: str) -> bool:
-        return folders.exists(self.spark, f"{batch}/{RECEIPT_FILE}")
+        return folders.numbered_children(self.spark, version, "batch", holding=RECEIPT_FILE)
 
     def _receipt_at(self, batch: str) -> Receipt:
         return Receipt(**{**folders.read_json(self.spark, f"{batch}/{RECEIPT_FILE}"), "path": batch})
@@ -167,9 +174,8 @@ class StoredDocument:
 
     def current_folder(self) -> str | None:
         """The folder of the current version, if there is one."""
-        numbers = reversed(folders.numbered_children(self.spark, self.path, "version"))
-        versions = (folders.qualified(self.spark, f"{self.path}/version={number}") for number in numbers)
-        return next((path for path in versions if folders.exists(self.spark, f"{path}/{DOCUMENT_FILE}")), None)
+        versions = folders.numbered_children(self.spark, self.path, "version", holding=DOCUMENT_FILE)
+        return folders.qualified(self.spark, versions[-1]) if versions else None
 
 
 def read_document(spark: SparkSession, folder: str) -> dict:

@@ -1,6 +1,5 @@
 """The input tables: `<name>.parquet` files or folders that lie together in one data folder."""
 
-import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -58,7 +57,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream of the files it has and gains, in batches of bounded size."""
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", table_path(spark, data_dir, name))
+    literal = folders.escaped(table_path(spark, data_dir, name))
     # A stream source must be a folder or a pattern, and this pattern also fits a single file.
     pattern = f"{literal.removesuffix('parquet')}{{parquet}}"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)

@@ -5,8 +5,12 @@ import pytest
 from presslake import cli
 from presslake.jobs.gold import Gold
 from presslake.jobs.lake import Lake
-from presslake.plans import lake_sql
+from presslake.jobs.silver import Silver
+from presslake.plans import dashboard_sql, exploration_sql, lake_sql
 from presslake.session import object_store_settings
+from presslake.sources.csv_export import read_export
+from presslake.sources.store import StoredTable
+from presslake.streaming.monthly_counts import monthly_counts_table
 from tests.helpers import assert_matches_sql
 
 
@@ -24,6 +28,21 @@ def test_refresh_runs_a_chosen_stage_only_and_in_order(spark, small_dir, tmp_pat
         cli.main([*command, "silver"])
 
 
+def test_curate_fills_silver_and_the_live_counts(spark, small_dir, tmp_path):
+    cli.main(["curate", str(tmp_path), "--tables", small_dir])
+    assert_matches_sql(Silver(spark, str(tmp_path)).articles(), small_dir, lake_sql.SILVER_BUILD)
+    assert_matches_sql(monthly_counts_table(spark, str(tmp_path)).read(), small_dir, dashboard_sql.MONTHLY_STREAM)
+
+
+def test_explore_writes_the_reports_and_the_export(spark, small_dir, tmp_path):
+    cli.main(["explore", str(tmp_path), "--tables", small_dir, "--export"])
+    for name in ("box_plots", "corpus_summary", "column_profile", "column_top_values", "top_words"):
+        report = StoredTable(spark, f"{tmp_path}/exploration/{name}").read()
+        assert_matches_sql(report, small_dir, getattr(exploration_sql, name.upper()))
+    export = read_export(spark, f"{tmp_path}/exploration/articles_csv")
+    assert_matches_sql(export, small_dir, lake_sql.PROCESSED_CSV_EXPORT)
+
+
 def test_plain_http_is_used_only_when_the_endpoint_asks_for_it():
     secured = "spark.hadoop.fs.s3a.connection.ssl.enabled"
     assert object_store_settings("store.example:9000")[secured] == "true"

@@ -44,6 +44,14 @@ def test_appending_nothing_keeps_the_state(spark, table):
     assert (table.state(), ids(table.read())) == (state, [0, 1, 2])
 
 
+def test_compacting_keeps_the_rows_of_many_batches(spark, table):
+    for number in range(11):
+        table.append(spark.range(number, number + 1, 1, 1))
+    assert table.state().endswith("batch=10")
+    table.compact()
+    assert (len(table.receipts()), ids(table.read())) == (1, list(range(11)))
+
+
 def test_a_failed_append_is_invisible_and_can_be_repeated(spark, table):
     table.replace(spark.range(1))
     with pytest.raises((PySparkException, Py4JJavaError)):
