@@ -151,7 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder with the token_vectors table")
     source.add_argument("--encoder", help="folder with model.onnx and tokenizer.json")
-    options.add_argument("--models", nargs="+", choices=[*LEARNERS, *STACKS], default=MODELS, help="the last is published")
+    trainable = [*LEARNERS, *STACKS]
+    options.add_argument("--models", nargs="+", choices=trainable, default=MODELS, help="the last is published")
     options.add_argument("--stage", choices=LEARNING_STAGES, help="run this stage only")
 
     options = command(probe)

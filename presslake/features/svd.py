@@ -28,6 +28,8 @@ MAX_BASIS_BYTES = 512 * 1024**2
 # How a chunk of weights is packed into one row, which the JVM then passes along as plain bytes.
 _PACKED_TYPES = {"rows": np.uint16, "columns": np.int32, "values": np.float64}
 
+Product = Callable[[SparseRows, np.ndarray], np.ndarray]
+
 
 def leading_directions(documents: DataFrame, tfidf: TfIdf, components: int, seed: int) -> np.ndarray:
     """The leading right singular vectors of the documents' weights, strongest first.
@@ -72,9 +74,7 @@ def _packed_weights(documents: DataFrame, tfidf: TfIdf) -> DataFrame:
     return weights.coalesce(min(1 + height // LEAST_ROWS_PER_TASK, 2 * cores))
 
 
-def _summed(
-    weights: DataFrame, basis: np.ndarray, product: Callable[[SparseRows, np.ndarray], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
+def _summed(weights: DataFrame, basis: np.ndarray, product: Product, shape: tuple[int, int]) -> np.ndarray:
     """One pass: the sum of `product` over all chunks of weights."""
     shared = weights.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 

@@ -12,15 +12,16 @@ from presslake.features.featurizer import Embedder, Featurizer
 from presslake.jobs.samples import Samples, counts_per_split
 from presslake.jobs.silver import Silver
 from presslake.jobs.stages import chosen_stages, require_current, write_tables
-from presslake.models import linear, trees
+from presslake.models.catalogue import LEARNERS, STACKS
 from presslake.models.registry import ModelRegistry
 from presslake.models.scorers import Scorer, Stack, score_all
-from presslake.models.stacking import Learner, fit_meta_learner
+from presslake.models.stacking import fit_meta_learner
 from presslake.models.training_set import TrainingSet, with_vector
+from presslake.models.trees import validation_curve
 from presslake.models.tuning import GridResult, search_logistic_grid
 from presslake.operators import evaluation
 from presslake.operators.sizing import spread
-from presslake.schemas import ARTICLE_KEY, BASE_MODELS, BOOSTED, ENSEMBLE, LOGISTIC, MODELS, SVM, TEST, TRAIN, VALIDATION
+from presslake.schemas import ARTICLE_KEY, BOOSTED, MODELS, TEST, TRAIN, TUNED_LOGISTIC, VALIDATION
 from presslake.session import run_together
 from presslake.settings import DEFAULT_SETTINGS, LearningSettings
 from presslake.sources.store import StoredDocument, StoredTable
@@ -29,20 +30,6 @@ log = logging.getLogger(__name__)
 
 LEARNING_STAGES = ("samples", "split", "features", "train", "evaluate", "publish")
 
-DEEP_BOOSTING = "depth6_boosting"
-FOREST = "random_forest"
-FOREST_STACK = "forest_stack"
-TUNED_LOGISTIC = "tuned_logistic_regression"
-
-LEARNERS: dict[str, Learner] = {
-    LOGISTIC: linear.fit_logistic,
-    SVM: linear.fit_calibrated_svm,
-    BOOSTED: trees.fit_boosted_trees,
-    DEEP_BOOSTING: trees.fit_deep_boosting,
-    FOREST: trees.fit_random_forest,
-}
-STACKS = {ENSEMBLE: BASE_MODELS, FOREST_STACK: (DEEP_BOOSTING, FOREST, LOGISTIC)}
-
 
 class Learning:
     """Samples, features, models and reports under `root`.
@@ -73,7 +60,10 @@ class Learning:
             "evaluate": lambda: self.evaluate(models),
             "publish": lambda: self.publish(models, best=models[-1]),
         }
-        for name in chosen_stages(LEARNING_STAGES, only):
+        chosen = chosen_stages(LEARNING_STAGES, only)
+        if "samples" not in chosen:
+            require_current(self.samples.table, self.silver.table.state(), "samples")
+        for name in chosen:
             stages[name]()
 
     def build_features(self) -> None:
@@ -104,8 +94,7 @@ class Learning:
 
         stacks = [name for name in missing if name in STACKS]
         work = {base: partial(base_model, base) for name in missing for base in STACKS.get(name, [name])}
-        for name in stacks:
-            work[name] = partial(fit_meta_learner, train, {base: LEARNERS[base] for base in STACKS[name]}, self.settings)
+        work |= {name: partial(fit_meta_learner, train, STACKS[name], self.settings) for name in stacks}
         fitted = dict(zip(work, run_together(self.spark, work.values()), strict=True))
         for name in stacks:
             self._save(name, Stack({base: fitted[base] for base in STACKS[name]}, fitted[name]), inputs)
@@ -134,11 +123,9 @@ class Learning:
         }
         if BOOSTED in models:
             validation = vectors.where(F.col("split") == VALIDATION)
-            reports["boosting_curve"] = partial(trees.validation_curve, scorers[BOOSTED].model, validation)
-        metrics, _ = run_together(
-            self.spark,
-            [partial(evaluation.metric_table, scores), partial(write_tables, self.spark, self.reports_folder, reports, inputs)],
-        )
+            reports["boosting_curve"] = partial(validation_curve, scorers[BOOSTED].model, validation)
+        write_reports = partial(write_tables, self.spark, self.reports_folder, reports, inputs)
+        metrics, _ = run_together(self.spark, [partial(evaluation.metric_table, scores), write_reports])
         # The metrics go last, because they mark the stage as finished.
         self._report("metrics").replace(metrics, inputs)
 

@@ -106,7 +106,8 @@ class _ComponentSpace:
             tol=TOLERANCE,
         ).fit(self.rows.select("label", array_to_vector(F.slice("components", 1, kept)).alias("features")))
         weights = model.coefficients.toArray()
-        return LinearModel((self.rotation[:, :kept] @ weights).tolist(), model.intercept + float(self.shift[:kept] @ weights))
+        intercept = model.intercept + float(self.shift[:kept] @ weights)
+        return LinearModel((self.rotation[:, :kept] @ weights).tolist(), intercept)
 
 
 def _affine(matrix: np.ndarray, shift: Sequence[float]) -> Column:

@@ -11,7 +11,8 @@ _CASES = """cases AS (
     WHERE probability_real BETWEEN 0 AND 1)"""
 
 _FOUR_MODELS = "('logistic_regression', 'svm', 'boosted_trees', 'stacking_ensemble')"
-_VERDICT_COUNTS = "count(*) FILTER (predicted = 0) AS fake_predictions, count(*) FILTER (predicted = 1) AS real_predictions"
+_VERDICT_COUNTS = """count(*) FILTER (predicted = 0) AS fake_predictions,
+    count(*) FILTER (predicted = 1) AS real_predictions"""
 
 METRIC_TABLE = f"""WITH {_SCORES},
 ranked AS (
@@ -55,7 +56,8 @@ SELECT model, split, row_number() OVER downwards - 1 AS point, threshold,
     sum(reals) OVER downwards::BIGINT AS true_positives, sum(fakes) OVER downwards::BIGINT AS false_positives,
     true_positives / nullif(sum(reals) OVER curve, 0) AS tpr, false_positives / nullif(sum(fakes) OVER curve, 0) AS fpr
 FROM steps
-WINDOW curve AS (PARTITION BY model, split), downwards AS (PARTITION BY model, split ORDER BY threshold DESC NULLS FIRST)"""
+WINDOW curve AS (PARTITION BY model, split),
+    downwards AS (PARTITION BY model, split ORDER BY threshold DESC NULLS FIRST)"""
 
 THRESHOLD_SWEEP = f"""WITH {_SCORES},
 counts AS (

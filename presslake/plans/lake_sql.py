@@ -27,7 +27,8 @@ judged AS (
         WHEN is_cut_off THEN 'ends_inside_quote' WHEN len(lines) = 0 THEN 'empty'
         WHEN list_sort(lines[1]) IS DISTINCT FROM ['date', 'subject', 'text', 'title'] THEN 'wrong_header'
     END AS reason FROM split_files),
-all_records AS (SELECT file_name, label, lines[1] AS header, unnest(lines[2:]) AS fields FROM judged WHERE reason IS NULL),
+all_records AS (
+    SELECT file_name, label, lines[1] AS header, unnest(lines[2:]) AS fields FROM judged WHERE reason IS NULL),
 records AS (
     SELECT file_name, label,
         fields[list_position(header, 'title')] AS title, fields[list_position(header, 'text')] AS text,

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from presslake.features.embeddings import TokenEmbedder
 from presslake.functions.verdicts import predicted_label
-from presslake.jobs.learning import DEEP_BOOSTING, FOREST, FOREST_STACK, Learning
+from presslake.jobs.learning import Learning
 from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
 from presslake.operators.samples import raw_documents
 from presslake.plans.lake import build_silver
-from presslake.schemas import ARTICLE_KEY, BOOSTED, CLASS_TABLES, ENSEMBLE, LOGISTIC, MODELS, SVM
+from presslake.schemas import BOOSTED, CLASS_TABLES, DEEP_BOOSTING, ENSEMBLE, FOREST, FOREST_STACK, LOGISTIC, SVM
 from presslake.session import new_work_folder, run_together, shared_folder
 from presslake.settings import DEFAULT_SETTINGS as DEFAULTS
 from presslake.settings import LearningSettings
@@ -105,6 +105,12 @@ def score_requests_stream(spark: SparkSession, data_dir: str, settings: Learning
     return verdicts_table(spark, root).read()
 
 
+def published_root(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> str:
+    """Where this application last published models from these tables; trains them if it has not."""
+    noted = _latest_run(spark, data_dir, settings).current_folder()
+    return read_document(spark, noted)["root"] if noted else _publishing_run(spark, data_dir, settings).root
+
+
 def _embedder(spark: SparkSession, data_dir: str) -> TokenEmbedder:
     return TokenEmbedder(read_table(spark, data_dir, "token_vectors"))
 
@@ -150,11 +156,6 @@ def _publishing_run(spark: SparkSession, data_dir: str, settings: LearningSettin
     return learning
 
 
-def published_root(spark: SparkSession, data_dir: str, settings: LearningSettings) -> str:
-    noted = _latest_run(spark, data_dir, settings).current_folder()
-    return read_document(spark, noted)["root"] if noted else _publishing_run(spark, data_dir, settings).root
-
-
 def _latest_run(spark: SparkSession, data_dir: str, settings: LearningSettings) -> StoredDocument:
     """The note of where this application last published models from these tables and settings."""
     inputs = repr([settings, *(table_state(spark, data_dir, name) for name in TRAINING_TABLES)])

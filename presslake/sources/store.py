@@ -118,8 +118,10 @@ class StoredTable:
         return folders.numbered_children(self.spark, self.path, "version")
 
     def _current_version(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((path for path in newest_first if folders.exists(self.spark, f"{path}/batch=0/{RECEIPT_FILE}")), None)
+        for version in reversed(self._versions()):
+            if folders.exists(self.spark, f"{version}/batch=0/{RECEIPT_FILE}"):
+                return version
+        return None
 
     def _batches(self) -> list[str]:
         version = self._current_version()

@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us"),
 }
+BOM = b"\xef\xbb\xbf"
 HEADER = b"title,text,subject,date\n"
 NAN = float("nan")
 
@@ -98,7 +99,7 @@ TABLES = {
         ("Fake.csv", at(1), 1, "e1", HEADER + b"old,old,old,old\n"),
         ("Fake.csv", at(2, 120), 2, "e2", HEADER + b'ab,c,News,5-mar-17\n"new, ""one""","two\nlines",,""\n,,,\n'),
         ("Fake.csv", at(2, 120), 2, "e2", HEADER + b'ab,c,News,5-mar-17\n"new, ""one""","two\nlines",,""\n,,,\n'),
-        ("a b/é/True.csv", at(3), 3, "e3", b"\xef\xbb\xbfdate,subject,text,title\r\n\r\n2/3/2017,News, t ,x\r\n1,2\r\n"),
+        ("a b/é/True.csv", at(3), 3, "e3", BOM + b"date,subject,text,title\r\n\r\n2/3/2017,News, t ,x\r\n1,2\r\n"),
         ("again/Fake.csv", at(4), 4, "e4", HEADER + b'"new, ""one""","two\nlines","",\n1,2,3,4,5\nlast,no,line,end'),
         ("cut/Fake.csv", at(5), 5, "e5", HEADER + b'a,b,c,d\ne,"cut off'),
         ("latin/True.csv", at(6), 6, "e6", HEADER + b"caf\xe9,b,c,d\n"),

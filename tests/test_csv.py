@@ -11,7 +11,7 @@ from presslake.sources.class_files import parse_class_files, read_class_folder
 from presslake.sources.csv_export import export_csv, read_export
 from presslake.sources.tables import local_table
 from tests.helpers import assert_same_rows, rows_of
-from tests.odd_tables import HEADER
+from tests.odd_tables import BOM, HEADER
 
 PIECES = ["a", "é", "😱", " ", "\t", ",", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "#", "null", "\u2028", "\ufeff"]
 
@@ -39,7 +39,7 @@ def parse(spark, content):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_class_files_read_back_what_a_csv_writer_wrote(spark, quoting, line_end):
     records = random_records(400, seed=quoting)
-    parsed = parse(spark, b"\xef\xbb\xbf" + as_csv(records, quoting=quoting, lineterminator=line_end))
+    parsed = parse(spark, BOM + as_csv(records, quoting=quoting, lineterminator=line_end))
     assert_same_rows(parsed.select(*RAW_FIELDS), with_nulls(records))
 
 
@@ -53,7 +53,7 @@ def test_a_field_of_millions_of_characters_is_read_whole(spark):
     [
         (None, "unreadable"),
         (b"", "empty"),
-        (b"\xef\xbb\xbf\r\n\n", "empty"),
+        (BOM + b"\r\n\n", "empty"),
         (HEADER + b"a,\xff,c,d\n", "invalid_utf8"),
         (HEADER + b'a,b,c,d\n"open', "ends_inside_quote"),
         (HEADER + b'a,b,c,"open""\nmore,of,the,same\n', "ends_inside_quote"),

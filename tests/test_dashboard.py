@@ -11,7 +11,7 @@ from presslake.plans.lake import build_silver
 from presslake.sources.tables import local_table
 from tests.helpers import assert_matches_sql, physical_plan
 
-STATEMENTS = {"monthly_rollup": f"SELECT * EXCLUDE (preset) FROM ({dashboard_sql.FILTERED_ROLLUP}) WHERE preset = 'all'"}
+UNFILTERED_ROLLUP = f"SELECT * EXCLUDE (preset) FROM ({dashboard_sql.FILTERED_ROLLUP}) WHERE preset = 'all'"
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def root(spark, medium_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [*COUNT_PANELS, *ARTICLE_PANELS])
 def test_a_refreshed_panel_matches_its_statement(spark, medium_dir, root, name):
-    statement = STATEMENTS.get(name) or getattr(dashboard_sql, name.upper())
+    statement = UNFILTERED_ROLLUP if name == "monthly_rollup" else getattr(dashboard_sql, name.upper())
     assert_matches_sql(Dashboard(spark, root).panel(name), medium_dir, statement)
 
 

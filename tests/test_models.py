@@ -85,7 +85,8 @@ def test_the_validation_curve_equals_models_with_fewer_trees(spark, train):
     unseen = feature_rows(spark, values, labels)
     models = {count: trees.fit_boosted_trees(train, LearningSettings(boosted_trees=count)) for count in (10, 12)}
     curve = dict(trees.validation_curve(models[12].model, with_vector(unseen)).select("trees", "auc").collect())
-    assert curve == pytest.approx({count: exact_auc(labels, scores_of(model, unseen)) for count, model in models.items()})
+    expected = {count: exact_auc(labels, scores_of(model, unseen)) for count, model in models.items()}
+    assert curve == pytest.approx(expected)
 
 
 def test_the_meta_learner_is_not_fooled_by_a_base_that_memorises(train):

@@ -15,7 +15,7 @@ from tests.helpers import assert_same_rows, rows_of, sql_rows
 
 
 def keys(spark, fakes, reals):
-    return spark.range(fakes + reals).select((F.col("id") >= fakes).cast("int").alias("label"), F.col("id").alias("article_id"))
+    return spark.range(fakes + reals).selectExpr(f"int(id >= {fakes}) AS label", "id AS article_id")
 
 
 def sample_contents(data_dir):

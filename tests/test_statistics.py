@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from presslake.operators import evaluation, significance, words
+from presslake.operators.lengths import measured
 from presslake.operators.profiling import ColumnProfiler
 from presslake.plans import evaluation as evaluation_queries
 from presslake.plans import evaluation_sql, exploration, exploration_sql
@@ -63,7 +64,8 @@ def test_t_tests_match_the_textbook_formula(spark, request, folder):
 )
 def test_a_t_test_without_two_classes_or_variance_has_no_result(spark, rows):
     raw = local_table(spark, [(label, text, text) for label, text in rows], "label int, text string, title string")
-    assert rows_of(significance.t_tests(raw).select("t_statistic", "p_value", "significant")) == [(None,) * 3] * 2
+    results = significance.t_tests(measured(raw))
+    assert rows_of(results.select("t_statistic", "p_value", "significant")) == [(None,) * 3] * 2
 
 
 def test_chi_square_matches_a_sum_over_all_cells(spark, data_dir):
