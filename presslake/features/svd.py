@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from presslake.errors import InvalidInputError
 from presslake.features.matrices import SparseRows, strong_axes, summed_over_tasks
 from presslake.features.tfidf import TfIdf
-from presslake.features.tokens import chunks, text_bytes
+from presslake.features.tokens import text_bytes, text_chunks
 from presslake.functions.numbers import total
 from presslake.session import checkpointed
 
@@ -63,7 +63,7 @@ def leading_directions(documents: DataFrame, tfidf: TfIdf, components: int, seed
 
 def _packed_weights(documents: DataFrame, tfidf: TfIdf) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (texts for batch in batches for texts in chunks(batch["text_bytes"])):
+        for texts in text_chunks(batches):
             cells = tfidf.weigh(texts)
             packed = {name: [getattr(cells, name).astype(kind).tobytes()] for name, kind in _PACKED_TYPES.items()}
             yield pa.record_batch({"height": [cells.height], **packed})

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -11,19 +12,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.features.matrices import SparseRows, sorted_locally
-from presslake.features.tokens import Uses, chunks, text_bytes, tokenise
+from presslake.features.tokens import Uses, chunks, text_bytes, text_chunks, tokenise
+from presslake.operators.sizing import scanned_bytes
 
 SHORTEST_TOKEN = 2
 
+# The counts of rare word pairs grow with the corpus. From this size on they are kept out of the
+# shuffle, at the price of a scan that draws up a shortlist of so many times the vocabulary.
+SHORTLIST_FROM_BYTES = 8 * 1024**3
+SHORTLIST_FACTOR = 4
+
 
 def fit_vocabulary(documents: DataFrame, max_terms: int) -> DataFrame:
     """The `max_terms` most frequent terms, ties by code point, with their counts and idf.
 
     Spark's own vectorizer breaks ties arbitrarily and leaves the +1 out of the idf.
     """
+    texts = documents.select(text_bytes("content"))
+    shortlist = proven_shortlist(texts, max_terms) if scanned_bytes(documents) >= SHORTLIST_FROM_BYTES else None
     leaders = (
-        documents.select(text_bytes("content"))
-        .mapInArrow(_count_terms, "term string, occurrences bigint, doc_freq bigint")
+        texts.mapInArrow(partial(_count_terms, shortlist), "term string, occurrences bigint, doc_freq bigint")
         .groupBy("term")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("doc_freq").alias("doc_freq"))
         .orderBy(F.desc("occurrences"), "term")
@@ -39,6 +47,28 @@ def fit_vocabulary(documents: DataFrame, max_terms: int) -> DataFrame:
     )
 
 
+def proven_shortlist(texts: DataFrame, max_terms: int) -> pa.Array | None:
+    """Terms that certainly include the `max_terms` most frequent, or None if that cannot be shown.
+
+    Each chunk of texts reports only by how much its leading terms exceed a floor. A term's true
+    count then lies between its summed surplus and that plus the summed floors.
+    """
+    size = SHORTLIST_FACTOR * max_terms
+
+    def surpluses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uses in map(_terms_in, text_chunks(batches)):
+            totals = uses.totals()
+            floor = np.partition(totals, -size)[-size] if len(totals) > size else 0
+            yield pa.record_batch({"term": uses.names, "surplus": totals - floor}).filter(totals > floor)
+            yield pa.record_batch({"term": pa.nulls(1, pa.string()), "surplus": [floor]})
+
+    summed = texts.mapInArrow(surpluses, "term string, surplus bigint").groupBy("term").agg(F.sum("surplus").alias("n"))
+    leaders = dict(summed.orderBy(F.isnotnull("term"), F.desc("n")).take(size + 1))
+    floors, ranked = leaders.pop(None, 0), list(leaders.values())
+    best_left_out = floors + (ranked[-1] if len(ranked) == size else 0)
+    return pa.array(list(leaders)) if len(ranked) >= max_terms and ranked[max_terms - 1] > best_left_out else None
+
+
 @dataclass(frozen=True)
 class TfIdf:
     """A fitted vocabulary, small enough to go with every task. Texts are weighed without a shuffle."""
@@ -78,9 +108,10 @@ def _terms_in(texts: pa.Array) -> Uses:
     return tokens.only(pc.greater_equal(pc.utf8_length(tokens.names), SHORTEST_TOKEN)).with_pairs()
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (texts for batch in batches for texts in chunks(batch["text_bytes"])):
-        uses = _terms_in(texts)
+def _count_terms(shortlist: pa.Array | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uses in map(_terms_in, text_chunks(batches)):
+        if shortlist is not None:
+            uses = uses.only(pc.is_in(uses.names, shortlist))
         doc_freq = np.bincount(uses.counts().columns, minlength=len(uses.names))
         counted = pa.record_batch({"term": uses.names, "occurrences": uses.totals(), "doc_freq": doc_freq})
         yield counted.filter(doc_freq > 0)

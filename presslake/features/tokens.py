@@ -37,6 +37,11 @@ def chunks(batch: Batch) -> Iterator[Batch]:
     return (batch.slice(start, TEXTS_PER_CHUNK) for start in range(0, len(batch), TEXTS_PER_CHUNK))
 
 
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The `text_bytes` of a task's batches, in slices of bounded length."""
+    return (texts for batch in batches for texts in chunks(batch["text_bytes"]))
+
+
 @dataclass(frozen=True)
 class Uses:
     """Every use of a term in a batch of `texts`: the text's row, and the term's place in `names`."""

@@ -1,6 +1,6 @@
 """Profiles of the raw columns: missing and distinct values, lengths and the most frequent values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.numbers import total
@@ -16,6 +16,8 @@ from presslake.sources.tables import local_table
 PROFILED_COLUMNS = (*RAW_FIELDS, "label")
 # 2^14 registers estimate a distinct count with a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
+# The bytes of a value that go with its digest, to narrow down ties before whole values settle them.
+SORT_KEY_BYTES = 16
 
 
 class ColumnProfiler:
@@ -23,8 +25,14 @@ class ColumnProfiler:
 
     def __init__(self, raw: DataFrame):
         self.values = _profiled(raw).unpivot([], list(PROFILED_COLUMNS), "column_name", "value")
-        keys = ("column_name", digest("value").alias("digest"), F.length("value").alias("length"))
-        self.counts = checkpointed(self.values.groupBy(*keys).agg(F.count("*").alias("occurrences")))
+        self.counts = checkpointed(
+            self.values.groupBy(
+                "column_name",
+                digest("value").alias("digest"),
+                F.length("value").alias("length"),
+                F.substring(F.col("value").cast("binary"), 1, SORT_KEY_BYTES).alias("sort_key"),
+            ).agg(F.count("*").alias("occurrences"))
+        )
 
     def top_values(self, count: int = 10) -> DataFrame:
         """Each column's most frequent values, whole, with ties going to the least by code point."""
@@ -61,25 +69,22 @@ class ColumnProfiler:
         return figures.join(leaders, "column_name", "left").fillna({"top_count": 0})
 
     def _contenders(self, count: int) -> DataFrame:
-        """The values frequent enough for a top place, so that other texts are not shuffled.
+        """The values that can take a top place, so that other texts are not shuffled.
 
         A column in which too many values tie for the last place keeps all its values.
         """
-        name, occurrences = F.col("column_name"), F.col("occurrences")
+        name, standing = F.col("column_name"), F.struct((-F.col("occurrences")).alias("rank"), "sort_key")
         present = self.counts.where(F.col("digest").isNotNull())
-        at_least_as_frequent = F.sum("count").over(Window.partitionBy(name).orderBy(occurrences.desc()))
-        bars = (
-            present.groupBy(name, occurrences)
-            .count()
-            .withColumn("contenders", at_least_as_frequent)
-            .where(F.col("contenders") - F.col("count") < count)
-            .groupBy(name)
-            .agg(F.min(occurrences), F.max("contenders"))
-            .collect()
+        leaders = top_rows_per_group(present, "column_name", [F.desc("occurrences"), F.asc("sort_key")], count)
+        last_places = leaders.groupBy(name).agg(F.max(standing).alias("last_place"))
+        contenders = checkpointed(
+            present.join(F.broadcast(last_places), "column_name")
+            .where(standing <= F.col("last_place"))
+            .select(name, "digest", F.lit(True).alias("listed"))
         )
-        narrowed = {column: bar for column, bar, size in bars if size <= MAX_BROADCAST_KEYS // len(bars)}
-        bar = F.coalesce(*(F.when(name == column, least) for column, least in narrowed.items()), F.lit(None))
-        listed = present.where(occurrences >= bar).select(name, "digest", F.lit(True).alias("listed"))
+        sizes = contenders.groupBy(name).count().collect()
+        narrowed = [column for column, size in sizes if size <= MAX_BROADCAST_KEYS // len(sizes)]
+        listed = contenders.where(name.isin(*narrowed))
         return (
             self.values.where(F.col("value").isNotNull())
             .withColumn("digest", digest("value"))

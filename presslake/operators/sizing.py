@@ -21,6 +21,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` read, whichever of their columns are kept. Runs no job."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(tables.apply(number).stats().sizeInBytes()) for number in range(tables.size()))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a small lookup table for broadcast; a large one is left to a shuffle join."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
@@ -41,7 +47,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Any large input is returned as it is: its scan is parallel enough without a shuffle.
     """
     spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
+    cores, size = spark.sparkContext.defaultParallelism, scanned_bytes(rows)
     if size > cores * SPREAD_BELOW_BYTES_PER_CORE:
         return rows
     files, tasks = rows.inputFiles(), min(cores, 1 + size // LEAST_BYTES_PER_TASK)

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from presslake.features import tfidf
 from presslake.features.embeddings import TokenEmbedder
 from presslake.features.featurizer import Featurizer
 from presslake.features.neural import encoded
 from presslake.features.scaling import fit_scaler, standardised
 from presslake.features.style import with_style_features
-from presslake.features.tokens import tokenise
+from presslake.features.tokens import text_bytes, tokenise
 from presslake.operators.samples import raw_documents
 from presslake.plans import features, features_sql
 from presslake.schemas import ARTICLE_KEY
@@ -59,6 +60,22 @@ def test_invalid_bytes_separate_tokens_and_pairs_stay_within_a_text():
     assert sorted(uses.names.take(uses.terms).to_pylist()) == ["one", "one two", "three", "two"]
 
 
+@pytest.mark.parametrize(("max_terms", "is_proven"), [(300, True), (10**6, False)])
+def test_a_shortlist_leaves_the_vocabulary_unchanged(spark, medium_dir, monkeypatch, max_terms, is_proven):
+    documents = raw_documents(read_articles(spark, medium_dir)).repartition(5)
+    expected = rows_of(tfidf.fit_vocabulary(documents, max_terms))
+    monkeypatch.setattr(tfidf, "SHORTLIST_FROM_BYTES", 0)
+    assert (tfidf.proven_shortlist(documents.select(text_bytes("content")), max_terms) is not None) == is_proven
+    assert_same_rows(tfidf.fit_vocabulary(documents, max_terms), expected)
+
+
+def test_a_term_that_leads_in_no_chunk_can_still_be_the_most_frequent(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "SHORTLIST_FROM_BYTES", 0)
+    own_words = "repeat(concat('aa', id, ' bb', id, ' cc', id, ' aa', id, ' '), 5)"
+    documents = spark.range(0, 8, 1, 8).selectExpr(f"concat({own_words}, 'everywhere everywhere') AS content")
+    assert rows_of(tfidf.fit_vocabulary(documents, 1).select("term", "occurrences")) == [("everywhere", 16)]
+
+
 def test_directions_capture_the_energy_of_an_exact_decomposition(spark, medium_dir):
     reduced = by_key(features.tfidf_svd_features(spark, medium_dir).collect())
     vectors = np.array([vector for (vector,) in reduced.values()])
