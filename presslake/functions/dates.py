@@ -86,6 +86,9 @@ def month_name_of(day: Column) -> Column:
 
 def iso_utc(instant: Column) -> Column:
     """An instant written like 2018-03-01T09:05:00.000000+00:00."""
-    # The JSON writer is the one formatter that takes a zone of its own instead of the session's.
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
-    return F.get_json_object(F.to_json(F.struct(instant.alias("at")), options), "$.at")
+    # Spark's formatters follow the session's zone and parser policy, so the parts are computed.
+    seconds = F.unix_seconds(instant)
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    of_day = F.pmod(seconds, SECONDS_PER_DAY)
+    clock = (F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60, F.pmod(F.unix_micros(instant), 1_000_000))
+    return F.concat(day.cast("string"), F.format_string("T%02d:%02d:%02d.%06d+00:00", *clock))

@@ -9,6 +9,7 @@ nothing has to be deleted. Each table has one writer at a time.
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 RECEIPT_FILE = "_receipt.json"
 DOCUMENT_FILE = "document.json"
+METRICS_WAIT_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,7 @@ class StoredTable:
         measures = [metric.alias(name) for name, metric in metrics.items()]
         writer = rows.observe(observation, F.count("*").alias("records"), *measures).write
         writer.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
-        measured = dict(observation.get)
+        measured = _reported(observation)
         size = folders.size_in_bytes(self.spark, folder)
         return Receipt(folder, measured.pop("records"), size, measured, built_from, rows.schema.jsonValue())
 
@@ -192,3 +194,14 @@ def content_state(lookup: DataFrame) -> str:
     """A name for the content of a table with distinct rows, whatever their order."""
     rows, checksum = lookup.agg(F.count("*"), F.bit_xor(F.xxhash64(*lookup.columns))).first()
     return f"{rows}:{checksum}"
+
+
+def _reported(observation: Observation) -> dict:
+    # Metrics arrive through a listener after the write. If that fails, `get` never returns.
+    metrics = {}
+    waiter = Thread(target=lambda: metrics.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(METRICS_WAIT_SECONDS)
+    if not metrics:
+        raise TimeoutError("Spark did not report the metrics of a write, so it is left unfinished.")
+    return metrics

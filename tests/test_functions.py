@@ -80,8 +80,8 @@ def test_random_spellings_parse_as_the_standard_library_does(spark):
     assert parsed(spark, spellings) == expected
 
 
-def test_instants_ignore_the_session_time_zone(spark, session_settings):
-    session_settings({"spark.sql.session.timeZone": "America/New_York"})
+def test_instants_ignore_the_session_time_zone_and_parser_policy(spark, session_settings):
+    session_settings({"spark.sql.session.timeZone": "America/New_York", "spark.sql.legacy.timeParserPolicy": "LEGACY"})
     # Half past two did not exist on that day's clocks in New York.
     in_the_gap = datetime.datetime(2018, 3, 11, 2, 30, tzinfo=datetime.UTC)
     written = evaluate(spark, [(in_the_gap,)], "at timestamp", dates.iso_utc(F.col("at")))
@@ -89,6 +89,13 @@ def test_instants_ignore_the_session_time_zone(spark, session_settings):
     assert written + midnight == ["2018-03-11T02:30:00.000000+00:00", "2018-03-11T00:00:00.000000+00:00"]
 
 
+def test_instants_are_written_as_the_standard_library_does(spark):
+    chance, epoch = random.Random(4), datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
+    instants = [epoch + datetime.timedelta(microseconds=chance.randrange(-(10**15), 10**16)) for _ in range(200)]
+    written = evaluate(spark, [(at,) for at in [*instants, None]], "at timestamp", dates.iso_utc(F.col("at")))
+    assert written == [*(at.isoformat(timespec="microseconds") for at in instants), None]
+
+
 def test_halves_go_away_from_zero_even_where_a_double_falls_short(spark):
     rows = [(201, 200), (-201, 200), (1, 3), (5, 0), (None, 2), (2**62, 2**61)]
     ratios = evaluate(spark, rows, "a bigint, b bigint", rounded_ratio(F.col("a"), F.col("b"), 2))
