@@ -21,7 +21,8 @@ from presslake.settings import LearningSettings
 
 LOGISTIC_C = 0.5
 SVM_C = 1.0
-SVM_TOLERANCE = 1e-4
+# The hinge loss converges slowly at the end: a tenth of this doubles the passes and ranks no better.
+SVM_TOLERANCE = 1e-3
 LINK_TOLERANCE = 1e-10
 LINK_ITERATIONS = 2000
 
