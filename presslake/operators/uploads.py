@@ -20,11 +20,11 @@ def first_uploads(uploads: DataFrame) -> DataFrame:
     return _one_per_name(uploads, F.min_by)
 
 
-def _one_per_name(uploads: DataFrame, pick: Callable[[Column, str], Column]) -> DataFrame:
+def _one_per_name(uploads: DataFrame, pick: Callable[[str, str], Column]) -> DataFrame:
     # An aggregate rather than a window: a name uploaded over and over shrinks before the shuffle.
-    upload = F.struct(*(name for name in uploads.columns if name != "file_name"))
-    picked = uploads.groupBy("file_name").agg(pick(upload, "last_modified").alias("upload"))
-    return picked.select("file_name", "upload.*")
+    # Rows of one name and time are copies, so the columns picked one by one belong together.
+    picked = (pick(name, "last_modified").alias(name) for name in uploads.columns if name != "file_name")
+    return uploads.groupBy("file_name").agg(*picked)
 
 
 def ingest_requests(uploads: DataFrame) -> DataFrame:

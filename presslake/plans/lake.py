@@ -104,6 +104,5 @@ def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_records(spark: SparkSession, data_dir: str, root: str) -> BronzeRecords:
     records = BronzeRecords(spark, root)
-    uploads = read_table(spark, data_dir, "landing_files").select("file_name", "last_modified", "content")
-    records.extract(latest_uploads(uploads))
+    records.extract(latest_uploads(read_table(spark, data_dir, "landing_files")))
     return records

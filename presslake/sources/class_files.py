@@ -2,12 +2,13 @@
 
 Uploads are held as bytes in a column, where Spark's CSV reader cannot reach them, and that reader
 would not notice a file that is cut off or wrongly encoded. So `parse_class_files` cuts them into
-records and fields with regular expressions, without a shuffle.
+records and fields with regular expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.functions.numbers import total
 from presslake.schemas import CLASS_FILE_SCHEMA, CLASS_FILES, RAW_FIELDS
 from presslake.sources.tables import union_classes
 
@@ -15,6 +16,9 @@ ARTICLE = "article"
 MALFORMED_RECORD = "malformed_record"
 REJECTED_FILE = "rejected_file"
 
+# One task reads a file of this size in about a second, so sharing it out would gain nothing.
+LEAST_BYTES_SHARED_OUT = 16 * 1024**2
+
 # RFC 4180 with LF or CRLF line ends. Possessive quantifiers keep matching linear and off the stack.
 _LINE_END = r"\r?(?:\n|\z)"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))(?:[^,\r\n]++|\r(?!\n|\z))*+'
@@ -30,12 +34,12 @@ def class_label(file_name: Column) -> Column:
 
 
 def parse_class_files(files: DataFrame) -> DataFrame:
-    """Read the class files among `files` (file_name, content) and account for all they hold.
+    """Read the class files among `files` (file_name, file_size, content), accounting for all.
 
     `outcome` says what a row is: an article with its four fields, a malformed record with the
     `record` as written, or a rejected file. The last two carry a `reason`.
     """
-    records = _records(files).withColumn("fields", _fields(F.col("record")))
+    records = _balanced_records(files).withColumn("fields", _fields(F.col("record")))
     fields, reason = F.col("fields"), F.col("reason")
     well_formed = F.size(fields) == len(RAW_FIELDS)
     values = (
@@ -53,6 +57,18 @@ def parse_class_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _balanced_records(files: DataFrame) -> DataFrame:
+    """The records of all files. Only those of a file larger than one core's share are shuffled."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    largest, all_bytes = files.agg(F.coalesce(F.max("file_size"), F.lit(0)), total("file_size")).first()
+    fair_share = max(LEAST_BYTES_SHARED_OUT, all_bytes // cores)
+    if largest <= fair_share:
+        return _records(files)
+    is_outsized = F.col("file_size") > fair_share
+    shared_out = _records(files.where(is_outsized)).repartition(cores, "number")
+    return _records(files.where(~is_outsized)).union(shared_out)
+
+
 def _records(files: DataFrame) -> DataFrame:
     """One row per record with its header's field positions, or one per file with a `reason`."""
     text, lines, header = F.col("content").cast("string"), F.col("lines"), F.col("header")
@@ -73,7 +89,7 @@ def _records(files: DataFrame) -> DataFrame:
     body = F.when(F.col("reason").isNull(), F.slice(lines, 2, F.size(lines)))
     return (
         split.withColumns({"reason": reason, "positions": positions})
-        .select("file_name", "label", "reason", "positions", F.explode_outer(body).alias("record"))
+        .select("file_name", "label", "reason", "positions", F.posexplode_outer(body).alias("number", "record"))
         .where(F.col("record").isNotNull() | F.col("reason").isNotNull())
     )
 

@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from presslake.schemas import CLASS_FILE_SCHEMA, RAW_FIELDS
 from presslake.sources.class_files import parse_class_files, read_class_folder
@@ -31,8 +33,9 @@ def as_csv(records, **dialect):
     return text.getvalue().encode()
 
 
-def parse(spark, content):
-    return parse_class_files(local_table(spark, [("x/Fake.csv", content)], "file_name string, content binary"))
+def parse(spark, *contents):
+    files = [(f"{number}/Fake.csv", len(content or b""), content) for number, content in enumerate(contents)]
+    return parse_class_files(local_table(spark, files, "file_name string, file_size bigint, content binary"))
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -43,6 +46,15 @@ def test_class_files_read_back_what_a_csv_writer_wrote(spark, quoting, line_end)
     assert_same_rows(parsed.select(*RAW_FIELDS), with_nulls(records))
 
 
+def test_the_records_of_an_outsized_file_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr("presslake.sources.class_files.LEAST_BYTES_SHARED_OUT", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    bulk, few = random_records(2000, seed=1), random_records(5, seed=2)
+    parsed = rows_of(parse(spark, as_csv(bulk), as_csv(few)).select(F.spark_partition_id(), *RAW_FIELDS))
+    assert_same_rows([row[1:] for row in parsed], with_nulls(bulk + few))
+    assert max(Counter(row[0] for row in parsed).values()) < 700
+
+
 def test_a_field_of_millions_of_characters_is_read_whole(spark):
     text = 'say "yes",\n' * 300_000
     assert rows_of(parse(spark, as_csv([("t", text, "s", "d")])).select("text")) == [(text,)]

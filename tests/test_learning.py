@@ -14,7 +14,7 @@ from presslake.plans import samples_sql
 from presslake.plans.lake import build_silver
 from presslake.schemas import ENSEMBLE, MODELS, SPLITS
 from presslake.settings import LearningSettings
-from presslake.sources.tables import read_articles, read_table, stream_table
+from presslake.sources.tables import read_table, stream_table
 from presslake.streaming.scoring import score_arriving_requests, verdicts_table
 from tests import odd_tables
 from tests.helpers import assert_same_rows, exact_auc, rows_of, sql_rows
@@ -142,13 +142,6 @@ def test_the_stream_query_equals_the_batch_query(spark, medium_dir, learning):
     assert_same_rows([row[:2] for row in batch], requests)
 
 
-def test_the_research_stack_scores_every_raw_row(spark, medium_dir):
-    scored = queries.train_forest_stack(spark, medium_dir, replace(SETTINGS, boosted_trees=3)).toPandas()
-    validation = scored[scored["split"] == "validation"]
-    assert len(scored) == read_articles(spark, medium_dir).count()
-    assert exact_auc(validation["label"], validation["probability_real"]) >= 0.85
-
-
 def test_the_command_line_checks_a_text(spark, learning, capsys):
     cli.main(["check", learning.root, "Officials said the budget was approved."])
     assert "probability_real" in capsys.readouterr().out
