@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslake.functions.numbers import population_variance
+
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per feature with its mean and population standard deviation."""
     statistics = (
-        F.struct(F.lit(name).alias("feature"), F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.avg(name).alias("mean"),
+            F.sqrt(population_variance(name)).alias("deviation"),
+        )
         for name in features
     )
     return rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))

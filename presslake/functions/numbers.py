@@ -35,6 +35,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
 
 
+def population_variance(value: Column | str) -> Column:
+    """The variance with divisor n. It is exactly 0 for a constant, which Spark's need not be."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
 def sample_deviation(count: Column, value_sum: Column, square_sum: Column) -> Column:
     """The sample standard deviation of integers from their exact sums; null below two values."""
     n, first, second = (part.cast(WIDE_INTEGER) for part in (count, value_sum, square_sum))

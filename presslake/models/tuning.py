@@ -13,6 +13,7 @@ from statistics import fmean
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
@@ -87,11 +88,14 @@ class _ComponentSpace:
         moments = train.rows.agg(Summarizer.metrics("mean", "std").summary(F.col(VECTOR))).first()[0]
         deviation = moments.std.toArray() * np.sqrt((train.size - 1) / train.size)
         varies = deviation > 0
-        correlation = Correlation.corr(train.rows, VECTOR).first()[0].toArray()
+        scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=varies)
+        # Unscaled, a feature with very small values would pass for a constant.
+        scaled = ElementwiseProduct(scalingVec=scale, inputCol=VECTOR, outputCol="scaled").transform(train.rows)
+        correlation = Correlation.corr(scaled, "scaled").first()[0].toArray()
         _, axes = strong_axes(correlation[np.ix_(varies, varies)])
 
         self.rotation = np.zeros((len(varies), max(1, axes.shape[1])))
-        self.rotation[varies, : axes.shape[1]] = axes / deviation[varies, None]
+        self.rotation[varies, : axes.shape[1]] = axes * scale[varies, None]
         self.shift, self.size = -moments.mean.toArray() @ self.rotation, train.size
         self.rows = checkpointed(train.rows.select("label", _affine(self.rotation, self.shift).alias("components")))
 

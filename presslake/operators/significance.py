@@ -3,13 +3,13 @@
 The functions on lengths take the rows that `lengths.measured` gives.
 """
 
-from itertools import combinations_with_replacement, product
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.distributions import SIGNIFICANCE_LEVEL, chi_square_upper_tail, student_two_sided
-from presslake.functions.numbers import total
+from presslake.functions.numbers import population_variance, total
 from presslake.functions.verdicts import is_fake, is_real
 from presslake.operators.lengths import MEASURES
 from presslake.operators.ordering import top_rows
@@ -20,8 +20,10 @@ TESTED_MEASURES = ("text_length", "title_length")
 
 def correlations(measures: DataFrame) -> DataFrame:
     """Pearson's coefficient for every ordered pair of label and measures; null for a constant."""
-    pairs = combinations_with_replacement(sorted(VARIABLES), 2)
-    covariances = measures.agg(*(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in pairs))
+    covariances = measures.agg(
+        *(population_variance(a).alias(f"{a}_with_{a}") for a in VARIABLES),
+        *(F.covar_pop(a, b).alias(f"{a}_with_{b}") for a, b in combinations(sorted(VARIABLES), 2)),
+    )
 
     def covariance(*pair: str) -> Column:
         return F.col("_with_".join(sorted(pair)))
@@ -78,7 +80,8 @@ def chi_square(raw: DataFrame) -> DataFrame:
 def _t_test(measure: str) -> Column:
     fake, real = F.when(is_fake(), F.col(measure)), F.when(is_real(), F.col(measure))
     dof = F.count("*") - 2
-    pooled_variance = F.try_divide(F.count(fake) * F.var_pop(fake) + F.count(real) * F.var_pop(real), dof)
+    squares = F.count(fake) * population_variance(fake) + F.count(real) * population_variance(real)
+    pooled_variance = F.try_divide(squares, dof)
     squared_error = F.try_divide(pooled_variance, F.count(fake)) + F.try_divide(pooled_variance, F.count(real))
     return F.struct(
         F.lit(measure).alias("measure"),

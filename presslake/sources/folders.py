@@ -30,9 +30,11 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
-def row_groups(spark: SparkSession, parquet_uri: str) -> int:
-    """Into how many parts the reading of a Parquet file can be split."""
-    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(parquet_uri))
+def row_groups(spark: SparkSession, file_uri: str) -> int:
+    """Into how many parts the reading of a Parquet file can be split; 1 for other files."""
+    if not file_uri.endswith(".parquet"):
+        return 1
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(file_uri))
     footer = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(_configuration(spark), location)
     return footer.getBlocks().size()
 

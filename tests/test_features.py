@@ -24,6 +24,7 @@ from presslake.settings import LearningSettings
 from presslake.sources.store import StoredDocument
 from presslake.sources.tables import local_table, read_articles, read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.odd_tables import write_all
 
 
 def by_key(rows):
@@ -102,6 +103,13 @@ def test_no_documents_give_no_directions_and_no_rows(spark, empty_dir):
     assert features.tfidf_svd_features(spark, empty_dir).isEmpty()
 
 
+def test_documents_without_terms_or_known_tokens_get_zeros(spark, tmp_path):
+    data_dir = write_all(tmp_path, {"fake_articles": [(1, None, None, None, None), (2, "a ?", "b", None, None)]})
+    assert_same_rows(features.tfidf_svd_features(spark, data_dir), [(0, n, [0.0] * 300) for n in (1, 2)])
+    assert_same_rows(features.sentence_embeddings(spark, data_dir), [(0, n, 0, [0.0] * 384) for n in (1, 2)])
+    assert features.tfidf_weights(spark, data_dir).isEmpty()
+
+
 def test_a_token_table_too_large_to_broadcast_gives_the_same_embeddings(spark, odd_dir):
     embedder = TokenEmbedder(read_table(spark, odd_dir, "token_vectors"), max_broadcast_tokens=2)
     embedded = embedder.embed(raw_documents(read_articles(spark, odd_dir)), ARTICLE_KEY)
@@ -125,9 +133,10 @@ def test_an_encoder_of_another_width_is_refused(spark):
 
 
 def test_a_saved_scaler_applies_to_other_rows_and_zeroes_constants(spark):
-    schema = "varying int, constant double"
-    scaler = fit_scaler(local_table(spark, [(1, 0.1), (3, 0.1)] * 50, schema), ["varying", "constant"])
-    assert_same_rows(standardised(local_table(spark, [(5, 9.0)], schema), scaler), [(3.0, 0.0)])
+    # With 49 rows in a task, the merged mean 1 / 49 * 49 is not quite 1.
+    fitted_on = spark.range(0, 196, 1, 4).selectExpr("1 + 2 * (id % 2) AS varying", "1 AS constant")
+    other = local_table(spark, [(5, 9)], "varying int, constant int")
+    assert_same_rows(standardised(other, fit_scaler(fitted_on, other.columns)), [(3.0, 0.0)])
 
 
 def test_features_are_the_three_blocks_fitted_on_train_rows_only(spark, odd_dir, tmp_path):

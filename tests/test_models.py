@@ -24,7 +24,7 @@ def generated(size, seed):
     chance = np.random.default_rng(seed)
     values = chance.normal(size=(size, 5))
     labels = (2 * values[:, 0] - 2 * values[:, 1] + chance.logistic(size=size) > 1).astype(int)
-    return values * [1000, 0.001, 1, 1, 0] + [5000, 0, 0, 0, 7], labels
+    return values * [1000, 1e-7, 1, 1, 0] + [5000, 0, 0, 0, 7], labels
 
 
 def feature_rows(spark, values, labels):

@@ -68,6 +68,17 @@ def test_a_t_test_without_two_classes_or_variance_has_no_result(spark, rows):
     assert rows_of(results.select("t_statistic", "p_value", "significant")) == [(None,) * 3] * 2
 
 
+def test_a_constant_stays_constant_when_tasks_merge_their_variances(spark):
+    # With 49 rows in a task, the merged mean 1 / 49 * 49 is not quite 1.
+    measures = spark.range(0, 196, 1, 4).selectExpr(
+        "int(id >= 98) AS label", "1 AS text_length", "int(id) AS title_length", "1 AS word_count"
+    )
+    tested = dict(significance.t_tests(measures).select("measure", "t_statistic").collect())
+    correlated = dict(significance.label_correlations(measures).select("measure", "correlation").collect())
+    assert tested["text_length"] is None and tested["title_length"] < 0
+    assert correlated["word_count"] is None and correlated["title_length"] > 0
+
+
 def test_chi_square_matches_a_sum_over_all_cells(spark, data_dir):
     pairs = [pair for pair in rows_of(read_articles(spark, data_dir).select("subject", "label")) if pair[0] is not None]
     cells, subjects, labels = Counter(pairs), Counter(pair[0] for pair in pairs), Counter(pair[1] for pair in pairs)
