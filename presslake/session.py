@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from presslake.errors import MissingInputError
+from presslake.sources import folders
 
 T = TypeVar("T")
 
@@ -69,6 +70,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/presslake/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    path = new_work_folder(spark, purpose)
+    folders.create_transient(spark, path)
+    return path
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

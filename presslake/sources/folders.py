@@ -88,6 +88,14 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}.")
 
 
+def create_transient(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes when the application ends; raises if something is there already."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(_configuration(spark)), location
