@@ -68,7 +68,9 @@ class ChatTemplate:
 
     def trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The unescaped text under each span of the loss mask."""
-        return F.transform(loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)))
+        return F.transform(
+            loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start))
+        )
 
 
 def as_events(messages: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     ignored. A null conv_id is one conversation. Other columns are ignored.
     """
     kind = F.coalesce("kind", F.lit("message"))
-    log = events.select("conv_id", "turn", "seq", kind.alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text"))
+    log = events.select(
+        "conv_id", "turn", "seq", kind.alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text")
+    )
     log = log.where(F.col("kind").isin("delta", *REPLACING_KINDS))
     log = log.withColumn("part", part_of(F.col("turn"), turns_per_part)).repartition(*PART)
 

@@ -83,7 +83,9 @@ class _BlockReader(HTMLParser):
         if tag not in VOID:
             parent = self.current
             in_link = parent.in_link or tag == "a" and "href" in attributes
-            self.current = Element(tag, attributes, parent, parent.box, parent.depth + 1, hidden or parent.hidden, in_link)
+            self.current = Element(
+                tag, attributes, parent, parent.box, parent.depth + 1, hidden or parent.hidden, in_link
+            )
             if tag not in INLINE:
                 self.current.box = self.current
             self.elements.append(self.current)

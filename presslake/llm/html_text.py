@@ -38,7 +38,8 @@ TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NOTICE = re.compile(r"©|all rights reserved|\bcookies\b|privacy policy|newsletter|^advertisement|^sponsored", re.I)
 CLOSING_HEADING = re.compile(
-    r"(\d+ )?(reader )?(comments?|responses|replies|leave a (comment|reply)|related( \w+)?|read (more|next))[\W\d]*", re.I
+    r"(\d+ )?(reader )?(comments?|responses|replies|leave a (comment|reply)|related( \w+)?|read (more|next))[\W\d]*",
+    re.IGNORECASE,
 )
 SENTENCE_ENDS = tuple(".!?…。\"”")
 LONGEST_NOTICE = 300
@@ -96,7 +97,9 @@ def main_text(html: str, weights: BlockFeatures = WEIGHTS, smoothness: float = S
 def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFeatures]:
     """The classifier's input for each block of a page."""
     in_furniture, in_content = _regions(blocks, elements)
-    set_aside = [block.element in in_furniture or closed for block, closed in zip(blocks, _after_closing_heading(blocks))]
+    set_aside = [
+        block.element in in_furniture or closed for block, closed in zip(blocks, _after_closing_heading(blocks))
+    ]
     candidates = [block for block, aside in zip(blocks, set_aside, strict=True) if not aside]
     marked = [block for block in candidates if block.element in in_content]
     in_densest = _within({_densest_container(marked or candidates)}, elements)

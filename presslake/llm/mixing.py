@@ -70,7 +70,9 @@ class Mixture:
         wanted = self.segments.groupBy(*ROW_KEY, "offset").agg(cuts.alias("cuts"))
         texts = self.documents.dropDuplicates(ROW_KEY).join(wanted, ROW_KEY)
         texts = texts.select("source", "doc_id", "cuts", F.explode(F.array(self.tokenize(F.col("text")))).alias("all"))
-        pieces = F.transform("cuts", lambda cut: cut.withField("tokens", F.slice("all", cut.first_token + 1, cut.length)))
+        pieces = F.transform(
+            "cuts", lambda cut: cut.withField("tokens", F.slice("all", cut.first_token + 1, cut.length))
+        )
         filled = texts.select("source", "doc_id", F.inline(pieces))
         return filled.select("shard", "slot", "position", "source", "doc_id", "tokens")
 
@@ -118,7 +120,9 @@ def mix_sources(
     shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = capped_targets(sizes, shares, sum(sizes) if total_tokens is None else total_tokens, max_epochs)
     plan = zip(range(len(names)), names, sizes, map(float, targets), strict=True)
-    sources = F.broadcast(local_table(spark, plan, "source_number long, source string, source_size long, target double"))
+    sources = F.broadcast(
+        local_table(spark, plan, "source_number long, source string, source_size long, target double")
+    )
 
     numbered = sized.join(sources, sized["source"].eqNullSafe(sources["source"]))
     packed = _packed(numbered.select("source_number", "doc_id", "size", *ROW_KEY), seed)
@@ -184,7 +188,9 @@ def _fill_shards(
         full_blocks = sizes[source] // block_tokens
         full = block < full_blocks
         block[full] = permuted(block[full], full_blocks[full], seed, source[full], epoch[full])
-        place = {"shard": np.full(len(source), shard), "slot": np.random.default_rng([seed, shard]).permutation(len(source))}
+        place = {
+            "shard": np.full(len(source), shard), "slot": np.random.default_rng([seed, shard]).permutation(len(source))
+        }
         yield pa.record_batch({**place, "source_number": source, "block": block, "wanted": wanted})
 
 

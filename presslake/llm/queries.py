@@ -113,7 +113,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantisation."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantised("embedding", VECTOR_SCALE))
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn(
+        "vector", quantised("embedding", VECTOR_SCALE)
+    )
     return top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors, NEIGHBOURS)
 
 

@@ -56,7 +56,9 @@ def _scan(machine: Transducer, symbols: np.ndarray, state: int) -> tuple[np.ndar
     states of the chunk before to its own, both numbered from 0.
     """
     distinct, kinds = np.unique(symbols.view(f"V{CHUNK_SYMBOLS * symbols.itemsize}"), return_inverse=True)
-    runs, exits, outputs = _possible_runs(machine, distinct.view(symbols.dtype).reshape(-1, CHUNK_SYMBOLS), kinds, state)
+    runs, exits, outputs = _possible_runs(
+        machine, distinct.view(symbols.dtype).reshape(-1, CHUNK_SYMBOLS), kinds, state
+    )
 
     endings, ending_of_run = np.unique(runs & ~LOW | exits, return_inverse=True)
     counts = np.bincount(endings >> 32)

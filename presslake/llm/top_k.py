@@ -67,7 +67,9 @@ def top_k_inner_products(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(rows[id_column].cast("long").alias("id"), rows[vector_column].cast("array<long>").alias("vector"))
+    rows = rows.select(
+        rows[id_column].cast("long").alias("id"), rows[vector_column].cast("array<long>").alias("vector")
+    )
     return rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
@@ -139,7 +141,9 @@ def _best(queries: Columns, candidates: Columns, k: int, barred_ids: np.ndarray
         end = first + min(CANDIDATES_AT_ONCE, 3 * first + 4 * k + 1)
         query, candidate, scores = surviving_pairs(queries, candidates.part(slice(first, end)), needed)
         allowed = slice(None) if barred_ids is None else barred_ids[query] != ids[first + candidate]
-        merged = [np.append(old, new[allowed]) for old, new in zip(best, (query, first + candidate, scores), strict=True)]
+        merged = [
+            np.append(old, new[allowed]) for old, new in zip(best, (query, first + candidate, scores), strict=True)
+        ]
         order = np.lexsort((-merged[2], merged[0]))
         _, rank = expanded(np.bincount(merged[0]))
         best, last = [column[order[rank < k]] for column in merged], order[rank == k - 1]

@@ -69,7 +69,9 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     empty file has no records. A damaged one fails the read with its name rather than lose records.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select("path", "content").mapInArrow(_unpack, "file string, position long, header binary, payload binary")
+    return files.select("path", "content").mapInArrow(
+        _unpack, "file string, position long, header binary, payload binary"
+    )
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,7 +73,9 @@ def test_any_text_reads_back_and_forges_no_control_string(spark, template):
     draw = random.Random(2)
     pieces = [*template.controls, *"\\\\<>[]/s|$\n😀", "INST", "<\\/s>"]
     turns = [tuple("".join(draw.choices(pieces, k=draw.randrange(size))) for size in (3, 9)) for _ in range(250)]
-    chats = format_chats(as_events(local_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], MESSAGES)), template)
+    chats = format_chats(
+        as_events(local_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], MESSAGES)), template
+    )
     [row] = chats.withColumn("turns", template.turns(F.col("formatted"))).collect()
     assert [tuple(turn) for turn in row.turns] == turns
     assert [row.formatted.count(control) for control in template.controls] == [250] * 3 + [0] * len(template.reserved)

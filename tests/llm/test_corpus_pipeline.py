@@ -25,7 +25,9 @@ PLANTED = {
 
 
 def table(spark, texts):
-    return local_table(spark, [(n, text, "en", f"s{n % 3}", text and len(text) or 0) for n, text in texts.items()], DOCUMENTS)
+    return local_table(
+        spark, [(n, text, "en", f"s{n % 3}", text and len(text) or 0) for n, text in texts.items()], DOCUMENTS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,9 @@ def corpus_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_fault_and_nothing_else(spark, corpus_dir, tmp_path):
-    changes = [dict.fromkeys(JUNK), {100: None, 102: None}, {103: prose(103, 150) + ".", 104: "," + prose(104, 150), 107: None}]
+    changes = [
+        dict.fromkeys(JUNK), {100: None, 102: None}, {103: prose(103, 150) + ".", 104: "," + prose(104, 150), 107: None}
+    ]
     docs, expected = spark.read.parquet(f"{corpus_dir}/documents.parquet"), CLEAN | JUNK | PLANTED
     for (name, stage), change in zip(corpus_pipeline.STAGES, [*changes, {105: None}]):
         result = stage(spark, docs, corpus_dir)
@@ -58,7 +62,13 @@ def test_the_run_ends_in_a_mix_of_the_clean_text(spark, corpus_dir):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_input(spark, corpus_dir, name, stage):
-    rows = [(None,) * 5, (1, None, None, None, None), (2, "", "", "", 0), (3, "twice", "en", "s", 5), (3, "twice", "en", "s", 5)]
+    rows = [
+        (None,) * 5,
+        (1, None, None, None, None),
+        (2, "", "", "", 0),
+        (3, "twice", "en", "s", 5),
+        (3, "twice", "en", "s", 5),
+    ]
     extras = {column: F.lit("mine") for column in ("score", "kept", "overlap", "fingerprint", "taken")}
     docs = local_table(spark, [*rows, (4, prose(4, 40_000), None, None, None)], DOCUMENTS).withColumns(extras)
     kept = {row.doc_id for row in stage(spark, docs, corpus_dir).collect()}

@@ -59,7 +59,9 @@ def test_spans_point_into_the_original_text(spark):
     items = local_table(spark, [(1, "Where is Málaga?", "In Spain")], "item_id long, question string, answer string")
     text = "😀 Q:  WHERE is\n Málaga... in   spain! é -- In Spain"
     [row] = with_benchmark_overlap(documents(spark, [text]), items, item_text_columns=["question", "answer"]).collect()
-    assert [text[span.start : span.end] for span in row.overlap.spans] == ["WHERE is\n Málaga... in   spain", "In Spain"]
+    assert [
+        text[span.start : span.end] for span in row.overlap.spans
+    ] == ["WHERE is\n Málaga... in   spain", "In Spain"]
 
 
 def test_empty_tables(spark):

@@ -20,22 +20,26 @@ ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><h2>Part two</h2><p>{TWO}</p>"
 EXPECTED = f"Title\n{ONE}\nYes.\nPart two\n{TWO}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 COMMENTS = f"<div><b>reader</b><p>{OTHER}</p></div>" * 3
+FRAGMENTS = [*"<>/=\"'&#; x", *"<p> </p> <div> </div> <a> </a> <b> </b> <h2> </h3> <li> <![ <!-- <svg/>".split()]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{OTHER}</header><nav>{MENU}</nav><main><article>{ARTICLE}</article>
         <section id="comments"><article><p>{OTHER * 9}</p></article></section></main>
         <aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>""",
-    "classes": f"""<div class="cookie-notice">{OTHER}</div><div id="page" class="has-sidebar"><div class="topMenu">{MENU}</div>
-        <div class="post-body">{ARTICLE}<div class="share-buttons">Share this</div></div>
+    "classes": f"""<div class="cookie-notice">{OTHER}</div><div id="page" class="has-sidebar">
+        <div class="topMenu">{MENU}</div><div class="post-body">{ARTICLE}
+        <div class="share-buttons">Share this</div></div>
         <div class="sidebar"><p>{OTHER}</p></div><div class="comment-list">{COMMENTS}</div></div>""",
     "unnamed": f"""<div>{MENU}</div><div>We use cookies. <a href="#">Accept</a></div><div><div>{ARTICLE}</div>
-        <div><h3>More</h3>{MENU}<p>{OTHER}</p></div><div>{COMMENTS}</div></div><div>© Site. All rights reserved.</div>""",
+        <div><h3>More</h3>{MENU}<p>{OTHER}</p></div><div>{COMMENTS}</div></div>
+        <div>© Site. All rights reserved.</div>""",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}<tr><td colspan=3>© Site</table>",
     "whole page form": f"<form>{MENU}<div>{ARTICLE}</div><select><option>{OTHER}</select><button>Go</button></form>",
     "bare": f"<title>Site</title>{MENU}{ARTICLE}<h3>3 comments</h3>{COMMENTS}",
     "furniture inside": f"""<article><header><h1>Title</h1><p class="byline">By someone</p></header><p>{ONE}</p>
         <div class="ad-slot">{OTHER}</div><p>Yes.</p><script>document.write("<p>{OTHER}</p>")</script><h2>Part two</h2>
-        <p hidden>{OTHER}</p><p>{TWO}<!-- {OTHER} --></p><form><label>{OTHER}</label></form><footer>{OTHER}</footer></article>""",
+        <p hidden>{OTHER}</p><p>{TWO}<!-- {OTHER} --></p><form><label>{OTHER}</label></form>
+        <footer>{OTHER}</footer></article>""",
     "sections": f"""<nav>{MENU}</nav><article><h1>Title</h1><section><p>{ONE}</p><p>Yes.</p></section>
         <section><h2>Part two</h2><div><div>{TWO}</div></div></section></article>""",
 }
@@ -69,7 +73,7 @@ def test_references_white_space_and_inline_markup():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"'&#; x", *"<p> </p> <div> </div> <a> </a> <b> </b> <h2> </h3> <li> <![ <!-- <svg/>".split()])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).splitlines())
 
@@ -91,6 +95,8 @@ def test_query_returns_the_blocks_of_each_article(spark, medium_dir):
     expected = []
     for page in stored_rows(medium_dir, "pages"):
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", block)).split()) for block in blocks))
+        )
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert list(map(tuple, by_id(queries.page_texts(spark, medium_dir), "page_id"))) == sorted(expected)

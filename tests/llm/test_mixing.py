@@ -78,7 +78,14 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "é", None), (2, "é", ""), (3, "Z", "a b"), (3, "Z", "a b"), (None, "a", "c\td"), (4, None, numbered_words(4, 30_000))]
+    rows = [
+        (1, "é", None),
+        (2, "é", ""),
+        (3, "Z", "a b"),
+        (3, "Z", "a b"),
+        (None, "a", "c\td"),
+        (4, None, numbered_words(4, 30_000)),
+    ]
     extras = {name: F.lit("mine") for name in ("size", "offset", "target", "block", "range")}
     mixture = mix_sources(local_table(spark, rows, SOURCED).withColumns(extras), queries.repeating_weights)
     assert Counter(tuple(row) for row in mixture.usage().collect()) == {

@@ -67,12 +67,16 @@ def test_odd_rows_and_clashing_columns(spark, network):
 
 
 def test_scoring_shuffles_nothing(spark, small_dir, network):
-    assert "Exchange" not in physical_plan(with_quality_score(spark.read.parquet(f"{small_dir}/documents.parquet"), network))
+    assert "Exchange" not in physical_plan(
+        with_quality_score(spark.read.parquet(f"{small_dir}/documents.parquet"), network)
+    )
 
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, monkeypatch):
     monkeypatch.setattr(quality, "train_network", lambda data, bounds, labels, *_: (data.tobytes(), labels.tolist()))
-    labels = local_table(spark, [*enumerate(LABELS), (0, 0), (1, None), (2, 7), (None, 1), (99, 1)], "doc_id long, quality int")
+    labels = local_table(
+        spark, [*enumerate(LABELS), (0, 0), (1, None), (2, 7), (None, 1), (99, 1)], "doc_id long, quality int"
+    )
     assert len(fit_quality_network(documents(spark, TEXTS), labels)[1]) == len(TEXTS)
     one, many = (fit_quality_network(documents(spark, TEXTS, parts), labels, max_rows=9) for parts in (1, 5))
     assert one == many and len(one[1]) == 9
@@ -91,7 +95,9 @@ def test_query_is_accurate_on_held_out_labels(spark, medium_dir):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(medium_dir, "labels")}
     for label, least in ((1, 0.98), (0, 0.8)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) >= least
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        ) >= least
 
 
 def test_held_out_labels_never_reach_the_fit(spark, small_dir, monkeypatch):

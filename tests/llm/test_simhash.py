@@ -58,7 +58,9 @@ def test_a_dense_group_yields_a_forest_and_not_its_pairs(spark):
 
 
 def test_contraction_finds_long_chains_and_stars(spark):
-    links = [(n, n + 1) for n in range(-50, 250)] + [(1000, n) for n in range(900, 1000)] + [(2000, 2000), (3001, 3000)] * 2
+    links = [
+        (n, n + 1) for n in range(-50, 250)
+    ] + [(1000, n) for n in range(900, 1000)] + [(2000, 2000), (3001, 3000)] * 2
     expected = dict.fromkeys(range(-50, 251), -50) | dict.fromkeys(range(900, 1001), 900)
     found = connected_components(local_table(spark, links, LINKS), max_links_per_task=60).collect()
     assert sorted(found) == sorted((expected | {2000: 2000, 3000: 3000, 3001: 3000}).items())
@@ -66,7 +68,21 @@ def test_contraction_finds_long_chains_and_stars(spark):
 
 def test_odd_texts(spark):
     story = prose(1, 3000)
-    texts = [None, "", " \t\n", "One", "oNE", "É", "é", "a b c", "a\tb  c", "a\xa0b c", story, story + " more", prose(2, 70_000)]
+    texts = [
+        None,
+        "",
+        " \t\n",
+        "One",
+        "oNE",
+        "É",
+        "é",
+        "a b c",
+        "a\tb  c",
+        "a\xa0b c",
+        story,
+        story + " more",
+        prose(2, 70_000),
+    ]
     fingerprints = [plain_fingerprint(text) for text in texts]
     rows = by_id(near_duplicate_groups(documents(spark, texts)))
     assert [row.fingerprint % 2**64 for row in rows] == fingerprints
@@ -77,7 +93,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(5, "same words"), (3, "Same words"), (3, "Same words"), (None, "same words"), (9, "other words")]
     extras = {name: F.lit("mine") for name in ("fingerprint", "component_id", "id", "node")}
     kept = drop_near_duplicates(local_table(spark, rows, DOCUMENTS).withColumns(extras)).collect()
-    assert sorted((row.doc_id or 0, row.component_id) for row in kept) == [(0, "mine"), (3, "mine"), (3, "mine"), (9, "mine")]
+    assert sorted(
+        (row.doc_id or 0, row.component_id) for row in kept
+    ) == [(0, "mine"), (3, "mine"), (3, "mine"), (9, "mine")]
 
 
 def test_empty_table(spark):

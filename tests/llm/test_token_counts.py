@@ -51,7 +51,9 @@ def test_a_full_table_starts_afresh_in_the_middle_of_a_word(path, library_counts
     word = prose(1, 100_000).replace(" ", "")
     assert len(word) > SLAB_SYMBOLS
     machine = MergeCounter(read_tokenizer(path)[0], most_rows=10)
-    assert [transduce(machine, np.frombuffer(word.encode(), np.uint8).astype(np.uint16))[:-1].sum()] == library_counts([word])
+    assert [
+        transduce(machine, np.frombuffer(word.encode(), np.uint8).astype(np.uint16))[:-1].sum()
+    ] == library_counts([word])
 
 
 def test_the_scan_composes_maps_in_order():
@@ -70,7 +72,9 @@ def test_odd_rows_and_clashing_columns(spark, path, library_counts):
 
 
 def test_counting_shuffles_nothing(spark, small_dir, path):
-    assert "Exchange" not in physical_plan(with_token_counts(spark.read.parquet(f"{small_dir}/documents.parquet"), path))
+    assert "Exchange" not in physical_plan(
+        with_token_counts(spark.read.parquet(f"{small_dir}/documents.parquet"), path)
+    )
 
 
 def test_other_kinds_of_tokenizer_are_refused():

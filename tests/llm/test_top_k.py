@@ -17,7 +17,9 @@ VECTORS = "vec_id long, vector array<long>"
 def brute_force(asked, stored, k):
     found = []
     for query_id, query in asked:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in stored if vec_id != query_id]
+        scored = [
+            (-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in stored if vec_id != query_id
+        ]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return sorted(found)
 
@@ -43,11 +45,15 @@ def test_any_blocking_gives_the_exact_answer_with_ties(spark, spread, values_per
     vectors = np.random.default_rng(spread).integers(-spread, spread + 1, (900, 40))
     vectors[::3] = vectors[0]
     stored = list(enumerate(vectors.tolist()))
-    assert search(spark, stored[::10], stored, 5, values_per_block=values_per_block) == brute_force(stored[::10], stored, 5)
+    assert search(
+        spark, stored[::10], stored, 5, values_per_block=values_per_block
+    ) == brute_force(stored[::10], stored, 5)
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [3, 4]), (2, []), (3, [0, 0]), (4, [-1]), (5, [1, 1, 7]), (5, [1, 1, 7]), (6, [2**31, 1]), (7, [2**31, 2])]
+    usable = [
+        (1, [3, 4]), (2, []), (3, [0, 0]), (4, [-1]), (5, [1, 1, 7]), (5, [1, 1, 7]), (6, [2**31, 1]), (7, [2**31, 2])
+    ]
     stored = [*usable, (8, None), (9, [1, None]), (None, [9, 9])]
     assert search(spark, stored, stored, 20) == brute_force(usable[:5] + usable[6:], usable, 20)
     assert search(spark, [(1, [2**62])], [(2, [4]), (3, [-4])], 2) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**63))]
@@ -65,6 +71,9 @@ def test_quantisation_rounds_down_and_rejects_what_is_not_finite(spark):
 
 
 def test_query_equals_brute_force(spark, medium_dir):
-    stored = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored_rows(medium_dir, "embeddings")]
+    stored = [
+        (row["vec_id"], [math.floor(256 * x) for x in row["embedding"]])
+        for row in stored_rows(medium_dir, "embeddings")
+    ]
     expected = brute_force([row for row in stored if row[0] % 50 == 0], stored, 5)
     assert sorted(map(tuple, queries.nearest_vectors(spark, medium_dir).collect())) == expected

@@ -58,8 +58,16 @@ def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_revisits_odd_rows_and_clashing_columns(spark, tmp_path, min_revisit_bytes):
     long = prose(1, 300_000)
-    rows = [(1, "u", "säme"), (9, "u\r\nWARC-Type: forged", "säme"), (4, None, "säme"), (4, None, "säme"), (None, "u", "säme")]
-    rows += [(2, "u", None), (3, "u", ""), (5, "u", long), (6, "u", "\r\n\r\nWARC/1.1\r\n"), (6, "u", "\r\n\r\nWARC/1.1\r\n")]
+    rows = [
+        (1, "u", "säme"),
+        (9, "u\r\nWARC-Type: forged", "säme"),
+        (4, None, "säme"),
+        (4, None, "säme"),
+        (None, "u", "säme"),
+    ]
+    rows += [
+        (2, "u", None), (3, "u", ""), (5, "u", long), (6, "u", "\r\n\r\nWARC/1.1\r\n"), (6, "u", "\r\n\r\nWARC/1.1\r\n")
+    ]
     extras = {name: F.lit("mine") for name in ("payload", "digest", "address", "size")}
     archive = ContentArchive(spark, str(tmp_path / "archive"))
     archive.store_pages(local_table(spark, rows, PAGES).withColumns(extras), min_revisit_bytes=min_revisit_bytes)
