@@ -1,7 +1,8 @@
 """The bronze layer: landed files byte for byte, and the records read from the class files.
 
 Files are rows of a Parquet table rather than objects of their own, so millions of small uploads
-become a few large files and any upload name is a safe name.
+become a few large files, a large one becomes many parts that are read side by side, and any upload
+name is a safe name. Each run that copies something is a numbered delivery.
 """
 
 import logging
@@ -12,105 +13,161 @@ from pyspark.sql import functions as F
 from presslake.functions.numbers import total
 from presslake.functions.verdicts import is_fake, is_real
 from presslake.operators.sizing import broadcast_if_few
-from presslake.operators.uploads import latest_uploads
+from presslake.operators.uploads import UPLOAD_KEY, current_files, latest_uploads
 from presslake.schemas import RAW_FIELDS
-from presslake.sources.class_files import ARTICLE, MALFORMED_RECORD, REJECTED_FILE, parse_class_files
-from presslake.sources.store import Receipt, StoredTable
+from presslake.session import run_together
+from presslake.sources.class_files import (
+    ARTICLE,
+    MALFORMED_RECORD,
+    REJECTED_FILE,
+    REJECTION_REASONS,
+    class_label,
+    parse_class_files,
+)
+from presslake.sources.landing import upload_parts
+from presslake.sources.store import Receipt, StoredTable, content_state
 
 log = logging.getLogger(__name__)
 
-# What identifies a copy. An upload that could not be read is noted too, and copied once it can be.
-COPY_KEY = ("file_name", "last_modified", "readable")
+COPY_KEY = ["file_name", "delivery"]
 
 
 class BronzeFiles:
-    """The landed files. A name's latest copy replaces its older ones."""
+    """The landed files. The copy of a name that was stored last replaces its other ones."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.copies = StoredTable(spark, f"{root}/bronze/files")
         self.manifest = StoredTable(spark, f"{root}/bronze/manifest")
+        self._states: dict[str, dict] = {}
 
     def ingest(self, uploads: DataFrame) -> Receipt:
         """Copy the uploads and bring the manifest up to date; returns the manifest's receipt."""
         self.copy(uploads)
-        state = self.copies.state()
+        state = self.state()
         if self.manifest.is_built_from(state):
-            return self.manifest.receipts()[0]
-        name = F.col("file_name")
-        entries = self.files().select(name.alias("original_name"), name.alias("bronze_name"), "file_size", "sha256")
+            return self.manifest.receipt()
+        name, readable = F.col("file_name"), self._current().where(F.col("sha256").isNotNull())
+        entries = readable.select(name.alias("original_name"), name.alias("bronze_name"), "file_size", "sha256")
         return self.manifest.replace(entries, state, total_bytes=total("file_size"))
 
-    def copy(self, uploads: DataFrame) -> Receipt:
-        """Store each name's latest upload, unless bronze holds it already."""
-        content = F.col("content")
-        offered = uploads.select("file_name", "last_modified", content.isNotNull().alias("readable"), content)
+    def copy(self, uploads: DataFrame) -> None:
+        """Store the latest of each name's `uploads`, unless that is what bronze serves already.
+
+        An upload that cannot be read is noted and reported, and tried again when it is next offered.
+        """
+        files, delivery = current_files(uploads), 1
         if self.copies.exists():
-            offered = offered.join(self._wanted(offered), list(COPY_KEY), "left_semi")
-        copies = latest_uploads(offered).withColumns(
-            {"file_size": F.length(content).cast("bigint"), "sha256": F.sha2(content, 256)}
-        )
-        receipt = self.copies.append(copies, unreadable=F.count_if(~F.col("readable")))
-        if receipt.metrics["unreadable"]:
-            log.warning("Skipped %d unreadable file(s), listed in %s", receipt.metrics["unreadable"], receipt.path)
-        return receipt
+            held = self._current().where(F.col("sha256").isNotNull())
+            wanted = broadcast_if_few(latest_uploads(uploads).select(*UPLOAD_KEY).join(held, UPLOAD_KEY, "left_anti"))
+            if wanted.isEmpty():
+                return
+            files, delivery = files.join(wanted, UPLOAD_KEY, "left_semi"), _last_delivery(self._entries()) + 1
+        self.copies.append(upload_parts(files).withColumn("delivery", F.lit(delivery)))
+        if failed := self._entries().where((F.col("delivery") == delivery) & F.col("sha256").isNull()).count():
+            log.warning("Skipped %d unreadable file(s); they have no sha256 in %s", failed, self.copies.path)
 
     def files(self) -> DataFrame:
-        """The current copies: file_name, last_modified, content, file_size and sha256."""
-        return self._current().where("readable").drop("readable")
+        """The parts of the current copies; in order of `part`, their `content` is the file."""
+        unreadable = self._entries().where(F.col("sha256").isNull()).select(*COPY_KEY)
+        void = self.replaced().select(*COPY_KEY).union(unreadable)
+        return self.copies.read().join(broadcast_if_few(void), COPY_KEY, "left_anti")
 
-    def unreadable(self) -> DataFrame:
-        """The names whose latest upload could not be read, with its time."""
-        return self._current().where(~F.col("readable")).select("file_name", "last_modified")
+    def replaced(self) -> DataFrame:
+        """The copies that no longer count, with the delivery `replaced_in` which their name was last stored."""
+        current = self._current().select("file_name", F.col("delivery").alias("replaced_in"))
+        return self._entries().select(*COPY_KEY).join(current, "file_name").where("delivery < replaced_in")
 
-    def _wanted(self, offered: DataFrame) -> DataFrame:
-        """The keys of the copies still to make, found without shuffling any content."""
-        listing = latest_uploads(offered.select(*COPY_KEY))
-        return broadcast_if_few(listing.join(self.copies.read().select(*COPY_KEY), list(COPY_KEY), "left_anti"))
+    def unreadable(self) -> DataFrame:
+        """The names whose current upload could not be read, with its time."""
+        return self._current().where(F.col("sha256").isNull()).select(*UPLOAD_KEY)
+
+    def state(self) -> dict:
+        """A name for the bytes under each name, and the last `delivery` that changed a class file, 0 if none did."""
+        stored = self.copies.state()
+        if stored not in self._states:
+            measures = [lambda: content_state(self._current().select("file_name", "sha256")), self._last_class_delivery]
+            self._states = {stored: dict(zip(["files", "delivery"], run_together(self.copies.spark, measures)))}
+        return self._states[stored]
+
+    def _last_class_delivery(self) -> int:
+        entries = self._entries().where(class_label(F.col("file_name")).isNotNull())
+        # A file that stays unreadable is noted in every run, but only the first note is a change.
+        delivery = F.when(F.col("sha256").isNull(), F.min("delivery")).otherwise(F.max("delivery"))
+        return _last_delivery(entries.groupBy(*UPLOAD_KEY, "sha256").agg(delivery.alias("delivery")))
+
+    def _entries(self) -> DataFrame:
+        return self.copies.read().where("is_last").select(*COPY_KEY, "last_modified", "file_size", "sha256")
 
     def _current(self) -> DataFrame:
-        copies = self.copies.read()
-        if self.copies.is_first_write():
-            return copies
-        keys = copies.select(*COPY_KEY)
-        newest = keys.groupBy("file_name").agg(F.max(F.struct("last_modified", "readable")).alias("copy"))
-        replaced = keys.join(newest.select("file_name", "copy.*"), list(COPY_KEY), "left_anti")
-        return copies.join(broadcast_if_few(replaced), list(COPY_KEY), "left_anti")
+        newest = F.max(F.struct("delivery", "last_modified", "file_size", "sha256"))
+        return self._entries().groupBy("file_name").agg(newest.alias("copy")).select("file_name", "copy.*")
 
 
 class BronzeRecords:
-    """What the class files hold, stored by outcome so that each kind of row loads on its own."""
+    """What the class files hold, stored by delivery and outcome so that each kind of row loads on its own."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, f"{root}/bronze/records", partition_by=("outcome",))
-
-    def extract(self, files: DataFrame, built_from: str | None = None) -> Receipt:
-        """Read the class files among `files`; the receipt counts records per class and rejects."""
-        outcome = F.col("outcome")
-        return self.table.replace(
-            parse_class_files(files),
-            built_from,
-            fake_records=F.count_if((outcome == ARTICLE) & is_fake()),
-            real_records=F.count_if((outcome == ARTICLE) & is_real()),
-            malformed_records=F.count_if(outcome == MALFORMED_RECORD),
-            rejected_files=F.count_if(outcome == REJECTED_FILE),
-        )
+        self.table = StoredTable(spark, f"{root}/bronze/records", partition_by=("delivery", "outcome"))
+        self.files = BronzeFiles(spark, root)
+
+    def extract(self, parts: DataFrame, deliveries: range = range(1, 2)) -> Receipt:
+        """Read the class files among the `parts` of `deliveries`; the receipt counts what was read and set aside."""
+        parts = parts.where(F.col("delivery").between(deliveries.start, deliveries.stop - 1))
+        # The first extraction makes the table; later ones add their deliveries to it.
+        added = None
+        if deliveries.start > 1:
+            added = [self.table.partition(row.delivery) for row in parts.select("delivery").distinct().collect()]
+        counts = {
+            f"{kind}_{name}": F.count_if((F.col("outcome") == outcome) & of_class)
+            for kind, of_class in (("fake", is_fake()), ("real", is_real()))
+            for name, outcome in (("records", ARTICLE), ("malformed", MALFORMED_RECORD), ("rejections", REJECTED_FILE))
+        }
+        records = parse_class_files(parts, "delivery")
+        return self.table.replace(records, {"delivery": deliveries.stop - 1}, added, **counts)
+
+    def last_delivery(self) -> int | None:
+        """Up to which delivery the class files have been read, if they ever were."""
+        return self.table.receipt().built_from["delivery"] if self.table.exists() else None
 
     def articles(self) -> DataFrame:
         """The well-formed records as written, repeats kept."""
-        return self._with_outcome(ARTICLE).select("file_name", "label", *RAW_FIELDS)
+        return self._accepted(ARTICLE).select("file_name", "label", *RAW_FIELDS)
+
+    def changed_since(self, delivery: int) -> DataFrame:
+        """The records that came or went after `delivery`."""
+        replaced = broadcast_if_few(self.files.replaced().where(F.col("replaced_in") > delivery))
+        records = self.table.read().where(F.col("outcome") == ARTICLE).join(replaced, COPY_KEY, "left")
+        return records.where(F.greatest("delivery", "replaced_in") > delivery)
 
     def malformed_records(self) -> DataFrame:
         """The records without exactly four fields, with the name of their file."""
-        return self._with_outcome(MALFORMED_RECORD).select("file_name", "record")
+        return self._accepted(MALFORMED_RECORD).select("file_name", "record")
 
     def rejected_files(self) -> DataFrame:
         """The class files that could not be read at all, with the reason."""
-        return self._with_outcome(REJECTED_FILE).select("file_name", "reason")
+        return self._rejections().select("file_name", "reason")
 
     def problems(self) -> DataFrame:
         """Per file and reason, how often something was set aside."""
-        set_aside = self._with_outcome(MALFORMED_RECORD, REJECTED_FILE)
-        return set_aside.groupBy("file_name", "label", "outcome", "reason").agg(F.count("*").alias("occurrences"))
+        set_aside = self._rejections().union(self._accepted(MALFORMED_RECORD).select(*self._rejections().columns))
+        return set_aside.groupBy(*set_aside.columns).agg(F.count("*").alias("occurrences"))
+
+    def _rejections(self) -> DataFrame:
+        gravest = F.min_by("reason", F.array_position(F.lit(list(REJECTION_REASONS)), F.col("reason")))
+        rejected = self._without_replaced(self.table.read().where(F.col("outcome") == REJECTED_FILE))
+        return rejected.groupBy("file_name", "label", "outcome").agg(gravest.alias("reason"))
+
+    def _accepted(self, outcome: str) -> DataFrame:
+        """The rows of one outcome. A fault in any part of a file rejects its other parts too."""
+        rows = self.table.read()
+        rejected = broadcast_if_few(rows.where(F.col("outcome") == REJECTED_FILE).select(*COPY_KEY))
+        return self._without_replaced(rows.where(F.col("outcome") == outcome)).join(rejected, COPY_KEY, "left_anti")
+
+    def _without_replaced(self, rows: DataFrame) -> DataFrame:
+        if self.last_delivery() <= 1:
+            return rows
+        return rows.join(broadcast_if_few(self.files.replaced()), COPY_KEY, "left_anti")
+
 
-    def _with_outcome(self, *outcomes: str) -> DataFrame:
-        return self.table.read().where(F.col("outcome").isin(*outcomes))
+def _last_delivery(entries: DataFrame) -> int:
+    return entries.agg(F.max("delivery")).first()[0] or 0

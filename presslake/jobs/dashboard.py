@@ -9,7 +9,7 @@ from presslake.jobs.gold import Gold
 from presslake.jobs.stages import write_tables
 from presslake.operators import article_panels, count_panels
 from presslake.operators.cells import summarise, summary_cells
-from presslake.sources.store import Receipt, StoredTable
+from presslake.sources.store import Receipt, StoredTable, files_state
 
 COUNT_PANELS = {
     "overview_kpis": count_panels.overview_kpis,
@@ -52,20 +52,20 @@ class Dashboard:
 
     def refresh_summary(self, articles: DataFrame, built_from: str | None = None) -> DataFrame:
         """Replace the summary table by that of the curated `articles`, and return it."""
-        return self.summary.read_batch(self.summary.replace(summarise(articles), built_from))
+        return self.summary.stored(summarise(articles), built_from)
 
     def refresh(self, gold: Gold, report_date: datetime.date | None = None) -> dict[str, Receipt]:
         """Write every panel and return the receipts, which name the state of gold they show.
 
         Most panels come from the summary; the others scan a few narrow columns of gold.
         """
-        published = gold.table.receipts()[0]
-        articles = gold.table.read_batch(published)
-        cells = summary_cells(self.refresh_summary(articles, published.path))
+        articles = gold.articles()
+        state = files_state(articles.inputFiles())
+        cells = summary_cells(self.refresh_summary(articles, state))
         panels = {name: partial(panel, articles) for name, panel in ARTICLE_PANELS.items()}
         panels |= {name: partial(panel, cells) for name, panel in COUNT_PANELS.items()}
         panels["period_snapshot"] = partial(count_panels.period_snapshot, cells, report_date)
-        return write_tables(self.spark, self.panels_folder, panels, published.path)
+        return write_tables(self.spark, self.panels_folder, panels, state)
 
     def panel(self, name: str) -> DataFrame:
         """The stored result of one panel."""

@@ -31,7 +31,7 @@ def profile_columns(raw: DataFrame, folder: str) -> DataFrame:
     """The exact column profile; each column's ten most frequent values are stored in `folder`."""
     profiler = ColumnProfiler(raw)
     top_values = StoredTable(raw.sparkSession, f"{folder}/column_top_values")
-    return profiler.profile(top_values.read_batch(top_values.replace(profiler.top_values())))
+    return profiler.profile(top_values.stored(profiler.top_values()))
 
 
 def write_exploration(raw: DataFrame, stop_words: DataFrame, root: str) -> dict[str, Receipt]:

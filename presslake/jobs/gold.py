@@ -11,7 +11,7 @@ from presslake.errors import InvalidInputError
 from presslake.functions.numbers import total
 from presslake.jobs.silver import Silver
 from presslake.sources.catalog import register_table
-from presslake.sources.store import Receipt, StoredTable
+from presslake.sources.store import NULL_PARTITION, Receipt, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -25,31 +25,52 @@ class Gold:
         self.reconciliation = StoredTable(spark, f"{root}/gold/{name}_reconciliation")
 
     def publish(self, silver: Silver) -> Receipt:
-        """Overwrite gold with silver's rows, register it and record what the name now serves.
+        """Make gold hold silver's rows, register it and record what the name now serves.
 
-        The rows are not written again if gold holds this state of silver already.
+        Only the years in which silver has changed are written again; the receipt counts those.
         """
-        state = silver.table.state()
-        if not self.table.is_built_from(state):
-            self.table.replace(silver.articles(), state)
-        receipt = self.table.receipts()[0]
-        served = self._register(receipt)
-        if not self.reconciliation.is_built_from(state):
-            self.reconciliation.replace(reconcile(served), state)
-        return receipt
+        states = silver.year_states()
+        if not self.table.is_built_from(states):
+            self._write_changed_years(silver.articles(), states)
+        served = self._served()
+        if not self.reconciliation.is_built_from(states):
+            self.reconciliation.replace(reconcile(served), states, articles=total("records"))
+        return self.table.receipt()
+
+    def register(self) -> str:
+        """Give the published table its name in this session, without touching any stored data."""
+        self.table.receipt()
+        return register_table(self.table, self.schema, self.name)
 
     def articles(self) -> DataFrame:
         """The published articles."""
         return self.table.read()
 
-    def _register(self, receipt: Receipt) -> DataFrame:
+    def _write_changed_years(self, articles: DataFrame, states: dict[str, str]) -> None:
+        if not self.table.exists():
+            self.table.replace(articles, states)
+            return
+        held = self.table.receipt().built_from
+        years = sorted(year for year in states | held if states.get(year) != held.get(year))
+        changed = articles.where(F.coalesce("year", F.lit(NULL_PARTITION)).isin(years))
+        self.table.replace(changed, states, [self.table.partition(year) for year in years])
+
+    def _served(self) -> DataFrame:
         try:
-            return self.table.spark.table(register_table(self.table, receipt, self.schema, self.name))
+            return self.table.spark.table(self.register())
         except (PySparkException, Py4JJavaError, InvalidInputError) as error:
-            log.warning("Could not register %s.%s; the data is at %s: %s", self.schema, self.name, receipt.path, error)
+            log.warning(
+                "Could not register %s.%s; the data is at %s: %s", self.schema, self.name, self.table.path, error
+            )
             return self.articles()
 
 
+def query_lake(spark: SparkSession, root: str, statement: str) -> DataFrame:
+    """The result of a SQL statement in which `gold.news_dataset` is what is now published under `root`."""
+    Gold(spark, root).register()
+    return spark.sql(statement)
+
+
 def reconcile(articles: DataFrame) -> DataFrame:
     """Records and characters per label and year, to check one layer against another."""
     return articles.groupBy("label", "year").agg(

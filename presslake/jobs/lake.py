@@ -8,7 +8,7 @@ from presslake.errors import MissingInputError
 from presslake.jobs.bronze import BronzeFiles, BronzeRecords
 from presslake.jobs.gold import Gold
 from presslake.jobs.silver import FROM_LANDING, Silver
-from presslake.jobs.stages import chosen_stages, require_current
+from presslake.jobs.stages import chosen_stages, require_current, unfinished
 from presslake.operators.curation import standard_subject_map
 from presslake.sources.store import Receipt, content_state
 
@@ -29,7 +29,8 @@ class Lake:
         """Run all stages, or the one named `only`, and return each stage's receipt.
 
         A stage whose input has not changed is skipped, so a stopped run resumes where it ended.
-        A stage refuses to run if the one before it has not caught up.
+        Only new class files are parsed, and only the years they touch are written again; a receipt
+        counts what its stage last wrote. A stage refuses to run if the one before has not caught up.
         """
         stages = {
             "bronze": lambda: self._copy_files(uploads),
@@ -45,25 +46,29 @@ class Lake:
         return self.bronze.ingest(uploads)
 
     def _read_records(self) -> Receipt:
-        state = self.bronze.copies.state()
-        require_current(self.bronze.manifest, state, "bronze")
-        if self.records.table.is_built_from(state):
-            return self.records.table.receipts()[0]
-        return self.records.extract(self.bronze.files(), state)
+        require_current(self.bronze.manifest, self.bronze.state(), "bronze")
+        read, latest = self.records.last_delivery(), self.bronze.state()["delivery"]
+        if read == latest:
+            return self.records.table.receipt()
+        return self.records.extract(self.bronze.files(), range((read or 0) + 1, latest + 1))
 
     def _build_silver(self) -> Receipt:
-        state = self._silver_inputs()
-        if self.silver.table.is_built_from(state):
-            return self.silver.table.receipts()[0]
-        return self.silver.build(self.records.articles(), self.subject_map, FROM_LANDING, state)
+        inputs, held = self._silver_inputs(), self.silver.inputs_of(FROM_LANDING)
+        if self.silver.is_built_from(FROM_LANDING, inputs):
+            return self.silver.table.receipt()
+        is_update = held is not None and held["subjects"] == inputs["subjects"]
+        changed = self.records.changed_since(held["delivery"]) if is_update else None
+        return self.silver.build(self.records.articles(), self.subject_map, FROM_LANDING, inputs, changed)
 
     def _publish_gold(self) -> Receipt:
-        require_current(self.silver.table, self._silver_inputs(), "silver")
+        if not self.silver.is_built_from(FROM_LANDING, self._silver_inputs()):
+            raise unfinished("silver")
         return self.gold.publish(self.silver)
 
-    def _silver_inputs(self) -> str:
-        require_current(self.records.table, self.bronze.copies.state(), "records")
-        return f"{self.records.table.state()} with subjects {self._subjects_state}"
+    def _silver_inputs(self) -> dict:
+        inputs = {"delivery": self.bronze.state()["delivery"]}
+        require_current(self.records.table, inputs, "records")
+        return inputs | {"subjects": self._subjects_state}
 
     @cached_property
     def _subjects_state(self) -> str:

@@ -1,25 +1,28 @@
 """The landing zone's cursor: which names have been handled, and the request issued for each."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import iso_utc
 from presslake.operators.sizing import matching_history
-from presslake.operators.uploads import LISTING_COLUMNS, first_uploads, ingest_requests, latest_uploads
-from presslake.sources.store import Receipt, StoredTable
+from presslake.operators.uploads import ingest_requests, latest_uploads
+from presslake.session import checkpointed
+from presslake.sources.store import StoredTable
 from presslake.sources.tables import local_table
 
-CURSOR_SCHEMA = "file_name string, last_modified timestamp, file_size bigint, etag string, run_key string"
+CURSOR_SCHEMA = (
+    "file_name string, last_modified timestamp, file_size bigint, etag string, run_key string, is_correction boolean"
+)
 
 
 class LandingCursor:
-    """Handled names and their requests in one table, so that one write records both.
+    """Handled names and their requests in one table with one row per name, so that one write records both.
 
     Names handled before the cursor began have no request: their other columns are null.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, f"{root}/landing_cursor")
+        self.table = StoredTable(spark, f"{root}/landing/cursor", live=True)
 
     def begin(self, handled: DataFrame | None = None) -> None:
         """Create the cursor from the names in `handled`, unless it exists already."""
@@ -28,38 +31,40 @@ class LandingCursor:
         rows = local_table(self.table.spark, [], CURSOR_SCHEMA)
         if handled is not None:
             rows = rows.unionByName(handled.select("file_name"), allowMissingColumns=True)
-        self.record(rows)
+        self.table.replace(rows)
 
     def poll(self, uploads: DataFrame) -> DataFrame:
         """Request the current upload of every name not handled yet, and return those requests."""
         self.begin()
-        listing = latest_uploads(uploads.select(*LISTING_COLUMNS))
-        new = listing.join(self.table.read().select("file_name"), "file_name", "left_anti")
-        return self.table.read_batch(self.record(ingest_requests(new)))
+        new = latest_uploads(uploads).join(self.handled_names(), "file_name", "left_anti")
+        requests = checkpointed(ingest_requests(new))
+        self.record(requests.withColumn("is_correction", F.lit(False)))
+        return requests
 
     def unrequested(self, uploads: DataFrame, upload_count: int) -> DataFrame:
-        """Of `uploads`, one per name, those with a new name or older than the requested upload."""
+        """Of `uploads`, one per name, those with a new name, and as corrections those older than the requested one."""
         known = self.table.read().select("file_name", "last_modified")
         known = matching_history(known, uploads, ["file_name"], upload_count).toDF("handled", "handled_upload")
-        settled = F.col("handled_upload").isNull() | (F.col("handled_upload") <= F.col("last_modified"))
-        return uploads.join(known, (F.col("file_name") == F.col("handled")) & settled, "left_anti")
-
-    def record(self, requests: DataFrame) -> Receipt:
-        """Add `requests` to the cursor, with their latest upload time in the receipt."""
-        return self.table.append(requests, latest_upload=_latest_upload())
+        matched = uploads.join(known, F.col("file_name") == F.col("handled"), "left")
+        wanted = matched.where(F.col("handled").isNull() | (F.col("last_modified") < F.col("handled_upload")))
+        return wanted.select(*uploads.columns, F.col("handled").isNotNull().alias("is_correction"))
+
+    def record(self, requests: DataFrame) -> None:
+        """Add `requests` to the cursor; a correction takes the place of its name's stored request."""
+        count, corrections = requests.agg(F.count("*"), F.count_if("is_correction")).first()
+        if corrections:
+            self.table.replace(self.table.read().join(requests, "file_name", "left_anti").unionByName(requests))
+        elif count:
+            self.table.append(requests)
 
     def handled_names(self) -> DataFrame:
         """Every name that will not be requested again."""
-        return self.table.read().select("file_name").distinct()
+        return self.table.read().select("file_name")
 
     def requests(self) -> DataFrame:
-        """One request per name; a late row for an earlier upload has corrected the first one."""
-        return first_uploads(self.table.read().where(F.col("run_key").isNotNull()))
+        """The one request of each name that has one."""
+        return self.table.read().where(F.col("run_key").isNotNull())
 
     def latest_upload(self) -> str | None:
         """The time of the latest handled upload in ISO form, if any is known."""
-        return self.table.read().agg(_latest_upload()).first()[0]
-
-
-def _latest_upload() -> Column:
-    return iso_utc(F.max("last_modified"))
+        return self.table.read().agg(iso_utc(F.max("last_modified"))).first()[0]

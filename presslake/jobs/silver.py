@@ -1,22 +1,25 @@
 """The silver layer: one curated row per distinct raw article."""
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.functions import dates
 from presslake.functions.verdicts import is_fake, is_real
-from presslake.operators.curation import curate
-from presslake.operators.sizing import cached, unseen
+from presslake.operators.curation import arriving_months, curate
+from presslake.operators.sizing import broadcast_if_few, cached, matching_history
 from presslake.schemas import CURATED_COLUMNS
-from presslake.sources.store import Receipt, StoredTable
+from presslake.sources.store import NULL_PARTITION, Receipt, StoredTable, files_state
 
 log = logging.getLogger(__name__)
 
 # Where an article came from.
 FROM_TABLES = "tables"
 FROM_LANDING = "landing"
+MERGED = "merged"
 
 # Keeps a small merge from writing one tiny file per shuffle partition.
 ARTICLES_PER_MERGE_TASK = 20_000
@@ -31,50 +34,100 @@ class MergeReport:
 
 
 class Silver:
-    """The curated articles, partitioned by year.
+    """The curated articles, partitioned by origin and year. An article is held once, under one origin.
 
     Each row keeps the fingerprint of its raw form, because cleaning loses what tells copies apart.
+    `claims` lists the articles that a merge found under another origin, which that origin must keep.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = StoredTable(spark, f"{root}/silver/articles", partition_by=("year",))
+        self.table = StoredTable(spark, f"{root}/silver/articles", partition_by=("origin", "year"))
+        self.claims = StoredTable(spark, f"{root}/silver/claims")
 
     def build(
-        self, raw: DataFrame, subject_map: DataFrame, origin: str = FROM_TABLES, built_from: str | None = None
+        self,
+        raw: DataFrame,
+        subject_map: DataFrame,
+        origin: str = FROM_TABLES,
+        built_from: dict | None = None,
+        changed: DataFrame | None = None,
     ) -> Receipt:
-        """Overwrite silver with the articles of the labelled rows in `raw`."""
-        return self.table.replace(
-            _stored_rows(raw, subject_map, origin),
-            built_from,
-            fake=F.count_if(is_fake()),
-            real=F.count_if(is_real()),
-            undated=F.count_if(F.col("date").isNull()),
-        )
-
-    def merge(self, raw: DataFrame, subject_map: DataFrame, origin: str = FROM_TABLES) -> MergeReport:
-        """Add the articles of `raw` that silver does not hold. Repeating a merge adds nothing."""
+        """Overwrite the articles of `origin` with those of the labelled rows in `raw`; other origins stay.
+
+        If the raw rows that have `changed` since the last build are given, only their years are written.
+        """
+        # The other origins' inputs are forgotten: they may hold articles that this origin held for them.
+        inputs, in_scope = {origin: built_from}, F.lit(True)
+        partitions = [self.table.partition(origin)] if self.table.exists() else None
+        if changed is not None:
+            year = F.coalesce(dates.year_of(dates.parse_date("date")), F.lit(NULL_PARTITION))
+            years = sorted(row[0] for row in changed.select(year).distinct().collect())
+            raw, partitions = raw.where(year.isin(years)), [self.table.partition(origin, each) for each in years]
+            in_scope = F.coalesce("year", F.lit(NULL_PARTITION)).isin(years)
+
+        rows = _stored_rows(raw, subject_map, origin)
+        if partitions is not None:
+            rows = self._fitted_in(rows, self.table.read().where(in_scope), origin)
+        counts = {"fake": is_fake(), "real": is_real(), "undated": F.col("date").isNull()}
+        metrics = {name: F.count_if(condition) for name, condition in counts.items()}
+        by_month = rows.sortWithinPartitions("origin", "year", "year_month")
+        return self.table.replace(by_month, inputs, partitions, **metrics)
+
+    def merge(self, raw: DataFrame, subject_map: DataFrame, origin: str = MERGED) -> MergeReport:
+        """Add the articles of `raw` that silver does not hold. Repeating a merge adds nothing.
+
+        No later build of another origin takes any of them away.
+        """
         arrivals = _stored_rows(raw, subject_map, origin)
-        if self.table.has_rows():
-            report = self._add_unseen(arrivals)
+        if self.table.exists() and self.table.files():
+            report = self._add_unseen(arrivals, origin)
         else:
-            report = MergeReport(self.table.append(arrivals).records, 0)
+            inputs = self.table.receipt().built_from if self.table.exists() else None
+            report = MergeReport(self.table.replace(arrivals, inputs).records, 0)
         log.info("Merged into %s: %s", self.table.path, report)
         return report
 
     def articles(self) -> DataFrame:
         """The curated articles. Raises unless the latest build succeeded."""
-        self.table.state()
+        self.table.files()
         return self.table.read().select("article_id", *CURATED_COLUMNS)
 
-    def _add_unseen(self, arrivals: DataFrame) -> MergeReport:
+    def inputs_of(self, origin: str) -> dict | None:
+        """What the articles of `origin` were built from, if theirs was the latest build."""
+        return (self.table.receipt().built_from or {}).get(origin) if self.table.exists() else None
+
+    def is_built_from(self, origin: str, inputs: dict) -> bool:
+        """Whether the latest build finished and the articles of `origin` stem from `inputs`."""
+        return self.table.is_built_from({origin: inputs})
+
+    def year_states(self) -> dict[str, str]:
+        """A name for the present content of each year's partitions."""
+        files = defaultdict(list)
+        for file in self.table.files():
+            files[file.split("/")[-2].removeprefix("year=")].append(file)
+        return {year: files_state(of_year) for year, of_year in files.items()}
+
+    def _fitted_in(self, rows: DataFrame, held: DataFrame, origin: str) -> DataFrame:
+        """`rows` without what other origins hold, and with the claimed articles that `origin` holds."""
+        claimed = held.limit(0)
+        if self.claims.exists():
+            claimed = held.where(F.col("origin") == origin).join(self.claims.read(), "fingerprint", "left_semi")
+        staying = broadcast_if_few(held.where(F.col("origin") != origin).unionByName(claimed).select("fingerprint"))
+        return rows.join(staying, "fingerprint", "left_anti").unionByName(claimed).select(*rows.columns)
+
+    def _add_unseen(self, arrivals: DataFrame, origin: str) -> MergeReport:
         with cached(arrivals):
-            # Copies share their date, so only the partitions of the arriving years are searched.
-            per_year = dict(arrivals.groupBy("year").count().collect())
-            year = F.col("year")
-            held = self.table.read().where(year.isin(*filter(None, per_year)) | year.isNull())
-            arrived = sum(per_year.values())
-            new = unseen(arrivals, held, ["fingerprint"], arrived).select(*arrivals.columns)
-            inserted = self.table.append(new.coalesce(1 + arrived // ARTICLES_PER_MERGE_TASK)).records
+            # Copies share their date, so only the arriving months are searched.
+            arrived, in_months = arriving_months(arrivals)
+            held = self.table.read().where(in_months).select("fingerprint", "origin")
+            known = matching_history(held, arrivals, ["fingerprint"], arrived)
+            known = broadcast_if_few(known.join(arrivals, "fingerprint", "left_semi"))
+            foreign = known.where(F.col("origin") != origin).select("fingerprint")
+            if not foreign.isEmpty():
+                self.claims.append(foreign)
+            if inserted := arrived - known.count():
+                new = arrivals.join(known, "fingerprint", "left_anti").select(*arrivals.columns)
+                self.table.append(new.coalesce(1 + inserted // ARTICLES_PER_MERGE_TASK))
         return MergeReport(inserted, arrived - inserted)
 
 

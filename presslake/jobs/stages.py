@@ -19,10 +19,15 @@ def chosen_stages(stages: Sequence[str], only: str | None) -> Sequence[str]:
     return (only,)
 
 
-def require_current(table: StoredTable, inputs: str, stage: str) -> None:
+def require_current(table: StoredTable, inputs: str | dict, stage: str) -> None:
     """Raise unless `stage` has built `table` from the present `inputs`."""
     if not table.is_built_from(inputs):
-        raise MissingInputError(f"The {stage} stage has not finished for the present inputs; run it first.")
+        raise unfinished(stage)
+
+
+def unfinished(stage: str) -> MissingInputError:
+    """The error of a stage that needs `stage` to have run."""
+    return MissingInputError(f"The {stage} stage has not finished for the present inputs; run it first.")
 
 
 def write_tables(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.functions import dates
@@ -73,6 +73,21 @@ def with_mapped_subjects(rows: DataFrame, subject_map: DataFrame | None) -> Data
     return matched.withColumn("subject", F.coalesce("mapped", "subject")).select(*rows.columns)
 
 
+def arriving_months(arrivals: DataFrame) -> tuple[int, Column]:
+    """How many articles arrive, and a filter on year and year_month that keeps their months."""
+    counts = arrivals.groupBy("year", "year_month").count().collect()
+    years, months = ({row[name] for row in counts} for name in ("year", "year_month"))
+    dated = F.col("year").isin(*years - {None}) & F.col("year_month").isin(*months - {None})
+    return sum(row["count"] for row in counts), dated | F.col("year").isNull() if None in years else dated
+
+
+def raw_rows_where(raw: DataFrame, subject_map: DataFrame | None, condition: Column) -> DataFrame:
+    """The raw rows that meet `condition` once cleaned. Copies pass or fail together, so this can precede `curate`."""
+    cleaned = with_mapped_subjects(with_calendar(raw.withColumn("written", F.struct("subject", "date"))), subject_map)
+    restored = {name: F.col("written")[name] for name in ("subject", "date")}
+    return cleaned.where(condition).withColumns(restored).drop("written")
+
+
 def curate(raw: DataFrame, subject_map: DataFrame | None = None) -> DataFrame:
     """One cleaned article per distinct raw row, with its text and fingerprint.
 

@@ -32,8 +32,13 @@ class ArticleFilter:
         return reduce(and_, applied, F.lit(True))
 
 
+def passes_any(filters: Mapping[str, ArticleFilter]) -> Column:
+    """The predicate that at least one of `filters` holds."""
+    return reduce(or_, (chosen.condition() for chosen in filters.values()))
+
+
 def match_filters(rows: DataFrame, filters: Mapping[str, ArticleFilter], name_column: str) -> DataFrame:
     """Each row once for every filter it passes, with that filter's name, in a single scan."""
     conditions = {name: chosen.condition() for name, chosen in filters.items()}
     passed = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return rows.where(reduce(or_, conditions.values())).select(F.explode(passed).alias(name_column), "*")
+    return rows.where(passes_any(filters)).select(F.explode(passed).alias(name_column), "*")

@@ -35,10 +35,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Compute and count join keys, and mark them for broadcast if they are few.
 
-    That spares the other side's wide rows a shuffle, which Spark would begin before it knew.
+    That spares the other side's wide rows a shuffle, which Spark would begin before it knew. Many
+    keys are marked for a shuffle, because the optimizer may have estimated them as few.
     """
     keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys.hint("merge")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -6,28 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.dates import iso_utc
+from presslake.operators.sizing import broadcast_if_few
 
-LISTING_COLUMNS = ("file_name", "last_modified", "file_size", "etag")
+# Rows that agree in these are copies.
+UPLOAD_KEY = ["file_name", "last_modified"]
+LISTING_COLUMNS = (*UPLOAD_KEY, "file_size", "etag")
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """Each name's latest upload, which is its current content."""
+    """The listing of each name's latest upload, which is its current content."""
     return _one_per_name(uploads, F.max_by)
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
-    """Each name's earliest upload."""
+    """The listing of each name's earliest upload."""
     return _one_per_name(uploads, F.min_by)
 
 
 def _one_per_name(uploads: DataFrame, pick: Callable[[str, str], Column]) -> DataFrame:
     # An aggregate rather than a window: a name uploaded over and over shrinks before the shuffle.
     # Rows of one name and time are copies, so the columns picked one by one belong together.
-    picked = (pick(name, "last_modified").alias(name) for name in uploads.columns if name != "file_name")
-    return uploads.groupBy("file_name").agg(*picked)
+    return uploads.groupBy("file_name").agg(*(pick(name, "last_modified").alias(name) for name in LISTING_COLUMNS[1:]))
+
+
+def current_files(uploads: DataFrame) -> DataFrame:
+    """Each name's latest upload once, with all its columns.
+
+    The choice is made on names and times alone. Only the bytes of an upload that is listed twice
+    pass through a shuffle, as long as the names with several rows are few enough to broadcast.
+    """
+    listed = uploads.groupBy(*UPLOAD_KEY).count()
+    latest = listed.groupBy("file_name").agg(
+        F.max("last_modified").alias("latest"),
+        F.max_by("count", "last_modified").alias("rows"),
+        F.sum("count").alias("all"),
+    )
+    marked = uploads.join(broadcast_if_few(latest.where(F.col("all") > 1)), "file_name", "left")
+    current = marked.where(F.col("last_modified") == F.coalesce("latest", "last_modified")).fillna(1, ["rows"])
+    repeated = current.where(F.col("rows") > 1).select(*uploads.columns).distinct()
+    return current.where(F.col("rows") == 1).select(*uploads.columns).union(repeated)
 
 
 def ingest_requests(uploads: DataFrame) -> DataFrame:
-    """One request per upload, with a `run_key` that is the same whenever it is issued."""
+    """Add to each upload a `run_key` that is the same whenever its request is issued."""
     run_key = F.concat_ws("_", F.lit("ingest"), "file_name", iso_utc(F.col("last_modified")))
-    return uploads.select(*LISTING_COLUMNS, run_key.alias("run_key"))
+    return uploads.withColumn("run_key", run_key)

@@ -12,8 +12,8 @@ from presslake.jobs.dashboard import Dashboard
 from presslake.jobs.gold import Gold
 from presslake.operators import article_panels, count_panels
 from presslake.operators.cells import article_cells
-from presslake.operators.curation import curate, curate_facts
-from presslake.operators.filters import ArticleFilter, match_filters
+from presslake.operators.curation import curate, curate_facts, raw_rows_where
+from presslake.operators.filters import ArticleFilter, match_filters, passes_any
 from presslake.plans.lake import build_silver
 from presslake.schemas import ARTICLE_KEY, CURATED_COLUMNS
 from presslake.session import checkpointed, new_work_folder
@@ -155,8 +155,9 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_articles(spark: SparkSession, data_dir: str, filters: dict[str, ArticleFilter] = DRILL_DOWNS) -> DataFrame:
-    """The curated articles that pass each of the named `filters`."""
-    articles = curate(read_articles(spark, data_dir), read_table(spark, data_dir, "subject_map"))
+    """The curated articles that pass each of the named `filters`. Other rows are dropped before the shuffle."""
+    subject_map = read_table(spark, data_dir, "subject_map")
+    articles = curate(raw_rows_where(read_articles(spark, data_dir), subject_map, passes_any(filters)), subject_map)
     details = (name for name in CURATED_COLUMNS if name not in ARTICLE_KEY)
     return match_filters(articles.select(*ARTICLE_KEY, *details), filters, "filter_name")
 

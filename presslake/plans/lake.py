@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.jobs.bronze import BronzeFiles, BronzeRecords
-from presslake.jobs.gold import Gold
+from presslake.jobs.gold import Gold, query_lake
 from presslake.jobs.lake import Lake
 from presslake.jobs.landing import LandingCursor
-from presslake.jobs.silver import FROM_LANDING, Silver
+from presslake.jobs.silver import MERGED, Silver
 from presslake.operators.exploration import with_derived_columns
-from presslake.operators.uploads import latest_uploads
+from presslake.operators.uploads import current_files
 from presslake.schemas import CLASS_TABLES, CURATED_COLUMNS
 from presslake.session import new_work_folder
 from presslake.sources.csv_export import export_csv, read_export
+from presslake.sources.landing import upload_parts
 from presslake.sources.tables import check_tables, read_articles, read_table, stream_table
 from presslake.streaming.landing import watch_landing_zone
 from presslake.streaming.silver import keep_silver_current
 
+ARTICLES_PER_LABEL = "SELECT label, count(*) AS count FROM gold.news_dataset GROUP BY label"
+
 
 def build_silver(spark: SparkSession, data_dir: str, root: str) -> Silver:
     """Check the class tables and the subject map, and build the silver layer under `root`."""
@@ -38,7 +41,7 @@ def landing_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_folder(spark, "landing")
     handled = read_table(spark, data_dir, "processed_files")
     watch_landing_zone(stream_table(spark, data_dir, "landing_files"), root, handled).awaitTermination()
-    return LandingCursor(spark, root).requests().drop("etag")
+    return LandingCursor(spark, root).requests().drop("etag", "is_correction")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +71,8 @@ def silver_merge_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_folder(spark, "silver")
     silver = build_silver(spark, data_dir, root)
     landed = _landed_records(spark, data_dir, root).articles()
-    silver.merge(landed, read_table(spark, data_dir, "subject_map"), FROM_LANDING)
-    return silver.table.read().select(*CURATED_COLUMNS, (F.col("origin") == FROM_LANDING).alias("inserted"))
+    silver.merge(landed, read_table(spark, data_dir, "subject_map"))
+    return silver.table.read().select(*CURATED_COLUMNS, (F.col("origin") == MERGED).alias("inserted"))
 
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +91,15 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.reconciliation.read()
 
 
+def gold_sql_query(spark: SparkSession, data_dir: str, statement: str = ARTICLES_PER_LABEL) -> DataFrame:
+    """Publish gold, forget its name as a finished job would, and answer `statement` from the lake's root alone."""
+    root = new_work_folder(spark, "gold")
+    gold = Gold(spark, root)
+    gold.publish(build_silver(spark, data_dir, root))
+    spark.sql(f"DROP TABLE {gold.register()}")
+    return query_lake(spark, root, statement)
+
+
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole lake over the landed files and return the gold table."""
     lake = Lake(spark, new_work_folder(spark, "lake"), read_table(spark, data_dir, "subject_map"))
@@ -104,5 +116,6 @@ def processed_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_records(spark: SparkSession, data_dir: str, root: str) -> BronzeRecords:
     records = BronzeRecords(spark, root)
-    records.extract(latest_uploads(read_table(spark, data_dir, "landing_files")))
+    files = current_files(read_table(spark, data_dir, "landing_files"))
+    records.extract(upload_parts(files).withColumn("delivery", F.lit(1)))
     return records

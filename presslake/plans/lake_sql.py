@@ -72,6 +72,8 @@ SELECT label, year, count(*) AS records, coalesce(sum(length(text)), 0)::BIGINT
     coalesce(sum(length(title)), 0)::BIGINT AS title_chars
 FROM articles GROUP BY ALL"""
 
+GOLD_SQL_QUERY = f"WITH {ARTICLES} SELECT label, count(*) AS count FROM articles GROUP BY label"
+
 LAKE_REFRESH = f"""WITH {_RECORDS},
 distinct_rows AS (SELECT DISTINCT * EXCLUDE (file_name) FROM records),
 {CLEANED}

@@ -2,11 +2,11 @@
 
 from presslake.errors import InvalidInputError
 from presslake.sources import folders
-from presslake.sources.store import Receipt, StoredTable
+from presslake.sources.store import StoredTable
 
 
-def register_table(table: StoredTable, written: Receipt, schema: str, name: str) -> str:
-    """Point `schema.name` at one write of `table`, replacing an older registration.
+def register_table(table: StoredTable, schema: str, name: str) -> str:
+    """Point `schema.name` at `table`, replacing an older registration.
 
     Only an external table is replaced, because dropping a managed one would delete its data.
     Returns the quoted name.
@@ -22,9 +22,9 @@ def register_table(table: StoredTable, written: Receipt, schema: str, name: str)
 
     partitions = ", ".join(map(_identifier, table.partition_by))
     spark.sql(
-        f"CREATE TABLE {full_name} ({table.read_batch(written).schema.toDDL()}) USING {table.file_format} "
+        f"CREATE TABLE {full_name} ({table.read().schema.toDDL()}) USING {table.file_format} "
         + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-        + f"LOCATION {_literal(folders.qualified(spark, written.path))}"
+        + f"LOCATION {_literal(folders.qualified(spark, table.path))}"
     )
     if partitions:
         spark.catalog.recoverPartitions(full_name)

@@ -5,16 +5,25 @@ would not notice a file that is cut off or wrongly encoded. So `parse_class_file
 records and fields with regular expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from typing import BinaryIO
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.numbers import total
-from presslake.schemas import CLASS_FILE_SCHEMA, CLASS_FILES, RAW_FIELDS
-from presslake.sources.tables import union_classes
+from presslake.schemas import CLASS_FILES, RAW_FIELDS
 
 ARTICLE = "article"
 MALFORMED_RECORD = "malformed_record"
 REJECTED_FILE = "rejected_file"
+# The gravest first.
+REJECTION_REASONS = ("unreadable", "invalid_utf8", "empty", "ends_inside_quote", "wrong_header")
+
+PART_BYTES = 1024**2
+# A quote that stays open for so many bytes is taken to be cut off.
+LONGEST_RECORD = 512 * 1024**2
 
 # One task reads a file of this size in about a second, so sharing it out would gain nothing.
 LEAST_BYTES_SHARED_OUT = 16 * 1024**2
@@ -25,6 +34,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 # Where no record fits, a quote was left open; the rest of the file then becomes the last piece.
 _NEXT_RECORD = rf"\G(?:\A\uFEFF)?+({_RECORD}|(?s:.++)){_LINE_END}"
+_WHOLE_RECORDS = re.compile(rf"(?:\xEF\xBB\xBF)?+(?:{_RECORD}\r?\n)*+".replace(r"\z", r"\Z").encode())
+_HEADER_LINE = re.compile(rf"(?:\xEF\xBB\xBF)?+(?:\r?\n)*+({_RECORD}\r?\n)".replace(r"\z", r"\Z").encode())
 
 
 def class_label(file_name: Column) -> Column:
@@ -33,13 +44,13 @@ def class_label(file_name: Column) -> Column:
     return F.coalesce(*(F.when(segment == name, label) for label, name in CLASS_FILES.items()))
 
 
-def parse_class_files(files: DataFrame) -> DataFrame:
-    """Read the class files among `files` (file_name, file_size, content), accounting for all.
+def parse_class_files(parts: DataFrame, *kept: str) -> DataFrame:
+    """Read the class files among `parts`, as `upload_parts` gives them, and pass on the columns `kept`.
 
     `outcome` says what a row is: an article with its four fields, a malformed record with the
     `record` as written, or a rejected file. The last two carry a `reason`.
     """
-    records = _balanced_records(files).withColumn("fields", _fields(F.col("record")))
+    records = _balanced_records(parts, kept).withColumn("fields", _fields(F.col("record")))
     fields, reason = F.col("fields"), F.col("reason")
     well_formed = F.size(fields) == len(RAW_FIELDS)
     values = (
@@ -49,6 +60,7 @@ def parse_class_files(files: DataFrame) -> DataFrame:
     outcome = F.when(well_formed, ARTICLE).when(reason.isNull(), MALFORMED_RECORD).otherwise(REJECTED_FILE)
     return records.select(
         "file_name",
+        *kept,
         "label",
         *values,
         outcome.alias("outcome"),
@@ -57,39 +69,41 @@ def parse_class_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _balanced_records(files: DataFrame) -> DataFrame:
-    """The records of all files. Only those of a file larger than one core's share are shuffled."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    largest, all_bytes = files.agg(F.coalesce(F.max("file_size"), F.lit(0)), total("file_size")).first()
+def _balanced_records(parts: DataFrame, kept: tuple[str, ...]) -> DataFrame:
+    """The records of all parts. Only those of an uncut file larger than one core's share are shuffled."""
+    cores = parts.sparkSession.sparkContext.defaultParallelism
+    uncut_size = F.coalesce(F.when(F.col("part") == 0, F.col("file_size")), F.lit(0))
+    largest, all_bytes = parts.agg(F.coalesce(F.max(uncut_size), F.lit(0)), total("file_size")).first()
     fair_share = max(LEAST_BYTES_SHARED_OUT, all_bytes // cores)
     if largest <= fair_share:
-        return _records(files)
-    is_outsized = F.col("file_size") > fair_share
-    shared_out = _records(files.where(is_outsized)).repartition(cores, "number")
-    return _records(files.where(~is_outsized)).union(shared_out)
+        return _records(parts, kept)
+    shared_out = _records(parts.where(uncut_size > fair_share), kept).repartition(cores, "number")
+    return _records(parts.where(uncut_size <= fair_share), kept).union(shared_out)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """One row per record with its header's field positions, or one per file with a `reason`."""
-    text, lines, header = F.col("content").cast("string"), F.col("lines"), F.col("header")
+def _records(files: DataFrame, kept: tuple[str, ...]) -> DataFrame:
+    """One row per record with its header's field positions, or one per part with a `reason`."""
+    text = F.concat(F.coalesce("header", F.lit(b"")), "content").cast("string")
+    files, text, lines, header = files.withColumn("body", text), F.col("body"), F.col("lines"), F.col("header")
     split = (
         files.withColumn("label", class_label(F.col("file_name")))
         .where(F.col("label").isNotNull())
         .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1), ""))
         .withColumn("header", F.transform(_fields(F.get(lines, 0)), _unquoted))
     )
-    reason = (
-        F.when(text.isNull(), "unreadable")
-        .when(~F.is_valid_utf8(text), "invalid_utf8")
-        .when(F.size(lines) == 0, "empty")
-        .when(~F.try_element_at(lines, F.lit(-1)).rlike(rf"\A{_RECORD}\r?\z"), "ends_inside_quote")
-        .when(~F.sort_array(header).eqNullSafe(F.lit(sorted(RAW_FIELDS))), "wrong_header")
+    faults = (
+        text.isNull(),
+        ~F.is_valid_utf8(text),
+        F.size(lines) == 0,
+        ~F.try_element_at(lines, F.lit(-1)).rlike(rf"\A{_RECORD}\r?\z"),
+        ~F.sort_array(header).eqNullSafe(F.lit(sorted(RAW_FIELDS))),
     )
+    reason = F.coalesce(*(F.when(fault, name) for fault, name in zip(faults, REJECTION_REASONS, strict=True)))
     positions = F.struct(*(F.array_position(header, name).cast("int").alias(name) for name in RAW_FIELDS))
     body = F.when(F.col("reason").isNull(), F.slice(lines, 2, F.size(lines)))
     return (
         split.withColumns({"reason": reason, "positions": positions})
-        .select("file_name", "label", "reason", "positions", F.posexplode_outer(body).alias("number", "record"))
+        .select("file_name", *kept, "label", "reason", "positions", F.posexplode_outer(body).alias("number", "record"))
         .where(F.col("record").isNotNull() | F.col("reason").isNotNull())
     )
 
@@ -104,21 +118,18 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
-def read_class_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled records from trusted class files under `folder`, through Spark's CSV reader.
+def file_parts(name: str, stream: BinaryIO) -> Iterator[tuple[bytes | None, bytes]]:
+    """A file as (header, content) of about `PART_BYTES` each; the contents end to end are the file.
 
-    This is the way in for bulk files beyond the 2 GB that a column value can hold. A file with
-    another header or a malformed record fails the read.
+    A class file is cut between records, and its later parts come with its header line, so each
+    part can be parsed alone.
     """
-    options = {
-        "header": True,
-        "enforceSchema": False,
-        "multiLine": True,
-        "escape": '"',
-        "mode": "FAILFAST",
-        "recursiveFileLookup": True,
-    }
-    return union_classes({
-        label: spark.read.csv(folder, CLASS_FILE_SCHEMA, pathGlobFilter=name, **options)
-        for label, name in CLASS_FILES.items()
-    })
+    is_class_file, header, rest = name.rpartition("/")[2] in CLASS_FILES.values(), None, b""
+    while more := stream.read(max(PART_BYTES, len(rest))):
+        end = _WHOLE_RECORDS.match(rest).end() if is_class_file and len(rest) < LONGEST_RECORD else len(rest)
+        first_line = _HEADER_LINE.match(rest, 0, end) if is_class_file and not header else None
+        if end and (header or first_line or not is_class_file or len(rest) >= LONGEST_RECORD):
+            yield header, rest[:end]
+            header, rest = first_line[1] if first_line else header, rest[end:]
+        rest += more
+    yield header, rest

@@ -44,21 +44,10 @@ def escaped(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def numbered_children(spark: SparkSession, path: str, key: str, holding: str | None = None) -> list[str]:
-    """The folders `path/key=n` in order of n; only those with a file named `holding`, if given."""
-    suffix = f"/{holding}" if holding else ""
-    system, pattern = _locate(spark, f"{escaped(path)}/{key}=*{suffix}")
-    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(pattern))
-    # One call for all names, since a table that a stream extends can have thousands of folders.
-    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(found)
-    numbers = re.findall(rf"/{key}=(\d+){re.escape(suffix)}[,}}]", listing)
-    return [f"{path}/{key}={number}" for number in sorted(map(int, numbers))]
-
-
-def next_child(spark: SparkSession, path: str, key: str) -> str:
-    """The path of the first folder `key=n` beyond all that `path` holds."""
-    numbers = [int(child.rpartition("=")[2]) for child in numbered_children(spark, path, key)]
-    return f"{path}/{key}={max(numbers, default=-1) + 1}"
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder with few entries; none if it does not exist."""
+    system, location = _locate(spark, path)
+    return [child.getPath().getName() for child in system.listStatus(location)] if system.exists(location) else []
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -72,19 +61,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file."""
-    create_file(spark, path, json.dumps(content, indent=1).encode())
-
-
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all."""
+    """Create a small JSON file that appears whole or not at all."""
     system, pending = _locate(spark, f"{path}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(content)
+        stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if not system.rename(pending, _locate(spark, path)[1]):
+    move(spark, f"{path}.pending", path)
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
         raise OSError(f"Could not create {path}.")
 
 
@@ -96,6 +86,19 @@ def create_transient(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path at which nothing lies yet."""
+    (system, location), (_, new) = _locate(spark, path), _locate(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(location, new)):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running application made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(_configuration(spark)), location

@@ -1,40 +1,134 @@
-"""A landing folder or bucket, read as the same uploads that the `landing_files` table lists.
+"""Uploads as rows: the listing of a landing folder, and the bytes of uploads in parts of bounded size.
 
-Spark's file listing leaves out empty files and names that start with `_` or `.`.
+Spark's file sources skip empty files and names that start with `_` or `.`, and hold a file in one
+value of at most 2 GB. So a landing folder is listed and read inside tasks, through Arrow's file systems.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched
+from urllib.parse import quote, urlencode
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from presslake.schemas import TABLE_SCHEMAS
+from presslake.functions.numbers import total
+from presslake.session import checkpointed
 from presslake.sources import folders
-from presslake.sources.tables import MAX_BYTES_PER_BATCH, local_table
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from presslake.sources.class_files import file_parts
+from presslake.sources.tables import local_table
 
-# A file that vanishes or cannot be read is logged by Spark and does not stop the others.
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+ENTRIES = "file_name string, is_folder boolean, micros bigint, file_size bigint"
+PARTS = (
+    "file_name string, last_modified timestamp, part int, header binary, content binary, "
+    "is_last boolean, file_size bigint, sha256 string"
+)
+ENTRIES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 16 * 1024**2
+BYTES_PER_TASK = 256 * 1024**2
+# Opening a file takes about as long as reading so many bytes.
+BYTES_PER_OPENING = 256 * 1024
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One upload per file under `folder`; none if the folder does not exist yet."""
-    if not folders.exists(spark, folder):
-        return local_table(spark, [], TABLE_SCHEMAS["landing_files"])
-    return _as_uploads(spark.read.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **LISTING_OPTIONS), folder)
-
-
-def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream with one upload for each name that appears under `folder`, however old the file."""
-    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
-    return _as_uploads(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, **LISTING_OPTIONS), folder)
-
-
-def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
-    root = folders.qualified(files.sparkSession, folder).rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_name"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length").alias("file_size"),
-        F.concat_ws("-", F.hex(F.unix_millis("modificationTime")), F.hex("length")).alias("etag"),
-        "content",
+    """One upload per file under `folder`, whatever its name or size; none if the folder does not exist yet.
+
+    In place of `content`, each row names the `zone` where its bytes lie. The folders at the top are
+    shared among tasks, and each task walks its own.
+    """
+    zone, schema = _arrow_uri(spark, folder), to_arrow_schema(StructType.fromDDL(ENTRIES))
+
+    def listed(parents: DataFrame, deep: bool) -> DataFrame:
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = [name for batch in batches for name in batch["file_name"].to_pylist()]
+            for entries in batched(_entries(zone, names, deep), ENTRIES_PER_BATCH):
+                yield pa.record_batch(list(zip(*entries, strict=True)), schema=schema)
+
+        return parents.mapInArrow(list_entries, ENTRIES)
+
+    top = checkpointed(listed(local_table(spark, [("",)], "file_name string"), deep=False))
+    below = listed(top.where("is_folder").repartition(spark.sparkContext.defaultParallelism), deep=True)
+    return checkpointed(top.where(~F.col("is_folder")).union(below)).select(
+        "file_name",
+        F.timestamp_micros("micros").alias("last_modified"),
+        "file_size",
+        F.concat_ws("-", F.hex("micros"), F.hex("file_size")).alias("etag"),
+        F.lit(zone).alias("zone"),
     )
+
+
+def upload_parts(uploads: DataFrame) -> DataFrame:
+    """The bytes of distinct uploads, given with their `content` or their `zone`, as numbered parts.
+
+    A file's last part carries its size and SHA-256; both are null if it could not be read to the
+    end. One task streams one file, since that digest cannot be computed in parts.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(PARTS))
+    if "content" in uploads.columns:
+        content = F.col("content")
+        whole = F.lit(0), F.lit(None).cast("binary"), content, F.lit(True), F.length(content).cast("bigint")
+        return uploads.select("file_name", "last_modified", *whole, F.sha2(content, 256)).toDF(*schema.names)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for upload in (upload for batch in batches for upload in batch.to_pylist()):
+            for part in _read_parts(upload["zone"], upload["file_name"]):
+                rows.append(upload | part)
+                if (size := size + len(part["content"] or b"")) >= BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    files, size = uploads.agg(F.count("*"), total("file_size")).first()
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(files, max(cores, (size + files * BYTES_PER_OPENING) // BYTES_PER_TASK)))
+    shared_out = uploads.select("zone", "file_name", "last_modified").repartitionByRange(tasks, "file_name")
+    return shared_out.mapInArrow(read_files, PARTS)
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """`folder` as Arrow names it, on the S3-compatible store that the session is set up for."""
+    scheme, _, rest = folders.qualified(spark, folder).partition(":")
+    if scheme != "s3a":
+        return f"{scheme}:{quote(rest, safe='/:@')}"
+    settings = {}
+    if endpoint := spark.conf.get("spark.hadoop.fs.s3a.endpoint", None):
+        protocol, _, address = endpoint.rpartition("://")
+        settings = {"endpoint_override": address, "scheme": protocol or "https"}
+    return f"s3:{quote(rest)}?{urlencode(settings)}"
+
+
+def _entries(zone: str, parents: list[str], deep: bool) -> Iterator[tuple]:
+    """The files in the folders `parents`, and either their folders or, if `deep`, all files below those."""
+    system, root = FileSystem.from_uri(zone)
+    while parents:
+        parent = parents.pop()
+        for entry in system.get_file_info(FileSelector(f"{root}/{parent}", allow_not_found=True)):
+            name = parent + entry.base_name
+            if entry.type != FileType.Directory:
+                yield name, False, (entry.mtime_ns or 0) // 1000, entry.size or 0
+            elif deep:
+                parents.append(f"{name}/")
+            else:
+                yield f"{name}/", True, None, None
+
+
+def _read_parts(zone: str, name: str) -> Iterator[dict]:
+    system, root = FileSystem.from_uri(zone)
+    digest, size, held = hashlib.sha256(), 0, {"part": 0, "header": None, "content": b"", "is_last": False}
+    try:
+        with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            for number, (header, content) in enumerate(file_parts(name, stream)):
+                if number:
+                    yield held
+                held = {"part": number, "header": header, "content": content, "is_last": False}
+                digest.update(content)
+                size += len(content)
+    except OSError:
+        yield held | {"content": None, "is_last": True}
+    else:
+        yield held | {"is_last": True, "file_size": size, "sha256": digest.hexdigest()}

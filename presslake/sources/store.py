@@ -1,17 +1,19 @@
-"""Tables of plain files that are replaced or extended one whole write at a time.
+"""Tables as plain folders that any Spark reader can open, each with a marker of the stage that wrote it.
 
-Every write goes to a new folder, `<table>/version=<v>/batch=<b>`, and counts only once its
-receipt lies beside the data. Replacing a table starts a version; appending adds a batch to the
-current one. So a stopped job leaves the table as it was, readers keep the state they opened, and
-nothing has to be deleted. Each table has one writer at a time.
+A replacement is written beside its table and takes that one's place once it is whole, so a job may
+read the table it replaces and a failed write costs nothing. What an earlier run wrote is never
+deleted: it moves to `_replaced` next to the table, for a retention policy to expire. Each table has
+one writer at a time.
 """
 
+import hashlib
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from threading import Thread
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,19 +23,21 @@ from presslake.sources import folders
 log = logging.getLogger(__name__)
 
 RECEIPT_FILE = "_receipt.json"
-DOCUMENT_FILE = "document.json"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 METRICS_WAIT_SECONDS = 600
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What one write stored. `built_from` names the state of its inputs, for later restarts."""
+    """What one write stored, in the whole table or in `partitions`. `built_from` names its inputs' state."""
 
     path: str
     records: int
     bytes_written: int
     metrics: dict
-    built_from: str | None
+    built_from: str | dict | None
+    partitions: list[str] | None
+    application: str = field(repr=False)
     schema: dict = field(repr=False)
 
     @property
@@ -44,150 +48,139 @@ class Receipt:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under `path`, which may be local or on any store that Spark reaches."""
+    """A table in the folder `path`, which may be local or on any store that Spark reaches.
+
+    A `live` table is one that a stream replaces again and again. It keeps no state that the running
+    application wrote itself.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    live: bool = False
+
+    def replace(
+        self,
+        rows: DataFrame,
+        built_from: str | dict | None = None,
+        partitions: Sequence[str] | None = None,
+        **metrics: Column,
+    ) -> Receipt:
+        """Overwrite the table, or only the folders `partitions`; `metrics` are measured during the write."""
+        self._publish()
+        self._set_aside(self._pending)
+        observation = Observation()
+        measures = [metric.alias(name) for name, metric in metrics.items()]
+        folders.create_folder(self.spark, self._pending)
+        self._writer(rows.observe(observation, F.count("*").alias("records"), *measures)).save(self._pending)
+        for partition in partitions or ():
+            folders.create_folder(self.spark, f"{self._pending}/{partition}")
+
+        measured, size = _reported(observation), folders.size_in_bytes(self.spark, self._pending)
+        written = measured.pop("records"), size, measured, built_from, None if partitions is None else list(partitions)
+        receipt = Receipt(self.path, *written, self.spark.sparkContext.applicationId, rows.schema.jsonValue())
+        folders.create_json(self.spark, f"{self._pending}/{RECEIPT_FILE}", asdict(receipt))
+        self._publish()
+        log.info(
+            "Wrote %s: %d records, %d bytes, columns %s %s", self.path, receipt.records, size, rows.columns, measured
+        )
+        return receipt
 
-    def replace(self, rows: DataFrame, built_from: str | None = None, **metrics: Column) -> Receipt:
-        """Overwrite the table with `rows`; `metrics` are aggregates measured during the write."""
-        folder = f"{folders.next_child(self.spark, self.path, 'version')}/batch=0"
-        return self._commit(self._write(rows, folder, built_from, metrics))
-
-    def append(self, rows: DataFrame, **metrics: Column) -> Receipt:
-        """Add `rows`, creating the table if need be. Adding none leaves its state as it is."""
-        version = self._current_version()
-        if version is None:
-            return self.replace(rows, **metrics)
-        receipt = self._write(rows, folders.next_child(self.spark, version, "batch"), None, metrics)
-        return self._commit(receipt) if receipt.records else receipt
+    def stored(self, rows: DataFrame, built_from: str | None = None) -> DataFrame:
+        """Overwrite the table with `rows` and return them as read back."""
+        self.replace(rows, built_from)
+        return self.read()
 
-    def compact(self) -> Receipt:
-        """Rewrite the many small batches that a stream leaves as one, while no job writes here."""
-        return self.replace(self.read(), self._receipt_at(self._batches()[0]).built_from)
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, creating the table if need be. A crash may add only some, so callers add by key."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        # With an attempt number of its own, a write does not commit what a crashed one left behind.
+        self._writer(rows).option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31).save(self.path)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        batches = self._batches()
-        return self._load(batches, self._receipt_at(batches[0]))
-
-    def read_batch(self, receipt: Receipt) -> DataFrame:
-        """The rows of one write."""
-        return self._load([receipt.path], receipt)
+        """The table's rows."""
+        receipt = self.receipt()
+        reader = self.spark.read.format(self.file_format).schema(StructType.fromJson(receipt.schema))
+        return reader.options(**self.options).load(self.path).select(*receipt.columns)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._current_version() is not None
+        self._publish()
+        return folders.exists(self.spark, f"{self.path}/{RECEIPT_FILE}")
 
-    def has_rows(self) -> bool:
-        """Whether the table exists and holds at least one row."""
-        return self.exists() and any(self._receipt_at(batch).records for batch in self._batches())
-
-    def is_first_write(self) -> bool:
-        """Whether the table still is exactly what its first write stored."""
-        return self._batches() == [f"{self.path}/version=0/batch=0"]
+    def receipt(self) -> Receipt:
+        """The receipt of the latest replacement."""
+        if not self.exists():
+            raise MissingInputError(f"There is no finished table at {self.path}; build it first.")
+        return self._receipt_in(self.path)
 
-    def receipts(self) -> list[Receipt]:
-        """The receipts of the writes that make up the table, oldest first."""
-        return [self._receipt_at(batch) for batch in self._batches()]
+    def files(self) -> list[str]:
+        """The table's data files. Raises unless the latest attempt to build it succeeded."""
+        rows = self.read()
+        if folders.exists(self.spark, self._pending):
+            raise MissingInputError(f"The latest build of {self.path} did not finish; run it again.")
+        return rows.inputFiles()
 
     def state(self) -> str:
-        """A name for the present content, which stages built on this table remember.
-
-        Raises unless the latest attempt to build the table succeeded.
-        """
-        batches = self._batches()
-        if not batches[0].startswith(f"{self._versions()[-1]}/"):
-            raise MissingInputError(f"The latest build of {self.path} did not finish; run it again.")
-        return folders.qualified(self.spark, batches[-1])
+        """A name for the present content, which stages built on this table remember; raises as `files` does."""
+        return files_state(self.files())
 
-    def is_built_from(self, inputs: str) -> bool:
+    def is_built_from(self, inputs: str | dict) -> bool:
         """Whether the latest build finished and started from the state named `inputs`."""
-        version = self._current_version()
-        if version is None or version != self._versions()[-1]:
-            return False
-        return self._receipt_at(f"{version}/batch=0").built_from == inputs
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier versions, which a retention policy may expire."""
-        versions, current = self._versions(), self._current_version()
-        return versions[: versions.index(current)] if current else []
-
-    def _versions(self) -> list[str]:
-        return folders.numbered_children(self.spark, self.path, "version")
-
-    def _current_version(self) -> str | None:
-        for version in reversed(self._versions()):
-            if folders.exists(self.spark, f"{version}/batch=0/{RECEIPT_FILE}"):
-                return version
-        return None
-
-    def _batches(self) -> list[str]:
-        version = self._current_version()
-        if version is None:
-            raise MissingInputError(f"There is no finished table at {self.path}; build it first.")
-        return folders.numbered_children(self.spark, version, "batch", holding=RECEIPT_FILE)
-
-    def _receipt_at(self, batch: str) -> Receipt:
-        return Receipt(**{**folders.read_json(self.spark, f"{batch}/{RECEIPT_FILE}"), "path": batch})
-
-    def _load(self, batches: list[str], first: Receipt) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(StructType.fromJson(first.schema))
-        version = first.path.rpartition("/")[0]
-        return reader.options(basePath=version, **self.options).load(batches).select(*first.columns)
+        return self.exists() and not folders.exists(self.spark, self._pending) and self.receipt().built_from == inputs
 
-    def _write(
-        self, rows: DataFrame, folder: str, built_from: str | None, metrics: Mapping[str, Column]
-    ) -> Receipt:
-        observation = Observation()
-        measures = [metric.alias(name) for name, metric in metrics.items()]
-        writer = rows.observe(observation, F.count("*").alias("records"), *measures).write
-        writer.format(self.file_format).options(**self.options).partitionBy(*self.partition_by).save(folder)
-        measured = _reported(observation)
-        size = folders.size_in_bytes(self.spark, folder)
-        return Receipt(folder, measured.pop("records"), size, measured, built_from, rows.schema.jsonValue())
-
-    def _commit(self, receipt: Receipt) -> Receipt:
-        folders.create_json(self.spark, f"{receipt.path}/{RECEIPT_FILE}", asdict(receipt))
-        log.info(
-            "Wrote %s: %d records, %d bytes, columns %s %s",
-            receipt.path, receipt.records, receipt.bytes_written, receipt.columns, receipt.metrics or "",
-        )
-        return receipt
-
-
-@dataclass(frozen=True)
-class StoredDocument:
-    """A small JSON document under `path` that is replaced the way a table is."""
+    def partition(self, *values: object) -> str:
+        """The name of the folder that holds the rows with these values in the leading partition columns."""
+        pairs = zip(self.partition_by, values)
+        return "/".join(f"{column}={NULL_PARTITION if value is None else value}" for column, value in pairs)
 
-    spark: SparkSession
-    path: str
-
-    def next_folder(self) -> str:
-        """Where the next version will lie, for files that belong to it."""
-        return folders.qualified(self.spark, folders.next_child(self.spark, self.path, "version"))
-
-    def replace(self, content: dict, folder: str | None = None) -> str:
-        """Make `content` the current version, in `folder` if one was taken; returns the folder."""
-        folder = folder or self.next_folder()
-        folders.create_json(self.spark, f"{folder}/{DOCUMENT_FILE}", content)
-        return folder
-
-    def current_folder(self) -> str | None:
-        """The folder of the current version, if there is one."""
-        versions = folders.numbered_children(self.spark, self.path, "version", holding=DOCUMENT_FILE)
-        return folders.qualified(self.spark, versions[-1]) if versions else None
-
-
-def read_document(spark: SparkSession, folder: str) -> dict:
-    """The content of one version of a stored document."""
-    path = f"{folder}/{DOCUMENT_FILE}"
-    if not folders.exists(spark, path):
-        raise MissingInputError(f"Nothing is saved at {folder}.")
-    return folders.read_json(spark, path)
+    @property
+    def _pending(self) -> str:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_{name}.pending"
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.mode("append").format(self.file_format)
+        return writer.options(**self.options).partitionBy(*self.partition_by)
+
+    def _receipt_in(self, folder: str) -> Receipt | None:
+        path = f"{folder}/{RECEIPT_FILE}"
+        return Receipt(**folders.read_json(self.spark, path)) if folders.exists(self.spark, path) else None
+
+    def _publish(self) -> None:
+        """Move a finished replacement into place. A move that was interrupted goes on where it stopped."""
+        finished = self._receipt_in(self._pending)
+        if finished is None:
+            return
+        if finished.partitions is None:
+            former = self._receipt_in(self.path) if self.live else None
+            if former and former.application == self.spark.sparkContext.applicationId:
+                folders.remove_own(self.spark, self.path)
+            self._set_aside(self.path)
+            folders.move(self.spark, self._pending, self.path)
+            return
+        for name in (*finished.partitions, RECEIPT_FILE):
+            if folders.exists(self.spark, f"{self._pending}/{name}"):
+                self._set_aside(f"{self.path}/{name}")
+                folders.move(self.spark, f"{self._pending}/{name}", f"{self.path}/{name}")
+        if finished.application == self.spark.sparkContext.applicationId:
+            folders.remove_own(self.spark, self._pending)
+        self._set_aside(self._pending)
+
+    def _set_aside(self, path: str) -> None:
+        if folders.exists(self.spark, path):
+            parent, slash, _ = self.path.rstrip("/").rpartition("/")
+            inside = path.removeprefix(parent + slash)
+            folders.move(self.spark, path, f"{parent}{slash}_replaced/{uuid.uuid4().hex}/{inside}")
+
+
+def files_state(files: Iterable[str]) -> str:
+    """A name for what data files hold: Spark never writes two of the same name."""
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
 
 
 def content_state(lookup: DataFrame) -> str:

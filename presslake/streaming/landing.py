@@ -1,12 +1,13 @@
 """Watching the landing zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.jobs.bronze import BronzeFiles
 from presslake.jobs.landing import LandingCursor
 from presslake.operators.sizing import broadcast_if_few, cached
-from presslake.operators.uploads import LISTING_COLUMNS, first_uploads, ingest_requests
+from presslake.operators.uploads import UPLOAD_KEY, first_uploads, ingest_requests
+from presslake.sources.landing import read_landing_folder
 from presslake.streaming.runner import start_stream
 
 
@@ -16,7 +17,7 @@ def watch_landing_zone(
     """Request each new name in the stream `uploads` once and copy its file to bronze.
 
     `handled` lists the names dealt with before the first start. A request describes the name's
-    earliest upload, even if that arrives late.
+    earliest upload; if that arrives late, it corrects both the request and the copy.
     """
     LandingCursor(uploads.sparkSession, root).begin(handled)
     return start_stream(
@@ -24,11 +25,27 @@ def watch_landing_zone(
     )
 
 
+def watch_landing_folder(
+    spark: SparkSession, folder: str, root: str, handled: DataFrame | None = None, *, continuous: bool = False
+) -> StreamingQuery:
+    """As `watch_landing_zone`, for the files that appear under `folder`.
+
+    Spark's file stream would skip some names, so a stream of ticks lists the folder instead.
+    """
+    LandingCursor(spark, root).begin(handled)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def poll(tick: DataFrame) -> None:
+        _request_new_files(read_landing_folder(tick.sparkSession, folder), root)
+
+    return start_stream(ticks, poll, f"{root}/progress/landing_folder", continuous=continuous)
+
+
 def _request_new_files(batch: DataFrame, root: str) -> None:
     spark = batch.sparkSession
     cursor = LandingCursor(spark, root)
-    with cached(first_uploads(batch.select(*LISTING_COLUMNS))) as listing:
+    with cached(first_uploads(batch)) as listing:
         new = broadcast_if_few(cursor.unrequested(listing, listing.count()))
     # The copy comes first: once a request is recorded, a replay no longer sees its file as new.
-    BronzeFiles(spark, root).copy(batch.join(new, ["file_name", "last_modified"], "left_semi"))
+    BronzeFiles(spark, root).copy(batch.join(new, UPLOAD_KEY, "left_semi"))
     cursor.record(ingest_requests(new))

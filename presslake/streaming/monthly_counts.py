@@ -1,24 +1,22 @@
 """Keeping the dashboard's monthly counts per subject current as raw articles arrive."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presslake.functions.verdicts import is_fake, is_real
-from presslake.operators.curation import with_calendar, with_fingerprint, with_mapped_subjects
+from presslake.operators.curation import arriving_months, curate_facts
+from presslake.operators.sizing import cached, unseen
 from presslake.sources.store import StoredTable
 from presslake.streaming.runner import empty_batch, start_stream
 
-KEYS = ("year_month", "subject")
-COUNTS = ("articles", "fake_count", "real_count")
+# Keeps a small batch from writing one tiny file per shuffle partition.
+FACTS_PER_TASK = 1_000_000
 
 
 def monthly_counts_table(spark: SparkSession, root: str) -> StoredTable:
     """The table that `keep_monthly_counts` maintains."""
-    return StoredTable(spark, f"{root}/dashboard/live_monthly_counts")
+    return StoredTable(spark, f"{root}/dashboard/live_monthly_counts", live=True)
 
 
 def keep_monthly_counts(
@@ -27,37 +25,33 @@ def keep_monthly_counts(
     """Count the distinct articles of the labelled stream `raw` per month and subject.
 
     There is no watermark, because a late row updates its own month however old that is. The
-    state is one fingerprint per article, so large corpora need the RocksDB state store.
+    fingerprints of the counted articles lie in a table, so executors hold no state.
     """
-    narrow = with_fingerprint(raw).select("fingerprint", "label", "subject", "date")
-    articles = narrow.mapInPandas(_thin_out_copies, narrow.schema).dropDuplicates(["fingerprint"])
-    counts = (
-        with_mapped_subjects(with_calendar(articles), subject_map)
-        .groupBy(*KEYS)
-        .agg(F.count("*"), F.count_if(is_fake()), F.count_if(is_real()))
-        .toDF(*KEYS, *COUNTS)
-    )
     table = monthly_counts_table(raw.sparkSession, root)
     if not table.exists():
-        table.replace(empty_batch(counts))
-    return start_stream(
-        counts,
-        lambda changed: _upsert(changed, root),
-        f"{root}/progress/monthly_counts",
-        continuous=continuous,
-        output_mode="update",
+        table.replace(_counts(curate_facts(empty_batch(raw), subject_map)))
+    progress = f"{root}/progress/monthly_counts"
+    return start_stream(raw, lambda batch: _count_new(batch, subject_map, root), progress, continuous=continuous)
+
+
+def _count_new(batch: DataFrame, subject_map: DataFrame, root: str) -> None:
+    """Note the unseen articles, then count their months afresh, so that a replayed batch changes nothing."""
+    counted = StoredTable(batch.sparkSession, f"{root}/dashboard/counted_articles", partition_by=("year",))
+    facts = curate_facts(batch, subject_map).select("fingerprint", "label", "subject", "year_month", "year")
+    with cached(facts):
+        arrived, in_months = arriving_months(facts)
+        new = unseen(facts, counted.read().where(in_months), ["fingerprint"], arrived) if counted.exists() else facts
+        counted.append(new.coalesce(1 + arrived // FACTS_PER_TASK).sortWithinPartitions("year", "year_month"))
+
+    table = monthly_counts_table(batch.sparkSession, root)
+    held = table.read().withColumn("year", F.left("year_month", F.lit(4)))
+    untouched = held.where(~F.coalesce(in_months, F.lit(False))).drop("year")
+    table.replace(untouched.unionByName(_counts(counted.read().where(in_months))))
+
+
+def _counts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("year_month", "subject").agg(
+        F.count("*").alias("articles"),
+        F.count_if(is_fake()).alias("fake_count"),
+        F.count_if(is_real()).alias("real_count"),
     )
-
-
-def _thin_out_copies(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Streaming de-duplication has no step before its shuffle, so one task would get every copy
-    # of a viral story.
-    for chunk in chunks:
-        yield chunk.drop_duplicates("fingerprint")
-
-
-def _upsert(changed: DataFrame, root: str) -> None:
-    # Counts only grow, so the greater one is the newer one and a replayed batch changes nothing.
-    table = monthly_counts_table(changed.sparkSession, root)
-    both = changed.unionByName(table.read())
-    table.replace(both.groupBy(*KEYS).agg(*(F.max(name).alias(name) for name in COUNTS)))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from presslake.schemas import CLASS_FILE_SCHEMA, RAW_FIELDS
-from presslake.sources.class_files import parse_class_files, read_class_folder
-from presslake.sources.csv_export import export_csv, read_export
+from presslake.sources.class_files import file_parts, parse_class_files
+from presslake.sources.csv_export import LOSSLESS_CSV, export_csv, read_export
+from presslake.sources.landing import upload_parts
 from presslake.sources.tables import local_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.odd_tables import BOM, HEADER
@@ -34,8 +35,9 @@ def as_csv(records, **dialect):
 
 
 def parse(spark, *contents):
-    files = [(f"{number}/Fake.csv", len(content or b""), content) for number, content in enumerate(contents)]
-    return parse_class_files(local_table(spark, files, "file_name string, file_size bigint, content binary"))
+    files = [(f"{number}/Fake.csv", None, content) for number, content in enumerate(contents)]
+    uploads = local_table(spark, files, "file_name string, last_modified timestamp, content binary")
+    return parse_class_files(upload_parts(uploads))
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -88,20 +90,23 @@ def test_a_malformed_record_or_stray_quote_spares_its_neighbours(spark):
     ]
 
 
-def test_bulk_class_files_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "2017").mkdir()
-    (tmp_path / "Fake.csv").write_bytes(as_csv([('a "b"', "c,\nd\\", "", "e")], lineterminator="\n"))
-    (tmp_path / "2017" / "True.csv").write_bytes(as_csv([("f", "g", "h", "i")]))
-    (tmp_path / "notes.csv").write_bytes(as_csv([("j", "k", "l", "m")]))
-    expected = [('a "b"', "c,\nd\\", None, "e", 0), ("f", "g", "h", "i", 1)]
-    assert_same_rows(read_class_folder(spark, str(tmp_path)), expected)
+@pytest.mark.parametrize("part_bytes", [1, 50, 1000])
+def test_a_file_cut_into_parts_gives_the_records_of_the_whole(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr("presslake.sources.class_files.PART_BYTES", part_bytes)
+    records = as_csv(random_records(200, seed=3)).partition(b"\n")[2]
+    whole = BOM + b'\r\n"title",text,subject,date\n' + records + b'a 5" disk,b,c,d\n\nshort\n' + records
+    parts = list(file_parts("Fake.csv", io.BytesIO(whole)))
+    assert b"".join(content for _, content in parts) == whole and len(parts) > 5
+    parsed = parse(spark, *((header or b"") + content for header, content in parts))
+    assert_same_rows(parsed.drop("file_name"), parse(spark, whole).drop("file_name"))
 
 
 def test_an_export_replaces_the_older_one_and_reads_back_whole(spark, tmp_path):
     records = [*random_records(3000, seed=7), (None, None, None, None), ("nul\x00", "\x00", "x" * 100_000, "")]
-    export_csv(local_table(spark, random_records(3, seed=8), CLASS_FILE_SCHEMA), str(tmp_path))
-    export_csv(local_table(spark, records, CLASS_FILE_SCHEMA), str(tmp_path))
-    export = read_export(spark, str(tmp_path))
+    path = str(tmp_path / "export")
+    export_csv(local_table(spark, random_records(3, seed=8), CLASS_FILE_SCHEMA), path)
+    export_csv(local_table(spark, records, CLASS_FILE_SCHEMA), path)
+    export = read_export(spark, path)
     assert_same_rows(export, with_nulls(records))
     assert_same_rows(export.select("date"), [record[3:] for record in with_nulls(records)])
-    assert export.count() == len(records)
+    assert export.count() == spark.read.options(**LOSSLESS_CSV).csv(path).count() == len(records)

@@ -20,7 +20,7 @@ def root(spark, medium_dir, tmp_path_factory):
     gold = Gold(spark, folder)
     gold.publish(build_silver(spark, medium_dir, folder))
     receipts = Dashboard(spark, folder).refresh(gold, dashboard.REPORT_DATE)
-    assert {receipt.built_from for receipt in receipts.values()} == {gold.table.receipts()[0].path}
+    assert {receipt.built_from for receipt in receipts.values()} == {gold.table.state()}
     return folder
 
 

@@ -10,10 +10,11 @@ import pytest
 
 from presslake.errors import InvalidInputError, MissingInputError
 from presslake.jobs.bronze import BronzeFiles
-from presslake.jobs.gold import Gold
+from presslake.jobs.gold import Gold, query_lake
 from presslake.jobs.lake import Lake
 from presslake.jobs.landing import LandingCursor
 from presslake.jobs.silver import MergeReport, Silver
+from presslake.operators.uploads import current_files
 from presslake.plans import lake as queries
 from presslake.plans import lake_sql
 from presslake.schemas import CURATED_COLUMNS, TABLE_SCHEMAS
@@ -29,6 +30,14 @@ def uploads(spark, *files):
     return local_table(spark, rows, TABLE_SCHEMAS["landing_files"])
 
 
+def files_under(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def class_file(*titles_and_years):
+    return HEADER + "".join(f"{title},text,US,{year}-03-05\n" for title, year in titles_and_years).encode()
+
+
 def test_a_second_poll_requests_only_names_that_are_new_since(spark, tmp_path):
     cursor = LandingCursor(spark, str(tmp_path))
     cursor.begin(local_table(spark, [("old",)], "file_name string"))
@@ -53,7 +62,12 @@ def test_bronze_replaces_older_copies_and_copies_nothing_twice(spark, tmp_path,
     assert rows_of(bronze.unreadable()) == [("c", at(2))]
     assert "unreadable" in caplog.text
     assert bronze.ingest(later) == receipt
-    assert [batch.records for batch in bronze.copies.receipts()] == [4, 3]
+    assert bronze.copies.read().where("content IS NOT NULL").count() == 5
+
+
+def test_the_bytes_of_a_name_uploaded_once_pass_no_shuffle(spark, small_dir):
+    uploaded_once = physical_plan(current_files(read_table(spark, small_dir, "landing_files"))).split("\n   +- ")[0]
+    assert "content" in uploaded_once and "Exchange hashpartitioning" not in uploaded_once
 
 
 def test_silver_names_a_missing_table_or_column(spark, tmp_path):
@@ -91,6 +105,18 @@ def test_publishing_again_replaces_the_registered_table(spark, odd_dir, small_di
     served = spark.table("republished.news_dataset")
     assert_same_rows(served.select("article_id", *CURATED_COLUMNS), sql_rows(odd_dir, lake_sql.SILVER_BUILD))
     assert "PartitionFilters: [isnotnull(year" in physical_plan(served.where("year = '2017'"))
+    assert {spark.read.parquet(table.path).count() for table in (silver.table, gold.table)} == {served.count()}
+
+
+def test_opening_a_lake_serves_what_is_published_now_and_changes_nothing(spark, odd_dir, small_dir, tmp_path):
+    root, statement = str(tmp_path), queries.ARTICLES_PER_LABEL
+    with pytest.raises(MissingInputError, match="gold"):
+        query_lake(spark, root, statement)
+    for data_dir in (small_dir, odd_dir):
+        Gold(spark, root, schema="of_another_job").publish(queries.build_silver(spark, data_dir, root))
+        before = files_under(tmp_path)
+        assert_same_rows(query_lake(spark.newSession(), root, statement), sql_rows(data_dir, lake_sql.GOLD_SQL_QUERY))
+        assert files_under(tmp_path) == before
 
 
 def test_a_failed_registration_warns_and_keeps_all_data(spark, odd_dir, tmp_path, caplog):
@@ -116,11 +142,14 @@ def test_a_stopped_refresh_resumes_without_doubling(spark, odd_dir, tmp_path, mo
             lake.refresh(landed)
     with pytest.raises(MissingInputError, match="silver stage"):
         lake.refresh(only="gold")
-    (records,) = lake.records.table.receipts()
+    records = lake.records.table.receipt()
 
     receipts = lake.refresh(landed)
     assert receipts["records"] == records
-    assert records.metrics == {"fake_records": 5, "real_records": 1, "malformed_records": 2, "rejected_files": 4}
+    assert [
+        records.metrics[f"{kind}_{what}"] for what in ("records", "malformed") for kind in ("fake", "real")
+    ] == [5, 1, 1, 1]
+    assert lake.records.rejected_files().count() == 4
     assert rows_of(lake.bronze.unreadable()) == [("lost/True.csv", at(9))]
     assert lake.refresh(landed) == receipts
     assert_same_rows(lake.gold.articles().select(*CURATED_COLUMNS), sql_rows(odd_dir, lake_sql.LAKE_REFRESH))
@@ -140,3 +169,69 @@ def test_the_lake_follows_a_landing_folder_from_empty_to_replaced(spark, tmp_pat
         lake.refresh(read_landing_folder(spark, str(landing)))
     assert rows_of(lake.bronze.manifest.read().select("bronze_name")) == [("night desk/True.csv",)]
     assert rows_of(lake.gold.articles().select("title", "subject", "year_month")) == [("second", "World", "2017-03")]
+
+
+def test_every_name_in_a_landing_folder_is_copied_or_reported(spark, tmp_path):
+    landing, lake = tmp_path / "landing #1 100%", Lake(spark, str(tmp_path / "lake"))
+    files = {"_desk/Fake.csv": class_file(("hidden", 2017)), "b/c/True.csv": b"", ".note": b"a", "_n é.txt.gz": b"\xff"}
+    for name, content in files.items():
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(content)
+    (landing / "lost").write_bytes(b"vanishes once it is listed")
+    listing = read_landing_folder(spark, str(landing))
+    (landing / "lost").unlink()
+
+    lake.refresh(listing)
+    manifest = [(name, name, len(data), hashlib.sha256(data).hexdigest()) for name, data in files.items()]
+    assert_same_rows(lake.bronze.manifest.read(), manifest)
+    assert rows_of(lake.bronze.unreadable().select("file_name")) == [("lost",)]
+    assert rows_of(lake.records.rejected_files()) == [("b/c/True.csv", "empty")]
+    assert rows_of(lake.gold.articles().select("title")) == [("hidden",)]
+
+
+def test_a_large_class_file_goes_through_the_lake_in_parts(spark, tmp_path):
+    texts = [f'{number} said "yes",\n\n' * 500 for number in range(600)]
+    body = "".join(f'"{text.replace('"', '""')}",t,US,\r\n' for text in texts).encode()
+    whole = b"\xef\xbb\xbf\ntext,title,subject,date\ncut,short\n" + body + b"1,2,3,4,5"
+    # Deliberately corrupted: only the last part of the second file shows that it is cut off.
+    files = {"Fake.csv": whole, "True.csv": whole + b'\n"open'}
+    (tmp_path / "landing").mkdir()
+    for name, content in files.items():
+        (tmp_path / "landing" / name).write_bytes(content)
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.refresh(read_landing_folder(spark, str(tmp_path / "landing")))
+    parts = [row.content for row in lake.bronze.files().where("file_name = 'Fake.csv'").orderBy("part").collect()]
+    assert b"".join(parts) == whole and max(map(len, parts)) < len(whole) / 3
+    assert_same_rows(lake.gold.articles().select("text", "label"), [(text, 0) for text in texts])
+    assert_same_rows(lake.records.malformed_records(), [("Fake.csv", "cut,short"), ("Fake.csv", "1,2,3,4,5")])
+    assert rows_of(lake.records.rejected_files()) == [("True.csv", "ends_inside_quote")]
+
+
+def test_a_refresh_writes_only_what_the_new_uploads_touch(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    landed = [
+        ("a/Fake.csv", 1, class_file(("old", 2015), ("both", 2016))),
+        ("b/Fake.csv", 1, class_file(("both", 2016), ("gone", 2017))),
+    ]
+
+    def refreshed(*new):
+        landed.extend(new)
+        before = files_under(tmp_path)
+        receipts = lake.refresh(uploads(spark, *landed))
+        written = {path.relative_to(tmp_path) for path in files_under(tmp_path).keys() - before.keys()}
+        return receipts, {part for path in written if "_replaced" not in path.parts for part in path.parts}
+
+    def titles():
+        return sorted(row.title for row in spark.read.parquet(lake.gold.table.path).collect())
+
+    refreshed()
+    assert not {"records", "silver", "gold"} & refreshed(("logo.png", 2, b"\x89PNG"))[1]
+
+    receipts, written = refreshed(("b/Fake.csv", 3, class_file(("new", 2018), ("undated", "no"))))
+    assert receipts["records"].records == 2 and "year=2018" in written and "year=2015" not in written
+    assert titles() == ["both", "new", "old", "undated"]
+
+    refreshed(("a/Fake.csv", 4, None))
+    assert titles() == ["new", "undated"]
+    assert not {"records", "silver", "gold"} & refreshed()[1]

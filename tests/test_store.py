@@ -1,6 +1,8 @@
-"""Stored tables change one whole write at a time."""
+"""Stored tables are plain folders that change one whole write at a time."""
 
-from pathlib import Path
+from contextlib import suppress
+from dataclasses import replace
+from itertools import count
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,7 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from presslake.errors import MissingInputError
-from presslake.sources.store import StoredDocument, StoredTable, read_document
+from presslake.sources import folders
+from presslake.sources.documents import StoredDocument, read_document
+from presslake.sources.store import StoredTable
 
 
 def ids(rows):
@@ -24,32 +28,61 @@ def table(spark, tmp_path):
     return StoredTable(spark, f"{tmp_path}/a table")
 
 
-def test_replacing_leaves_open_readers_their_state(spark, table):
+def test_after_replacing_any_reader_sees_only_the_new_rows(spark, table, tmp_path):
     table.replace(spark.range(2))
-    opened = table.read()
     receipt = table.replace(spark.range(5, 8), "inputs", highest=F.max("id"))
-    assert (ids(opened), ids(table.read())) == ([0, 1], [5, 6, 7])
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == [5, 6, 7]
     assert (receipt.records, receipt.columns, receipt.metrics) == (3, ["id"], {"highest": 7})
     assert receipt.bytes_written > 0
-    assert table.receipts() == [receipt]
+    assert table.receipt() == receipt
     assert table.is_built_from("inputs") and not table.is_built_from("other inputs")
-    assert [Path(folder).name for folder in table.superseded()] == ["version=0"]
+    assert [ids(spark.read.parquet(str(former))) for former in tmp_path.glob("_replaced/*/a table")] == [[0, 1]]
 
 
-def test_appending_nothing_keeps_the_state(spark, table):
+def test_appending_changes_the_state_and_a_table_can_be_rewritten_from_itself(spark, table):
     table.append(spark.range(2))
-    table.append(spark.range(2, 3))
     state = table.state()
-    table.append(spark.range(0))
-    assert (table.state(), ids(table.read())) == (state, [0, 1, 2])
-
-
-def test_compacting_keeps_the_rows_of_many_batches(spark, table):
-    for number in range(11):
-        table.append(spark.range(number, number + 1, 1, 1))
-    assert table.state().endswith("batch=10")
-    table.compact()
-    assert (len(table.receipts()), ids(table.read())) == (1, list(range(11)))
+    table.append(spark.range(2, 3))
+    assert table.state() != state
+    table.replace(table.read().coalesce(1))
+    assert (len(table.files()), ids(table.read())) == (1, [0, 1, 2])
+
+
+@pytest.mark.parametrize("moves_before_crash", range(1, 8))
+def test_replacing_partitions_is_completed_after_a_crash(spark, table, monkeypatch, moves_before_crash):
+    table, move, moves = replace(table, partition_by=("rest",)), folders.move, count()
+    table.replace(spark.range(6).withColumn("rest", F.nullif(F.col("id") % 3, F.lit(2))))
+    untouched = {file for file in table.files() if "rest=0" in file}
+
+    def move_or_die(*arguments):
+        if next(moves) == moves_before_crash:
+            raise InterruptedError
+        move(*arguments)
+
+    with monkeypatch.context() as patched, suppress(InterruptedError):
+        patched.setattr(folders, "move", move_or_die)
+        table.replace(
+            spark.range(9, 10).withColumn("rest", F.lit(1)), "new", [table.partition(1), table.partition(None)]
+        )
+    assert ids(table.read()) == [0, 3, 9] and table.is_built_from("new")
+    assert untouched < set(table.files())
+
+
+def test_a_live_table_deletes_only_what_this_application_wrote(spark, table, tmp_path, monkeypatch):
+    table = replace(table, live=True)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark.sparkContext), "applicationId", "an earlier run")
+        table.replace(spark.range(1))
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert [ids(spark.read.parquet(str(former))) for former in tmp_path.glob("_replaced/*/*")] == [[0]]
+
+
+def test_an_append_does_not_commit_what_a_crashed_one_left(spark, table):
+    table.replace(spark.range(1))
+    spark.range(7, 8).write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    table.append(spark.range(1, 2))
+    assert ids(table.read()) == [0, 1]
 
 
 def test_a_failed_append_is_invisible_and_can_be_repeated(spark, table):

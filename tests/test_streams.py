@@ -6,18 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from presslake.jobs.bronze import BronzeFiles
+from presslake.jobs.lake import Lake
 from presslake.jobs.landing import LandingCursor
 from presslake.jobs.silver import Silver
 from presslake.plans import dashboard_sql, lake_sql
-from presslake.schemas import CLASS_TABLES, CURATED_COLUMNS
-from presslake.sources.landing import stream_landing_folder
+from presslake.schemas import CLASS_TABLES, CURATED_COLUMNS, TABLE_SCHEMAS
 from presslake.sources.store import StoredTable
-from presslake.sources.tables import read_articles, read_table, stream_table
-from presslake.streaming.landing import watch_landing_zone
+from presslake.sources.tables import local_table, read_articles, read_table, stream_table
+from presslake.streaming.landing import watch_landing_folder, watch_landing_zone
 from presslake.streaming.monthly_counts import keep_monthly_counts, monthly_counts_table
 from presslake.streaming.silver import keep_silver_current
 from tests.helpers import assert_same_rows, rows_of, sql_rows
-from tests.odd_tables import TABLES, write_table
+from tests.odd_tables import HEADER, TABLES, at, write_table
 
 
 def deliver_articles(folder, part):
@@ -28,14 +28,14 @@ def deliver_articles(folder, part):
 
 def crash_after_next_write(monkeypatch, start):
     """Run a stream that dies after a batch has written, but before its progress is recorded."""
-    commit = StoredTable._commit
+    append = StoredTable.append
 
-    def commit_and_die(table, receipt):
-        commit(table, receipt)
+    def append_and_die(table, rows):
+        append(table, rows)
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(StoredTable, "_commit", commit_and_die)
+        patched.setattr(StoredTable, "append", append_and_die)
         with pytest.raises(StreamingQueryException):
             start().awaitTermination()
 
@@ -72,35 +72,85 @@ def test_monthly_counts_take_late_rows_and_never_count_twice(spark, odd_dir, tmp
     assert_same_rows(monthly_counts_table(spark, root).read(), sql_rows(odd_dir, dashboard_sql.MONTHLY_STREAM))
 
 
-def test_the_watcher_requests_first_uploads_even_when_they_arrive_last(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_refresh_takes_no_streamed_article_away(spark, odd_dir, tmp_path):
+    feed, root, subjects = tmp_path / "feed", str(tmp_path / "lake"), read_table(spark, odd_dir, "subject_map")
+    lake = Lake(spark, root, subjects)
+
+    def stream(part, *titles):
+        for name, rows in zip(CLASS_TABLES.values(), ([(1, title, "b", "c", "d") for title in titles], [])):
+            write_table(f"{feed}/{name}.parquet/part-{part}.parquet", name, rows)
+        keep_silver_current(read_articles(spark, str(feed), stream_table), subjects, root).awaitTermination()
+
+    def refresh(hour, *titles):
+        content = HEADER + "".join(f"{title},b,c,d\n" for title in titles).encode()
+        lake.refresh(local_table(spark, [("Fake.csv", at(hour), 1, "tag", content)], TABLE_SCHEMAS["landing_files"]))
+        return sorted(row.title for row in lake.gold.articles().collect())
+
+    stream(0, "streamed", "streamed first")
+    assert refresh(1, "streamed first", "landed first", "landed") == [
+        "landed", "landed first", "streamed", "streamed first"
+    ]
+    stream(1, "landed first")
+    assert refresh(2, "new") == ["landed first", "new", "streamed", "streamed first"]
+
+
+def test_many_batches_leave_no_state_on_executors_and_few_folders(spark, odd_dir, tmp_path):
+    for number in range(50):
+        write_table(
+            f"{tmp_path}/feed/{number}.parquet", "fake_articles", [(1, str(number // 2), "", "US", "2017-03-05")]
+        )
+    feed = spark.readStream.schema(
+        TABLE_SCHEMAS["fake_articles"]
+    ).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/feed")
+    query = keep_monthly_counts(
+        feed.selectExpr("*", "0 AS label"), read_table(spark, odd_dir, "subject_map"), str(tmp_path)
+    )
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, query.lastProgress.stateOperators) == (49, [])
+    assert rows_of(
+        spark.read.parquet(monthly_counts_table(spark, str(tmp_path)).path)
+    ) == [("2017-03", "US", 25, 25, 0)]
+    assert sum(path.is_dir() for path in (tmp_path / "dashboard").rglob("*")) == 3
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_the_watcher_ends_alike_in_either_order_of_arrival(spark, odd_dir, tmp_path, monkeypatch, newest_first):
     feed, root, handled = tmp_path / "feed", str(tmp_path / "lake"), read_table(spark, odd_dir, "processed_files")
 
     def start():
         return watch_landing_zone(stream_table(spark, str(feed), "landing_files"), root, handled)
 
-    newest_first = sorted(TABLES["landing_files"], key=lambda upload: upload[1], reverse=True)
-    write_table(f"{feed}/landing_files.parquet/part-0.parquet", "landing_files", newest_first[:-3])
+    unreadable_at_first = [("mended", at(0), 1, "tag", None), ("mended", at(9), 1, "tag", b"x")]
+    uploads = sorted(TABLES["landing_files"] + unreadable_at_first, key=lambda upload: upload[1], reverse=newest_first)
+    write_table(f"{feed}/landing_files.parquet/part-0.parquet", "landing_files", uploads[:-4])
     start().awaitTermination()
-    write_table(f"{feed}/landing_files.parquet/part-1.parquet", "landing_files", newest_first[-5:])
+    write_table(f"{feed}/landing_files.parquet/part-1.parquet", "landing_files", uploads[-6:])
     crash_after_next_write(monkeypatch, start)
     start().awaitTermination()
 
+    stored = spark.read.parquet(LandingCursor(spark, root).table.path).where("run_key IS NOT NULL")
     expected = sql_rows(odd_dir, lake_sql.LANDING_WATCH_STREAM)
-    assert_same_rows(LandingCursor(spark, root).requests().drop("etag"), expected)
-    copied = rows_of(BronzeFiles(spark, root).copies.read().select("file_name", "last_modified"))
-    assert len(copied) == len(set(copied))
-    assert {request[:2] for request in expected} <= set(copied)
+    assert_same_rows(stored.where("file_name != 'mended'").drop("etag", "is_correction"), expected)
+    assert rows_of(
+        stored.where("file_name = 'mended'").select("last_modified", "is_correction")
+    ) == [(at(0), newest_first)]
+    contents = {upload[:2]: upload[4] for upload in uploads}
+    copies = [(name, contents[name, time]) for name, time, *_ in expected]
+    assert_same_rows(BronzeFiles(spark, root).files().select("file_name", "content"), copies)
 
 
-def test_a_continuous_watcher_keeps_running_on_a_folder(spark, tmp_path):
+def test_a_folder_watcher_sees_every_name_whether_it_drains_or_keeps_running(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "lake")
-    (landing / "desk").mkdir(parents=True)
-    (landing / "desk" / "note").write_bytes(b"hello")
-    query = watch_landing_zone(stream_landing_folder(spark, str(landing)), root, continuous=True)
-    try:
-        while query.lastProgress is None:
-            assert not query.awaitTermination(0.2)
-        assert query.isActive
-    finally:
-        query.stop()
-    assert rows_of(BronzeFiles(spark, root).files().select("file_name", "content")) == [("desk/note", b"hello")]
+    files = {"_desk/Fake.csv": b"hello", ".note": b"a", "empty": b""}
+    (landing / "_desk").mkdir(parents=True)
+    for name, content in files.items():
+        (landing / name).write_bytes(content)
+        query = watch_landing_folder(spark, str(landing), root, continuous=not content)
+        try:
+            while not query.awaitTermination(0.2) and (content or query.lastProgress is None):
+                pass
+            assert query.isActive == (not content)
+        finally:
+            query.stop()
+        assert (name,) in rows_of(LandingCursor(spark, root).handled_names())
+    assert_same_rows(BronzeFiles(spark, root).files().select("file_name", "content"), list(files.items()))
