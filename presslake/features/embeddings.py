@@ -1,6 +1,6 @@
 """Sentence embeddings as the mean of pretrained token vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.features.matrices import sorted_locally, to_lists, to_matrix
-from presslake.features.tokens import chunks, text_bytes, tokenise
-from presslake.functions.text import tokens
+from presslake.features.tokens import Uses, chunks, text_bytes, tokenise
 from presslake.sources.store import StoredTable, content_state
 
 EMBEDDING_WIDTH = 384
@@ -25,20 +24,27 @@ def usable_vectors(token_vectors: DataFrame) -> DataFrame:
     return token_vectors.where((F.size("vector") == EMBEDDING_WIDTH) & is_finite).select("token", "vector")
 
 
+def mean_vectors(tokens: Uses, known: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a tokenised chunk of texts: how many of each one's tokens are `known`, and the mean of their vectors."""
+    cells = tokens.counts(known)
+    uses = cells.row_sums(cells.values).astype(np.int32)
+    return uses, cells @ vectors / np.maximum(uses, 1)[:, None]
+
+
 class TokenEmbedder:
-    """Embeds whole texts by a table of token and vector."""
+    """Embeds whole texts by a table of token and vector. `lookup` is that table as a broadcast, if it is small."""
 
     def __init__(self, token_vectors: DataFrame, max_broadcast_tokens: int = MAX_BROADCAST_TOKENS):
         self.vectors = usable_vectors(token_vectors)
-        self._shared = None
+        self.lookup = None
         if self.vectors.count() <= max_broadcast_tokens:
             table = sorted_locally(self.vectors, "token")
             lookup = table["token"].combine_chunks(), to_matrix(table["vector"], EMBEDDING_WIDTH)
-            self._shared = token_vectors.sparkSession.sparkContext.broadcast(lookup)
+            self.lookup = token_vectors.sparkSession.sparkContext.broadcast(lookup)
 
     def embed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `known_tokens` and `embedding`, which is all 0 without any; `key` identifies a row."""
-        return self._by_join(rows, key) if self._shared is None else self._in_place(rows)
+        return self._by_join(rows, key) if self.lookup is None else self._in_place(rows)
 
     def save(self, folder: str) -> dict:
         """Store the vectors in `folder` and return what `load_embedder` needs."""
@@ -51,21 +57,27 @@ class TokenEmbedder:
         return content_state(self.vectors)
 
     def _in_place(self, rows: DataFrame) -> DataFrame:
-        shared = self._shared
+        shared = self.lookup
 
         @F.arrow_udf("known_tokens int, embedding array<double>")
         def mean_vector(texts: pa.Array) -> pa.Array:
-            known, vectors = shared.value
-            counts = [tokenise(chunk).counts(known) for chunk in chunks(texts)]
-            uses = np.concatenate([cells.row_sums(cells.values) for cells in counts]).astype(np.int32)
-            means = np.vstack([cells @ vectors for cells in counts]) / np.maximum(uses, 1)[:, None]
+            embedded = (mean_vectors(tokenise(chunk), *shared.value) for chunk in chunks(texts))
+            uses, means = map(np.concatenate, zip(*embedded, strict=True))
             return pa.StructArray.from_arrays([uses, to_lists(means)], ["known_tokens", "embedding"])
 
         return rows.withColumn("embedded", mean_vector(text_bytes("content"))).select(*rows.columns, "embedded.*")
 
     def _by_join(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+                tokens = tokenise(chunk["text_bytes"])
+                cells = tokens.counts()
+                keys = {name: chunk[name].take(cells.rows) for name in key}
+                yield pa.record_batch({**keys, "token": tokens.names.take(cells.columns), "count": cells.values})
+
         # After counting, even the commonest token has only one row per text in the join.
-        uses = rows.select(*key, F.explode(tokens("content")).alias("token")).groupBy(*key, "token").count()
+        schema = f"{rows.select(*key).schema.toDDL()}, token string, count bigint"
+        uses = rows.select(*key, text_bytes("content")).mapInArrow(count_tokens, schema)
         mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("count").cast("double")))
         means = (
             uses.join(self.vectors, "token")

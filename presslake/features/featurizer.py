@@ -5,28 +5,28 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.errors import InvalidInputError
-from presslake.features.embeddings import EMBEDDING_WIDTH, TokenEmbedder
+from presslake.features.embeddings import EMBEDDING_WIDTH, TokenEmbedder, mean_vectors
 from presslake.features.matrices import sorted_locally, to_lists, to_matrix
-from presslake.features.neural import OnnxEmbedder
+from presslake.features.neural import NeuralEmbedder
 from presslake.features.style import STYLE_FEATURES, with_style_features
 from presslake.features.svd import leading_directions
 from presslake.features.tfidf import TfIdf, fit_vocabulary
-from presslake.features.tokens import chunks, text_bytes
+from presslake.features.tokens import Uses, chunks, text_bytes, tokenise
 from presslake.session import run_together
 from presslake.settings import LearningSettings
-from presslake.sources.store import StoredDocument, StoredTable, read_document
+from presslake.sources.documents import StoredDocument, read_document
+from presslake.sources.store import StoredTable
 
-Embedder = TokenEmbedder | OnnxEmbedder
+Embedder = TokenEmbedder | NeuralEmbedder
 
 
 def save_vocabulary(documents: DataFrame, folder: str, max_terms: int) -> DataFrame:
     """Fit the TF-IDF vocabulary on `documents`, store it in `folder` and return the stored table."""
-    table = StoredTable(documents.sparkSession, f"{folder}/vocabulary")
-    return table.read_batch(table.replace(fit_vocabulary(documents, max_terms)))
+    return StoredTable(documents.sparkSession, f"{folder}/vocabulary").stored(fit_vocabulary(documents, max_terms))
 
 
 class TermReducer:
@@ -55,13 +55,21 @@ class TermReducer:
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """Add the array `reduced`, which is all 0 for a text without vocabulary terms."""
+        return rows.withColumn("reduced", self.projection())
+
+    def projection(self, token_lookup: Broadcast | None = None) -> Column:
+        """The reduced weights of `content`, after its mean token vector if a lookup is given; tokenises once."""
         tfidf, directions = self.tfidf, self._shared
 
+        def blocks(tokens: Uses) -> list[np.ndarray]:
+            embedding = [] if token_lookup is None else [mean_vectors(tokens, *token_lookup.value)[1]]
+            return [*embedding, tfidf.weigh(tokens) @ directions.value]
+
         @F.arrow_udf("array<double>")
         def project(texts: pa.Array) -> pa.Array:
-            return to_lists(np.vstack([tfidf.weigh(chunk) @ directions.value for chunk in chunks(texts)]))
+            return to_lists(np.block([blocks(tokenise(chunk)) for chunk in chunks(texts)]))
 
-        return rows.withColumn("reduced", project(text_bytes("content")))
+        return project(text_bytes("content"))
 
 
 class Featurizer:
@@ -101,16 +109,16 @@ class Featurizer:
 
     def transform(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace `content`, which must not be null, by its unscaled `features`."""
-        blocks = with_style_features(self.reducer.reduce(self.embedder.embed(rows, key)))
-        features = F.concat("embedding", "reduced", F.array(*STYLE_FEATURES))
-        return blocks.select(*rows.drop("content").columns, features.alias("features"))
+        if isinstance(self.embedder, TokenEmbedder) and self.embedder.lookup is not None:
+            blocks, leading = rows, self.reducer.projection(self.embedder.lookup)
+        else:
+            blocks, leading = self.embedder.embed(rows, key), F.concat("embedding", self.reducer.projection())
+        features = F.concat(leading, F.array(*STYLE_FEATURES))
+        return with_style_features(blocks).select(*rows.drop("content").columns, features.alias("features"))
 
 
 def load_embedder(spark: SparkSession, saved: dict) -> Embedder:
     """The embedder whose `save` returned `saved`."""
     if "token_vectors" in saved:
         return TokenEmbedder(StoredTable(spark, saved["token_vectors"]).read())
-    embedder = OnnxEmbedder(spark, saved["onnx_folder"], saved["window"])
-    if embedder.state() != saved["state"]:
-        raise InvalidInputError(f"The encoder in {embedder.folder} has changed since the models were trained.")
-    return embedder
+    return NeuralEmbedder(saved["loader"])

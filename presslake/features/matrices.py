@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# The tasks' matrices are added up in blocks of so many cells, each block by a task of its own.
+# Matrices are multiplied, and added up across tasks, in blocks of so many cells.
 CELLS_PER_BLOCK = 50_000
 # A direction with less than this share of the strongest one's energy is rounding noise.
 RANK_TOLERANCE = 1e-11
@@ -39,11 +38,16 @@ class SparseRows:
         return SparseRows(width, self.columns[order], self.rows[order], self.values[order])
 
     def __matmul__(self, matrix: np.ndarray) -> np.ndarray:
-        # Row by row, so that equal rows give equal results whatever else is in their batches.
-        bounds = np.searchsorted(self.rows, np.arange(self.height + 1)).tolist()
-        product = np.empty((self.height, matrix.shape[1]))
-        for row, (start, end) in enumerate(pairwise(bounds)):
-            product[row] = self.values[start:end] @ matrix[self.columns[start:end]]
+        # Rows with equally many cells are multiplied as one stack. Each row's arithmetic is its own,
+        # so equal rows give equal results whatever else is in their batches.
+        bounds = np.searchsorted(self.rows, np.arange(self.height + 1))
+        lengths, product = np.diff(bounds), np.zeros((self.height, matrix.shape[1]))
+        for length in np.unique(lengths[lengths > 0]):
+            rows = np.flatnonzero(lengths == length)
+            step = max(1, CELLS_PER_BLOCK // max(1, length * matrix.shape[1]))
+            for stack in np.split(rows, range(step, len(rows), step)):
+                cells = bounds[stack, None] + np.arange(length)
+                product[stack] = (self.values[cells[:, None]] @ matrix[self.columns[cells]])[:, 0]
         return product
 
 

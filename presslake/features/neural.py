@@ -1,22 +1,20 @@
 """Sentence embeddings from a neural encoder that the user supplies."""
 
-import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
+from pkgutil import resolve_name
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presslake.errors import InvalidInputError, MissingInputError
+from presslake.errors import MissingInputError
 from presslake.features.embeddings import EMBEDDING_WIDTH
 from presslake.features.matrices import to_lists
-from presslake.sources import folders
 
 BATCH_SIZE = 32
-WINDOW_TOKENS = 256
-MAX_MODEL_BYTES = 512 * 1024**2
 
 Encoder = Callable[[list[str]], np.ndarray]
 
@@ -45,71 +43,28 @@ def encoded(text: Column, load_encoder: Callable[[], Encoder], batch_size: int =
     return encode_chunks(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
-class OnnxEmbedder:
-    """Embeds whole texts with a transformer saved as `model.onnx` and `tokenizer.json` in `folder`.
+@dataclass(frozen=True)
+class NeuralEmbedder:
+    """Embeds texts with the encoder that the function named `loader`, as `module:function`, returns.
 
-    The network sees a limited window, so a long text is cut into windows and the token states of
-    all of them are averaged. Executors need the packages onnxruntime and tokenizers.
+    Saved models remember the name, so that they can score new texts later. Executors must be able
+    to import the module, and an encoder that changes needs a new name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: int = WINDOW_TOKENS):
-        self.folder, self.window = folders.qualified(spark, folder), window
-        files = [_read_model_file(spark, f"{folder}/{name}") for name in ("model.onnx", "tokenizer.json")]
-        self._checksum = hashlib.sha256(b"".join(files)).hexdigest()
-        self._files = spark.sparkContext.broadcast(files)
+    loader: str
 
     def embed(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Add the `embedding` of each row's content. Rows stay in place, so no `key` is needed."""
-        files, window = self._files, self.window
-        return rows.withColumn("embedding", encoded(F.col("content"), lambda: _onnx_encoder(*files.value, window)))
+        try:
+            load_encoder = resolve_name(self.loader)
+        except (AttributeError, ImportError, ValueError) as error:
+            raise MissingInputError(f"The sentence encoder {self.loader} cannot be found: {error}.") from error
+        return rows.withColumn("embedding", encoded(F.col("content"), load_encoder))
 
     def save(self, folder: str) -> dict:
         """What `load_embedder` needs. The network stays where the user keeps it."""
-        return {"onnx_folder": self.folder, "window": self.window, "state": self.state()}
+        return {"loader": self.loader}
 
     def state(self) -> str:
-        """A name for this network, so that features made with another one are not reused."""
-        return f"{self._checksum}:{self.window}"
-
-
-def _read_model_file(spark: SparkSession, path: str) -> bytes:
-    if not folders.exists(spark, path):
-        raise MissingInputError(f"The sentence encoder lacks {path}.")
-    if folders.size_in_bytes(spark, path) > MAX_MODEL_BYTES:
-        raise InvalidInputError(f"{path} is too large to broadcast; install it on the executors and use `encoded`.")
-    return bytes(spark.read.format("binaryFile").load(path).first().content)
-
-
-def _onnx_encoder(network: bytes, tokenizer_json: bytes, window: int) -> Encoder:
-    import onnxruntime
-    from tokenizers import Tokenizer
-
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(network, options, providers=["CPUExecutionProvider"])
-    tokenizer = Tokenizer.from_buffer(tokenizer_json)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-
-    def windows_of(text: str) -> list[list[int]]:
-        whole = tokenizer.encode(text, add_special_tokens=False)
-        whole.truncate(window - tokenizer.num_special_tokens_to_add(False))
-        first = tokenizer.post_process(whole)
-        return [part.ids for part in (first, *first.overflowing) if part.ids]
-
-    def encode(texts: list[str]) -> np.ndarray:
-        sums, counts = np.zeros((len(texts), EMBEDDING_WIDTH)), np.zeros((len(texts), 1))
-        windows = ((row, ids) for row, text in enumerate(texts) for ids in windows_of(text))
-        for batch in batched(windows, BATCH_SIZE):
-            lengths = np.array([len(ids) for _, ids in batch])
-            mask = np.arange(lengths.max()) < lengths[:, None]
-            padded = np.zeros(mask.shape, np.int64)
-            padded[mask] = np.concatenate([ids for _, ids in batch])
-            inputs = {"input_ids": padded, "attention_mask": mask.astype(np.int64), "token_type_ids": padded * 0}
-            states = session.run(None, {wanted.name: inputs[wanted.name] for wanted in session.get_inputs()})[0]
-            for (row, ids), state in zip(batch, states, strict=True):
-                sums[row] += state[: len(ids)].sum(axis=0, dtype=np.float64)
-                counts[row] += len(ids)
-        return sums / np.maximum(counts, 1)
-
-    return encode
+        """A name for this encoder, so that features made with another one are not reused."""
+        return self.loader

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from presslake.errors import InvalidInputError
 from presslake.features.matrices import SparseRows, strong_axes, summed_over_tasks
 from presslake.features.tfidf import TfIdf
-from presslake.features.tokens import text_bytes, text_chunks
+from presslake.features.tokens import text_bytes, text_chunks, tokenise
 from presslake.functions.numbers import total
 from presslake.session import checkpointed
 
@@ -23,6 +23,7 @@ REFINING_PASSES = 3
 SPARE_DIRECTIONS = 200
 # Every task returns a whole matrix of partial sums, so it should have many rows to show for it.
 LEAST_ROWS_PER_TASK = 2000
+MOST_ROWS_PER_TASK = 200_000
 MAX_BASIS_BYTES = 512 * 1024**2
 
 # How a chunk of weights is packed into one row, which the JVM then passes along as plain bytes.
@@ -64,14 +65,14 @@ def leading_directions(documents: DataFrame, tfidf: TfIdf, components: int, seed
 def _packed_weights(documents: DataFrame, tfidf: TfIdf) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_chunks(batches):
-            cells = tfidf.weigh(texts)
+            cells = tfidf.weigh(tokenise(texts))
             packed = {name: [getattr(cells, name).astype(kind).tobytes()] for name, kind in _PACKED_TYPES.items()}
             yield pa.record_batch({"height": [cells.height], **packed})
 
     schema = "height bigint, rows binary, columns binary, values binary"
     weights = checkpointed(documents.select(text_bytes("content")).mapInArrow(pack, schema))
     height, cores = weights.agg(total("height")).first()[0], documents.sparkSession.sparkContext.defaultParallelism
-    return weights.coalesce(min(1 + height // LEAST_ROWS_PER_TASK, 2 * cores))
+    return weights.coalesce(1 + max(min(height // LEAST_ROWS_PER_TASK, cores - 1), height // MOST_ROWS_PER_TASK))
 
 
 def _summed(weights: DataFrame, basis: np.ndarray, product: Product, shape: tuple[int, int]) -> np.ndarray:

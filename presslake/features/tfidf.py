@@ -98,13 +98,16 @@ class TfIdf:
         schema = f"{rows.select(*key).schema.toDDL()}, term string, tf int, weight double"
         return rows.select(*key, text_bytes("content")).mapInArrow(list_weights, schema)
 
-    def weigh(self, texts: pa.Array) -> SparseRows:
-        """The weights of a chunk of texts, for use inside a task."""
-        return _terms_in(texts).counts(self.terms).normalised(self.idf)
+    def weigh(self, tokens: Uses) -> SparseRows:
+        """The weights of a tokenised chunk of texts, for use inside a task."""
+        return _terms_of(tokens).counts(self.terms).normalised(self.idf)
 
 
 def _terms_in(texts: pa.Array) -> Uses:
-    tokens = tokenise(texts)
+    return _terms_of(tokenise(texts))
+
+
+def _terms_of(tokens: Uses) -> Uses:
     return tokens.only(pc.greater_equal(pc.utf8_length(tokens.names), SHORTEST_TOKEN)).with_pairs()
 
 

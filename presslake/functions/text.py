@@ -1,10 +1,8 @@
-"""Words, tokens and fingerprints of texts."""
+"""Words and fingerprints of texts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token is a run of Unicode letters, Unicode numbers and underscores.
-TOKEN = r"[\p{L}\p{N}_]+"
 # A word is a run between Unicode white space, which includes the no-break spaces.
 WORD = r"\P{IsWhite_Space}+"
 
@@ -29,11 +27,6 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
 
 
-def tokens(text: Column | str) -> Column:
-    """The lower-cased tokens of `text`, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
-
-
 def digest(value: Column | str) -> Column:
     """The 32-byte SHA-256 of a string, null for null."""
     return F.unhex(F.sha2(value, 256))

@@ -1,11 +1,13 @@
 """Queries that turn every raw row's title and text into one kind of features."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.features.embeddings import TokenEmbedder
 from presslake.features.featurizer import TermReducer, save_vocabulary
-from presslake.features.neural import OnnxEmbedder
+from presslake.features.neural import Encoder, encoded
 from presslake.features.scaling import fit_scaler, standardised
 from presslake.features.style import STYLE_FEATURES, with_style_features
 from presslake.features.tfidf import TfIdf
@@ -27,7 +29,7 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style features with zero mean and unit variance; the scaler is saved for other rows."""
     features = checkpointed(handcrafted_features(spark, data_dir))
     scaler = StoredTable(spark, f"{new_work_folder(spark, 'transformers')}/scaler")
-    return standardised(features, scaler.read_batch(scaler.replace(fit_scaler(features, STYLE_FEATURES))))
+    return standardised(features, scaler.stored(fit_scaler(features, STYLE_FEATURES)))
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -62,9 +64,9 @@ def sentence_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedder.embed(_documents(spark, data_dir), ARTICLE_KEY).drop("content")
 
 
-def neural_embeddings(spark: SparkSession, data_dir: str, encoder_dir: str) -> DataFrame:
-    """Every document encoded by the ONNX sentence encoder that the user keeps in `encoder_dir`."""
-    return OnnxEmbedder(spark, encoder_dir).embed(_documents(spark, data_dir)).drop("content")
+def neural_embeddings(spark: SparkSession, data_dir: str, load_encoder: Callable[[], Encoder]) -> DataFrame:
+    """Every document encoded, in batches of 32, by the sentence encoder that `load_encoder` returns."""
+    return _documents(spark, data_dir).select(*ARTICLE_KEY, encoded(F.col("content"), load_encoder).alias("embedding"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Tokens, directions, embeddings and the assembled features, against plain NumPy."""
 
 import random
+import sys
 import unicodedata
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from presslake.errors import MissingInputError
 from presslake.features import tfidf
 from presslake.features.embeddings import TokenEmbedder
 from presslake.features.featurizer import Featurizer
-from presslake.features.neural import encoded
+from presslake.features.neural import NeuralEmbedder, encoded
 from presslake.features.scaling import fit_scaler, standardised
 from presslake.features.style import with_style_features
 from presslake.features.tokens import text_bytes, tokenise
@@ -21,11 +24,19 @@ from presslake.operators.samples import raw_documents
 from presslake.plans import features, features_sql
 from presslake.schemas import ARTICLE_KEY
 from presslake.settings import LearningSettings
-from presslake.sources.store import StoredDocument
+from presslake.sources.documents import StoredDocument
 from presslake.sources.tables import local_table, read_articles, read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, rows_of, sql_rows
 from tests.odd_tables import write_all
 
+# Tasks get the stand-in encoder with their code, wherever the tests were started from.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def load_encoder():
+    """A made-up encoder that reports each text's length and its batch's size."""
+    return lambda texts: np.array([[len(text), len(texts)] + [0.5] * 382 for text in texts])
+
 
 def by_key(rows):
     return {tuple(row[:2]): row[2:] for row in rows}
@@ -116,10 +127,29 @@ def test_a_token_table_too_large_to_broadcast_gives_the_same_embeddings(spark, o
     assert_matches_sql(embedded.drop("content"), odd_dir, features_sql.SENTENCE_EMBEDDINGS)
 
 
-def test_a_supplied_encoder_gets_whole_texts_in_batches_of_32(spark):
-    def load_encoder():
-        return lambda texts: np.array([[len(text), len(texts)] + [0.5] * 382 for text in texts])
+def test_the_size_of_the_token_table_does_not_change_what_a_token_is(spark):
+    vectors = local_table(spark, [("news", [1.0] * 384)], "token string, vector array<float>")
+    texts = local_table(spark, [(1, "news\U00031350"), (2, "NEWS\u0301")], "id int, content string")
+    assert_same_rows(*(TokenEmbedder(vectors, limit).embed(texts, ["id"]) for limit in (0, 1)))
+
+
+def test_the_neural_query_encodes_every_article(spark, data_dir):
+    lengths = raw_documents(read_articles(spark, data_dir)).select(*ARTICLE_KEY, F.length("content"), F.lit(384))
+    embedded = features.neural_embeddings(spark, data_dir, load_encoder)
+    assert_same_rows(embedded.select(*ARTICLE_KEY, F.col("embedding")[0].cast("int"), F.size("embedding")), lengths)
 
+
+def test_saved_transformers_remember_their_encoder(spark, tmp_path):
+    texts = local_table(spark, [(1, "first words"), (2, "last")], "id int, content string")
+    home = StoredDocument(spark, str(tmp_path))
+    Featurizer.fit(texts, NeuralEmbedder(f"{__name__}:load_encoder"), home, LearningSettings())
+    vectors = dict(Featurizer.load(spark, home.current_folder()).transform(texts, ["id"]).collect())
+    assert (len(vectors[2]), vectors[2][0], vectors[2][383]) == (710, 4, 0.5)
+    with pytest.raises(MissingInputError, match="no_such_encoder"):
+        NeuralEmbedder(f"{__name__}:no_such_encoder").embed(texts)
+
+
+def test_a_supplied_encoder_gets_whole_texts_in_batches_of_32(spark):
     texts = local_table(spark, [(None,), *(("x" * n * 1000,) for n in range(69, 0, -1))], "text string").coalesce(1)
     rows = texts.select("text", encoded(F.col("text"), load_encoder)).collect()
     assert all(vector[0] == len(text or "") and vector[2:] == [0.5] * 382 for text, vector in rows)
@@ -155,5 +185,7 @@ def test_features_are_the_three_blocks_fitted_on_train_rows_only(spark, odd_dir,
         reduced[label, number] += weight * fitted.reducer.directions[terms.index(term)]
     expected = [(*key, [*embeddings[key][1], *reduced[key], *map(float, styles[key])]) for key in styles]
     assert_same_rows(assembled, expected)
+    assert physical_plan(assembled.where("label = 1")).count("ArrowEvalPython") == 1
+    assert "mean_vector" not in physical_plan(assembled)
     assert fitted.widths == {"embedding": 384, "reduced": 300, "style": 26}
     assert_same_rows(Featurizer.load(spark, home.current_folder()).transform(documents, ARTICLE_KEY), expected)
