@@ -21,8 +21,6 @@ from presslake.settings import LearningSettings
 
 LOGISTIC_C = 0.5
 SVM_C = 1.0
-# The hinge loss converges slowly at the end: a tenth of this doubles the passes and ranks no better.
-SVM_TOLERANCE = 1e-3
 LINK_TOLERANCE = 1e-10
 LINK_ITERATIONS = 2000
 
@@ -62,7 +60,6 @@ def _fit_member(
         regParam=1 / (SVM_C * rest.size),
         standardization=True,
         maxIter=settings.max_iterations,
-        tol=SVM_TOLERANCE,
     )
     machine = rest.fit(learner)
 

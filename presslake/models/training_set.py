@@ -11,9 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from presslake.errors import InvalidInputError
-from presslake.operators.splits import class_weight, deal_folds
+from presslake.operators.splits import class_weight, deal_folds, deal_sample
 from presslake.schemas import ARTICLE_KEY, LABELS
 from presslake.session import checkpointed
+from presslake.settings import DEFAULT_SETTINGS, LearningSettings
 
 # The column of Spark ML vectors that every learner and scorer reads.
 VECTOR = "vector"
@@ -43,14 +44,17 @@ class TrainingSet:
     slots: Semaphore
 
     @classmethod
-    def of(cls, features: DataFrame) -> Self:
-        """Checkpoint stored feature rows in an order that depends on their keys alone.
+    def of(cls, features: DataFrame, settings: LearningSettings = DEFAULT_SETTINGS) -> Self:
+        """Checkpoint at most `max_train_rows` stored feature rows in an order that depends on their keys alone.
 
         Row sampling follows that order, so reruns and recomputed partitions draw the same rows.
         """
         class_sizes = dict(features.groupBy("label").count().collect())
         if set(class_sizes) != set(LABELS):
             raise InvalidInputError(f"Training needs rows of both classes, but the counts are {class_sizes}.")
+        if sum(class_sizes.values()) > settings.max_train_rows:
+            drawn = deal_sample(features, settings.max_train_rows, sum(class_sizes.values()), settings.seed)
+            features, class_sizes = features.where(drawn.part == 0), {label: n for label, (n, _) in drawn.sizes.items()}
         size, cores = sum(class_sizes.values()), features.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, ceil(size / LEAST_ROWS_PER_TASK)), ceil(size / MOST_ROWS_PER_TASK))
         rows = features.select(*ARTICLE_KEY, "features").repartition(tasks, *ARTICLE_KEY)

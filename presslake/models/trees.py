@@ -1,34 +1,34 @@
 """Gradient-boosted trees and the random forest."""
 
-import re
-
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.functions.numbers import array_literal, array_sum, sigmoid
+from presslake.features.matrices import to_lists
+from presslake.functions.numbers import sigmoid
 from presslake.models.scorers import Classifier
 from presslake.models.training_set import VECTOR, TrainingSet
 from presslake.operators.evaluation import metric_table
+from presslake.session import new_scratch_folder
 from presslake.settings import LearningSettings
 
-# The share of the rows and of the features that the production model's trees draw on.
+# The share of the rows and of the features that the production model's trees draw on, and its smallest leaf.
 SAMPLED_SHARE = 0.8
 LEAST_ROWS_PER_LEAF = 20
 DEEP_BOOSTING_DEPTH = 6
-# The validation curve has a point after every so many trees.
-CURVE_STEP = 10
 
 
 def fit_boosted_trees(train: TrainingSet, settings: LearningSettings) -> Classifier:
     """Boosted trees on log loss, each drawing on 80% of the rows and of the features."""
-    return _boost(train, settings, settings.boosted_depth, SAMPLED_SHARE)
+    return _boost(train, settings, settings.boosted_depth, SAMPLED_SHARE, LEAST_ROWS_PER_LEAF)
 
 
 def fit_deep_boosting(train: TrainingSet, settings: LearningSettings) -> Classifier:
     """Boosted trees of depth 6 on all rows and all features."""
-    return _boost(train, settings, DEEP_BOOSTING_DEPTH, 1.0)
+    return _boost(train, settings, DEEP_BOOSTING_DEPTH, 1.0, 1)
 
 
 def fit_random_forest(train: TrainingSet, settings: LearningSettings) -> Classifier:
@@ -45,27 +45,30 @@ def fit_random_forest(train: TrainingSet, settings: LearningSettings) -> Classif
 
 
 def validation_curve(model: GBTClassificationModel, validation: DataFrame) -> DataFrame:
-    """The AUC on labelled `validation` vectors as `trees` are added, from one pass over the model."""
-    stops = [*range(CURVE_STEP, model.getNumTrees, CURVE_STEP), model.getNumTrees]
-    leaf_values = array_literal(_weighted_leaves(model))
-    steps = F.zip_with(vector_to_array("leaves"), leaf_values, lambda leaf, values: values[leaf.cast("int")])
-    margin = array_sum(F.slice("steps", 1, "trees"))
+    """Accuracy and AUC on labelled `validation` vectors after each of the model's `trees`, from one pass."""
+    leaf_values, first_leaves = _weighted_leaves(model, validation.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def running_margins(leaves: pa.Array) -> pa.Array:
+        numbers = leaves.flatten().to_numpy().astype(int).reshape(len(leaves), len(first_leaves))
+        return to_lists(leaf_values[first_leaves + numbers].cumsum(axis=1))
+
     staged = (
         model.transform(validation, {model.leafCol: "leaves"})
-        .select("label", steps.alias("steps"))
-        .withColumn("trees", F.explode(F.lit(stops)))
-        .select("trees", "label", sigmoid(2 * margin).alias("probability_real"))
+        .select("label", F.posexplode(running_margins(vector_to_array("leaves"))).alias("tree", "margin"))
+        .select((F.col("tree") + 1).alias("trees"), "label", sigmoid(2 * F.col("margin")).alias("probability_real"))
     )
-    return metric_table(staged, ["trees"]).select("trees", "accuracy", "auc")
+    metrics = metric_table(staged, ["trees"]).withColumnRenamed("samples", "validation_samples")
+    return metrics.select("trees", "validation_samples", "accuracy", "auc")
 
 
-def _boost(train: TrainingSet, settings: LearningSettings, depth: int, share: float) -> Classifier:
+def _boost(train: TrainingSet, settings: LearningSettings, depth: int, share: float, least_rows: int) -> Classifier:
     learner = GBTClassifier(
         featuresCol=VECTOR,
         maxIter=settings.boosted_trees,
         stepSize=settings.learning_rate,
         maxDepth=depth,
-        minInstancesPerNode=LEAST_ROWS_PER_LEAF,
+        minInstancesPerNode=least_rows,
         subsamplingRate=share,
         featureSubsetStrategy=str(share),
         seed=settings.seed,
@@ -73,10 +76,13 @@ def _boost(train: TrainingSet, settings: LearningSettings, depth: int, share: fl
     return Classifier(train.fit(learner))
 
 
-def _weighted_leaves(model: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf of each tree adds to the margin. Python sees leaves only in the model's text."""
-    trees = re.split(r"Tree \d+ \(weight \S+\):", model.toDebugString)[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, model.treeWeights, strict=True)
-    ]
+def _weighted_leaves(model: GBTClassificationModel, spark: SparkSession) -> tuple[np.ndarray, np.ndarray]:
+    """What each leaf adds to the margin, from left to right, and where each tree's leaves begin.
+
+    Python sees a model's nodes only in its saved form, which Spark keeps readable across versions.
+    """
+    folder = f"{new_scratch_folder(spark, 'trees')}/model"
+    model.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    tree, _, value = np.array(sorted(nodes.where("leftChild < 0").select("treeID", "id", "prediction").collect())).T
+    return value * np.take(model.treeWeights, tree.astype(int)), np.searchsorted(tree, range(model.getNumTrees))

@@ -29,7 +29,6 @@ from presslake.settings import LearningSettings
 
 # The share of L1 in Spark's elastic net for each penalty.
 L1_SHARE = {"l1": 1.0, "l2": 0.0}
-TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -96,19 +95,21 @@ class _ComponentSpace:
 
         self.rotation = np.zeros((len(varies), max(1, axes.shape[1])))
         self.rotation[varies, : axes.shape[1]] = axes * scale[varies, None]
-        self.shift, self.size = -moments.mean.toArray() @ self.rotation, train.size
+        self.shift, self.size, self.slots = -moments.mean.toArray() @ self.rotation, train.size, train.slots
         self.rows = checkpointed(train.rows.select("label", _affine(self.rotation, self.shift).alias("components")))
 
     def fit(self, point: GridPoint, settings: LearningSettings) -> LinearModel:
         """The regression at `point`, expressed on the original features."""
         kept = len(self.shift[: point.components])
-        model = LogisticRegression(
+        learner = LogisticRegression(
             regParam=1 / (point.c * self.size),
             elasticNetParam=L1_SHARE[point.penalty],
             standardization=False,
             maxIter=settings.max_iterations,
-            tol=TOLERANCE,
-        ).fit(self.rows.select("label", array_to_vector(F.slice("components", 1, kept)).alias("features")))
+        )
+        features = array_to_vector(F.slice("components", 1, kept)).alias("features")
+        with self.slots:
+            model = learner.fit(self.rows.select("label", features))
         weights = model.coefficients.toArray()
         intercept = model.intercept + float(self.shift[:kept] @ weights)
         return LinearModel((self.rotation[:, :kept] @ weights).tolist(), intercept)

@@ -98,6 +98,16 @@ def deal_folds(samples: DataFrame, folds: int, seed: int) -> Deal:
     return deal(samples, lambda size: [len(range(fold, size, folds)) for fold in range(folds)], f"folds {seed}")
 
 
+def deal_sample(samples: DataFrame, most: int, size: int, seed: int) -> Deal:
+    """Deal at most `most` of `size` samples into part 0, each class in proportion and with one at least."""
+
+    def part_sizes(class_size: int) -> tuple[int, int]:
+        drawn = max(1, class_size * most // size)
+        return drawn, class_size - drawn
+
+    return deal(samples, part_sizes, f"sample {seed}")
+
+
 def class_weight(class_sizes: Mapping[int, int]) -> Column:
     """The weight per row that gives every class the same total, and all rows a mean of 1."""
     samples = sum(class_sizes.values())

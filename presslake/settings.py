@@ -2,23 +2,34 @@
 
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import Field, dataclass, fields
 from typing import Self
 
+from presslake.errors import InvalidInputError
+
 ENVIRONMENT_PREFIX = "PRESSLAKE_"
 
 
 @dataclass(frozen=True)
 class LearningSettings:
-    """Sizes and seed of the transformers and models."""
+    """What the samples hold, and the sizes and seed of the transformers and models.
+
+    The subject can give the label away, and equal contents can end up in different splits;
+    `with_subject=False` and `distinct_content=True` close those leaks. Models learn from at most
+    `max_train_rows` train samples, drawn by class in proportion. The transformers are still fitted
+    on all train samples, and every sample is scored.
+    """
 
     seed: int = 42
+    with_subject: bool = True
+    distinct_content: bool = False
+    max_train_rows: int = 500_000
     max_terms: int = 5000
     components: int = 300
     folds: int = 3
     max_iterations: int = 5000
     boosted_trees: int = 300
-    boosted_depth: int = 2
+    boosted_depth: int = 3
     learning_rate: float = 0.05
     forest_trees: int = 200
     forest_depth: int = 15
@@ -27,7 +38,14 @@ class LearningSettings:
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Self:
         """The defaults, overridden by variables such as `PRESSLAKE_MAX_TERMS`."""
         given = {setting: environment.get(ENVIRONMENT_PREFIX + setting.name.upper()) for setting in fields(cls)}
-        return cls(**{setting.name: setting.type(value) for setting, value in given.items() if value is not None})
+        return cls(**{setting.name: _parsed(setting, value) for setting, value in given.items() if value is not None})
+
+
+def _parsed(setting: Field, value: str) -> int | float | bool:
+    try:
+        return {"true": True, "false": False}[value.lower()] if setting.type is bool else setting.type(value)
+    except (KeyError, ValueError):
+        raise InvalidInputError(f"The setting {setting.name} must be {setting.type.__name__}, not {value!r}.") from None
 
 
 DEFAULT_SETTINGS = LearningSettings()

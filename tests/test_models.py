@@ -1,14 +1,19 @@
 """The learners on small generated sets, against Newton's method and held-out accuracy."""
 
+from dataclasses import replace
+from threading import Semaphore
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError
 from presslake.models import linear, trees
 from presslake.models.registry import ModelRegistry
 from presslake.models.stacking import fit_meta_learner
-from presslake.models.training_set import TrainingSet, with_vector
+from presslake.models.training_set import VECTOR, TrainingSet, with_vector
 from presslake.models.tuning import GRID, GridPoint, search_logistic_grid
 from presslake.plans import evaluation
 from presslake.schemas import BASE_MODELS
@@ -73,6 +78,58 @@ def test_a_learner_generalises_and_scores_alike_after_reloading(spark, train, tm
     assert (scores_of(ModelRegistry(spark, str(tmp_path)).load("model"), unseen) == scores).all()
 
 
+def test_the_support_vector_machine_reaches_the_objective_of_a_tight_solve(spark):
+    chance = np.random.default_rng(4)
+    values = chance.normal(size=(300, 60)) @ chance.normal(size=(60, 60))
+    train = TrainingSet.of(feature_rows(spark, values, (values[:, 0] + chance.normal(size=300) > 2).astype(int)))
+    (machine, _), *_ = linear.fit_calibrated_svm(train, SETTINGS).members
+    rest = train.folds(SETTINGS.folds, SETTINGS.seed)[0][0]
+    tight = rest.fit(LinearSVC(featuresCol=VECTOR, weightCol="weight", regParam=1 / rest.size, tol=1e-9, maxIter=600))
+    labels, vectors = map(np.array, zip(*rest.rows.select("label", VECTOR).collect()))
+
+    def objective(model):
+        weights = model.coefficients.toArray()
+        hinge = np.maximum(0, 1 - (2 * labels - 1) * (vectors @ weights + model.intercept))
+        balanced = (hinge[labels == 0].mean() + hinge[labels == 1].mean()) / 2
+        return balanced + ((weights * vectors.std(axis=0, ddof=1)) ** 2).sum() / (2 * rest.size)
+
+    assert objective(machine) <= 1.01 * objective(tight)
+
+
+def test_the_default_models_have_their_full_sizes(spark):
+    unfitted = SimpleNamespace(size=100, fit=lambda learner: learner)
+    learners = (linear.fit_logistic, trees.fit_boosted_trees, trees.fit_deep_boosting, trees.fit_random_forest)
+    logistic, boosted, deep, forest = (learn(unfitted, LearningSettings()).model for learn in learners)
+    names = ("maxIter", "stepSize", "maxDepth", "subsamplingRate", "minInstancesPerNode")
+    assert [boosted.getOrDefault(name) for name in names] == [300, 0.05, 3, 0.8, 20]
+    assert [deep.getOrDefault(name) for name in names] == [300, 0.05, 6, 1.0, 1]
+    assert (forest.getNumTrees(), forest.getMaxDepth()) == (200, 15)
+    assert (logistic.getMaxIter(), logistic.getTol()) == (5000, 1e-6)
+
+
+def test_a_bounded_training_set_keeps_the_class_shares(spark):
+    rows = feature_rows(spark, np.ones((400, 1)), np.repeat([0, 1], [300, 100]))
+    one, other = (TrainingSet.of(rows.repartition(parts), LearningSettings(max_train_rows=40)) for parts in (1, 5))
+    assert one.class_sizes == dict(one.rows.groupBy("label").count().collect()) == {0: 30, 1: 10}
+    assert one.rows.collect() == other.rows.collect()
+
+
+def test_grid_fits_wait_for_a_slot(train, monkeypatch):
+    fit, running, crowds = LogisticRegression.fit, set(), []
+
+    def watched_fit(learner, rows):
+        running.add(learner.uid)
+        crowds.append(len(running))
+        try:
+            return fit(learner, rows)
+        finally:
+            running.remove(learner.uid)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    search_logistic_grid(replace(train, slots=Semaphore(2)), SETTINGS, GRID[:3])
+    assert len(crowds) == 10 and max(crowds) <= 2
+
+
 def test_calibration_stays_finite_when_the_classes_are_separable(spark):
     labels = np.array([0] * 9 + [1] * 3)
     rows = feature_rows(spark, np.column_stack([labels * 10.0 + np.arange(12) / 10]), labels)
@@ -83,10 +140,11 @@ def test_calibration_stays_finite_when_the_classes_are_separable(spark):
 def test_the_validation_curve_equals_models_with_fewer_trees(spark, train):
     values, labels = generated(300, seed=3)
     unseen = feature_rows(spark, values, labels)
-    models = {count: trees.fit_boosted_trees(train, LearningSettings(boosted_trees=count)) for count in (10, 12)}
+    models = {count: trees.fit_boosted_trees(train, LearningSettings(boosted_trees=count)) for count in (1, 7, 12)}
     curve = dict(trees.validation_curve(models[12].model, with_vector(unseen)).select("trees", "auc").collect())
     expected = {count: exact_auc(labels, scores_of(model, unseen)) for count, model in models.items()}
-    assert curve == pytest.approx(expected)
+    assert sorted(curve) == list(range(1, 13))
+    assert {count: curve[count] for count in models} == pytest.approx(expected)
 
 
 def test_the_meta_learner_is_not_fooled_by_a_base_that_memorises(train):
