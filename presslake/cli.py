@@ -10,29 +10,31 @@ from pyspark.sql import functions as F
 
 from presslake.errors import PresslakeError
 from presslake.features.embeddings import TokenEmbedder
-from presslake.features.neural import OnnxEmbedder
+from presslake.features.neural import NeuralEmbedder
 from presslake.jobs.dashboard import Dashboard
+from presslake.jobs.everything import run_everything
 from presslake.jobs.exploration import write_exploration
-from presslake.jobs.gold import Gold
+from presslake.jobs.gold import Gold, query_lake
 from presslake.jobs.lake import LAKE_STAGES, Lake
+from presslake.jobs.leakage import check_subject_leak
 from presslake.jobs.learning import LEARNERS, LEARNING_STAGES, STACKS, Learning
-from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
-from presslake.operators.comparison import agreement_matrix, inference_summary
+from presslake.jobs.scoring import Probes, TextScorer, request_verdicts
 from presslake.operators.exploration import with_derived_columns
 from presslake.plans.lake import build_silver
-from presslake.schemas import MODELS
+from presslake.schemas import LOGISTIC, MODELS, SPLITS
 from presslake.session import build_session, object_store_settings
 from presslake.settings import LearningSettings
 from presslake.sources.csv_export import export_csv
-from presslake.sources.landing import read_landing_folder, stream_landing_folder
+from presslake.sources.landing import read_landing_folder
 from presslake.sources.tables import local_table, read_articles, read_table, stream_table
-from presslake.streaming.landing import watch_landing_zone
+from presslake.streaming.landing import watch_landing_folder
 from presslake.streaming.monthly_counts import keep_monthly_counts
 from presslake.streaming.scoring import score_arriving_requests
 from presslake.streaming.silver import keep_silver_current
 
 TABLES_HELP = "folder of the input tables"
 LANDING_HELP = "folder of uploaded files"
+ENCODER_HELP = "function that loads your sentence encoder, as module:function"
 FOLLOW_HELP = "keep polling every 15 seconds instead of stopping when the input is drained"
 
 
@@ -52,8 +54,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Request each new file of a landing folder and copy it to bronze."""
-    uploads = stream_landing_folder(spark, args.landing)
-    watch_landing_zone(uploads, args.root, continuous=args.follow).awaitTermination()
+    watch_landing_folder(spark, args.landing, args.root, continuous=args.follow).awaitTermination()
 
 
 def curate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,20 +84,33 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     Dashboard(spark, args.root).refresh(Gold(spark, args.root), args.report_date)
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the result of a SQL statement on gold.news_dataset."""
+    query_lake(spark, args.root, args.statement).show(args.rows, truncate=False)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn, evaluate and publish models from the silver table."""
-    if args.encoder:
-        embedder = OnnxEmbedder(spark, args.encoder)
-    else:
-        embedder = TokenEmbedder(read_table(spark, args.tables, "token_vectors"))
-    Learning(spark, args.root, embedder, LearningSettings.from_environment()).run(args.models, args.stage)
+    _learning(spark, args).run(args.models, args.stage)
+
+
+def leak(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train one model with and without the subject and print both sets of metrics."""
+    _print(check_subject_leak(_learning(spark, args), args.model)[1], len(SPLITS))
+
+
+def everything(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the lake from a landing folder, then train, publish and probe the models."""
+    uploads, cases = read_landing_folder(spark, args.landing), read_table(spark, args.tables, "probe_cases")
+    run_everything(Lake(spark, args.root), _learning(spark, args), uploads, cases).show(truncate=False)
 
 
 def probe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Put the probe cases to the saved models and compare their verdicts."""
-    verdicts = probe_models(read_table(spark, args.tables, "probe_cases"), args.root, args.models)
-    _print(inference_summary(verdicts), len(args.models))
-    _print(agreement_matrix(verdicts), len(args.models) ** 2)
+    probes = Probes(spark, args.root)
+    probes.run(read_table(spark, args.tables, "probe_cases"), args.models)
+    for report in ("summary", "agreement_matrix", "full_agreement"):
+        _print(probes.report(report), len(args.models) ** 2)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,6 +139,11 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
+    def add_embedder(options: argparse.ArgumentParser) -> None:
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder with the token_vectors table")
+        source.add_argument("--encoder", help=ENCODER_HELP)
+
     options = command(refresh)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help=LANDING_HELP)
@@ -147,14 +166,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(dashboard).add_argument("--report-date", type=datetime.date.fromisoformat, help="default: today")
 
+    options = command(sql)
+    options.add_argument("statement")
+    options.add_argument("--rows", type=int, default=100, help="how many rows to print")
+
     options = command(train)
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder with the token_vectors table")
-    source.add_argument("--encoder", help="folder with model.onnx and tokenizer.json")
+    add_embedder(options)
     trainable = [*LEARNERS, *STACKS]
     options.add_argument("--models", nargs="+", choices=trainable, default=MODELS, help="the last is published")
     options.add_argument("--stage", choices=LEARNING_STAGES, help="run this stage only")
 
+    options = command(leak)
+    add_embedder(options)
+    options.add_argument("--model", choices=trainable, default=LOGISTIC)
+
+    options = command(everything)
+    options.add_argument("--landing", required=True, help=LANDING_HELP)
+    options.add_argument("--tables", required=True, help="folder with the probe_cases and token_vectors tables")
+    options.add_argument("--encoder", help=ENCODER_HELP)
+
     options = command(probe)
     options.add_argument("--tables", required=True, help=TABLES_HELP)
     options.add_argument("--models", nargs="+", default=MODELS)
@@ -179,5 +209,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"presslake: {error}") from error
 
 
+def _learning(spark: SparkSession, args: argparse.Namespace) -> Learning:
+    if args.encoder:
+        embedder = NeuralEmbedder(args.encoder)
+    else:
+        embedder = TokenEmbedder(read_table(spark, args.tables, "token_vectors"))
+    return Learning(spark, args.root, embedder, LearningSettings.from_environment())
+
+
 def _print(rows: DataFrame, count: int) -> None:
     rows.orderBy(*rows.columns[:2]).show(count, truncate=False)

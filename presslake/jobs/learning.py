@@ -24,7 +24,8 @@ from presslake.operators.sizing import spread
 from presslake.schemas import ARTICLE_KEY, BOOSTED, MODELS, TEST, TRAIN, TUNED_LOGISTIC, VALIDATION
 from presslake.session import run_together
 from presslake.settings import DEFAULT_SETTINGS, LearningSettings
-from presslake.sources.store import StoredDocument, StoredTable
+from presslake.sources.documents import StoredDocument
+from presslake.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +33,23 @@ LEARNING_STAGES = ("samples", "split", "features", "train", "evaluate", "publish
 
 
 class Learning:
-    """Samples, features, models and reports under `root`.
+    """Samples, features, models and reports under `root`, from the silver table there unless another is given.
 
     Every stage remembers the inputs and settings it ran with. It is skipped while those hold, and
     refuses to run if the stage before it has not caught up.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, embedder: Embedder, settings: LearningSettings = DEFAULT_SETTINGS
+        self,
+        spark: SparkSession,
+        root: str,
+        embedder: Embedder,
+        settings: LearningSettings = DEFAULT_SETTINGS,
+        silver: Silver | None = None,
     ):
         self.spark, self.root, self.embedder, self.settings = spark, root, embedder, settings
-        self.silver = Silver(spark, root)
-        self.samples = Samples(spark, root, settings.seed)
+        self.silver = silver or Silver(spark, root)
+        self.samples = Samples(spark, root, settings)
         self.transformers = StoredDocument(spark, f"{root}/transformers")
         self.features = StoredTable(spark, f"{root}/learning/features", partition_by=("split",))
         self.registry = ModelRegistry(spark, root)
@@ -62,7 +68,7 @@ class Learning:
         }
         chosen = chosen_stages(LEARNING_STAGES, only)
         if "samples" not in chosen:
-            require_current(self.samples.table, self.silver.table.state(), "samples")
+            require_current(self.samples.table, self.samples.inputs(self.silver), "samples")
         for name in chosen:
             stages[name]()
 
@@ -71,7 +77,7 @@ class Learning:
         inputs = self._feature_inputs()
         if self.features.is_built_from(inputs):
             return
-        counts = self.samples.splits.receipts()[0].metrics
+        counts = self.samples.splits.receipt().metrics
         if not (counts[f"{TRAIN}_fake"] and counts[f"{TRAIN}_real"]):
             raise InvalidInputError(f"Learning needs train samples of both classes, but the counts are {counts}.")
         featurizer = Featurizer.fit(spread(self.samples.of(TRAIN)), self.embedder, self.transformers, self.settings)
@@ -147,10 +153,10 @@ class Learning:
         return StoredTable(self.spark, f"{self.reports_folder}/{name}")
 
     def _training_set(self) -> TrainingSet:
-        return TrainingSet.of(self.features.read().where(F.col("split") == TRAIN))
+        return TrainingSet.of(self.features.read().where(F.col("split") == TRAIN), self.settings)
 
     def _save(self, name: str, scorer: Scorer, inputs: str) -> None:
-        self.registry.save(name, scorer, self.features.receipts()[0].metrics["transformers"], inputs)
+        self.registry.save(name, scorer, self.features.receipt().metrics["transformers"], inputs)
         log.info("Saved the model %s at %s", name, self.registry.path(name))
 
     @cached_property

@@ -11,6 +11,7 @@ from presslake.jobs.stages import require_current
 from presslake.operators.samples import learning_samples
 from presslake.operators.splits import with_stratified_split
 from presslake.schemas import SPLITS
+from presslake.settings import LearningSettings
 from presslake.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,22 @@ LOGGED_SAMPLES = 5
 class Samples:
     """The samples under `root`, and a copy partitioned so that each split loads on its own."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: int):
-        self.seed = seed
+    def __init__(self, spark: SparkSession, root: str, settings: LearningSettings):
+        self.settings = settings
         self.table = StoredTable(spark, f"{root}/learning/samples")
         self.splits = StoredTable(spark, f"{root}/learning/splits", partition_by=("split",))
 
+    def inputs(self, silver: Silver) -> dict:
+        """What the samples depend on."""
+        return {"silver": silver.table.state(), **self._content_options()}
+
     def build(self, silver: Silver) -> None:
         """Make the samples from `silver`, unless they are made from its present state already."""
-        state = silver.table.state()
-        if self.table.is_built_from(state):
+        inputs = self.inputs(silver)
+        if self.table.is_built_from(inputs):
             return
-        articles = sum(receipt.records for receipt in silver.table.receipts())
-        receipt = self.table.replace(learning_samples(silver.articles()), state, silver_records=F.lit(articles))
+        articles, samples = silver.articles().count(), learning_samples(silver.articles(), **self._content_options())
+        receipt = self.table.replace(samples, inputs, silver_records=F.lit(articles))
         log.info("%d silver records gave %d samples after dropping copies", articles, receipt.records)
         if log.isEnabledFor(logging.INFO):
             for sample in self.table.read().take(LOGGED_SAMPLES):
@@ -42,7 +47,8 @@ class Samples:
         """Split the samples 60/20/20 within each class; the receipt holds the counts."""
         inputs = self._split_inputs()
         if not self.splits.is_built_from(inputs):
-            self.splits.replace(with_stratified_split(self.table.read(), self.seed), inputs, **counts_per_split())
+            dealt = with_stratified_split(self.table.read(), self.settings.seed)
+            self.splits.replace(dealt, inputs, **counts_per_split())
 
     def of(self, split: str) -> DataFrame:
         """The samples of one split, read without touching the others."""
@@ -54,7 +60,10 @@ class Samples:
         return self.splits.state()
 
     def _split_inputs(self) -> str:
-        return f"{self.table.state()} with seed {self.seed}"
+        return f"{self.table.state()} with seed {self.settings.seed}"
+
+    def _content_options(self) -> dict[str, bool]:
+        return {"with_subject": self.settings.with_subject, "distinct_content": self.settings.distinct_content}
 
 
 def counts_per_split() -> dict[str, Column]:

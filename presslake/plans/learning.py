@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from presslake.features.embeddings import TokenEmbedder
 from presslake.functions.verdicts import predicted_label
+from presslake.jobs.everything import run_everything
+from presslake.jobs.lake import Lake
+from presslake.jobs.leakage import check_subject_leak
 from presslake.jobs.learning import Learning
-from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
+from presslake.jobs.scoring import Probes, TextScorer, request_verdicts
 from presslake.operators.samples import raw_documents
 from presslake.plans.lake import build_silver
 from presslake.schemas import BOOSTED, CLASS_TABLES, DEEP_BOOSTING, ENSEMBLE, FOREST, FOREST_STACK, LOGISTIC, SVM
 from presslake.session import new_work_folder, run_together, shared_folder
 from presslake.settings import DEFAULT_SETTINGS as DEFAULTS
 from presslake.settings import LearningSettings
-from presslake.sources.store import StoredDocument, read_document
+from presslake.sources.documents import StoredDocument, read_document
 from presslake.sources.tables import local_table, read_articles, read_table, stream_table, table_state
 from presslake.streaming.scoring import score_arriving_requests, verdicts_table
 
@@ -49,6 +52,29 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, settings: LearningSe
     return _trained_scores(_curated_features(spark, data_dir, settings), BOOSTED)
 
 
+def boosting_validation_curve(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
+    """Train the gradient-boosted trees and return the validation accuracy and AUC after each tree."""
+    learning = _curated_features(spark, data_dir, settings)
+    learning.train([BOOSTED])
+    learning.evaluate([BOOSTED])
+    return learning.report("boosting_curve")
+
+
+def subject_leak_check(
+    spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS, model: str = LOGISTIC
+) -> DataFrame:
+    """Every sample's score from `model` trained with the subject and from one trained without it."""
+    return check_subject_leak(_learning_on_silver(spark, data_dir, settings), model)[0]
+
+
+def landing_to_best_model(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
+    """Take the landed files through the lake, learning and probing; returns what each stage stored."""
+    root = new_work_folder(spark, "lake")
+    lake = Lake(spark, root, read_table(spark, data_dir, "subject_map"))
+    uploads, cases = (read_table(spark, data_dir, name) for name in ("landing_files", "probe_cases"))
+    return run_everything(lake, Learning(spark, root, _embedder(spark, data_dir), settings), uploads, cases)
+
+
 def train_stacking_ensemble(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Train and publish the ensemble; returns its score and its bases' for every sample."""
     return _scores(_publishing_run(spark, data_dir, settings), ENSEMBLE).withColumnsRenamed(BASE_COLUMNS)
@@ -87,7 +113,12 @@ def tune_logistic_grid(spark: SparkSession, data_dir: str, settings: LearningSet
 
 def score_probe_cases(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
     """Every probe text's verdict from each of the four saved models."""
-    return probe_models(read_table(spark, data_dir, "probe_cases"), published_root(spark, data_dir, settings))
+    return _probed(spark, data_dir, settings).report("verdicts")
+
+
+def compare_saved_models(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
+    """The four saved models' probabilities side by side for every probe text, and whether they agree."""
+    return _probed(spark, data_dir, settings).report("probabilities").drop("text")
 
 
 def score_requests(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
@@ -111,6 +142,12 @@ def published_root(spark: SparkSession, data_dir: str, settings: LearningSetting
     return read_document(spark, noted)["root"] if noted else _publishing_run(spark, data_dir, settings).root
 
 
+def _probed(spark: SparkSession, data_dir: str, settings: LearningSettings) -> Probes:
+    probes = Probes(spark, published_root(spark, data_dir, settings))
+    probes.run(read_table(spark, data_dir, "probe_cases"))
+    return probes
+
+
 def _embedder(spark: SparkSession, data_dir: str) -> TokenEmbedder:
     return TokenEmbedder(read_table(spark, data_dir, "token_vectors"))
 

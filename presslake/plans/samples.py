@@ -9,7 +9,7 @@ from presslake.operators.samples import sample_keys
 from presslake.plans.lake import build_silver
 from presslake.schemas import ARTICLE_KEY
 from presslake.session import checkpointed, new_work_folder
-from presslake.settings import DEFAULT_SETTINGS
+from presslake.settings import DEFAULT_SETTINGS, LearningSettings
 from presslake.sources.tables import read_articles, read_table
 
 
@@ -42,7 +42,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SET
 
 def _stored_samples(spark: SparkSession, data_dir: str, seed: int) -> Samples:
     root = new_work_folder(spark, "samples")
-    samples = Samples(spark, root, seed)
+    samples = Samples(spark, root, LearningSettings(seed=seed))
     samples.build(build_silver(spark, data_dir, root))
     return samples
 

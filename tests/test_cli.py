@@ -14,9 +14,12 @@ from presslake.streaming.monthly_counts import monthly_counts_table
 from tests.helpers import assert_matches_sql
 
 
-def test_load_builds_silver_and_gold(spark, small_dir, tmp_path):
+def test_load_builds_silver_and_gold_for_sql(spark, small_dir, tmp_path, capsys):
     cli.main(["load", str(tmp_path), "--tables", small_dir])
     assert_matches_sql(Gold(spark, str(tmp_path)).articles(), small_dir, lake_sql.SILVER_BUILD)
+    spark.sql("DROP TABLE gold.news_dataset")
+    cli.main(["sql", str(tmp_path), "SELECT count(DISTINCT label) || ' labels' FROM gold.news_dataset"])
+    assert "2 labels" in capsys.readouterr().out
 
 
 def test_refresh_runs_a_chosen_stage_only_and_in_order(spark, small_dir, tmp_path):

@@ -8,7 +8,7 @@ from presslake import cli
 from presslake.errors import InvalidInputError, MissingInputError
 from presslake.features.embeddings import TokenEmbedder
 from presslake.jobs.learning import Learning
-from presslake.jobs.scoring import TextScorer, probe_models, request_verdicts
+from presslake.jobs.scoring import Probes, TextScorer, request_verdicts
 from presslake.plans import learning as queries
 from presslake.plans import samples_sql
 from presslake.plans.lake import build_silver
@@ -59,14 +59,16 @@ def test_reloaded_models_reproduce_the_metrics_from_the_texts(spark, learning, m
 
 
 def test_the_run_leaves_its_counts_and_reports(learning, metrics):
-    (samples,), (features,) = learning.samples.table.receipts(), learning.features.receipts()
+    samples, features = learning.samples.table.receipt(), learning.features.receipt()
     assert samples.metrics["silver_records"] > samples.records == features.records
     assert [features.metrics[f"{block}_width"] for block in ("embedding", "reduced", "style")] == [384, 20, 26]
     assert features.metrics["test_fake"] + features.metrics["test_real"] == metrics[ENSEMBLE, "test"].samples
     assert learning.report("class_report").count() == 4 * len(metrics)
     assert learning.report("test_confusion_matrix").count() == 4 * len(MODELS)
     assert learning.report("test_roc_curve").where("tpr = 1 AND fpr = 1").count() == len(MODELS)
-    assert learning.report("boosting_curve").first().auc == pytest.approx(metrics["boosted_trees", "validation"].auc)
+    curve, finished = sorted(learning.report("boosting_curve").collect()), metrics["boosted_trees", "validation"]
+    assert [point.trees for point in curve] == list(range(1, 11))
+    assert curve[-1][1:] == pytest.approx((finished.samples, finished.accuracy, finished.auc))
     assert {row.path for row in learning.report("models").collect()} == set(map(learning.registry.path, MODELS))
 
 
@@ -112,9 +114,23 @@ def test_every_model_rates_real_probes_above_fake_ones(spark, medium_dir, learni
     assert all(means[model, "real"] > means[model, "fake"] for model in MODELS)
 
 
+def test_the_comparison_follows_from_the_four_probabilities(spark, medium_dir, learning):
+    cases = queries.compare_saved_models(spark, medium_dir, SETTINGS).toPandas()
+    says_real, probes = cases[list(MODELS)] >= 0.5, Probes(spark, learning.root)
+    assert list(cases) == ["case_id", "expected_type", *MODELS, "real_votes", "all_agree"]
+    assert (cases["real_votes"] == says_real.sum(axis=1)).all()
+    assert (cases["all_agree"] == (says_real.nunique(axis=1) == 1)).all()
+    assert probes.report("full_agreement").first()[:3] == (len(cases), 0, cases["all_agree"].sum())
+    for cell in probes.report("agreement_matrix").collect():
+        assert cell.agreeing_cases == (says_real[cell.model_a] == says_real[cell.model_b]).sum()
+    for row in probes.report("verdicts_by_expected_type").collect():
+        assert row.real_predictions == says_real[row.model][cases["expected_type"] == row.expected_type].sum()
+
+
 def test_a_probe_score_depends_on_the_text_alone(spark, odd_dir, learning):
-    verdicts = probe_models(read_table(spark, odd_dir, "probe_cases"), learning.root)
-    scores = {(row.case_id, row.model): row.probability_real for row in verdicts.collect()}
+    probes = Probes(spark, learning.root)
+    probes.run(read_table(spark, odd_dir, "probe_cases"))
+    scores = {(row.case_id, row.model): row.probability_real for row in probes.report("verdicts").collect()}
     assert all(scores[1, model] == scores[4, model] and scores[2, model] == scores[3, model] for model in MODELS)
 
 
@@ -148,5 +164,8 @@ def test_the_command_line_checks_a_text(spark, learning, capsys):
 
 
 def test_settings_can_come_from_the_environment():
-    given = {"PRESSLAKE_MAX_TERMS": "100", "PRESSLAKE_LEARNING_RATE": "0.1"}
-    assert LearningSettings.from_environment(given) == LearningSettings(max_terms=100, learning_rate=0.1)
+    given = {"PRESSLAKE_MAX_TERMS": "100", "PRESSLAKE_LEARNING_RATE": "0.1", "PRESSLAKE_WITH_SUBJECT": "false"}
+    expected = LearningSettings(max_terms=100, learning_rate=0.1, with_subject=False)
+    assert LearningSettings.from_environment(given) == expected
+    with pytest.raises(InvalidInputError, match="with_subject"):
+        LearningSettings.from_environment({"PRESSLAKE_WITH_SUBJECT": "maybe"})

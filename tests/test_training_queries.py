@@ -1,12 +1,13 @@
 """Each training query on the odd rows plus made-up articles whose wording gives their class away."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from presslake.plans import learning, samples, samples_sql
-from presslake.schemas import CLASS_TABLES
+from presslake.plans import lake_sql, learning, samples, samples_sql
+from presslake.schemas import CLASS_FILES, CLASS_TABLES, MODELS, SPLITS
 from presslake.settings import LearningSettings
 from presslake.sources.tables import read_articles
 from tests import odd_tables
@@ -24,6 +25,10 @@ def corpus(tmp_path_factory):
         texts = (" ".join(chance.choices(SHARED_WORDS + CLASS_WORDS[label], k=30)) for _ in range(200))
         made_up = [(number, "News", text, "World", "2017-03-05") for number, text in enumerate(texts, 1000)]
         tables[name] = tables[name] + made_up
+        content = odd_tables.HEADER + "".join(f"{','.join(article[1:])}\n" for article in made_up).encode()
+        tables["landing_files"] = [
+            *tables["landing_files"], (f"bulk/{CLASS_FILES[label]}", odd_tables.at(1), 1, "", content)
+        ]
     return odd_tables.write_all(tmp_path_factory.mktemp("corpus"), tables)
 
 
@@ -72,6 +77,45 @@ def test_the_ensembles_log_odds_are_linear_in_its_bases(spark, corpus):
     assert design @ np.linalg.lstsq(design, log_odds)[0] == pytest.approx(log_odds, abs=1e-9)
 
 
+def test_every_sample_is_scored_when_few_are_learnt_from(spark, corpus):
+    scored = learning.train_logistic_regression(spark, corpus, replace(SETTINGS, max_train_rows=60))
+    assert_same_rows(scored.select("label", "article_id", "split"), samples.stratified_split(spark, corpus))
+    assert_tells_classes_apart(scored.toPandas())
+
+
+def test_the_validation_curve_has_a_point_for_every_tree(spark, corpus):
+    assert sorted(
+        point.trees for point in learning.boosting_validation_curve(spark, corpus, SETTINGS).collect()
+    ) == [1, 2, 3]
+
+
+def test_the_leak_check_shows_a_model_that_leans_on_the_subject(spark, tmp_path):
+    tables = {
+        name: [(number, "News", f"story {number % 7}", subject, f"{1900 + number}-03-05") for number in range(60)]
+        for name, subject in zip(CLASS_TABLES.values(), ("rumours", "reports"), strict=True)
+    }
+    data_dir = odd_tables.write_all(tmp_path, tables)
+    checked = learning.subject_leak_check(spark, data_dir, SETTINGS)
+    assert_same_rows(checked.select("label", "article_id", "split"), samples.stratified_split(spark, data_dir))
+    scored = checked.toPandas()
+    assert exact_auc(scored["label"], scored["p_with_subject"]) == 1
+    assert exact_auc(scored["label"], scored["p_without_subject"]) == 0.5
+
+
+@pytest.mark.parametrize("folder", ["corpus", "odd_dir", "empty_dir"])
+def test_the_whole_run_accounts_for_every_stage(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    stages = {row.stage: row for row in learning.landing_to_best_model(spark, data_dir, SETTINGS).collect()}
+    statements = {"bronze": lake_sql.BRONZE_INGEST, "raw": lake_sql.BRONZE_READ_ARTICLES}
+    statements |= dict.fromkeys(["silver", "gold"], lake_sql.LAKE_REFRESH)
+    statements["samples"] = f"SELECT DISTINCT * FROM ({lake_sql.LAKE_REFRESH})"
+    assert list(stages) == [*statements, *SPLITS, *MODELS]
+    assert all(stages[name].records == len(sql_rows(data_dir, statement)) for name, statement in statements.items())
+    assert sum(stages[split].records for split in SPLITS) == stages["samples"].records
+    for _, verdicts, auc in map(stages.get, MODELS):
+        assert (verdicts == 4 and auc >= 0.9) if folder == "corpus" else (verdicts, auc) == (0, None)
+
+
 def test_the_grid_has_24_settings_and_one_best(spark, corpus):
     grid = learning.tune_logistic_grid(spark, corpus, SETTINGS).collect()
     (best,) = (row for row in grid if row.is_best)
