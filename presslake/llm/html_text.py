@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -63,7 +64,7 @@ class BlockFeatures(NamedTuple):
 
 
 # Set by hand so that markup outweighs wording, and only the neighbours decide about a short plain line.
-WEIGHTS = BlockFeatures(-3.5, 2.5, -4.0, 0.5, -2.0, 4.0, -16.0, 2.0, -2.0, 4.0)
+WEIGHTS = BlockFeatures(-3.5, 2.5, -4.0, 0.5, -2.0, 6.0, -18.0, 2.0, -2.0, 4.0)
 SMOOTHNESS = 2.0
 
 
@@ -96,13 +97,19 @@ def main_text(html: str, weights: BlockFeatures = WEIGHTS, smoothness: float = S
 
 def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[BlockFeatures]:
     """The classifier's input for each block of a page."""
-    in_furniture, in_content = _regions(blocks, elements)
+    names = {element: _name_words(element) for element in elements}
+    content = {each for each in elements if each.tag in CONTENT_TAGS or names[each] & CONTENT_WORDS}
+    in_content = _within(content, elements)
+    in_furniture = _furniture(blocks, names, in_content)
     set_aside = [
         block.element in in_furniture or closed for block, closed in zip(blocks, _after_closing_heading(blocks))
     ]
     candidates = [block for block, aside in zip(blocks, set_aside, strict=True) if not aside]
     marked = [block for block in candidates if block.element in in_content]
-    in_densest = _within({_densest_container(marked or candidates)}, elements)
+    densest = _densest_container(marked or candidates)
+    in_densest = _within({densest}, elements)
+    in_content = _within({_marked_around(densest, content)}, elements) or in_content
+    headlines = _headlines(candidates, in_densest)
     for block, aside in zip(blocks, set_aside, strict=True):
         element = block.element
         yield BlockFeatures(
@@ -111,7 +118,7 @@ def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[Blo
             linked_share=block.linked_share,
             ends_sentence=block.text.endswith(SENTENCE_ENDS),
             notice_wording=len(block.text) <= LONGEST_NOTICE and bool(NOTICE.search(block.text)),
-            headline=element.box.tag == "h1",
+            headline=element in headlines,
             in_furniture=aside,
             in_marked_content=element in in_content,
             beside_marked_content=bool(marked) and element not in in_content,
@@ -119,15 +126,13 @@ def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[Blo
         )
 
 
-def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], set[Element]]:
-    """The elements within what the page marks as furniture, and within what it marks as content.
+def _furniture(blocks: list[Block], names: dict[Element, set[str]], in_content: set[Element]) -> set[Element]:
+    """The elements within what the page marks as furniture.
 
     A mark such as `has-sidebar`, or a form, is ignored on an element that wraps the article itself.
     So is that of a header inside the content, as far as its headline goes.
     """
-    names = {element: _name_words(element) for element in elements}
-    content = {each for each in elements if each.tag in CONTENT_TAGS or names[each] & CONTENT_WORDS}
-    prose, wrappers = Counter(), set()
+    elements, prose, wrappers = list(names), Counter(), set()
     for block in blocks:
         prose[block.element] += _prose(block)
     for element in reversed(elements):
@@ -142,10 +147,10 @@ def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element]
         wraps_article = element in wrappers and 2 * prose[element] > prose[None]
         return bool(element.tag == "form" or names[element] & FURNITURE_WORDS) and not wraps_article
 
-    furniture, in_content = set(filter(is_furniture, elements)), _within(content, elements)
+    furniture = set(filter(is_furniture, elements))
     headers = {each for each in furniture & in_content if each.tag == "header" or "header" in names[each]}
     around_headline = {element for element in _within(headers, elements) if element.box.tag not in HEADINGS}
-    return _within(furniture - headers, elements) | around_headline, in_content
+    return _within(furniture - headers, elements) | around_headline
 
 
 def _after_closing_heading(blocks: list[Block]) -> Iterator[bool]:
@@ -163,15 +168,30 @@ def _after_closing_heading(blocks: list[Block]) -> Iterator[bool]:
 def _densest_container(blocks: list[Block]) -> Element | None:
     """The element with the most prose close beneath it; being close above the headline counts threefold."""
     credit, above_headline = Counter(), set()
+    top_heading = min((block.element.box.tag for block in blocks if block.element.box.tag in ("h1", "h2")), default="")
     for block in blocks:
         containers = [each for each in _ancestors(block.element.box, FARTHEST_TIE) if each.tag not in TEXT_TAGS]
         for level, container in enumerate(containers):
-            credit[container] += _prose(block) * 0.6 ** max(0, level - (block.element.box.tag not in TEXT_TAGS))
-        if block.element.box.tag == "h1":
+            credit[container] += _prose(block) * 0.5 ** max(0, level - (block.element.box.tag not in TEXT_TAGS))
+        if top_heading and block.element.box.tag == top_heading:
             above_headline.update(containers[:1])
     return max(credit, key=lambda each: credit[each] * (1 + 2 * (each in above_headline)), default=None)
 
 
+def _marked_around(container: Element | None, content: set[Element]) -> Element | None:
+    """The nearest article around `container`, or else the nearest element marked as `content`."""
+    around = [each for each in _ancestors(container, container.depth) if each in content] if container else []
+    return min(around, key=lambda each: each.tag != "article", default=None)
+
+
+def _headlines(blocks: list[Block], in_densest: set[Element]) -> set[Element]:
+    """The main headings in the densest container, and before it with no menu in between."""
+    first = next((number for number, block in enumerate(blocks) if block.element in in_densest), 0)
+    just_before = takewhile(lambda block: block.linked_share < 0.5, reversed(blocks[:first]))
+    near = chain(just_before, (block for block in blocks if block.element in in_densest))
+    return {block.element for block in near if block.element.box.tag == "h1"}
+
+
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Smoothness edges: 1 between like siblings, and half as much for each further step through the tree."""
     last_sibling = {}
@@ -206,7 +226,9 @@ def _within(roots: set[Element], elements: list[Element]) -> set[Element]:
 def _name_words(element: Element) -> set[str]:
     if not element.attributes or element.tag in ("html", "body"):
         return set()
-    names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+    # The id of a heading repeats its wording and says nothing about its role.
+    marks = ("class",) if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
+    names = " ".join(element.attributes.get(name) or "" for name in marks)
     return {word.lower() for word in NAME_WORD.findall(names)}
 
 

@@ -40,6 +40,9 @@ LAYOUTS = {
         <div class="ad-slot">{OTHER}</div><p>Yes.</p><script>document.write("<p>{OTHER}</p>")</script><h2>Part two</h2>
         <p hidden>{OTHER}</p><p>{TWO}<!-- {OTHER} --></p><form><label>{OTHER}</label></form>
         <footer>{OTHER}</footer></article>""",
+    "teasers in main": f"<main><article>{ARTICLE}</article><div>{COMMENTS}</div><article><p>{OTHER}</article></main>",
+    "site name as heading": f"<div><h1>Site</h1></div><div>{MENU}</div><div>{ARTICLE.replace('h1', 'h2')}</div>",
+    "headline apart": f"{MENU}<div>{ARTICLE.replace('</h1>', '</h1></div><div class=content>')}</div>{COMMENTS}",
     "sections": f"""<nav>{MENU}</nav><article><h1>Title</h1><section><p>{ONE}</p><p>Yes.</p></section>
         <section><h2>Part two</h2><div><div>{TWO}</div></div></section></article>""",
 }
