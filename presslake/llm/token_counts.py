@@ -41,7 +41,7 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, *, text_column:
             shipped.value["counter"] = TokenCounter(*shipped.value["source"])
         return pa.array(shipped.value["counter"].count(texts))
 
-    return documents.withColumn("n_tokens", count_tokens(text_column))
+    return documents.withColumn("n_tokens", count_tokens(F.make_valid_utf8(text_column)))
 
 
 class TokenCounter:
