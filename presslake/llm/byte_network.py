@@ -18,6 +18,8 @@ FILTERS = 48
 HIDDEN_UNITS = 32
 PADDING = 256
 UNTRAINED_LOG_ODDS = 2.0
+# About how a filter's maximum grows with the logarithm of the number of positions.
+MAXIMUM_GROWTH = 0.6
 
 CHUNKS_AT_ONCE = 32
 TEXTS_PER_STEP = 48
@@ -42,7 +44,7 @@ class ByteNetwork(NamedTuple):
         for first in range(0, len(text), CHUNKS_AT_ONCE):
             part = slice(first, first + CHUNKS_AT_ONCE)
             chunks = _chunks(data, bounds, text[part], number[part])
-            pooled = _with_shortfall(self.responses(chunks).max(axis=0), chunks)
+            pooled = _hidden_input(self.responses(chunks).max(axis=0), chunks)
             log_odds[part] = np.maximum(pooled @ self.hidden, 0) @ self.output
         return _sigmoid(np.bincount(text, log_odds, len(counts)) / counts + self.bias)
 
@@ -63,7 +65,8 @@ def train_network(data: np.ndarray, bounds: np.ndarray, labels: np.ndarray, step
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork(
-        random.normal(0, 0.1, (FILTER_BYTES, PADDING + 1, FILTERS)).astype(np.float32),
+        # Filters start with maxima around 0 on varied text, so monotony stands out from the first step.
+        random.normal(-0.55, 0.5, (FILTER_BYTES, PADDING + 1, FILTERS)).astype(np.float32),
         random.normal(0, FILTERS**-0.5, (FILTERS + 2, HIDDEN_UNITS)),
         np.zeros(HIDDEN_UNITS),
         np.full(1, UNTRAINED_LOG_ODDS),
@@ -89,7 +92,7 @@ def gradients(network: ByteNetwork, chunks: np.ndarray, labels: np.ndarray) -> B
     """The slope of the mean log loss by each weight; each label has equally many consecutive chunks."""
     responses = network.responses(chunks)
     peaks = responses.argmax(axis=0)
-    pooled = _with_shortfall(responses.max(axis=0), chunks)
+    pooled = _hidden_input(responses.max(axis=0), chunks)
     active = np.maximum(pooled @ network.hidden, 0)
     errors = _sigmoid((active @ network.output).reshape(len(labels), -1).mean(axis=1) + network.bias) - labels
 
@@ -117,9 +120,10 @@ def _chunks(data: np.ndarray, bounds: np.ndarray, text: np.ndarray, number: np.n
     return symbols
 
 
-def _with_shortfall(pooled: np.ndarray, chunks: np.ndarray) -> np.ndarray:
-    """The hidden layer's input: the pooled filters, the share of padding and a constant."""
-    return np.column_stack([pooled, (chunks == PADDING).mean(axis=0), np.ones(len(pooled))])
+def _hidden_input(pooled: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """The pooled filters, raised so that a short text does not look monotonous, its fill and a constant."""
+    fill = ((chunks != PADDING).sum(axis=0) + 1) / (CHUNK_BYTES + 1)
+    return np.column_stack([pooled - MAXIMUM_GROWTH * np.log(fill)[:, None], 1 - fill, np.ones(len(pooled))])
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
