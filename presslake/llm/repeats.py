@@ -138,10 +138,12 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: in
 
 def _singles_in_shard(shard: pa.Table, window: int) -> pa.Table:
     """The ranges of windows that equal no other window of the shard and whose piece has no copy."""
+    # Where all pieces of an anchor have copies, no window is single and none can equal a single one.
+    anchors = shard["anchor"].to_numpy()
+    shard = shard.filter(np.isin(anchors, anchors[shard["copies"].to_numpy() == 1]))
     data, bounds = flat_bytes(shard["bytes"])
     # Bytes move up by two to make room for a 1 after each piece and the closing 0.
-    text = np.insert(data.astype(np.uint16) + 2, bounds[1:], 1)
-    text[-1] = 0
+    text = np.pad(np.insert(data.astype(np.uint16) + 2, bounds[1:], 1), (0, 1))
     previous, shared = permuted_common_prefixes(text, suffix_array(text))
     repeated = shared >= window
     repeated[previous[repeated]] = True
