@@ -202,4 +202,6 @@ def _segments(packed: DataFrame, slots: DataFrame, block_tokens: int) -> DataFra
     start = F.greatest("offset", block_start)
     end = F.least(F.col("offset") + F.col("size"), block_start + F.col("wanted"))
     cuts = {"position": start - block_start, "first_token": start - F.col("offset"), "length": end - start}
-    return parts.join(slots, ["source_number", "block"]).withColumns(cuts).where(F.col("length") > 0).drop("wanted")
+    # The optimizer takes the slots for as few as the shards they come from, and would broadcast them.
+    taken = parts.join(slots.hint("merge"), ["source_number", "block"])
+    return taken.withColumns(cuts).where(F.col("length") > 0).drop("wanted")
