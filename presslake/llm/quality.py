@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from presslake.llm.arrays import flat_bytes
 from presslake.llm.byte_network import ByteNetwork, train_network
+from presslake.llm.staging import staged
 
 MAX_TRAIN_ROWS = 20_000
 MAX_TRAIN_BYTES = 24 * 1024**2
@@ -27,23 +28,22 @@ def fit_quality_network(
     """Learn to tell the texts that `labels` marks 1 from those it marks 0.
 
     The sample is the labelled documents in the order of a seeded hash of their ids, up to `max_rows`
-    and `max_bytes` of whole texts. It is chosen from ids and lengths, so no text is shuffled, and it
-    does not depend on partitioning. Other labels and null ids are ignored, repeated rows count once
-    and a null text is empty. With nothing to learn from, the network scores every text 0.88.
+    and `max_bytes` of whole texts. It does not depend on partitioning, and no other text is
+    shuffled. Other labels and null ids are ignored, repeated rows count once and a null text is
+    empty. With nothing to learn from, the network scores every text 0.88.
     """
-    content = F.coalesce(documents[text_column], F.lit(""))
-    draw = F.xxhash64(F.lit(seed), documents[id_column], F.xxhash64(content))
-    texts = documents.select(documents[id_column].alias("id"), draw.alias("draw"), content.alias("text"))
+    texts = documents.select(documents[id_column].alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     known = labels.select(labels[id_column].alias("id"), labels[label_column].alias("label"))
-
-    sizes = texts.select("id", "draw", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes)
-    drawn = sizes.distinct().join(known.where(F.col("label").isin(0, 1)).distinct(), "id")
-    drawn = drawn.orderBy("draw", "label").limit(max_rows)
-    fitting = drawn.withColumn("total", F.sum("bytes").over(Window.orderBy("draw", "label")))
-    chosen = F.broadcast(fitting.where(F.col("total") <= max_bytes).select("draw", "label"))
-
-    sample = texts.join(chosen, "draw").select("draw", "label", "text").distinct().toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    known = known.where(F.col("label").isin(0, 1)).distinct().join(texts, "id", "left_semi")
+    drawn = known.withColumn("draw", F.xxhash64(F.lit(seed), "id")).orderBy("draw", "label").limit(max_rows)
+    fetched = texts.where(F.octet_length("text") <= max_bytes).join(F.broadcast(drawn), "id").distinct()
+    fetched = staged(fetched.withColumns({"variant": F.xxhash64("text"), "bytes": F.octet_length("text")}), "sample")
+
+    order = ["draw", "variant", "label"]
+    sizes = fetched.select(*order, "bytes").orderBy(*order).limit(max_rows)
+    fitting = sizes.withColumn("total", F.sum("bytes").over(Window.orderBy(*order))).where(F.col("total") <= max_bytes)
+    sample = fetched.join(F.broadcast(fitting), order, "left_semi").toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in order])
     return train_network(*flat_bytes(sample["text"]), sample["label"].to_numpy(), steps, seed)
 
 
