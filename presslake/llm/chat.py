@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError
+from presslake.operators.sizing import broadcast_if_few
 
 TURNS_PER_PART = 256
-PART = ["conv_id", "part"]
+PART = ["conv_id", "part", "is_whole"]
 REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 
 
@@ -79,13 +80,8 @@ def as_events(messages: DataFrame) -> DataFrame:
     return messages.select("conv_id", "turn", *fixed, "role", "text")
 
 
-def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The number of the part that a turn belongs to; a null turn comes after all others."""
-    return F.coalesce(F.floor(turn / turns_per_part), F.lit(2**63 - 1))
-
-
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log into its messages: (conv_id, part, turn, message, role, text).
+    """Fold a log into its messages: (conv_id, part, is_whole, turn, message, role, text).
 
     `message` numbers those that were opened in the same turn. An event that is delivered twice with
     its `seq` counts once. Events without `seq` come last and all count, and ties are ordered by kind,
@@ -97,7 +93,7 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
         "conv_id", "turn", "seq", kind.alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text")
     )
     log = log.where(F.col("kind").isin("delta", *REPLACING_KINDS))
-    log = log.withColumn("part", part_of(F.col("turn"), turns_per_part)).repartition(*PART)
+    log = _with_parts(log, turns_per_part).repartition(*PART)
 
     turn = [*PART, "turn"]
     order = [F.asc_nulls_last("seq"), F.col("kind") != "message", F.desc("kind"), "role", "text"]
@@ -123,10 +119,10 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
 
 
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per part of a conversation: (conv_id, part, formatted, loss_spans).
+    """One row per part of a conversation: (conv_id, part, is_whole, formatted, loss_spans).
 
-    The parts in order make the whole conversation. `loss_spans` are the code points [start, end) of
-    `formatted` that hold the texts of the trained roles.
+    The parts in order make the conversation, and `is_whole` marks an only part. `loss_spans` are the
+    code points [start, end) of `formatted` that hold the texts of the trained roles.
     """
     head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     turns = messages.withColumns({"head": head, "text": template.escape(F.col("text"))})
@@ -158,15 +154,15 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
 
     `turns_sha256` covers role, line break, text, line break for each turn, and `loss_sha256` the
     masked texts end to end. SHA-256 cannot be merged from parts, so this audit, unlike the
-    formatting, holds one whole conversation at a time.
+    formatting, brings the parts of a long conversation together.
     """
     turns = template.turns(F.col("formatted"))
     lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     trained = F.array_join(template.trained_texts(F.col("formatted"), F.col("loss_spans")), "")
-    read_back = F.struct("part", lines.alias("lines"), trained.alias("trained"))
-    whole = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"), F.sum(F.length("formatted")).alias("formatted_chars")
-    )
+    read_back, size = F.struct("part", lines.alias("lines"), trained.alias("trained")), F.length("formatted")
+    short = formatted.where("is_whole").select("conv_id", F.array(read_back), size)
+    long = formatted.where("NOT is_whole").groupBy("conv_id").agg(F.sort_array(F.collect_list(read_back)), F.sum(size))
+    whole = short.union(long).toDF("conv_id", "parts", "formatted_chars")
     whole = whole.withColumns({"lines": F.flatten("parts.lines"), "trained": F.array_join("parts.trained", "")})
     return whole.select(
         "conv_id",
@@ -176,3 +172,12 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
         F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _with_parts(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each event's `part`, the last one for a null turn, and whether its conversation has no other."""
+    log = log.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)))
+    spans = log.groupBy(F.col("conv_id").alias("long_id")).agg((F.min("part") == F.max("part")).alias("is_whole"))
+    long = broadcast_if_few(spans.where("NOT is_whole"))
+    marked = log.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return marked.drop("long_id").fillna(True, ["is_whole"])

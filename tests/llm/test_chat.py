@@ -115,4 +115,4 @@ def test_empty_log(spark):
 
 def test_formatting_takes_one_shuffle_and_no_python(spark, small_dir):
     plan = physical_plan(format_chats(as_events(queries.read_corpus_table(spark, small_dir, "conversations"))))
-    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Python" not in plan and "Arrow" not in plan
