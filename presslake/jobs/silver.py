@@ -79,7 +79,7 @@ class Silver:
         No later build of another origin takes any of them away.
         """
         arrivals = _stored_rows(raw, subject_map, origin)
-        if self.table.exists() and self.table.files():
+        if self.table.exists() and self.table.read().inputFiles():
             report = self._add_unseen(arrivals, origin)
         else:
             inputs = self.table.receipt().built_from if self.table.exists() else None

@@ -108,15 +108,16 @@ class StoredTable:
         return reader.options(**self.options).load(self.path).select(*receipt.columns)
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
+        """Whether any write has finished. This is for the table's writer: it completes an interrupted move."""
         self._publish()
         return folders.exists(self.spark, f"{self.path}/{RECEIPT_FILE}")
 
     def receipt(self) -> Receipt:
-        """The receipt of the latest replacement."""
-        if not self.exists():
+        """The receipt of the latest replacement. Raises if there is none, or one is only half in place."""
+        receipt = self._receipt_in(self.path)
+        if receipt is None or self._receipt_in(self._pending):
             raise MissingInputError(f"There is no finished table at {self.path}; build it first.")
-        return self._receipt_in(self.path)
+        return receipt
 
     def files(self) -> list[str]:
         """The table's data files. Raises unless the latest attempt to build it succeeded."""

@@ -64,7 +64,7 @@ def test_replacing_partitions_is_completed_after_a_crash(spark, table, monkeypat
         table.replace(
             spark.range(9, 10).withColumn("rest", F.lit(1)), "new", [table.partition(1), table.partition(None)]
         )
-    assert ids(table.read()) == [0, 3, 9] and table.is_built_from("new")
+    assert table.is_built_from("new") and ids(table.read()) == [0, 3, 9]
     assert untouched < set(table.files())
 
 
