@@ -7,13 +7,14 @@ minimises the mean loss instead, so its `regParam` is 1 / (C * rows).
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.functions.verdicts import is_real
-from presslake.models.scorers import CalibratedSvm, Classifier, LogisticLink, with_margin
+from presslake.models.margin import fit_machine
+from presslake.models.scorers import CalibratedSvm, Classifier, LinearModel, LogisticLink
 from presslake.models.training_set import VECTOR, TrainingSet
 from presslake.schemas import FAKE, REAL
 from presslake.session import run_together
@@ -53,19 +54,12 @@ def fit_link(rows: DataFrame, inputs: Sequence[str], strength: float = 0.0) -> L
 
 def _fit_member(
     rest: TrainingSet, held_out: TrainingSet, settings: LearningSettings
-) -> tuple[LinearSVCModel, LogisticLink]:
-    learner = LinearSVC(
-        featuresCol=VECTOR,
-        weightCol="weight",
-        regParam=1 / (SVM_C * rest.size),
-        standardization=True,
-        maxIter=settings.max_iterations,
-    )
-    machine = rest.fit(learner)
+) -> tuple[LinearModel, LogisticLink]:
+    machine = fit_machine(rest, SVM_C, settings.max_iterations)
 
     # Platt's softened targets keep the sigmoid finite when the margins separate the fold perfectly.
     # Each row enters under both labels, weighted by its target.
     fakes, reals = (held_out.class_sizes.get(label, 0) for label in (FAKE, REAL))
     target = F.when(is_real(), (reals + 1) / (reals + 2)).otherwise(1 / (fakes + 2))
     both_labels = F.explode(F.create_map(F.lit(REAL), target, F.lit(FAKE), 1 - target)).alias("label", "weight")
-    return machine, fit_link(with_margin(machine, held_out.rows).select("margin", both_labels), ["margin"])
+    return machine, fit_link(held_out.rows.select(machine.margin().alias("margin"), both_labels), ["margin"])

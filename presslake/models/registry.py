@@ -8,12 +8,7 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LinearSVCModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from presslake.errors import MissingInputError
@@ -25,8 +20,7 @@ from presslake.sources.documents import StoredDocument, read_document
 BEST_MODEL = "best_model"
 
 PART_TYPES = {
-    kind.__name__: kind
-    for kind in (GBTClassificationModel, LinearSVCModel, LogisticRegressionModel, RandomForestClassificationModel)
+    kind.__name__: kind for kind in (GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel)
 }
 
 
@@ -75,7 +69,7 @@ class ModelRegistry:
             case Stack(bases, meta):
                 return {"bases": {name: self._describe(base) for name, base in bases.items()}, "meta": asdict(meta)}
             case CalibratedSvm(members):
-                return {"members": [[self._save_part(machine), asdict(link)] for machine, link in members]}
+                return {"members": [[asdict(machine), asdict(link)] for machine, link in members]}
             case Classifier(model):
                 return {"model": self._save_part(model)}
             case LinearModel():
@@ -87,7 +81,7 @@ class ModelRegistry:
                 restored = run_together(self.spark, (partial(self._restore, base) for base in bases.values()))
                 return Stack(dict(zip(bases, restored, strict=True)), LogisticLink(**meta))
             case {"members": members}:
-                return CalibratedSvm([(self._load_part(part), LogisticLink(**link)) for part, link in members])
+                return CalibratedSvm([(LinearModel(**machine), LogisticLink(**link)) for machine, link in members])
             case {"model": part}:
                 return Classifier(self._load_part(part))
             case {"coefficients": coefficients, "intercept": intercept}:

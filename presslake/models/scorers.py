@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LinearSVCModel, ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,29 +38,34 @@ class Classifier:
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic regression on the whole vector, with any scaling and rotation folded into it."""
+    """A linear model on the whole vector, with any scaling and rotation folded into it."""
 
     coefficients: Sequence[float]
     intercept: float
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability as `output`."""
+    def margin(self) -> Column:
+        """The signed margin, which is positive on the side of real articles."""
         coefficients = array_literal(self.coefficients)
         products = F.zip_with(vector_to_array(VECTOR), coefficients, lambda value, weight: value * weight)
-        return rows.withColumn(output, sigmoid(array_sum(products) + self.intercept))
+        return array_sum(products) + self.intercept
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the probability as `output`, taking the margin for log-odds."""
+        return rows.withColumn(output, sigmoid(self.margin()))
 
 
 @dataclass(frozen=True)
 class CalibratedSvm:
     """Support vector machines, each with the link that turns its `margin` into a probability."""
 
-    members: Sequence[tuple[LinearSVCModel, LogisticLink]]
+    members: Sequence[tuple[LinearModel, LogisticLink]]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the members' mean probability as `output`."""
         rows = rows.withColumn(output, F.lit(0.0))
         for machine, link in self.members:
-            rows = with_margin(machine, rows).withColumn(output, F.col(output) + link.probability()).drop("margin")
+            rows = rows.withColumn("margin", machine.margin())
+            rows = rows.withColumn(output, F.col(output) + link.probability()).drop("margin")
         return rows.withColumn(output, F.col(output) / len(self.members))
 
 
@@ -79,11 +84,6 @@ class Stack:
 Scorer = Classifier | LinearModel | CalibratedSvm | Stack
 
 
-def with_margin(machine: LinearSVCModel, rows: DataFrame) -> DataFrame:
-    """Add the signed `margin`, which is positive on the side of real articles."""
-    return machine.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[REAL].alias("margin"))
-
-
 def score_all(rows: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
     """Add a column of probabilities per named scorer; a stack and its bases share their work."""
     for name, scorer in scorers.items():

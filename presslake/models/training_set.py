@@ -6,8 +6,10 @@ from math import ceil
 from threading import Semaphore
 from typing import Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from presslake.errors import InvalidInputError
@@ -66,6 +68,12 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.class_sizes.values())
 
+    def standardisation(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's mean, and the factor that gives it unit variance; 0 for a constant."""
+        moments = self.rows.agg(Summarizer.metrics("mean", "std").summary(self.rows[VECTOR])).first()[0]
+        deviation = moments.std.toArray() * np.sqrt((self.size - 1) / self.size)
+        return moments.mean.toArray(), np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+
     def fit(self, learner: Estimator) -> Model:
         """Fit a Spark ML learner, which may use the class-balancing column `weight`."""
         with self.slots:

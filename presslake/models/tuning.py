@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,10 +84,8 @@ class _ComponentSpace:
     """
 
     def __init__(self, train: TrainingSet):
-        moments = train.rows.agg(Summarizer.metrics("mean", "std").summary(F.col(VECTOR))).first()[0]
-        deviation = moments.std.toArray() * np.sqrt((train.size - 1) / train.size)
-        varies = deviation > 0
-        scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=varies)
+        mean, scale = train.standardisation()
+        varies = scale > 0
         # Unscaled, a feature with very small values would pass for a constant.
         scaled = ElementwiseProduct(scalingVec=scale, inputCol=VECTOR, outputCol="scaled").transform(train.rows)
         correlation = Correlation.corr(scaled, "scaled").first()[0].toArray()
@@ -95,7 +93,7 @@ class _ComponentSpace:
 
         self.rotation = np.zeros((len(varies), max(1, axes.shape[1])))
         self.rotation[varies, : axes.shape[1]] = axes * scale[varies, None]
-        self.shift, self.size, self.slots = -moments.mean.toArray() @ self.rotation, train.size, train.slots
+        self.shift, self.size, self.slots = -mean @ self.rotation, train.size, train.slots
         self.rows = checkpointed(train.rows.select("label", _affine(self.rotation, self.shift).alias("components")))
 
     def fit(self, point: GridPoint, settings: LearningSettings) -> LinearModel:

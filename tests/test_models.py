@@ -6,14 +6,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError
 from presslake.models import linear, trees
+from presslake.models.margin import fit_machine
 from presslake.models.registry import ModelRegistry
 from presslake.models.stacking import fit_meta_learner
-from presslake.models.training_set import VECTOR, TrainingSet, with_vector
+from presslake.models.training_set import TrainingSet, with_vector
 from presslake.models.tuning import GRID, GridPoint, search_logistic_grid
 from presslake.plans import evaluation
 from presslake.schemas import BASE_MODELS
@@ -78,22 +79,21 @@ def test_a_learner_generalises_and_scores_alike_after_reloading(spark, train, tm
     assert (scores_of(ModelRegistry(spark, str(tmp_path)).load("model"), unseen) == scores).all()
 
 
-def test_the_support_vector_machine_reaches_the_objective_of_a_tight_solve(spark):
+@pytest.mark.parametrize("size", [50, 300])
+def test_the_support_vector_machine_reaches_the_objective_of_a_tight_solve(spark, size):
     chance = np.random.default_rng(4)
-    values = chance.normal(size=(300, 60)) @ chance.normal(size=(60, 60))
-    train = TrainingSet.of(feature_rows(spark, values, (values[:, 0] + chance.normal(size=300) > 2).astype(int)))
-    (machine, _), *_ = linear.fit_calibrated_svm(train, SETTINGS).members
-    rest = train.folds(SETTINGS.folds, SETTINGS.seed)[0][0]
-    tight = rest.fit(LinearSVC(featuresCol=VECTOR, weightCol="weight", regParam=1 / rest.size, tol=1e-9, maxIter=600))
-    labels, vectors = map(np.array, zip(*rest.rows.select("label", VECTOR).collect()))
-
-    def objective(model):
-        weights = model.coefficients.toArray()
-        hinge = np.maximum(0, 1 - (2 * labels - 1) * (vectors @ weights + model.intercept))
-        balanced = (hinge[labels == 0].mean() + hinge[labels == 1].mean()) / 2
-        return balanced + ((weights * vectors.std(axis=0, ddof=1)) ** 2).sum() / (2 * rest.size)
-
-    assert objective(machine) <= 1.01 * objective(tight)
+    values = chance.normal(size=(size, 60)) @ chance.normal(size=(60, 60))
+    labels = (values[:, 0] + 5 * chance.normal(size=size) > 2).astype(int)
+    machine = fit_machine(TrainingSet.of(feature_rows(spark, values, labels)), linear.SVM_C, SETTINGS.max_iterations)
+
+    mean, deviation = values.mean(axis=0), values.std(axis=0)
+    weights = np.append(machine.coefficients * deviation, machine.intercept + machine.coefficients @ mean)
+    signed = np.column_stack([(values - mean) / deviation, np.ones(size)]) * (2 * labels - 1)[:, None]
+    costs, shortfalls = size / (2 * np.bincount(labels)[labels]), np.maximum(0, 1 - signed @ weights)
+    # The dual objective at any multipliers is a lower bound for every solver.
+    multipliers = 2 * costs * shortfalls
+    bound = multipliers.sum() - np.sum((multipliers @ signed) ** 2) / 2 - np.sum(multipliers**2 / costs) / 4
+    assert weights @ weights / 2 + costs @ shortfalls**2 == pytest.approx(bound, rel=1e-8)
 
 
 def test_the_default_models_have_their_full_sizes(spark):
