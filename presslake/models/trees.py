@@ -28,7 +28,7 @@ def fit_boosted_trees(train: TrainingSet, settings: LearningSettings) -> Classif
 
 def fit_deep_boosting(train: TrainingSet, settings: LearningSettings) -> Classifier:
     """Boosted trees of depth 6 on all rows and all features."""
-    return _boost(train, settings, DEEP_BOOSTING_DEPTH, 1.0, 1)
+    return _boost(train, settings, DEEP_BOOSTING_DEPTH, 1.0, settings.deep_leaf_rows)
 
 
 def fit_random_forest(train: TrainingSet, settings: LearningSettings) -> Classifier:

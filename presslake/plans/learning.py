@@ -7,6 +7,7 @@ that this application last published from the same tables and settings, and trai
 """
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, settings: LearningSett
 
 
 def train_deep_boosting(spark: SparkSession, data_dir: str, settings: LearningSettings = DEFAULTS) -> DataFrame:
-    """Train boosted trees of depth 6 and return their score for every raw row."""
+    """Train unpruned boosted trees of depth 6 and return their score for every raw row."""
     return _trained_scores(_raw_features(spark, data_dir, settings), DEEP_BOOSTING)
 
 
@@ -167,7 +168,8 @@ def _curated_features(spark: SparkSession, data_dir: str, settings: LearningSett
 
 
 def _raw_features(spark: SparkSession, data_dir: str, settings: LearningSettings) -> Learning:
-    learning = Learning(spark, new_work_folder(spark, "research"), _embedder(spark, data_dir), settings)
+    unpruned = replace(settings, deep_leaf_rows=1)
+    learning = Learning(spark, new_work_folder(spark, "research"), _embedder(spark, data_dir), unpruned)
     learning.samples.table.replace(raw_documents(read_articles(spark, data_dir)))
     learning.samples.split()
     learning.build_features()

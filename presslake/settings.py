@@ -17,7 +17,8 @@ class LearningSettings:
     The subject can give the label away, and equal contents can end up in different splits;
     `with_subject=False` and `distinct_content=True` close those leaks. Models learn from at most
     `max_train_rows` train samples, drawn by class in proportion. The transformers are still fitted
-    on all train samples, and every sample is scored.
+    on all train samples, and every sample is scored. `deep_leaf_rows` is the smallest leaf of
+    depth-6 boosting; 1 leaves its trees unpruned, which generalises worse on few rows.
     """
 
     seed: int = 42
@@ -30,6 +31,7 @@ class LearningSettings:
     max_iterations: int = 5000
     boosted_trees: int = 300
     boosted_depth: int = 3
+    deep_leaf_rows: int = 20
     learning_rate: float = 0.05
     forest_trees: int = 200
     forest_depth: int = 15

@@ -99,7 +99,7 @@ def test_the_support_vector_machine_reaches_the_objective_of_a_tight_solve(spark
 def test_the_default_models_have_their_full_sizes(spark):
     unfitted = SimpleNamespace(size=100, fit=lambda learner: learner)
     learners = (linear.fit_logistic, trees.fit_boosted_trees, trees.fit_deep_boosting, trees.fit_random_forest)
-    logistic, boosted, deep, forest = (learn(unfitted, LearningSettings()).model for learn in learners)
+    logistic, boosted, deep, forest = (learn(unfitted, LearningSettings(deep_leaf_rows=1)).model for learn in learners)
     names = ("maxIter", "stepSize", "maxDepth", "subsamplingRate", "minInstancesPerNode")
     assert [boosted.getOrDefault(name) for name in names] == [300, 0.05, 3, 0.8, 20]
     assert [deep.getOrDefault(name) for name in names] == [300, 0.05, 6, 1.0, 1]
