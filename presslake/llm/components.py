@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslake.llm.lookups import looked_up
 from presslake.llm.staging import staged
 
 MAX_LINKS_PER_TASK = 1_000_000
@@ -17,7 +18,7 @@ def connected_components(links: DataFrame, max_links_per_task: int = MAX_LINKS_P
     """Each `node` that occurs in `links` (node, other), with the smallest node it reaches as `component`."""
     groups = staged(_groups(staged(links, "links"), max_links_per_task, 0), "groups")
     smallest = staged(groups.groupBy("group").agg(F.min("node").alias("component")), "components")
-    return groups.join(smallest, "group").select("node", "component")
+    return looked_up(groups, smallest, "group").select("node", "component")
 
 
 def _groups(links: DataFrame, max_links_per_task: int, depth: int) -> DataFrame:
@@ -33,12 +34,12 @@ def _groups(links: DataFrame, max_links_per_task: int, depth: int) -> DataFrame:
     leader = F.min_by("neighbour", F.xxhash64(F.lit(depth), "neighbour"))
     leaders = staged(neighbours.groupBy(F.col("member").alias("node")).agg(leader.alias("leader")), "leaders")
 
-    half_moved = links.join(leaders, "node").select(F.col("leader").alias("moved"), F.col("other").alias("node"))
-    moved = half_moved.join(leaders, "node").where(F.col("moved") != F.col("leader"))
+    half_moved = looked_up(links, leaders, "node").select(F.col("leader").alias("moved"), F.col("other").alias("node"))
+    moved = looked_up(staged(half_moved, "links"), leaders, "node").where(F.col("moved") != F.col("leader"))
     contracted = moved.select(F.least("moved", "leader").alias("node"), F.greatest("moved", "leader").alias("other"))
     above = _groups(staged(contracted.distinct(), "links"), max_links_per_task, depth + 1)
     above = staged(above.withColumnRenamed("node", "leader"), "groups")
-    return leaders.join(above, "leader", "left").select("node", F.coalesce("group", "leader").alias("group"))
+    return looked_up(leaders, above, "leader").select("node", F.coalesce("group", "leader").alias("group"))
 
 
 def _groups_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from presslake.errors import InvalidInputError
 from presslake.llm.arrays import bounded_ranges, each_as_bytes, expanded
 from presslake.llm.components import LINKS, connected_components, joined_roots
+from presslake.llm.lookups import looked_up
 from presslake.llm.staging import staged
 from presslake.operators.sizing import broadcast_if_few
 
@@ -81,7 +82,7 @@ def near_duplicate_groups(
     classes = distinct.join(components, "node", "left")
     classes = staged(classes.select("fingerprint", F.coalesce("component", "node").alias("component")), "classes")
     component = F.when(F.col("id").isNotNull(), F.col("component")).alias("component_id")
-    return prints.join(classes, "fingerprint", "left").select(F.col("id").alias(id_column), "fingerprint", component)
+    return looked_up(prints, classes, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", component)
 
 
 def drop_near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:

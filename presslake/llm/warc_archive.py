@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError
+from presslake.llm.lookups import looked_up
 from presslake.llm.staging import staged, written
 from presslake.llm.warc_records import LINE_END, RECORD_END, base32_sha1, warc_field, warc_header
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+COPIES_PER_SALT = 2000
 
 
 @dataclass(frozen=True)
@@ -53,13 +55,13 @@ class ContentArchive:
         originals = captures.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
         originals = originals.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         originals = staged(originals.where(F.col("copies") > 1), "originals")
-        written(_page_headers(captures.join(originals, "digest", "left"), date), f"{self.root}/headers")
+        written(_page_headers(looked_up(captures, originals, "digest"), date), f"{self.root}/headers")
 
     def records(self) -> DataFrame:
         """The stored rows again, byte for byte. Reading fails if a payload is missing or has changed."""
         headers, payloads = (self.spark.read.parquet(f"{self.root}/{name}") for name in ("headers", "payloads"))
         bodiless = headers.where(F.col("address").isNull()).withColumn("payload", F.lit(b""))
-        joined = headers.where(F.col("address").isNotNull()).join(payloads, "address", "left")
+        joined = looked_up(headers.where(F.col("address").isNotNull()), payloads, "address", COPIES_PER_SALT)
         damage = F.raise_error(F.concat(F.lit("The archive lacks an intact payload for "), F.hex("address")))
         verified = F.when(_address(F.col("payload")) == F.col("address"), F.col("payload")).otherwise(damage)
         return joined.withColumn("payload", verified).unionByName(bodiless).drop("address")
@@ -94,8 +96,7 @@ def page_index(records: DataFrame) -> DataFrame:
     damage = F.raise_error(F.concat(F.lit("No intact response has the digest "), "declared"))
     digest = F.when(F.col("declared") == F.concat(F.lit("sha1:"), "measured"), F.col("measured")).otherwise(damage)
     return (
-        entries.drop("payload_bytes", "measured")
-        .join(responses, "response", "left")
+        looked_up(entries.drop("payload_bytes", "measured"), responses, "response")
         .withColumn("refers_to", F.when(F.col("record_type") == "revisit", F.col("original")))
         .select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
     )
