@@ -9,6 +9,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -16,10 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError
+from presslake.llm.arrays import each_as_bytes
 from presslake.llm.staging import shuffles_released
+from presslake.session import run_together
+from presslake.sources import folders
 
 LINE_END = "\r\n"
 RECORD_END = 2 * LINE_END
+EXTENSIONS = {"gzip": ".warc.gz", "none": ".warc"}
 BYTES_PER_BATCH = 8 * 1024**2
 RECORDS = pa.schema({"file": pa.string(), "position": pa.int64(), "header": pa.binary(), "payload": pa.binary()})
 
@@ -52,14 +57,21 @@ def base32_sha1(content: Column) -> Column:
 
 
 def write_warc_files(records: DataFrame, folder: str, *, compression: str = "gzip") -> None:
-    """Write one WARC file per partition into a new folder; `compression` is `gzip`, by file, or `none`.
+    """Write one WARC file per partition into a new folder; `compression` is `gzip` or `none`.
 
-    Spark's text writer passes the bytes through as they are, and its commit protocol keeps the files
-    of failed tasks out of the folder.
+    Each record is a gzip member of its own, so that other tools can index the file and seek in it.
+    Null bytes are empty. Spark's text writer passes the bytes through as they are, and its commit
+    protocol keeps the files of failed tasks out of the folder.
     """
-    content = records.select(F.concat("header", "payload").cast("string"))
-    with shuffles_released(records.sparkSession):
-        content.write.text(folder, compression=compression, lineSep=RECORD_END)
+    if compression not in EXTENSIONS:
+        raise InvalidInputError(f"compression must be one of {', '.join(EXTENSIONS)}.")
+    spark = records.sparkSession
+    record = F.concat(*(F.coalesce(name, F.lit(b"")) for name in ("header", "payload")))
+    content, separator = (_gzip_member(record), "\0") if compression == "gzip" else (record, RECORD_END)
+    with shuffles_released(spark):
+        records.select(content.cast("string")).write.text(folder, compression="none", lineSep=separator)
+    stems = (f"{folder}/{name[:-4]}" for name in folders.child_names(spark, folder) if name.endswith(".txt"))
+    run_together(spark, (partial(folders.move, spark, f"{stem}.txt", stem + EXTENSIONS[compression]) for stem in stems))
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +86,19 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _gzip_member(record: Column) -> Column:
+    """A record as a gzip member without its last byte, a zero, which the writer adds as the separator."""
+
+    @F.arrow_udf("binary")
+    def compress_records(records: pa.Array) -> pa.Array:
+        members = (gzip.compress(content + RECORD_END.encode(), 6, mtime=0) for content in each_as_bytes(records))
+        # A member ends with the highest byte of its size, so from 16 MiB on an empty member must follow it.
+        closed = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
+        return pa.array((member[:-1] for member in closed), pa.binary(), size=len(records))
+
+    return compress_records(record)
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:

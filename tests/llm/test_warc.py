@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from presslake.errors import InvalidInputError
 from presslake.llm import queries
 from presslake.llm.warc_archive import ContentArchive, page_index
 from presslake.llm.warc_records import read_warc_files, warc_field, write_warc_files
@@ -55,6 +57,23 @@ def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_
     assert fields[:2] == [("warcinfo", None), ("response", None)]
 
 
+def test_each_record_can_be_unpacked_from_its_own_offset(spark, tmp_path):
+    whole = [*FOREIGN[:2], record(b"WARC-Type: resource\r\n", b"x" * 2**24), *FOREIGN[2:]]
+    rows = local_table(spark, [(each[:-4], None) for each in whole], "header binary, payload binary").coalesce(1)
+    write_warc_files(rows, str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(wbits=31)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == whole
+    assert read_warc_files(spark, str(tmp_path / "out")).count() == len(whole)
+    with pytest.raises(InvalidInputError):
+        write_warc_files(rows, str(tmp_path / "other"), compression="bzip2")
+
+
 @pytest.mark.parametrize("min_revisit_bytes", [0, 5])
 def test_revisits_odd_rows_and_clashing_columns(spark, tmp_path, min_revisit_bytes):
     long = prose(1, 300_000)
