@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +11,23 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Free the shuffle files of each write in the block as soon as that write has finished.
 
     They would otherwise stay until the next garbage collection, and a job of several steps would
     need disk for all of its shuffles at once.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return changed_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def written(rows: DataFrame, path: str) -> DataFrame:

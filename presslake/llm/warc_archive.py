@@ -2,6 +2,7 @@
 
 The archive is two Parquet tables. `payloads` holds (address, payload), and `headers` holds every
 record's exact header bytes with the address of its payload. A join gives the records back.
+The payloads lie in buckets by address, so that join moves only the headers.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslake.errors import InvalidInputError
+from presslake.llm.buckets import read_bucketed, write_bucketed
 from presslake.llm.lookups import looked_up
 from presslake.llm.staging import staged, written
 from presslake.llm.warc_records import LINE_END, RECORD_END, base32_sha1, warc_field, warc_header
@@ -59,7 +60,7 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """The stored rows again, byte for byte. Reading fails if a payload is missing or has changed."""
-        headers, payloads = (self.spark.read.parquet(f"{self.root}/{name}") for name in ("headers", "payloads"))
+        headers, payloads = (read_bucketed(self.spark, f"{self.root}/{name}") for name in ("headers", "payloads"))
         bodiless = headers.where(F.col("address").isNull()).withColumn("payload", F.lit(b""))
         joined = looked_up(headers.where(F.col("address").isNotNull()), payloads, "address", COPIES_PER_SALT)
         damage = F.raise_error(F.concat(F.lit("The archive lacks an intact payload for "), F.hex("address")))
@@ -68,10 +69,11 @@ class ContentArchive:
 
     def _store_payloads(self, rows: DataFrame) -> None:
         """Copies are found by their bytes, so two payloads under one address would be noticed."""
-        distinct = rows.select("payload").where(F.length("payload") > 0).distinct()
-        stored = written(distinct.withColumn("address", _address(F.col("payload"))), f"{self.root}/payloads")
-        if not stored.groupBy("address").count().where(F.col("count") > 1).isEmpty():
-            raise InvalidInputError("Two different payloads have the same SHA-256.")
+        present = rows.where(F.length("payload") > 0).select(_address(F.col("payload")).alias("address"), "payload")
+        grouped = present.groupBy("address").agg(F.collect_set("payload").alias("all"))
+        collision = F.raise_error(F.lit("Two different payloads have the same SHA-256."))
+        payload = F.when(F.size("all") == 1, F.col("all")[0]).otherwise(collision)
+        write_bucketed(grouped.select("address", payload.alias("payload")), f"{self.root}/payloads", "address")
 
 
 def page_index(records: DataFrame) -> DataFrame:

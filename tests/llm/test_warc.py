@@ -13,10 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from presslake.errors import InvalidInputError
-from presslake.llm import queries
+from presslake.llm import buckets, queries, warc_archive
 from presslake.llm.warc_archive import ContentArchive, page_index
 from presslake.llm.warc_records import read_warc_files, warc_field, write_warc_files
 from presslake.sources.tables import local_table
+from tests.helpers import physical_plan
 from tests.llm.samples import prose, stored_rows
 
 PAGES = "page_id long, url string, html string"
@@ -99,6 +100,32 @@ def test_revisits_odd_rows_and_clashing_columns(spark, tmp_path, min_revisit_byt
     )
 
 
+@pytest.mark.parametrize("copies_per_salt", [10, 1000])
+def test_rebuilding_shuffles_no_payloads(spark, tmp_path, monkeypatch, session_settings, copies_per_salt):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(warc_archive, "COPIES_PER_SALT", copies_per_salt)
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 4000)
+    rows = [(b"%d" % n, prose(n if n % 3 else 0, 20).encode()) for n in range(300)]
+    local_table(spark, rows, "header binary, payload binary").write.parquet(str(tmp_path / "records"))
+    archive, names = ContentArchive(spark, str(tmp_path / "reader's archive")), spark.catalog.listTables()
+    archive.store_records(spark.read.parquet(str(tmp_path / "records")))
+
+    assert sorted(archive.records().collect()) == sorted(rows)
+    plan = physical_plan(archive.records())
+    assert "Bucketed: true" in plan and ("_salt" in plan if copies_per_salt == 10 else plan.count("Exchange") == 1)
+    assert spark.catalog.listTables() == names
+    with pytest.raises(InvalidInputError, match="exists already"):
+        archive.store_records(archive.records())
+
+
+def test_two_payloads_under_one_address_fail_the_write(spark, tmp_path, monkeypatch):
+    # A made-up digest under which everything collides.
+    monkeypatch.setattr(warc_archive, "_address", lambda payload: F.substring(payload, 1, 1))
+    rows = local_table(spark, [(b"", b"one"), (b"", b"other")], "header binary, payload binary")
+    with pytest.raises(Exception, match="same SHA-256"):
+        ContentArchive(spark, str(tmp_path / "archive")).store_records(rows)
+
+
 def test_a_changed_payload_fails_the_read(spark, tmp_path):
     # Deliberately corrupted: the address is that of other bytes.
     address = hashlib.sha256(b"original").digest()
