@@ -16,6 +16,7 @@ INVISIBLE = set(
     "textarea title video".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+CONTENT_TAGS = {"article", "main"}
 # The open elements that a start tag ends, since their own end tags may be left out.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -32,7 +33,7 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element. `box` is the nearest one, itself included, that is not inline."""
+    """An element. `box` is the nearest one, itself included, that is not inline; `ended` if it has an end tag."""
 
     tag: str
     attributes: dict[str, str | None]
@@ -41,6 +42,7 @@ class Element:
     depth: int = 0
     hidden: bool = False
     in_link: bool = False
+    ended: bool = False
 
 
 @dataclass
@@ -73,6 +75,9 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         hidden = tag in INVISIBLE or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        if tag in CONTENT_TAGS:
+            self.handle_endtag("button")
+            self.handle_endtag("select")
         if tag == "br":
             self.handle_data(" ")
         elif tag not in INLINE and tag not in INVISIBLE:
@@ -101,6 +106,7 @@ class _BlockReader(HTMLParser):
                 if tag in INLINE and tag != "a":
                     return
                 self.end_block()
+            closed.ended = closed.tag == tag
             self.open_tags[closed.tag] -= 1
             self.current = closed.parent
 

@@ -18,32 +18,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presslake.llm.arrays import each_as_bytes
-from presslake.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from presslake.llm.html_blocks import CONTENT_TAGS, HEADINGS, Block, Element, parse_blocks
 from presslake.llm.min_cut import cheapest_labels
 
 # Tags, and words in a class, id or role, by which pages commonly mark what surrounds an article or is one.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-COMMENT_WORDS = set("comment commentlist comments discussion replies reply respond responses".split())
+COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond responses".split())
 FURNITURE_WORDS = COMMENT_WORDS | set(
-    "ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs byline "
-    "complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr header "
-    "legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
-    "recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
-    "topbar trending widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
+    "byline complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer foot footer gdpr "
+    "header legal login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup "
+    "promo recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags "
+    "toolbar topbar trending widget".split()
 )
-CONTENT_TAGS = {"article", "main"}
 CONTENT_WORDS = set("article content entry main post story".split())
+# After these words a name tells what an element has or is about, not what it is: `has-sidebar`, `tag-legal`.
+QUALIFIERS = set("category has no tag topic with without".split())
 # Elements that give shape to an article's own text and so never count as its container.
 TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NOTICE = re.compile(r"©|all rights reserved|\bcookies\b|privacy policy|newsletter|^advertisement|^sponsored", re.I)
 CLOSING_HEADING = re.compile(
-    r"(\d+ )?(reader )?(comments?|responses|replies|leave a (comment|reply)|related( \w+)?|read (more|next))[\W\d]*",
+    r"(\d+ )?(reader )?(comments?|responses|replies|leave a (comment|reply)|read (more|next)"
+    r"|related( (articles?|content|links?|news|pages?|posts?|reading|stories|topics))?)[\W\d]*",
     re.IGNORECASE,
 )
 SENTENCE_ENDS = tuple(".!?…。\"”")
 LONGEST_NOTICE = 300
+SHORTEST_PARAGRAPH = 100
 FARTHEST_TIE = 8
 COST_UNITS = 100
 
@@ -129,10 +132,11 @@ def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[Blo
 def _furniture(blocks: list[Block], names: dict[Element, set[str]], in_content: set[Element]) -> set[Element]:
     """The elements within what the page marks as furniture.
 
-    A mark such as `has-sidebar`, or a form, is ignored on an element that wraps the article itself.
-    So is that of a header inside the content, as far as its headline goes.
+    A mark such as `content-sidebar`, or a form, is ignored on an element that wraps the article
+    itself. So is that of a header inside the content, as far as its headline goes. A menu or header
+    that lacks its end tag stops where the article begins.
     """
-    elements, prose, wrappers = list(names), Counter(), set()
+    elements, prose, wrappers, above_marked = list(names), Counter(), set(), set()
     for block in blocks:
         prose[block.element] += _prose(block)
     for element in reversed(elements):
@@ -140,6 +144,11 @@ def _furniture(blocks: list[Block], names: dict[Element, set[str]], in_content:
         is_comment = element.tag != "article" and names[element] & COMMENT_WORDS
         if (element in wrappers or element.tag in ("h1", *CONTENT_TAGS)) and not is_comment:
             wrappers.add(element.parent)
+        if names[element] & CONTENT_WORDS and not is_comment:
+            if element in above_marked:
+                wrappers.add(element)
+            if not names[element] & FURNITURE_WORDS:
+                above_marked.add(element.parent)
 
     def is_furniture(element: Element) -> bool:
         if element.tag in FURNITURE_TAGS - {"form"} or names[element] and names[element] <= COMMENT_WORDS:
@@ -147,22 +156,43 @@ def _furniture(blocks: list[Block], names: dict[Element, set[str]], in_content:
         wraps_article = element in wrappers and 2 * prose[element] > prose[None]
         return bool(element.tag == "form" or names[element] & FURNITURE_WORDS) and not wraps_article
 
-    furniture = set(filter(is_furniture, elements))
-    headers = {each for each in furniture & in_content if each.tag == "header" or "header" in names[each]}
+    furniture = set(filter(is_furniture, elements)) | _nested_articles(blocks, elements) - wrappers
+    left_open = {each for each in furniture & wrappers if each.tag in ("header", "menu", "nav") and not each.ended}
+    overrun = _within(left_open - in_content, elements)
+    overrun -= _within({each for each in overrun if each.tag in CONTENT_TAGS}, elements)
+    headers = {each for each in furniture & in_content if each.tag == "header" or "header" in names[each]} - left_open
     around_headline = {element for element in _within(headers, elements) if element.box.tag not in HEADINGS}
-    return _within(furniture - headers, elements) | around_headline
+    return _within(furniture - headers - left_open, elements) | around_headline | overrun
+
+
+def _nested_articles(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The articles inside one that has a paragraph of its own, which is how HTML marks comments on it."""
+    articles = [element for element in elements if element.tag == "article"]
+    if len(articles) < 2:
+        return set()
+    nearest = {None: None}
+    for element in elements:
+        nearest[element] = element if element.tag == "article" else nearest[element.parent]
+    paragraphs = (block for block in blocks if block.element.box.tag == "p" and _prose(block) >= SHORTEST_PARAGRAPH)
+    written = {nearest[block.element] for block in paragraphs} - {None}
+    return {article for article in articles if nearest[article.parent] in written}
 
 
 def _after_closing_heading(blocks: list[Block]) -> Iterator[bool]:
-    """For each block, whether a heading such as "3 comments" came before it in an enclosing element."""
-    section = None
+    """For each block, whether it lies under a heading such as "3 comments".
+
+    Such a section lasts until its enclosing element ends or a heading of no lower rank follows beside it.
+    """
+    opener = None
     for block in blocks:
         box = block.element.box
-        if section and section not in _ancestors(box, box.depth - section.depth):
-            section = None
-        if not section and box.tag in HEADINGS - {"h1"} and CLOSING_HEADING.fullmatch(block.text):
-            section = box.parent
-        yield section is not None
+        if opener:
+            next_section = box.tag in HEADINGS and box.tag <= opener.tag and box.parent is opener.parent
+            if next_section or opener.parent not in _ancestors(box, box.depth - opener.parent.depth):
+                opener = None
+        if not opener and box.tag in HEADINGS - {"h1"} and CLOSING_HEADING.fullmatch(block.text):
+            opener = box
+        yield opener is not None
 
 
 def _densest_container(blocks: list[Block]) -> Element | None:
@@ -228,8 +258,12 @@ def _name_words(element: Element) -> set[str]:
         return set()
     # The id of a heading repeats its wording and says nothing about its role.
     marks = ("class",) if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
-    names = " ".join(element.attributes.get(name) or "" for name in marks)
-    return {word.lower() for word in NAME_WORD.findall(names)}
+    names = " ".join(element.attributes.get(name) or "" for name in marks).split()
+    # A longer label is free text, such as the title of what it labels.
+    if len(label := (element.attributes.get("aria-label") or "").split()) == 1 and element.tag not in CONTENT_TAGS:
+        names += label
+    parts = (map(str.lower, NAME_WORD.findall(name)) for name in names)
+    return {word for words in parts for word in takewhile(lambda word: word not in QUALIFIERS, words)}
 
 
 def _prose(block: Block) -> float:

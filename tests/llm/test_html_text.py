@@ -45,6 +45,20 @@ LAYOUTS = {
     "headline apart": f"{MENU}<div>{ARTICLE.replace('</h1>', '</h1></div><div class=content>')}</div>{COMMENTS}",
     "sections": f"""<nav>{MENU}</nav><article><h1>Title</h1><section><p>{ONE}</p><p>Yes.</p></section>
         <section><h2>Part two</h2><div><div>{TWO}</div></div></section></article>""",
+    "subjects as classes": f'{MENU}<article class="post category-social tag-search has-comments">{ARTICLE}</article>',
+    "short article, long comments": f"""<div class="layout-with-sidebar"><main>{ARTICLE}</main><aside>{OTHER}</aside>
+        </div><div id="comments">{COMMENTS * 3}</div>""",
+    "wrapper of both columns": f"""<div class="content-sidebar"><div class="entry">{ARTICLE.replace("h1", "h2")}</div>
+        <div class="sidebar">{OTHER}</div></div>""",
+    "menu left open": f"<nav>{MENU}<article>{ARTICLE}</article><footer>{OTHER}</footer>",
+    "header left open": f"<body><header><p>{OTHER}</p>{MENU}<main>{ARTICLE}</main><p>{OTHER}</p></body>",
+    "article header left open": f"{MENU}<article><header>{ARTICLE}</article>",
+    "button left open": f"<button>Menu{MENU}<article>{ARTICLE}</article>",
+    "teaser in a menu": f"<nav><article><h1>Teaser</h1><p>{OTHER}</p></article></nav><div>{ARTICLE}</div>",
+    "nested comments": f"<article>{ARTICLE}<section>{f'<article><p>{OTHER}</p></article>' * 4}</section></article>",
+    "nested body": f"<article>{ARTICLE.replace('</h1>', '</h1><article>')}</article></article>",
+    "labelled advert": f'<article>{ARTICLE}<div aria-label="Advertisement"><p>{OTHER}</p></div></article>',
+    "links amid the text": f"<article>{ARTICLE.replace('<h2>', f'<h2>Read more</h2>{MENU}<h2>')}</article>",
 }
 
 
@@ -63,6 +77,10 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def test_a_section_on_related_work_is_content():
+    assert main_text(ARTICLE.replace("Part two", "Related work")) == EXPECTED.replace("Part two", "Related work")
+
+
 def test_neighbours_overrule_the_classifier():
     page = f'<div><p>{ONE}</p><p><a href="/report">The report</a></p><p>{TWO}</p></div>'
     assert main_text(page, smoothness=0) == f"{ONE}\n{TWO}"
