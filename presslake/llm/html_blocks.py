@@ -28,6 +28,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -59,7 +60,9 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     reader = _BlockReader()
     # Python refuses to convert thousands of digits, and eight are beyond Unicode already.
     reader.feed(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    reader.close()
+    # Browsers drop a tag or comment that never ends. Closing would retry it from each `<`, in quadratic time.
+    if not MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks, reader.elements
 

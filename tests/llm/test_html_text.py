@@ -105,6 +105,11 @@ def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(f"<article><p>{ONE} &#{'9' * 5000};") == f"{ONE} \ufffd"
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</a ", "<?", "<a b='"])
+def test_markup_that_never_ends_is_dropped(opening):
+    assert main_text(f"<article><p>{ONE}" + opening * 50_001) == ONE
+
+
 def test_odd_rows_and_clashing_columns(spark):
     sources = [None, "", f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ONE, LAYOUTS["table"], LAYOUTS["table"]]
     pages = local_table(spark, enumerate(sources), "page_id long, html string").withColumn("text", F.lit(1))
