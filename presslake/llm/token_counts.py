@@ -1,11 +1,13 @@
 """Exact token counts from a byte-level BPE file compiled into transducers; no token is ever built."""
 
+import base64
 import json
 import os
 import re
 import sys
 from collections.abc import Sequence
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +32,9 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str, *, text_column:
     No begin or end token is added, and a special string inside a text counts as one token. Null and
     empty texts have 0. Rows are counted where they lie, each on its own, so repeated rows stay and
     nothing is shuffled. A column named `n_tokens` is replaced.
+
+    A `.tiktoken` file of ranks may stand in for the JSON file. It names no special strings and no
+    word pattern, so it must be meant for the pattern of `WordCutter`.
     """
     merges, specials = read_tokenizer(tokenizer_file)
     shipped = documents.sparkSession.sparkContext.broadcast({"source": (merges, specials, character_kinds())})
@@ -87,6 +92,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def read_tokenizer(path: str) -> tuple[list[tuple[bytes, bytes]], list[str]]:
     """The merges in order and the special strings of a `tokenizers` file; raises unless it is plain byte-level BPE."""
+    if path.endswith(".tiktoken"):
+        return _merges_of_ranks(path), []
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
     extras = [
@@ -110,6 +117,21 @@ def read_tokenizer(path: str) -> tuple[list[tuple[bytes, bytes]], list[str]]:
     return merges, [token["content"] for token in added]
 
 
+def _merges_of_ranks(path: str) -> list[tuple[bytes, bytes]]:
+    """Each token's merge is the pair that is left when its bytes are joined by the lower ranks alone."""
+    lines = map(bytes.split, filter(bytes.strip, Path(path).read_bytes().splitlines()))
+    ranks, merges = {base64.b64decode(token): int(rank) for token, rank in lines}, []
+    for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
+        parts, own = [bytes([byte]) for byte in token], ranks[token]
+        while len(parts) > 2:
+            rank, at = min((ranks.get(left + right, own), at) for at, (left, right) in enumerate(pairwise(parts)))
+            if rank >= own:
+                raise InvalidInputError(f"{path} holds a token that no merge makes: {token!r}.")
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        merges.append(tuple(parts))
+    return merges
+
+
 @cache
 def character_kinds() -> np.ndarray:
     """The `Kind` of every code point, by the Unicode version that the `tokenizers` library was built with."""

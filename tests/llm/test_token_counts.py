@@ -1,8 +1,13 @@
 """Token counts from the transducers, against the tokenizers library."""
 
+import base64
+import random
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -77,6 +82,24 @@ def test_counting_shuffles_nothing(spark, small_dir, path):
     )
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_count_as_in_their_library(small_dir, name):
+    lines = map(bytes.split, Path(tokenizer_path(name)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = [row["text"] for row in stored_rows(small_dir, "documents")]
+    texts += ["".join(random.Random(seed).choices(FRAGMENTS, k=40)) for seed in range(500)]
+    counter = TokenCounter(*read_tokenizer(tokenizer_path(name)), character_kinds())
+    assert counter.count(pa.array(texts)).tolist() == [len(library.encode_ordinary(text)) for text in texts]
+
+
+def test_a_rank_file_with_an_unreachable_token_is_refused(tmp_path):
+    (tmp_path / "gap.tiktoken").write_bytes(base64.b64encode(b"abc") + b" 256\n")
+    with pytest.raises(InvalidInputError, match="no merge makes"):
+        read_tokenizer(str(tmp_path / "gap.tiktoken"))
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(InvalidInputError):
         read_tokenizer(tokenizer_path("word_bpe_49k.json"))
