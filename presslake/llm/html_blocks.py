@@ -28,13 +28,19 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+SHOWING_STYLE = re.compile(r"(display|visibility)\s*:", re.IGNORECASE)
+STYLE_COMMENT = re.compile(r"/\*.*?(\*/|\Z)", re.DOTALL)
+CLASS_OR_ID = re.compile(r"[.#][\w-]+")
 MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element. `box` is the nearest one, itself included, that is not inline; `ended` if it has an end tag."""
+    """An element. `box` is the nearest one, itself included, that is not inline.
+
+    It is `ended` if it has an end tag, and `concealed` if only a style sheet hides it, which a script may undo.
+    """
 
     tag: str
     attributes: dict[str, str | None]
@@ -44,6 +50,7 @@ class Element:
     hidden: bool = False
     in_link: bool = False
     ended: bool = False
+    concealed: bool = False
 
 
 @dataclass
@@ -67,6 +74,21 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return reader.blocks, reader.elements
 
 
+def _styled_names(sheet: str) -> tuple[set[str], set[str]]:
+    """The `.class` and `#id` selectors that a style sheet always hides, and those that some rule of it shows."""
+    hidden, shown, depth = set(), set(), 0
+    for rule in STYLE_COMMENT.sub("", sheet).split("}"):
+        *heads, declarations = rule.split("{")
+        depth += len(heads)
+        if heads and HIDING_STYLE.search(declarations):
+            if depth == 1:
+                hidden.update(filter(CLASS_OR_ID.fullmatch, map(str.strip, heads[-1].split(","))))
+        elif heads and SHOWING_STYLE.search(declarations):
+            shown.update(CLASS_OR_ID.findall(heads[-1]))
+        depth = max(0, depth - 1)
+    return hidden, shown
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -74,10 +96,13 @@ class _BlockReader(HTMLParser):
         self.current.box = self.current
         self.elements, self.blocks = [self.current], []
         self.open_tags, self.texts = Counter(), []
+        self.hidden_names, self.shown_names = set(), set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
         hidden = tag in INVISIBLE or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        concealed = bool(self.hidden_names) and tag not in CONTENT_TAGS and self.is_concealed(attributes)
+        hidden = hidden or concealed and tag in INLINE
         if tag in CONTENT_TAGS:
             self.handle_endtag("button")
             self.handle_endtag("select")
@@ -95,7 +120,7 @@ class _BlockReader(HTMLParser):
                 tag, attributes, parent, parent.box, parent.depth + 1, hidden or parent.hidden, in_link
             )
             if tag not in INLINE:
-                self.current.box = self.current
+                self.current.box, self.current.concealed = self.current, concealed
             self.elements.append(self.current)
             self.open_tags[tag] += 1
 
@@ -116,6 +141,14 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.current.hidden:
             self.texts.append((data, self.current))
+        elif self.current.tag == "style" and self.current.attributes.get("media") in (None, "all", "screen"):
+            hidden, shown = _styled_names(data)
+            self.hidden_names |= hidden
+            self.shown_names |= shown
+
+    def is_concealed(self, attributes: dict[str, str | None]) -> bool:
+        names = {f"#{attributes.get('id') or ''}", *(f".{name}" for name in (attributes.get("class") or "").split())}
+        return bool(names & self.hidden_names) and not names & self.shown_names
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Read `<![...>` as a comment, as browsers do; the base class raises on unknown keywords."""

@@ -8,7 +8,7 @@ keeps a short line amid an article and drops a wordy one amid a menu.
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, takewhile
 from typing import NamedTuple
@@ -32,10 +32,19 @@ FURNITURE_WORDS = COMMENT_WORDS | set(
     "toolbar topbar trending widget".split()
 )
 CONTENT_WORDS = set("article content entry main post story".split())
+# Words that pages join to the furniture words without a separator: `topnav`, `adbox`.
+PLACE_WORDS = "bottom global left main page right side site sub top user".split()
+SHAPE_WORDS = "area bar block box container form links list panel section slot unit wrap wrapper".split()
+COMPOUND_WORDS = {place + word: word for place in PLACE_WORDS for word in FURNITURE_WORDS} | {
+    word + shape: word for word in FURNITURE_WORDS for shape in SHAPE_WORDS
+}
 # After these words a name tells what an element has or is about, not what it is: `has-sidebar`, `tag-legal`.
 QUALIFIERS = set("category has no tag topic with without".split())
 # Elements that give shape to an article's own text and so never count as its container.
 TEXT_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+PAGE_TAGS = {"", "html", "body"}
+# Furniture that comes before an article, and so swallows it if its end tag is missing.
+LEADING_TAGS = {"aside", "header", "menu", "nav"}
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NOTICE = re.compile(r"©|all rights reserved|\bcookies\b|privacy policy|newsletter|^advertisement|^sponsored", re.I)
@@ -110,17 +119,18 @@ def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[Blo
     candidates = [block for block, aside in zip(blocks, set_aside, strict=True) if not aside]
     marked = [block for block in candidates if block.element in in_content]
     densest = _densest_container(marked or candidates)
-    in_densest = _within({densest}, elements)
-    in_content = _within({_marked_around(densest, content)}, elements) or in_content
-    headlines = _headlines(candidates, in_densest)
+    in_densest = _within({densest, *_continuations(densest, candidates)}, elements)
+    if around := _marked_around(densest, content):
+        in_content = _within({around}, elements) | in_densest
+    headlines, plain_lists = _headlines(candidates, in_densest), _plain_lists(candidates)
     for block, aside in zip(blocks, set_aside, strict=True):
         element = block.element
         yield BlockFeatures(
             constant=1,
             length=min(1, math.log1p(len(block.text) / 40) / 2),
-            linked_share=block.linked_share,
+            linked_share=0 if element.box.parent in plain_lists else block.linked_share,
             ends_sentence=block.text.endswith(SENTENCE_ENDS),
-            notice_wording=len(block.text) <= LONGEST_NOTICE and bool(NOTICE.search(block.text)),
+            notice_wording=_is_notice(block),
             headline=element in headlines,
             in_furniture=aside,
             in_marked_content=element in in_content,
@@ -132,9 +142,9 @@ def block_features(blocks: list[Block], elements: list[Element]) -> Iterator[Blo
 def _furniture(blocks: list[Block], names: dict[Element, set[str]], in_content: set[Element]) -> set[Element]:
     """The elements within what the page marks as furniture.
 
-    A mark such as `content-sidebar`, or a form, is ignored on an element that wraps the article
-    itself. So is that of a header inside the content, as far as its headline goes. A menu or header
-    that lacks its end tag stops where the article begins.
+    A mark such as `content-sidebar`, a form or a style sheet's hiding is ignored on an element that
+    wraps the article itself. So is that of a header inside the content, as far as its headline goes.
+    A menu, header or sidebar that lacks its end tag stops where the article begins.
     """
     elements, prose, wrappers, above_marked = list(names), Counter(), set(), set()
     for block in blocks:
@@ -154,10 +164,11 @@ def _furniture(blocks: list[Block], names: dict[Element, set[str]], in_content:
         if element.tag in FURNITURE_TAGS - {"form"} or names[element] and names[element] <= COMMENT_WORDS:
             return True
         wraps_article = element in wrappers and 2 * prose[element] > prose[None]
-        return bool(element.tag == "form" or names[element] & FURNITURE_WORDS) and not wraps_article
+        marked = element.tag == "form" or element.concealed or names[element] & FURNITURE_WORDS
+        return bool(marked) and not wraps_article
 
     furniture = set(filter(is_furniture, elements)) | _nested_articles(blocks, elements) - wrappers
-    left_open = {each for each in furniture & wrappers if each.tag in ("header", "menu", "nav") and not each.ended}
+    left_open = {each for each in furniture & wrappers if each.tag in LEADING_TAGS and not each.ended}
     overrun = _within(left_open - in_content, elements)
     overrun -= _within({each for each in overrun if each.tag in CONTENT_TAGS}, elements)
     headers = {each for each in furniture & in_content if each.tag == "header" or "header" in names[each]} - left_open
@@ -208,6 +219,45 @@ def _densest_container(blocks: list[Block]) -> Element | None:
     return max(credit, key=lambda each: credit[each] * (1 + 2 * (each in above_headline)), default=None)
 
 
+def _continuations(container: Element | None, blocks: list[Block]) -> Iterator[Element]:
+    """The containers that carry on the text of `container`: built like it, beside it, and holding only prose.
+
+    Those with a class may lie in a wrapper each. Those without must be its siblings, below the page's top level.
+    """
+    if container is None or container.tag in CONTENT_TAGS | PAGE_TAGS | {"td"}:
+        return
+    named = bool(container.attributes.get("class"))
+    if not named and container.parent.tag in PAGE_TAGS:
+        return
+
+    def build(element: Element) -> tuple:
+        return element.tag, element.depth, element.attributes.get("class" if named else "id")
+
+    def is_twin(element: Element) -> bool:
+        if element is container or build(element) != build(container):
+            return False
+        cousins = element.parent.parent is container.parent.parent and build(element.parent) == build(container.parent)
+        return element.parent is container.parent or named and cousins
+
+    held = defaultdict(list)
+    for block in blocks:
+        for twin in filter(is_twin, _ancestors(block.element.box, FARTHEST_TIE)):
+            held[twin].append(block)
+    for twin, own in held.items():
+        paragraphs = [block for block in own if block.element.box.tag == "p" and block.element.box.parent is twin]
+        if sum(map(_prose, paragraphs)) >= SHORTEST_PARAGRAPH and all(map(_is_running_text, own)):
+            yield twin
+
+
+def _plain_lists(blocks: list[Block]) -> set[Element]:
+    """The lists in which most items are no links, so that a link among them does not suggest a menu."""
+    lead = Counter()
+    for block in blocks:
+        if block.element.box.tag == "li":
+            lead[block.element.box.parent] += 1 if block.linked_share == 0 else -1
+    return {element for element, plain_items in lead.items() if plain_items > 0 and element.tag in ("ol", "ul")}
+
+
 def _marked_around(container: Element | None, content: set[Element]) -> Element | None:
     """The nearest article around `container`, or else the nearest element marked as `content`."""
     around = [each for each in _ancestors(container, container.depth) if each in content] if container else []
@@ -254,7 +304,7 @@ def _within(roots: set[Element], elements: list[Element]) -> set[Element]:
 
 
 def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body"):
+    if not element.attributes or element.tag in PAGE_TAGS:
         return set()
     # The id of a heading repeats its wording and says nothing about its role.
     marks = ("class",) if element.tag in HEADINGS else ("class", "id", "role", "itemprop")
@@ -263,7 +313,16 @@ def _name_words(element: Element) -> set[str]:
     if len(label := (element.attributes.get("aria-label") or "").split()) == 1 and element.tag not in CONTENT_TAGS:
         names += label
     parts = (map(str.lower, NAME_WORD.findall(name)) for name in names)
-    return {word for words in parts for word in takewhile(lambda word: word not in QUALIFIERS, words)}
+    telling = (word for words in parts for word in takewhile(lambda word: word not in QUALIFIERS, words))
+    return {COMPOUND_WORDS.get(word, word) for word in telling}
+
+
+def _is_running_text(block: Block) -> bool:
+    return block.element.box.tag in TEXT_TAGS and block.linked_share < 0.5 and not _is_notice(block)
+
+
+def _is_notice(block: Block) -> bool:
+    return len(block.text) <= LONGEST_NOTICE and bool(NOTICE.search(block.text))
 
 
 def _prose(block: Block) -> float:

@@ -59,6 +59,24 @@ LAYOUTS = {
     "nested body": f"<article>{ARTICLE.replace('</h1>', '</h1><article>')}</article></article>",
     "labelled advert": f'<article>{ARTICLE}<div aria-label="Advertisement"><p>{OTHER}</p></div></article>',
     "links amid the text": f"<article>{ARTICLE.replace('<h2>', f'<h2>Read more</h2>{MENU}<h2>')}</article>",
+    "sidebar left open": f"<aside><p>{OTHER}</p>{MENU}<article>{ARTICLE}</article><footer>{OTHER}</footer>",
+    "names run together": f"""<div id="topnav">{OTHER}</div><article>{ARTICLE}<div class="adbox"><p>{OTHER}</p></div>
+        <div class="commentbox"><p>{OTHER * 4}</p></div><p class="pagefooter">{OTHER}</p></article>""",
+    "hidden by a style sheet": f"""<style>/* {{ */ p {{margin: 0}} .x, #y {{display: none}}</style>
+        <article>{ARTICLE.replace("Yes.", 'Yes<span class="a x">No</span>.')}<div id="y"><p>{OTHER}</p></div>""",
+    "shown again by a style sheet": f"""<style>.tab {{display: none}} .tab.on {{display: block}}
+        @media print {{ .x {{margin: 0}} .wide {{display: none}} }}</style>
+        <style media="print">.wide {{display: none}}</style>
+        <article>{ARTICLE.replace("<p>", '<p class="tab on">').replace("<h2>", '<h2 class="wide">')}</article>""",
+    "revealed by a script": f"<style>#app {{display: none}}</style>{MENU}<div id='app'>{ARTICLE}</div>",
+    "body in parts": f"""{MENU}<div class="part">{ARTICLE.replace("<h2>", '</div><div class="part"><h2>')}</div>
+        <div class="part"><h3>More</h3>{MENU}<p>{OTHER}</p></div>""",
+    "body in unnamed parts": f"""<body><div>{MENU}</div><div><div>{ARTICLE.replace("<h2>", "</div><div><h2>")}</div>
+        <div>{COMMENTS}</div></div><div><p>{OTHER}</p></div></body>""",
+    "body in rows": f"""{MENU}<div class="row"><div class="text">
+        {ARTICLE.replace("<h2>", '</div></div><div class="row"><div class="text"><h2>')}</div></div>
+        <div class="row"><div class="text"><p>© Site. {OTHER[:200]}</p></div></div>""",
+    "unnamed box beside": f"<body><div>{MENU}</div><div>{ARTICLE}</div><div><p>{OTHER}</p></div></body>",
 }
 
 
@@ -87,6 +105,16 @@ def test_neighbours_overrule_the_classifier():
     assert main_text(page) == f"{ONE}\nThe report\n{TWO}"
 
 
+def test_a_short_list_with_one_link_is_no_menu():
+    page = f'<div><p>{ONE}</p><ul><li>eggs<li><a href="/flour">flour</a><li>salt</ul><p>{TWO}</p>{MENU}</div>'
+    assert main_text(page) == f"{ONE}\neggs\nflour\nsalt\n{TWO}"
+
+
+@pytest.mark.parametrize("piece", ["{", "}", "/*", ".a ", "display "])
+def test_a_broken_style_sheet_hides_nothing(piece):
+    assert main_text(f"<style>.b {{display: none}}{piece * 50_000}</style><p class='a'>{ONE}") == ONE
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p>\n A&amp;B &lt;p&gt; caf&#xE9;&nbsp; un<b>bro</b>ken<br>line &amp;amp;<ul><li>one<li>two</ul>"
     page += "<table><tr><td>3<td>4</table><pre>a\n  b</pre></article>"
