@@ -1,11 +1,16 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and weigh the sources.
 
 Each stage takes the documents that the one before kept. All but the last return the same columns.
+`run` returns the mix. `build`, which is also the command line, keeps every stage's table and can be resumed.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslake.errors import PresslakeError
 from presslake.llm.decontamination import with_benchmark_overlap
 from presslake.llm.mixing import mix_sources
 from presslake.llm.quality import with_quality_score
@@ -18,8 +23,11 @@ from presslake.llm.queries import (
 )
 from presslake.llm.repeats import remove_repeats
 from presslake.llm.simhash import drop_near_duplicates
-from presslake.llm.staging import staged
+from presslake.llm.staging import shuffles_released, staged
 from presslake.operators.sizing import spread
+from presslake.session import build_session
+from presslake.sources.store import StoredTable
+from presslake.sources.tables import table_state
 
 COLUMNS = TABLE_COLUMNS["documents"]
 
@@ -71,6 +79,8 @@ STAGES = [
     ("benchmark_decontamination", drop_contaminated),
     ("source_mixing", mix_to_weights),
 ]
+# The input tables that a stage reads besides its predecessor's result.
+SIDE_TABLES = {"quality_classifier": ["labels"], "benchmark_decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,3 +89,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, root: str) -> dict[str, StoredTable]:
+    """Bring the table `root/<stage>` of every stage up to date, and return the tables by stage.
+
+    A stage is skipped if its table was finished from the present inputs. So a stopped run resumes, and
+    a new benchmark repeats only decontamination and mixing. After changing a stage's code, take a new root.
+    """
+    # Looked up first, so that a missing table stops the run before any stage has done its work.
+    side_states = {name: [table_state(spark, sf_dir, side) for side in sides] for name, sides in SIDE_TABLES.items()}
+    docs, state, tables = read_corpus_table(spark, sf_dir, "documents"), table_state(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = tables[name] = StoredTable(spark, f"{root}/{name}", options={"compression": "zstd"})
+        inputs = "; ".join([state, *side_states.get(name, [])])
+        if not table.is_built_from(inputs):
+            result = stage(spark, docs, sf_dir)
+            with shuffles_released(spark):
+                table.replace(result, inputs)
+        docs, state = table.read(), table.state()
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the training mix and print how much each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("root", help="folder for the stages' tables")
+    parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")
+    args = parser.parse_args(arguments)
+    try:
+        tables = build(build_session("corpus-pipeline"), args.tables, args.root)
+    except PresslakeError as error:
+        raise SystemExit(str(error)) from error
+    for name, table in tables.items():
+        receipt = table.receipt()
+        print(f"{name}: {receipt.records:,} rows, {receipt.bytes_written:,} bytes in {table.path}")
+
+
+if __name__ == "__main__":
+    main()

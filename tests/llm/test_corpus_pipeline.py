@@ -1,5 +1,7 @@
 """The pipeline's stages on made-up documents with planted faults, and on odd and empty input."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +62,42 @@ def test_the_run_ends_in_a_mix_of_the_clean_text(spark, corpus_dir):
     assert sum(row.taken for row in rows) == pytest.approx(sum(len(text.split()) for text in kept.values()), abs=2)
 
 
+def test_a_build_resumes_and_redoes_only_what_its_inputs_affect(spark, corpus_dir, tmp_path, monkeypatch, capsys):
+    tables, root, begun = str(shutil.copytree(corpus_dir, tmp_path / "tables")), str(tmp_path / "root"), []
+
+    def watched(name, stage):
+        def apply(*arguments):
+            begun.append(name)
+            result, crashes = stage(*arguments), begun == names[:2]
+            return result.withColumn("text", F.raise_error("cut").cast("string")) if crashes else result
+
+        return name, apply
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*each) for each in corpus_pipeline.STAGES])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.build(spark, tables, root)
+    built = corpus_pipeline.build(spark, tables, root)
+    assert begun == names[:2] + names[1:]
+    assert [row.doc_id for row in by_id(built[names[3]].read())] == [*CLEAN, 101, 103, 104]
+
+    begun.clear()
+    leaked = local_table(spark, [(2, CLEAN[7])], "item_id long, text string")
+    leaked.write.parquet(f"{tables}/benchmark.parquet", mode="append")
+    for _ in range(2):
+        corpus_pipeline.main([root, "--tables", tables])
+        assert begun == names[3:] and f"{names[3]}: {len(CLEAN) + 2} rows" in capsys.readouterr().out
+    mixed = {row.doc_id for row in spark.read.parquet(f"{root}/{names[4]}").collect()}
+    assert mixed and mixed <= {*CLEAN, 101, 103, 104} - {7}
+
+
+def test_a_missing_benchmark_stops_the_build_before_its_first_stage(spark, corpus_dir, tmp_path):
+    tables = shutil.copytree(corpus_dir, tmp_path / "tables", ignore=shutil.ignore_patterns("benchmark.parquet"))
+    with pytest.raises(SystemExit, match="benchmark is missing"):
+        corpus_pipeline.main([str(tmp_path / "root"), "--tables", str(tables)])
+    assert not (tmp_path / "root").exists()
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_input(spark, corpus_dir, name, stage):
     rows = [
