@@ -31,6 +31,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 SHOWING_STYLE = re.compile(r"(display|visibility)\s*:", re.IGNORECASE)
 STYLE_COMMENT = re.compile(r"/\*.*?(\*/|\Z)", re.DOTALL)
 CLASS_OR_ID = re.compile(r"[.#][\w-]+")
+ADVERT_CLASS = re.compile(r"(?<!\S)(inline[-_])?(ads?|advert|advertisement|sponsored)(?![a-z0-9])", re.IGNORECASE)
 MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -74,6 +75,12 @@ def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return reader.blocks, reader.elements
 
 
+def _common_ancestor(one: Element, other: Element) -> Element:
+    while one is not other:
+        one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
+    return one
+
+
 def _styled_names(sheet: str) -> tuple[set[str], set[str]]:
     """The `.class` and `#id` selectors that a style sheet always hides, and those that some rule of it shows."""
     hidden, shown, depth = set(), set(), 0
@@ -102,7 +109,10 @@ class _BlockReader(HTMLParser):
         attributes = dict(attrs)
         hidden = tag in INVISIBLE or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
         concealed = bool(self.hidden_names) and tag not in CONTENT_TAGS and self.is_concealed(attributes)
-        hidden = hidden or concealed and tag in INLINE
+        if tag in INLINE and attributes:
+            # An advert within a paragraph makes no block of its own that could be labelled later.
+            in_paragraph = self.current.box.tag == "p"
+            hidden = hidden or concealed or in_paragraph and bool(ADVERT_CLASS.search(attributes.get("class") or ""))
         if tag in CONTENT_TAGS:
             self.handle_endtag("button")
             self.handle_endtag("select")
@@ -158,6 +168,5 @@ class _BlockReader(HTMLParser):
         texts, self.texts = self.texts, []
         if visible := [(size, holder) for data, holder in texts if (size := len(data.strip()))]:
             linked = sum(size for size, holder in visible if holder.in_link) / sum(size for size, _ in visible)
-            first = visible[0][1]
-            holder = first if all(holder is first for _, holder in visible) else first.box
+            holder = _common_ancestor(visible[0][1], visible[-1][1])
             self.blocks.append(Block(" ".join("".join(data for data, _ in texts).split()), linked, holder))

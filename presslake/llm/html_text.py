@@ -265,9 +265,10 @@ def _marked_around(container: Element | None, content: set[Element]) -> Element
 
 
 def _headlines(blocks: list[Block], in_densest: set[Element]) -> set[Element]:
-    """The main headings in the densest container, and before it with no menu in between."""
+    """The main headings in the densest container and, unless it opens with one, before it with no menu in between."""
     first = next((number for number, block in enumerate(blocks) if block.element in in_densest), 0)
-    just_before = takewhile(lambda block: block.linked_share < 0.5, reversed(blocks[:first]))
+    before = blocks[:first] if first and blocks[first].element.box.tag != "h1" else []
+    just_before = takewhile(lambda block: block.linked_share < 0.5, reversed(before))
     near = chain(just_before, (block for block in blocks if block.element in in_densest))
     return {block.element for block in near if block.element.box.tag == "h1"}
 
@@ -314,7 +315,9 @@ def _name_words(element: Element) -> set[str]:
         names += label
     parts = (map(str.lower, NAME_WORD.findall(name)) for name in names)
     telling = (word for words in parts for word in takewhile(lambda word: word not in QUALIFIERS, words))
-    return {COMPOUND_WORDS.get(word, word) for word in telling}
+    words = {COMPOUND_WORDS.get(word, word) for word in telling}
+    # On a subheading, as in `section-header`, that word means the heading and not the head of the page.
+    return words - {"header"} if element.tag in HEADINGS and element.tag != "h1" else words
 
 
 def _is_running_text(block: Block) -> bool:

@@ -76,6 +76,10 @@ LAYOUTS = {
     "body in rows": f"""{MENU}<div class="row"><div class="text">
         {ARTICLE.replace("<h2>", '</div></div><div class="row"><div class="text"><h2>')}</div></div>
         <div class="row"><div class="text"><p>© Site. {OTHER[:200]}</p></div></div>""",
+    "named subheading": f"{MENU}<div>{ARTICLE.replace('<h2>', '<h2 class=subheader>')}</div>",
+    "advert in a paragraph": ARTICLE.replace("Yes.", '<b class="address">Yes.</b><span class="ad-1">Buy now</span>'),
+    "advert with markup": f'<article>{ARTICLE}<span class="sponsored">Buy <a href="/">now</a> {OTHER}</span></article>',
+    "site name before the headline": f"<div><h1>Site</h1></div><article>{ARTICLE}</article>",
     "unnamed box beside": f"<body><div>{MENU}</div><div>{ARTICLE}</div><div><p>{OTHER}</p></div></body>",
 }
 
