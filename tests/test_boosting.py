@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from presslake.models import training_set, trees
-from presslake.models.binned import TreeEnsemble
+from presslake.models import boosting, training_set, trees
+from presslake.models.binned import BINS, Tree, TreeEnsemble
 from presslake.models.registry import ModelRegistry
 from presslake.models.training_set import TrainingSet, with_vector
 from presslake.settings import LearningSettings
@@ -37,3 +37,40 @@ def test_packed_trees_reload_and_give_their_validation_curve(spark, monkeypatch,
     curve = sorted(trees.validation_curve(reloaded.model, with_vector(unseen)).collect())
     assert [point.trees for point in curve] == [1, 2, 3]
     assert curve[-1][1:] == pytest.approx((500, ((scores >= 0.5) == labels).mean(), exact_auc(labels, scores)))
+
+
+@pytest.mark.parametrize(("size", "leaves"), [(0, 2), (50, 70), (9000, 3)])
+def test_histograms_are_the_same_whether_features_are_counted_singly_or_in_pairs(size, leaves):
+    chance, features = np.random.default_rng(3), np.array([0, 2, 3, 5, 6])
+    bins, rows = chance.integers(BINS, size=(7, 400), dtype=np.uint8), chance.integers(400, size=size)
+    places, targets = chance.integers(leaves, size=size), chance.normal(size=size)
+    expected = np.zeros((leaves, 2, len(features), BINS))
+    for number, feature in enumerate(features):
+        np.add.at(expected, (places, 0, number, bins[feature, rows]), 1)
+        np.add.at(expected, (places, 1, number, bins[feature, rows]), targets)
+    assert np.allclose(boosting._counted(bins, features, leaves, rows, places, targets), expected, rtol=1e-6, atol=0)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_going_node_by_node_reaches_the_same_leaves(depth):
+    chance, tree = np.random.default_rng(depth), Tree.leaf(0.5)
+    for width in 2 ** np.arange(depth):
+        cuts = chance.integers(6, size=width), chance.integers(BINS - 1, size=width)
+        tree = tree.split(np.arange(width - 1, 2 * width - 1), *cuts, chance.random(2 * width))
+    bins = chance.integers(BINS, size=(6, 500), dtype=np.uint8)
+    assert (tree.values_by_node(bins) == tree.values_of(bins)).all()
+
+
+def test_parts_boosted_together_get_the_trees_they_get_alone(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "LEAST_ROWS_PER_TASK", 300)
+    monkeypatch.setattr(trees, "PACKED_FROM_ROWS", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_CACHE", 2)
+    chance, settings = np.random.default_rng(1), LearningSettings(boosted_trees=3)
+    # Every part holds every value, so all have the same bins.
+    values = chance.integers(8, size=(600, 5)).astype(float)
+    labels = (values[:, 0] - values[:, 1] + chance.normal(0, 2, 600) > 0).astype(int)
+    train = TrainingSet.of(feature_rows(spark, values, labels))
+    parts = [train.folds(3, settings.seed)[0][0], train]
+    for part, together in zip(parts, trees.fit_boosted_parts(train, parts, settings), strict=True):
+        for tree, alone in zip(together.model.trees, trees.fit_boosted_trees(part, settings).model.trees, strict=True):
+            assert tree.values_of(values.T) == pytest.approx(alone.values_of(values.T), abs=1e-9)
