@@ -2,9 +2,10 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
-from presslake.models.margin import fit_machine
+from presslake.models.margin import fit_machine, fit_machines
 from presslake.models.training_set import TrainingSet
 from tests.test_models import feature_rows, generated
 
@@ -19,3 +20,20 @@ def test_rows_are_read_for_their_moments_and_once_for_all_passes(spark):
 
     fit_machine(replace(train, rows=train.rows.where(counted("label"))), 1.0, max_iterations=3)
     assert reads.value == 2 * train.size
+
+
+def test_machines_fitted_together_equal_those_fitted_alone_and_read_the_rows_as_often_as_one(spark):
+    train, reads = TrainingSet.of(feature_rows(spark, *generated(90, seed=1))), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    rest = train.folds(3, seed=1)[0][0]
+    parts = [rest, rest.folds(3, seed=1)[1][0]]
+    machines = fit_machines(replace(train, rows=train.rows.where(counted("label"))), parts, 1.0, max_iterations=50)
+    assert reads.value == 2 * train.size
+    for part, machine in zip(parts, machines, strict=True):
+        alone = fit_machine(replace(part, is_member=F.lit(True)), 1.0, max_iterations=50)
+        assert [*machine.coefficients, machine.intercept] == pytest.approx([*alone.coefficients, alone.intercept])
