@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from presslake.features import svd
-from presslake.features.matrices import SparseRows
+from presslake.features.matrices import SparseRows, product_in_bands
 from presslake.features.tfidf import TfIdf
 from presslake.sources.tables import local_table
 
@@ -27,3 +27,10 @@ def test_a_large_corpus_gets_the_same_directions_without_storing_its_weights(spa
     monkeypatch.setattr(svd, "GRAM_FROM_BYTES", 0)
     monkeypatch.delattr(svd, "checkpointed")
     assert svd.leading_directions(documents, tfidf, 10, seed=42) == pytest.approx(expected, abs=1e-8)
+
+
+@pytest.mark.parametrize("height", [1, 3, 50])
+def test_a_product_in_bands_equals_the_whole_product(height):
+    chance = np.random.default_rng(3)
+    left, right = chance.normal(size=(height, 20)), chance.normal(size=(20, 7))
+    assert product_in_bands(left, right) == pytest.approx(left @ right, abs=1e-12)
