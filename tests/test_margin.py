@@ -1,11 +1,14 @@
 """How often the support vector machine reads its rows."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from presslake.models.margin import fit_machine, fit_machines
+from presslake.models.design import Chunk, Scaling
+from presslake.models.margin import _changes, fit_machine, fit_machines
 from presslake.models.training_set import TrainingSet
 from tests.test_models import feature_rows, generated
 
@@ -37,3 +40,16 @@ def test_machines_fitted_together_equal_those_fitted_alone_and_read_the_rows_as_
     for part, machine in zip(parts, machines, strict=True):
         alone = fit_machine(replace(part, is_member=F.lit(True)), 1.0, max_iterations=50)
         assert [*machine.coefficients, machine.intercept] == pytest.approx([*alone.coefficients, alone.intercept])
+
+
+def test_rows_that_enter_and_leave_the_margin_share_one_product(monkeypatch):
+    chance, scaling, gram, products = np.random.default_rng(2), Scaling(np.zeros(3), np.ones(3)), Scaling.gram, []
+    chunk = Chunk(chance.normal(size=(200, 3)), chance.integers(2, size=200), np.ones((1, 200), bool))
+    costs, points = np.array([[1.0, 3.0]]), chance.normal(size=(2, 1, 4))
+    inside = (costs[0, chunk.labels] * (chunk.margins(point)[0] < 1) for point in points)
+    before, after = (scaling.gram(chunk.values, 2 * chunk.labels - 1, of_rows) for of_rows in inside)
+    monkeypatch.setattr(Scaling, "gram", lambda *given: products.append(given) or gram(*given))
+    design = SimpleNamespace(scalings=[scaling], summed=lambda matrices_of, _: matrices_of(chunk))
+    (change,) = _changes(design, costs, [0], *points)
+    assert change == pytest.approx(after - before)
+    assert len(products) == 1
