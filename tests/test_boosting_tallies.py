@@ -41,3 +41,16 @@ def test_blocks_travel_in_small_strips_and_arrive_whole():
     joined = list(boosting._joined(iter(pieces * 2)))
     assert [whole.number for whole, _ in joined] == [7, 7]
     assert all((whole.bins == bins).all() and (margins == 0.25).all() for whole, margins in joined)
+
+
+@pytest.mark.parametrize("target", [-4, 4, 4 - boosting.TARGET_UNIT])
+@pytest.mark.parametrize("fullest", [1022, 1023, 1024, 1025, 5000])
+def test_pairs_are_counted_in_doubles_without_losing_a_bit(monkeypatch, fullest, target):
+    chance, rows, bincount, tables = np.random.default_rng(3), np.arange(6000), np.bincount, []
+    bins, targets = chance.integers(1, BINS, size=(5, 6000), dtype=np.uint8), chance.uniform(-4, 4, 6000)
+    bins[1, :fullest], targets[:fullest] = 0, target
+    weights = (np.rint(targets / boosting.TARGET_UNIT).astype(np.int64) << boosting.COUNT_BITS) + 1
+    monkeypatch.setattr(np, "bincount", lambda *given, **named: tables.append(given) or bincount(*given, **named))
+    tally = boosting._counted(bins, np.arange(5), 1, rows, np.zeros_like(rows), targets)
+    assert tally.cells[0].tolist() == [[weights[column == number].sum() for number in range(BINS)] for column in bins]
+    assert len(tables) == 2
