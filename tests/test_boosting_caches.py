@@ -35,3 +35,14 @@ def test_margins_carried_across_checkpoints_give_the_same_trees(spark, monkeypat
     monkeypatch.setattr(boosting, "TREES_PER_CACHE", 1)
     monkeypatch.setattr(boosting, "CACHES_PER_CHECKPOINT", 2)
     assert np.array_equal(grown(), expected)
+
+
+def test_teams_gather_their_blocks_once_for_all_passes_of_a_cache(spark, monkeypatch):
+    monkeypatch.setattr(training_set, "MOST_ROWS_PER_TASK", 150)
+    monkeypatch.setattr(boosting, "LEAVES_PER_TEAM", 1)
+    train, coalesce, gathered = TrainingSet.of(feature_rows(spark, *generated(300, seed=1))), RDD.coalesce, []
+    others = cache_ids(spark)
+    monkeypatch.setattr(RDD, "coalesce", lambda *given: gathered.append(given) or coalesce(*given))
+    trees.fit_deep_parts(train, [train, train], LearningSettings(boosted_trees=2))
+    assert len(gathered) == 1
+    assert cache_ids(spark) <= others
